@@ -30,6 +30,11 @@ def whole_days(start_epoch: Column, end_epoch: Column) -> Column:
     return quotient(end_epoch - start_epoch, DAY)
 
 
+def time_slot(epoch: str, seconds: int) -> Column:
+    """The number of the slot that the column `epoch` falls in, if time is cut every `seconds`."""
+    return F.floor(F.col(epoch) / seconds)
+
+
 def utc_text(timestamp: Column) -> Column:
     """'YYYY-MM-DD HH:MM:SS' in UTC, followed by any fraction without its trailing zeros."""
     return _wall_clock_text(F.unix_micros(timestamp))

@@ -19,9 +19,9 @@ def publish_pseudonymous_copy(history: DataFrame, path: str, salt: str) -> DataF
 
 
 @logged_run("quarantine")
-def quarantine_faulty_holds(source: Dataset, path: str) -> DataFrame:
+def quarantine_faulty_holds(source: Dataset, locations: DataFrame, path: str) -> DataFrame:
     """Store the ready holds that fail validation, with their source columns and the reasons."""
-    return save_table(faulty_ready_holds(source.holds, source.catalog, source.locations), path)
+    return save_table(faulty_ready_holds(source.holds, source.catalog, locations), path)
 
 
 @logged_run("log rebuild")

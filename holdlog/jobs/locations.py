@@ -1,13 +1,11 @@
 """Reloading the table of location names."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from holdlog.jobs.runlog import log, logged_run
 from holdlog.operators.locations import accepted_locations, parse_location_lines
 from holdlog.operators.versions import with_values
 from holdlog.storage.table import save_table
-from holdlog.storage.workspace import checkpoint_and_measure
 
 
 @logged_run("location reload")
@@ -16,10 +14,9 @@ def reload_locations(lines: DataFrame, locations_path: str) -> DataFrame:
 
     The lines that were turned down are stored, with the reason, at `rejects_path(locations_path)`.
     """
-    parsed, rejected = checkpoint_and_measure(parse_location_lines(lines), F.count("rejection"))
+    parsed = parse_location_lines(lines)
     rejects = with_values(parsed, "rejection").select("line_no", "line", "rejection")
-    save_table(rejects, rejects_path(locations_path))
-    if rejected:
+    if rejected := save_table(rejects, rejects_path(locations_path)).count():
         log.warning("%d location lines were rejected; see %s", rejected, rejects_path(locations_path))
     return save_table(accepted_locations(parsed), locations_path)
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdlog.operators.joins import join_by_key
 from holdlog.operators.routes import PICKUP, SOURCE
 from holdlog.operators.versions import latest_versions
-from holdlog.storage.workspace import checkpoint
+from holdlog.storage.workspace import materialize
 
 _CLUES = ("item_location_code", "agency_code_num", PICKUP)
 
@@ -20,12 +21,12 @@ def infer_sources(history: DataFrame, train_before: int) -> DataFrame:
     the source that most often went with its value, and the most confident suggestion wins. Where no
     clue has been seen before, the commonest source of all is taken.
     """
-    current = checkpoint(latest_versions(history).select("hash_row", "modified_epoch", SOURCE, *_CLUES))
+    current = latest_versions(history)
     is_training = (F.col("modified_epoch") < train_before) & F.col(SOURCE).isNotNull()
-    evidence = checkpoint(current.where(is_training).groupBy(SOURCE, *_CLUES).agg(F.count("*").alias("versions")))
+    evidence = materialize(current.where(is_training).groupBy(SOURCE, *_CLUES).agg(F.count("*").alias("versions")))
     guessed = current.where(~is_training)
     for clue in _CLUES:
-        guessed = guessed.join(_suggestions(evidence, clue).withColumnRenamed("guess", f"by_{clue}"), clue, "left")
+        guessed = join_by_key(guessed, _suggestions(evidence, clue).toDF(clue, f"by_{clue}"), [clue], "left")
     best = F.coalesce(F.greatest(*(f"by_{clue}" for clue in _CLUES)), _suggestions(evidence).scalar())
     return guessed.withColumn("best", best).select("hash_row", SOURCE, "best.predicted_source", "best.confidence")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from holdlog.functions.clock import local_hour
 from holdlog.operators.routes import PICKUP
 from holdlog.operators.versions import latest_versions, with_values
-from holdlog.storage.workspace import checkpoint_and_measure
+from holdlog.storage.workspace import checkpoint
 
 # k-means can settle in a poor local optimum, so the best of several starts is kept.
 _SEEDS = (1, 2, 3)
@@ -16,11 +16,12 @@ _SEEDS = (1, 2, 3)
 
 def cluster_pickups(history: DataFrame, zone: str, clusters: int = 3, min_versions: int = 20) -> DataFrame:
     """Each location's `cluster_no` and the `squared_distance` of its profile from that centre."""
-    profiles, size = checkpoint_and_measure(hour_profiles(history, zone, min_versions), F.count("*"))
-    if size < 2:
+    profiles = checkpoint(hour_profiles(history, zone, min_versions))
+    clusters = min(clusters, profiles.select("profile").distinct().count())
+    if clusters < 2:
         return profiles.select(PICKUP, "versions", F.lit(0).alias("cluster_no"), F.lit(0.0).alias("squared_distance"))
     points = profiles.withColumn("features", array_to_vector("profile"))
-    learner = KMeans(k=clusters, tol=0.0, maxIter=1_000, predictionCol="cluster_no")
+    learner = KMeans(k=clusters, tol=1e-12, maxIter=1_000, predictionCol="cluster_no")
     model = min((learner.setSeed(seed).fit(points) for seed in _SEEDS), key=_badness)
     centre = F.lit([centre.tolist() for centre in model.clusterCenters()])[F.col("cluster_no")]
     squares = F.zip_with("profile", centre, lambda share, mean: (share - mean) * (share - mean))

@@ -6,13 +6,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdlog.functions.clock import DAY, MICROS, micros_after
-from holdlog.functions.holds import is_ready
-from holdlog.operators.polls import finished_polls, poll_calendar, ready_sightings
+from holdlog.functions.clock import DAY, HOUR, MICROS, micros_after, time_slot
+from holdlog.operators.polls import finished_shelves, poll_calendar, ready_sightings
 from holdlog.operators.routes import PICKUP
-from holdlog.operators.timeline import time_slice
 from holdlog.operators.versions import keep_first
-from holdlog.storage.workspace import checkpoint_and_measure
+from holdlog.storage.workspace import checkpoint
 
 _HASHED_FEATURES = 1_024
 
@@ -27,13 +25,13 @@ def predict_unclaimed(polls: DataFrame, runs: DataFrame, train_before: int) -> D
     """
     features = _features()
     is_training = F.col("due_epoch") < train_before
-    holds, training_size = checkpoint_and_measure(
-        deadline_outcomes(polls, runs).withColumns(features).select("hold_id", "unclaimed", "due_epoch", *features),
-        F.count_if(is_training),
-    )
+    outcomes = deadline_outcomes(polls, runs).withColumns(features)
+    holds = checkpoint(outcomes.select("hold_id", "unclaimed", "due_epoch", *features))
+    training_size = holds.where(is_training).count()
     if not training_size:
         return holds.select("hold_id", "unclaimed", F.lit(0.5).alias("risk"))
-    hashed = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES).transform(holds)
+    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES)
+    hashed = hasher.transform(holds)
     learner = LogisticRegression(regParam=_PRIOR_STRENGTH / training_size, standardization=False, maxIter=30, tol=1e-4)
     model = learner.fit(hashed.where(is_training).withColumn("label", F.col("unclaimed").cast("double")))
     risk = vector_to_array(F.col("probability"))[1]
@@ -46,27 +44,27 @@ def deadline_outcomes(polls: DataFrame, runs: DataFrame) -> DataFrame:
 
     Holds that were overdue when first seen, or that no poll has seen fall due, are left out.
     """
-    on_shelf = polls.where(is_ready()).join(finished_polls(runs), "run_epoch", "left_semi")
     described = ["status", PICKUP, "placed_gmt", "expires_gmt", "is_frozen", "is_ir", "is_ill"]
-    first_rows = (
-        keep_first(on_shelf.select(F.col("id").alias("hold_id"), "run_epoch", *described), ["hold_id"], "run_epoch")
-        .distinct()
+    on_shelf = finished_shelves(polls, runs).select(F.col("id").alias("hold_id"), "run_epoch", *described)
+    still_there = ready_sightings(polls).toDF("hold_id", "due_epoch").withColumn("unclaimed", F.lit(True))
+    return (
+        keep_first(on_shelf, ["hold_id"], "run_epoch")
         .withColumn("deadline", F.unix_seconds("expires_gmt"))
         .where(F.col("deadline") >= F.col("run_epoch"))
+        .transform(_with_due_poll, runs)
+        .join(still_there, ["hold_id", "due_epoch"], "left")
+        .fillna({"unclaimed": False})
     )
-    still_there = ready_sightings(polls).toDF("hold_id", "due_epoch").withColumn("unclaimed", F.lit(True))
-    return _with_due_poll(first_rows, runs).join(still_there, ["hold_id", "due_epoch"], "left").fillna({"unclaimed": False})
 
 
 def _with_due_poll(holds: DataFrame, runs: DataFrame) -> DataFrame:
-    """Match each deadline to the gap between two polls that it lies in, by way of hourly slices."""
-    gaps = poll_calendar(runs).select(
-        "previous_run_epoch",
-        F.col("run_epoch").alias("due_epoch"),
-        F.explode(F.sequence(time_slice("previous_run_epoch"), time_slice("run_epoch"))).alias("slice"),
-    )
+    """Match each deadline to the gap between two polls that it lies in, by way of the hour."""
+    hours = F.sequence(time_slot("previous_run_epoch", HOUR), time_slot("run_epoch", HOUR))
+    due_epoch = F.col("run_epoch").alias("due_epoch")
+    gaps = poll_calendar(runs).select("previous_run_epoch", due_epoch, F.explode(hours).alias("hour"))
+    is_same_hour = time_slot("deadline", HOUR) == F.col("hour")
     lies_in_gap = (F.col("previous_run_epoch") <= F.col("deadline")) & (F.col("deadline") < F.col("due_epoch"))
-    return holds.join(gaps, (time_slice("deadline") == F.col("slice")) & lies_in_gap).select(*holds.columns, "due_epoch")
+    return holds.join(gaps, is_same_hour & lies_in_gap).select(*holds.columns, "due_epoch")
 
 
 def _features() -> dict[str, Column]:

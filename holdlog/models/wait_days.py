@@ -9,40 +9,44 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdlog.functions.holds import days_waited, is_transfer
+from holdlog.operators.joins import join_by_key
 from holdlog.operators.routes import PICKUP
 from holdlog.operators.versions import latest_versions
-from holdlog.storage.workspace import checkpoint, checkpoint_and_measure
+from holdlog.storage.workspace import materialize
 
 # The factors in the order of fitting, each with the number of holds at which a level gets half of
-# its observed effect.
-_HALF_WEIGHT_AT = {"kind": 2, "record": 3, "journey": 20}
+# its observed effect. The largest comes last, so that the training rows are never joined to it.
+_HALF_WEIGHT_AT = {"kind": 2, "journey": 20, "record": 3}
 
 
 def predict_wait_days(history: DataFrame, train_before: int) -> DataFrame:
     """Learn from the current versions stamped before `train_before` and predict the later ones."""
-    waits = (
+    is_training = F.col("modified_epoch") < train_before
+    target = F.log1p("wait_days").alias("target")
+    training = materialize(_waits(history).where(is_training).select(target, *_HALF_WEIGHT_AT))
+    (mean,) = training.agg(F.avg("target")).first()
+    training = training.withColumn("estimate", F.lit(mean or 0.0))
+    later = _waits(history.where(~is_training)).withColumn("estimate", F.lit(mean or 0.0))
+    for factor, half_weight_at in _HALF_WEIGHT_AT.items():
+        effect = F.sum(F.col("target") - F.col("estimate")) / (F.count("*") + half_weight_at)
+        effects = materialize(training.groupBy(factor).agg(effect.alias("effect")))
+        training, later = _add_effects(training, effects, factor), _add_effects(later, effects, factor)
+    return later.select("hash_row", "wait_days", F.greatest(F.expm1("estimate"), F.lit(0.0)).alias("predicted_days"))
+
+
+def _waits(history: DataFrame) -> DataFrame:
+    """The current versions that have a `wait_days`, with their level of each factor."""
+    return (
         latest_versions(history)
         .where(F.col("placed_epoch") <= F.col("modified_epoch"))
         .select(
             "hash_row",
             days_waited().alias("wait_days"),
-            F.when(F.col("modified_epoch") < train_before, F.log1p(days_waited())).alias("target"),
-            *(level.alias(factor) for factor, level in _levels().items()),
+            _level("status", "record_type_code", "delay_days", "is_ir", "is_ill", is_transfer()).alias("kind"),
+            _level("agency_code_num", PICKUP).alias("journey"),
+            F.col("record_id").alias("record"),
         )
     )
-    waits, mean = checkpoint_and_measure(waits, F.avg("target"))
-    waits = waits.withColumn("estimate", F.lit(mean or 0.0))
-    training, later = waits.where(F.col("target").isNotNull()), waits.where(F.col("target").isNull())
-    for factor, half_weight_at in _HALF_WEIGHT_AT.items():
-        effect = F.sum(F.col("target") - F.col("estimate")) / (F.count("*") + half_weight_at)
-        effects = checkpoint(training.groupBy(factor).agg(effect.alias("effect")))
-        training, later = _add_effects(training, effects, factor), _add_effects(later, effects, factor)
-    return later.select("hash_row", "wait_days", F.greatest(F.expm1("estimate"), F.lit(0.0)).alias("predicted_days"))
-
-
-def _levels() -> dict[str, Column]:
-    kind = ["status", "record_type_code", "delay_days", "is_ir", "is_ill", is_transfer()]
-    return {"kind": _level(*kind), "record": F.col("record_id"), "journey": _level("agency_code_num", PICKUP)}
 
 
 def _level(*columns: Column | str) -> Column:
@@ -52,4 +56,4 @@ def _level(*columns: Column | str) -> Column:
 
 def _add_effects(waits: DataFrame, effects: DataFrame, factor: str) -> DataFrame:
     estimate = F.col("estimate") + F.zeroifnull("effect")
-    return waits.join(effects, factor, "left").withColumn("estimate", estimate).drop("effect")
+    return join_by_key(waits, effects, [factor], "left").withColumn("estimate", estimate).drop("effect")

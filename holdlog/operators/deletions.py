@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdlog.functions.holds import is_ready
-from holdlog.operators.polls import finished_polls, poll_calendar
+from holdlog.operators.joins import join_by_key
+from holdlog.operators.polls import finished_polls, finished_shelves, poll_calendar
 from holdlog.operators.versions import stamped_versions, with_values
 
 
@@ -35,36 +36,38 @@ def departed_holds(history: DataFrame, holds: DataFrame, run_epoch: int) -> Data
 def with_deletion_marks(history: DataFrame, polls: DataFrame, runs: DataFrame) -> DataFrame:
     """The history, with the newest versions of every hold that left the shelf marked as deleted.
 
-    A hold left at the first finished poll after the last one that shows it ready. Marks that are
-    there already stay as they are.
+    A hold left at the first finished poll after the last one that shows it ready; if none shows it,
+    at the very first. Marks that are there already stay as they are.
     """
-    is_due = F.col("left_epoch").isNotNull() & (F.col("is_deleted") == 0)
+    next_polls = poll_calendar(runs).select(F.col("run_epoch").alias("last_seen_epoch"), "next_run_epoch")
+    first_poll = finished_polls(runs).agg(F.min("run_epoch")).scalar()
+    left_epoch = F.when(F.col("last_seen_epoch").isNull(), first_poll).otherwise(F.col("next_run_epoch"))
+    is_newest = F.col("hold_id").isNotNull() & (F.col("modified_epoch") == F.coalesce("newest_epoch", "modified_epoch"))
+    is_due = is_newest & left_epoch.isNotNull() & (F.col("is_deleted") == 0)
     return (
-        history.join(_departures(history, polls, runs), ["hold_id", "modified_epoch"], "left")
+        join_by_key(history, _changed_or_polled(history, polls, runs), ["hold_id"], "left")
+        .join(next_polls, "last_seen_epoch", "left")
         .withColumns(
             {
                 "is_deleted": F.when(is_due, 1).otherwise(F.col("is_deleted")),
-                "deleted_epoch": F.when(is_due, F.col("left_epoch")).otherwise(F.col("deleted_epoch")),
+                "deleted_epoch": F.when(is_due, left_epoch).otherwise(F.col("deleted_epoch")),
             }
         )
         .select(*history.columns)
     )
 
 
-def _departures(history: DataFrame, polls: DataFrame, runs: DataFrame) -> DataFrame:
-    """Per logged hold: its greatest stamp and `left_epoch`, null while it is still on the shelf."""
-    last_sightings = (
-        polls.where(is_ready())
-        .join(poll_calendar(runs), "run_epoch")
-        .groupBy("id")
-        .agg(F.max_by("next_run_epoch", "run_epoch").alias("next_run_epoch"))
-    )
-    first_poll = finished_polls(runs).agg(F.min("run_epoch")).scalar()
-    left_epoch = F.when(F.col("id").isNull(), first_poll).otherwise(F.col("next_run_epoch"))
+def _changed_or_polled(history: DataFrame, polls: DataFrame, runs: DataFrame) -> DataFrame:
+    """`newest_epoch` and `last_seen_epoch` of the few holds that have several stamps or were polled."""
+    stamps = stamped_versions(history).select("hold_id", "modified_epoch")
+    sightings = finished_shelves(polls, runs).select(F.col("id").alias("hold_id"), "run_epoch")
     return (
-        stamped_versions(history)
+        stamps.unionByName(sightings, allowMissingColumns=True)
         .groupBy("hold_id")
-        .agg(F.max("modified_epoch").alias("modified_epoch"))
-        .join(last_sightings, F.col("id") == F.col("hold_id"), "left")
-        .select("hold_id", "modified_epoch", left_epoch.alias("left_epoch"))
+        .agg(
+            F.min("modified_epoch").alias("oldest_epoch"),
+            F.max("modified_epoch").alias("newest_epoch"),
+            F.max("run_epoch").alias("last_seen_epoch"),
+        )
+        .where((F.col("oldest_epoch") < F.col("newest_epoch")) | F.col("last_seen_epoch").isNotNull())
     )

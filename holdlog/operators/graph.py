@@ -1,7 +1,7 @@
 """Graph algorithms as repeated joins.
 
 A graph is a DataFrame of `src`, `dst` and a positive `weight`, with one row per pair of different,
-non-null nodes. Each loop saves its state in the shared folder and reads back only one number.
+non-null nodes. Each loop saves its state in the shared folder and asks only whether to go on.
 """
 
 from itertools import count
@@ -9,9 +9,9 @@ from itertools import count
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdlog.storage.workspace import checkpoint, checkpoint_and_measure
+from holdlog.storage.workspace import checkpoint
 
-_STEPS_PER_CHECKPOINT = 6
+_STEPS_PER_CHECKPOINT = 8
 
 
 def heaviest_edges(edges: DataFrame, limit: int) -> DataFrame:
@@ -37,49 +37,55 @@ def degrees(edges: DataFrame) -> DataFrame:
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
-    """The `degrees` of every node and its weighted PageRank `score`; the scores sum to 1."""
+    """The `degrees` of every node and its weighted PageRank `score`; the scores sum to 1.
+
+    The walk ends when a step changes no score by more than the fraction `tolerance`.
+    """
+    if not 0 < damping < 1:
+        raise ValueError(f"damping must lie between 0 and 1, not {damping}")
     edges = checkpoint(edges)
-    nodes, node_count = checkpoint_and_measure(degrees(edges), F.count("*"))
-    if node_count == 0:
-        return nodes.withColumn("score", F.lit(0.0))
-    moves = checkpoint(_moves(edges, nodes, node_count, damping))
-    shares = nodes.select("node", F.lit(1 / node_count).alias("share"))
-    change = 1.0
-    while change > tolerance:
-        shares, change = checkpoint_and_measure(_walk(shares, moves), F.sum(F.abs("change")))
-    real = nodes.join(shares, "node")
+    nodes = checkpoint(degrees(edges))
+    moves = checkpoint(_moves(edges, nodes, damping))
+    shares = _walk(nodes.select(F.array("node").alias("at"), F.lit(1.0).alias("share")), moves)
+    while not shares.where(F.abs("change") > tolerance * F.col("share")).isEmpty():
+        shares = _walk(shares, moves)
+    real = nodes.join(shares, F.array("node") == F.col("at"))
     return real.select(*nodes.columns, (F.col("share") / real.agg(F.sum("share")).scalar()).alias("score"))
 
 
-def _moves(edges: DataFrame, nodes: DataFrame, node_count: int, damping: float) -> DataFrame:
-    """The walker's `chance` of each move from `src` to `dst`.
+def _moves(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The part (`chance`) of the share `at` one node that goes `to` another in each step.
 
-    Jumps go by way of one extra node, null. That takes two rows per node instead of one per pair,
-    needs no global sum between steps, and leaves the real nodes' shares in the same proportion.
+    One extra node, null, tallies the share that is about to jump and hands it out evenly. That takes
+    two rows per node instead of one per pair, and no global sum between steps. Nodes are wrapped in
+    arrays, in which null joins like any other value.
     """
-    null = F.lit(None).cast(nodes.schema["node"].dataType)
-    jump = F.when(F.col("weight_out") > 0, 1 - damping).otherwise(1.0)
-    follow = edges.join(nodes, F.col("src") == F.col("node"))
-    return (
-        follow.select("src", "dst", (damping * F.col("weight") / F.col("weight_out")).alias("chance"))
-        .union(nodes.select("node", null, jump))
-        .union(nodes.select(null, "node", F.lit(damping / node_count)))
-        .union(edges.sparkSession.range(0, 1, numPartitions=1).select(null, null, F.lit(1 - damping)))
+    tally = F.array(F.lit(None).cast(nodes.schema["node"].dataType))
+    follows = edges.join(nodes, F.col("src") == F.col("node")).select(
+        F.array("src").alias("at"), "dst", (damping * F.col("weight") / F.col("weight_out")).alias("chance")
     )
+    arrivals = follows.union(nodes.select(tally, "node", 1 / nodes.agg(F.count("*")).scalar()))
+    jump_chance = F.when(F.col("weight_out") > 0, 1 - damping).otherwise(1.0)
+    about_to_jump = (
+        arrivals.join(nodes, F.col("dst") == F.col("node"))
+        .groupBy("at")
+        .agg(tally.alias("to"), F.sum(F.col("chance") * jump_chance).alias("chance"))
+    )
+    return arrivals.select("at", F.array("dst").alias("to"), "chance").unionByName(about_to_jump)
 
 
 def _walk(shares: DataFrame, moves: DataFrame) -> DataFrame:
-    """The shares a few steps later, with the `change` of each."""
-    later = shares
+    """The shares a few steps later, with the `change` of each in the last step."""
     for _ in range(_STEPS_PER_CHECKPOINT):
-        later = (
-            moves.join(later, F.col("src").eqNullSafe(F.col("node")))
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("share") * F.col("chance")).alias("share"))
+        earlier = shares.select("at", F.col("share").alias("earlier_share"))
+        # The shares are partitioned by node already, so a merge join costs them no further exchange.
+        shares = (
+            moves.join(earlier.hint("merge"), "at")
+            .groupBy(F.col("to").alias("at"))
+            .agg(F.sum(F.col("earlier_share") * F.col("chance")).alias("share"))
         )
-    earlier = shares.select(F.col("node").alias("same_node"), F.col("share").alias("old_share"))
-    compared = later.join(earlier, F.col("node").eqNullSafe(F.col("same_node")), "left")
-    return compared.select("node", "share", (F.col("share") - F.zeroifnull("old_share")).alias("change"))
+    change = F.col("share") - F.col("earlier_share")
+    return checkpoint(shares.join(earlier.hint("merge"), "at").select("at", "share", change.alias("change")))
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -87,24 +93,21 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     `first_stop` of a path that short.
 
     The search is breadth-first from all nodes at once. It extends each pair once, by the edges of
-    its end, so the work is the size of the answer times the out-degree.
+    its end, so it forms no more rows than the size of the answer times the out-degree.
     """
-    direct = edges.select("src", "dst", F.lit(1).alias("hops"), F.col("dst").alias("first_stop"))
-    frontier = paths = checkpoint(direct)
+    paths = checkpoint(edges.select("src", "dst", F.lit(1).alias("hops"), F.col("dst").alias("first_stop")))
     links = paths.select(F.col("src").alias("via"), "dst")
-    for hops in count(2):
-        extended = (
-            frontier.select("src", F.col("dst").alias("via"), "first_stop")
-            .join(links, "via")
-            .where(F.col("src") != F.col("dst"))
-            .join(paths, ["src", "dst"], "left_anti")
+    for hops in count(1):
+        frontier = paths.where(F.col("hops") == hops).withColumnRenamed("dst", "via")
+        if frontier.isEmpty():
+            break
+        extended = frontier.join(links, "via").where(F.col("src") != F.col("dst")).withColumn("hops", F.lit(hops + 1))
+        paths = checkpoint(
+            paths.unionByName(extended.drop("via"))
             .groupBy("src", "dst")
-            .agg(F.lit(hops).alias("hops"), F.min("first_stop").alias("first_stop"))
+            .agg(F.min(F.struct("hops", "first_stop")).alias("best"))
+            .select("src", "dst", "best.*")
         )
-        frontier, found = checkpoint_and_measure(extended, F.count("*"))
-        if found == 0:
-            break
-        paths = paths.unionByName(frontier)
     return paths
 
 
@@ -118,19 +121,18 @@ def partner_groups(edges: DataFrame) -> DataFrame:
     partners = checkpoint(heaviest_edges(edges, 1).select(F.col("src").alias("node"), F.col("dst").alias("partner")))
     theirs = partners.select(F.col("node").alias("partner"), F.col("partner").alias("their_partner"))
     is_mutual = F.col("their_partner") == F.col("node")
-    pointers, unsettled = checkpoint_and_measure(
+    pointers = checkpoint(
         partners.join(theirs, "partner").select(
             "node",
             "partner",
             F.when(is_mutual, F.least("node", "partner")).otherwise(F.col("their_partner")).alias("root"),
             is_mutual.alias("settled"),
-        ),
-        F.count_if(~F.col("settled")),
+        )
     )
-    while unsettled:
+    while not pointers.where(~F.col("settled")).isEmpty():
         onward = pointers.select(F.col("node").alias("via"), "root", "settled")
-        doubled = pointers.select("node", "partner", F.col("root").alias("via")).join(onward, "via").drop("via")
-        pointers, unsettled = checkpoint_and_measure(doubled, F.count_if(~F.col("settled")))
+        doubled = pointers.select("node", "partner", F.col("root").alias("via")).join(onward, "via")
+        pointers = checkpoint(doubled.drop("via"))
     return pointers.drop("settled")
 
 
@@ -140,38 +142,35 @@ def bounded_clusters(edges: DataFrame, max_size: int) -> DataFrame:
 
     This is heavy-edge matching (Karypis and Kumar, 1998): in each pass, any two clusters that fit
     together and prefer each other merge. Sizes about double per pass, so twice the passes needed to
-    reach `max_size` leave little to gain.
+    reach `max_size` leave little to gain. Meanwhile a cluster is the sorted list of its nodes.
     """
-    edges = checkpoint(edges)
-    members = checkpoint(
-        edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("volume")).withColumn("cluster", F.col("node"))
-    )
+    links = checkpoint(edges.select(F.array("src").alias("src"), F.array("dst").alias("dst"), "weight"))
     for _ in range(2 * (max_size - 1).bit_length()):
-        merged = members.join(_mutual_favourites(edges, members, max_size), "cluster", "left").select(
-            "node", "volume", F.coalesce("merged_into", "cluster").alias("cluster"), "merged_into"
-        )
-        merged, moved = checkpoint_and_measure(merged, F.count("merged_into"))
-        members = merged.drop("merged_into")
-        if moved == 0:
+        mergers = checkpoint(_mutual_favourites(links, max_size))
+        if mergers.isEmpty():
             break
-    return members.select("node", "cluster")
+        for end in ("src", "dst"):
+            matched = links.join(mergers.toDF(end, "merged"), end, "left")
+            links = matched.withColumn(end, F.coalesce("merged", end)).drop("merged")
+        links = checkpoint(links.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+    return links.select("src").distinct().select(F.explode("src").alias("node"), F.col("src")[0].alias("cluster"))
 
 
-def _mutual_favourites(edges: DataFrame, members: DataFrame, max_size: int) -> DataFrame:
-    """Each `cluster` that is to be `merged_into` a lesser one.
+def _mutual_favourites(links: DataFrame, max_size: int) -> DataFrame:
+    """Each `cluster` that has found a match, and the `merged` list of the two.
 
-    Weights are scaled by the clusters' volumes, or else all would prefer the same busy one.
+    Weights are scaled by the other cluster's volume, or else all would prefer the same busy one.
     """
-    cluster = Window.partitionBy("cluster")
-    facts = F.struct("cluster", F.count("*").over(cluster).alias("size"), F.sum("volume").over(cluster).alias("volume"))
-    affinity = F.col("weight") / F.sqrt("a.volume") / F.sqrt("b.volume")
+    volumes = links.groupBy("dst").agg(F.sum("weight").alias("volume"))
     candidates = (
-        edges.join(members.select(F.col("node").alias("src"), facts.alias("a")), "src")
-        .join(members.select(F.col("node").alias("dst"), facts.alias("b")), "dst")
-        .where((F.col("a.cluster") != F.col("b.cluster")) & (F.col("a.size") + F.col("b.size") <= max_size))
-        .groupBy("a", "b")
-        .agg(F.sum("weight").alias("weight"))
-        .select(F.col("a.cluster").alias("src"), F.col("b.cluster").alias("dst"), affinity.alias("weight"))
+        links.where((F.col("src") != F.col("dst")) & (F.size("src") + F.size("dst") <= max_size))
+        .join(volumes, "dst")
+        .withColumn("weight", F.col("weight") / F.sqrt("volume"))
+    )
+    return (
+        heaviest_edges(candidates, 1)
+        .groupBy(F.sort_array(F.concat("src", "dst")).alias("merged"))
+        .agg(F.collect_list("src").alias("willing"))
+        .where(F.size("willing") == 2)
+        .select(F.explode("willing").alias("cluster"), "merged")
     )
-    pair = [F.greatest("src", "dst").alias("cluster"), F.least("src", "dst").alias("merged_into")]
-    return heaviest_edges(candidates, 1).groupBy(*pair).count().where(F.col("count") == 2).drop("count")

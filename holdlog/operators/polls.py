@@ -18,6 +18,11 @@ def finished_polls(runs: DataFrame) -> DataFrame:
     return with_values(runs, "finished_epoch").select("run_epoch")
 
 
+def finished_shelves(polls: DataFrame, runs: DataFrame) -> DataFrame:
+    """The rows of finished polls that show a hold ready, repeats included."""
+    return polls.where(is_ready()).join(finished_polls(runs), "run_epoch", "left_semi")
+
+
 def poll_calendar(runs: DataFrame) -> DataFrame:
     """The finished polls with `poll_no` (from 1), `previous_run_epoch` and `next_run_epoch`.
 

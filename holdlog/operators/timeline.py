@@ -1,67 +1,104 @@
-"""Ordered operations per key that stay parallel when one key has most of the rows.
+"""Looking back along each key's ordered rows, in parallel even when one key has most of them.
 
-A window over a key sorts all of that key's rows in one task. These operators cut each key's
-timeline into one-hour slices, work inside the slices in parallel, and pass at most two rows per
-slice through the window over the key. A task's load then depends on the length of the log in
-hours, not on the key's share of it.
+A window over a key sorts all of that key's rows in one task. So a sample first picks cut points
+that divide each oversized key into stretches of about equal length. The window runs per stretch,
+and one extra row per stretch brings forward what the earlier ones amount to. The sample decides
+only how the work is shared out, never the result. If no key is oversized, a plain window remains.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from holdlog.functions.clock import HOUR
+from holdlog.operators.joins import join_by_key
 
+VERSION_ORDER = ("modified_epoch", "hash_row")
 
-def time_slice(epoch: str, seconds: int = HOUR) -> Column:
-    """The number of the slice of time that the column `epoch` falls in."""
-    return F.floor(F.col(epoch) / seconds)
+_SAMPLES_PER_STRETCH = 20
+_STRETCHES_PER_TASK = 4
+_MIN_STRETCH_ROWS = 1_000
 
+# This bounds the sample, the cut points that every task receives and the rows brought forward.
+_MAX_STRETCHES = 10_000
 
-def with_previous(versions: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Add `previous`: a struct of the `columns` of the key's preceding version, null for its first.
 
-    Versions are ordered by `modified_epoch`, which must not be null, and then by `hash_row`.
-    """
-    order = ["modified_epoch", "hash_row"]
-    preceding = F.lag(F.struct(*columns))
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    sliced = versions.withColumn("_slice", time_slice("modified_epoch")).withColumns(
-        {"previous": preceding.over(in_slice), "_next": F.lead("modified_epoch").over(in_slice)}
-    )
-    # The first and last rows of a key's slices meet in one window; the others keep to their slice.
-    is_inner = F.col("previous").isNotNull() & F.col("_next").isNotNull()
-    across_slices = Window.partitionBy(*keys, F.when(is_inner, F.col("_slice"))).orderBy(*order)
-    previous = F.coalesce("previous", preceding.over(across_slices))
-    return sliced.withColumn("previous", previous).drop("_slice", "_next")
-
-
-def accumulate(
-    rows: DataFrame,
-    keys: Sequence[str],
-    epoch: str,
-    aggregate: Callable[[str], Column],
-    columns: Sequence[str],
-    then_by: Sequence[str] = (),
-) -> DataFrame:
-    """Replace each of `columns` by its running `aggregate` over the key's rows up to this one.
-
-    Rows are ordered by the non-null column `epoch` and by `then_by`; tied rows include each other.
-    The aggregate must be one that can be applied to its own results, like sum, min or max.
+class Timeline:
+    """An order of the rows of each key. The columns `order` must tell a key's rows apart.
+
+    The cut points are drawn from `typical_rows`, which should be cheap to scan and spread like the
+    rows that the methods are given.
     """
-    sliced = rows.withColumn("_slice", time_slice(epoch))
-    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    # One extra row per slice brings in the total so far. Its null epoch sorts it first.
-    brought_forward = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(*(aggregate(column).alias(column) for column in columns))
-        .withColumns({column: aggregate(column).over(earlier_slices) for column in columns})
-    )
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(epoch, *then_by)
-    return (
-        sliced.unionByName(brought_forward, allowMissingColumns=True)
-        .withColumns({column: aggregate(column).over(in_slice) for column in columns})
-        .where(F.col(epoch).isNotNull())
-        .drop("_slice")
-    )
+
+    def __init__(self, typical_rows: DataFrame, keys: Sequence[str], order: Sequence[str] = VERSION_ORDER) -> None:
+        self.keys = keys
+        self.order = order
+        cuts = self._sample_cuts(typical_rows).toArrow()
+        self.cut_count = cuts.num_rows
+        self._cuts = typical_rows.sparkSession.createDataFrame(cuts) if self.cut_count else None
+
+    def with_previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+        """Add the column `name`: the last non-null `value` in the key's earlier rows, if there is one."""
+        position = F.when(F.col(name).isNotNull(), F.struct(*self.order))
+        return self._look_back(rows.withColumn(name, value), name, _last_value, F.max_by(name, position))
+
+    def with_total_before(self, rows: DataFrame, name: str, amount: Column) -> DataFrame:
+        """Add the column `name`: the sum of `amount` over the key's earlier rows, 0 for its first."""
+        totals = self._look_back(rows.withColumn(name, amount), name, F.sum, F.sum(name))
+        return totals.withColumn(name, F.zeroifnull(name))
+
+    def with_stretch(self, rows: DataFrame) -> DataFrame:
+        """Add `stretch`, which rises along an oversized key's rows and is the same throughout any other."""
+        if not self.cut_count:
+            return rows.withColumn("stretch", F.lit(0))
+
+        def narrow_down(cuts_passed: Column, step: Column) -> Column:
+            is_passed = F.get("_cuts", cuts_passed + step - 1) <= F.struct(*self.keys, *self.order)
+            return F.when(is_passed, cuts_passed + step).otherwise(cuts_passed)
+
+        halving_steps = F.lit([2**power for power in reversed(range(self.cut_count.bit_length()))])
+        binary_search = F.aggregate(halving_steps, F.lit(0), narrow_down)
+        cuts = self._cuts.agg(F.sort_array(F.collect_list(F.struct(*self.keys, *self.order))))
+        return rows.withColumn("_cuts", cuts.scalar()).withColumn("stretch", binary_search).drop("_cuts")
+
+    def _look_back(self, rows: DataFrame, name: str, combine: Callable[[str], Column], of_stretch: Column) -> DataFrame:
+        if not self.cut_count:
+            return rows.withColumn(name, combine(name).over(_earlier_rows(self.keys, self.order)))
+        stretched = self.with_stretch(rows).withColumn("_is_own", F.lit(True))
+        brought_forward = (
+            self._of_cut_keys(stretched)
+            .groupBy(*self.keys, "stretch")
+            .agg(of_stretch.alias(name))
+            .withColumn(name, combine(name).over(_earlier_rows(self.keys, ["stretch"])))
+            .withColumn("_is_own", F.lit(False))
+        )
+        in_stretch = _earlier_rows([*self.keys, "stretch"], ["_is_own", *self.order])
+        return (
+            stretched.unionByName(brought_forward, allowMissingColumns=True)
+            .withColumn(name, combine(name).over(in_stretch))
+            .where("_is_own")
+            .select(*rows.columns)
+        )
+
+    def _of_cut_keys(self, rows: DataFrame) -> DataFrame:
+        return join_by_key(rows, self._cuts.select(*self.keys), self.keys, "left_semi") if self.keys else rows
+
+    def _sample_cuts(self, rows: DataFrame) -> DataFrame:
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        stretch_rows = max(_MIN_STRETCH_ROWS, rows.count() / min(tasks * _STRETCHES_PER_TASK, _MAX_STRETCHES))
+        place = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*self.order))
+        return (
+            rows.select(*self.keys, *self.order)
+            .sample(_SAMPLES_PER_STRETCH / stretch_rows, seed=0)
+            .withColumn("_ends_stretch", place % _SAMPLES_PER_STRETCH == 0)
+            .where("_ends_stretch")
+            .drop("_ends_stretch")
+        )
+
+
+def _earlier_rows(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _last_value(column: str) -> Column:
+    return F.last(column, ignorenulls=True)

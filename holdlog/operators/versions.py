@@ -5,15 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def keep_first(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
-    """The rows that sort first within their key; ties all stay.
-
-    Spark turns this filter into a group limit that also runs before the shuffle, so each task
-    sends on only its own best rows of a key, however many rows that key has.
-    """
-    place = F.rank().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+from holdlog.operators.joins import join_by_key
 
 
 def with_values(rows: DataFrame, *columns: str) -> DataFrame:
@@ -28,4 +20,26 @@ def stamped_versions(history: DataFrame) -> DataFrame:
 
 def latest_versions(history: DataFrame, *within: str) -> DataFrame:
     """Each hold's versions with its greatest stamp, separately for each value of `within`."""
-    return keep_first(stamped_versions(history), ["hold_id", *within], F.desc("modified_epoch"))
+    return keep_greatest(stamped_versions(history), ["hold_id", *within], "modified_epoch")
+
+
+def keep_greatest(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """The rows with their key's greatest value of a non-null `column`. Ties all stay; null is a key.
+
+    Few keys have more than one value, so only those are joined back, to strike out their lesser
+    rows. A window would send all tied rows of a key to one task. Here the aggregate shrinks a hot
+    key before the shuffle, and adaptive execution spreads it over many tasks in the join.
+    """
+    extremes = rows.groupBy(*keys).agg(F.min(column).alias("_least"), F.max(column).alias("_greatest"))
+    contested = extremes.where(F.col("_least") < F.col("_greatest"))
+    return join_by_key(rows, contested, keys, "left_anti", F.col(column) < F.col("_greatest"))
+
+
+def keep_first(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
+    """The one row that sorts first within each key.
+
+    Spark turns this filter into a group limit that also runs before the shuffle, so each task
+    sends on a single row of a key, however many rows that key has.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")

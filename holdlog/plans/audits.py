@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdlog.jobs.derived import quarantine_faulty_holds
-from holdlog.plans.defaults import ZONE
+from holdlog.plans.defaults import SUSPICIOUS_SILENCE, ZONE
 from holdlog.reports import audits, lookups
 from holdlog.sources.dataset import Dataset
 from holdlog.storage.workspace import new_folder
@@ -22,9 +22,15 @@ def poll_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.poll_checks(data.polls, data.runs)
 
 
+def logging_gaps(spark: SparkSession, data_dir: str, min_seconds: int = SUSPICIOUS_SILENCE) -> DataFrame:
+    """The long silences of the log, in which the refresh was probably not running."""
+    return audits.logging_gaps(Dataset(spark, data_dir).history, min_seconds)
+
+
 def quarantine_ready_holds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ready holds that a refresh would drop or log with gaps, one row per reason."""
-    quarantine = quarantine_faulty_holds(Dataset(spark, data_dir), new_folder(spark, "quarantine"))
+    data = Dataset(spark, data_dir)
+    quarantine = quarantine_faulty_holds(data, data.locations, new_folder(spark, "quarantine"))
     return quarantine.select(F.col("id").alias("hold_id"), F.explode("reasons").alias("reason"), "is_dropped")
 
 

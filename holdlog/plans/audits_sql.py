@@ -3,6 +3,7 @@
 from string import ascii_lowercase, ascii_uppercase
 
 from holdlog.plans.common_sql import CURRENT, FINGERPRINT, LOADED_LOCATIONS, READY, local_time, rounded_epoch
+from holdlog.plans.defaults import SUSPICIOUS_SILENCE
 
 HISTORY_AUDIT = " UNION ALL ".join(
     f"""
@@ -33,6 +34,12 @@ SELECT run_epoch,
 FROM (FROM (SELECT *, true AS is_listed FROM poll_runs) FULL JOIN hold_polls USING (run_epoch))
 GROUP BY run_epoch, finished_epoch, is_listed"""
 
+LOGGING_GAPS = f"""
+SELECT lag(modified_epoch) OVER (ORDER BY modified_epoch) AS silent_since_epoch, modified_epoch AS resumed_epoch,
+    resumed_epoch - silent_since_epoch AS gap_seconds, count(*) AS backlog
+FROM hold_history WHERE modified_epoch IS NOT NULL
+GROUP BY modified_epoch QUALIFY gap_seconds >= {SUSPICIOUS_SILENCE}"""
+
 QUARANTINE_READY_HOLDS = f"""
 SELECT * FROM (
     SELECT h.id AS hold_id,

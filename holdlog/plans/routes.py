@@ -13,6 +13,17 @@ from holdlog.sources.dataset import Dataset
 from holdlog.storage.workspace import new_folder
 
 
+def route_counts_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many holds went from each source to each pickup location, by code."""
+    return routes.counts_by_code(Dataset(spark, data_dir).history)
+
+
+def route_counts_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many holds went from each source to each pickup location, by name."""
+    data = Dataset(spark, data_dir)
+    return routes.counts_by_name(data.history, data.locations)
+
+
 def route_counts_week(spark: SparkSession, data_dir: str, week: int = WEEK_NUMBER, zone: str = ZONE) -> DataFrame:
     """Named route counts for one Monday week number, all years merged."""
     data = Dataset(spark, data_dir)
@@ -29,7 +40,8 @@ def route_counts_iso_week(
 
 def export_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route counts by code, as exported to CSV."""
-    return exports.export_route_counts(spark, Dataset(spark, data_dir).path("hold_history"), new_folder(spark, "export"))
+    data, output = Dataset(spark, data_dir), new_folder(spark, "export")
+    return exports.export_route_counts(spark, data.path("hold_history"), output)
 
 
 def export_route_counts_named(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,13 @@ ROUTE_COUNTS_WEEK = _week_counts("%W", f"{WEEK_NUMBER:02d}")
 
 ROUTE_COUNTS_ISO_WEEK = _week_counts("%G-%V", f"{WEEK_YEAR}-{WEEK_NUMBER:02d}")
 
-EXPORT_ROUTE_COUNTS = f"SELECT {ROUTE}, count(pickup_location_code) AS counted FROM {CURRENT} GROUP BY ALL"
+ROUTE_COUNTS_BY_CODE = f"SELECT {ROUTE}, count(pickup_location_code) AS counted FROM {CURRENT} GROUP BY ALL"
 
-EXPORT_ROUTE_COUNTS_NAMED = named_counts(CURRENT)
+ROUTE_COUNTS_BY_NAME = named_counts(CURRENT)
+
+EXPORT_ROUTE_COUNTS = ROUTE_COUNTS_BY_CODE
+
+EXPORT_ROUTE_COUNTS_NAMED = ROUTE_COUNTS_BY_NAME
 
 WEEKLY_DELIVERY = f"SELECT *, '2025-w43-filled_holds.csv' AS file_name FROM ({_week_counts('%W', '43')})"
 

@@ -3,14 +3,16 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdlog.functions.clock import HOUR, MICROS, epoch_seconds, local_date, micros_after
+from holdlog.functions.clock import HOUR, MICROS, epoch_seconds, local_date, micros_after, time_slot
 from holdlog.functions.holds import fingerprint, is_item, is_ready, request_key_text
 from holdlog.functions.numbers import sum_if
 from holdlog.functions.weeks import iso_year, last_monday, monday_week, week_label
 from holdlog.operators.routes import PICKUP
 from holdlog.operators.snapshot import GROUP_CODE
+from holdlog.operators.timeline import Timeline
 from holdlog.operators.versions import stamped_versions, with_values
 from holdlog.sources.dataset import Catalog
+from holdlog.storage.workspace import checkpoint
 
 _INT32_RANGE = (-(2**31), 2**31 - 1)
 
@@ -86,6 +88,34 @@ def poll_checks(polls: DataFrame, runs: DataFrame, late_after_seconds: int = HOU
     )
 
 
+def logging_gaps(history: DataFrame, min_seconds: int) -> DataFrame:
+    """The times of at least `min_seconds` between one stamp and the next, with the `backlog`: the
+    number of versions that the run after the gap logged. Holds that came and went meanwhile are lost.
+
+    No such gap fits inside a slot of `min_seconds`, so only the ends of the slots are compared.
+    """
+    if min_seconds < 1:
+        raise ValueError(f"a gap lasts at least 1 second, not {min_seconds}")
+    slots = checkpoint(
+        with_values(history, "modified_epoch")
+        .groupBy("modified_epoch")
+        .count()
+        .groupBy(time_slot("modified_epoch", min_seconds).alias("slot"))
+        .agg(
+            F.min("modified_epoch").alias("resumed_epoch"),
+            F.max("modified_epoch").alias("last_epoch"),
+            F.min_by("count", "modified_epoch").alias("backlog"),
+        )
+    )
+    return (
+        Timeline(slots, [], ["slot"])
+        .with_previous(slots, "silent_since_epoch", F.col("last_epoch"))
+        .withColumn("gap_seconds", F.col("resumed_epoch") - F.col("silent_since_epoch"))
+        .where(F.col("gap_seconds") >= min_seconds)
+        .select("silent_since_epoch", "resumed_epoch", "gap_seconds", "backlog")
+    )
+
+
 def faulty_ready_holds(holds: DataFrame, catalog: Catalog, locations: DataFrame) -> DataFrame:
     """The ready holds that a refresh would drop (`is_dropped`) or log with gaps, and the `reasons`."""
     records = catalog.records.select(F.col("id").alias("record_id"), "record_type_code")

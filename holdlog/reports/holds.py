@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from holdlog.functions.clock import local_text
 from holdlog.functions.holds import days_waited, fingerprint, record_number
+from holdlog.operators.joins import join_by_key
 from holdlog.operators.locations import with_name
 from holdlog.operators.polls import by_poll, ready_sightings
 from holdlog.operators.routes import PICKUP, ROUTE
 from holdlog.operators.snapshot import GROUP_CODE
-from holdlog.operators.timeline import accumulate, with_previous
+from holdlog.operators.timeline import Timeline
 from holdlog.operators.versions import keep_first, latest_versions, stamped_versions, with_values
+from holdlog.storage.workspace import checkpoint
 
 # Ids are reused, so a request is an id together with the time at which it was placed.
 REQUEST = ("hold_id", "placed_epoch")
@@ -55,37 +57,44 @@ def _times(zone: str) -> list[Column]:
 
 def state_as_of(history: DataFrame, instant: int) -> DataFrame:
     """The versions that were the newest at the epoch `instant`, and when each was superseded."""
-    is_known = F.col("modified_epoch") <= instant
-    later = stamped_versions(history).where(~is_known)
-    successors = later.groupBy("hold_id").agg(F.min("modified_epoch").alias("superseded_epoch"))
-    state = ["hash_row", "hold_id", "record_id", "status", "item_location_code", *ROUTE]
+    versions, stamp = stamped_versions(history), F.col("modified_epoch")
+    is_known = stamp <= instant
+    changed = (
+        versions.groupBy("hold_id")
+        .agg(
+            F.min(stamp).alias("first_epoch"),
+            F.max(F.when(is_known, stamp)).alias("newest_epoch"),
+            F.min(F.when(~is_known, stamp)).alias("superseded_epoch"),
+        )
+        .where(F.col("first_epoch") < F.coalesce("superseded_epoch", "newest_epoch"))
+    )
     return (
-        latest_versions(history.where(is_known))
-        .join(successors, "hold_id", "left")
-        .select(*state, "modified_epoch", "superseded_epoch")
+        join_by_key(versions.where(is_known), changed, ["hold_id"], "left")
+        .where(stamp == F.coalesce("newest_epoch", stamp))
+        .select("hash_row", "hold_id", "record_id", "status", "item_location_code", *ROUTE, stamp, "superseded_epoch")
     )
 
 
 def version_intervals(history: DataFrame) -> DataFrame:
     """Each version with the half-open interval in which it was the newest; ties share theirs.
 
-    The window runs over a hold's distinct stamps, of which there is at most one per run.
+    The window runs over a hold's distinct stamps, of which there is at most one per run. Most holds
+    have a single stamp, so only the intervals of the others are joined back.
     """
     by_stamp = Window.partitionBy("hold_id").orderBy("valid_from_epoch")
     versions = stamped_versions(history).withColumnRenamed("modified_epoch", "valid_from_epoch")
+    is_current = F.col("valid_to_epoch").isNull()
     intervals = (
         versions.select("hold_id", "valid_from_epoch")
         .distinct()
-        .withColumns(
-            {
-                "version_no": F.row_number().over(by_stamp),
-                "valid_to_epoch": F.lead("valid_from_epoch").over(by_stamp),
-            }
-        )
+        .withColumn("version_no", F.row_number().over(by_stamp))
+        .withColumn("valid_to_epoch", F.lead("valid_from_epoch").over(by_stamp))
+        .where((F.col("version_no") > 1) | ~is_current)
     )
-    is_current = F.col("valid_to_epoch").isNull().alias("is_current")
-    return versions.join(intervals, ["hold_id", "valid_from_epoch"]).select(
-        "hash_row", "hold_id", "version_no", "valid_from_epoch", "valid_to_epoch", is_current, *ROUTE
+    return (
+        versions.join(intervals, ["hold_id", "valid_from_epoch"], "left")
+        .withColumns({"version_no": F.coalesce("version_no", F.lit(1)), "is_current": is_current})
+        .select("hash_row", "hold_id", "version_no", "valid_from_epoch", "valid_to_epoch", "is_current", *ROUTE)
     )
 
 
@@ -100,7 +109,8 @@ def field_changes(history: DataFrame) -> DataFrame:
         for field in TRACKED_FIELDS
     ]
     return (
-        with_previous(stamped_versions(history), REQUEST, TRACKED_FIELDS)
+        Timeline(history, REQUEST)
+        .with_previous(stamped_versions(history), "previous", F.struct(*TRACKED_FIELDS))
         .where(F.col("previous").isNotNull())
         .select("hash_row", "hold_id", "modified_epoch", F.inline(F.array(*comparisons)))
         .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
@@ -110,34 +120,36 @@ def field_changes(history: DataFrame) -> DataFrame:
 
 def reused_ids(history: DataFrame) -> DataFrame:
     """Each use of an id that served several requests. `is_hidden` marks the uses that reports miss."""
-    uses = (
-        with_values(stamped_versions(history), "placed_epoch")
+    versions = with_values(stamped_versions(history), "placed_epoch")
+    reused = (
+        versions.groupBy("hold_id")
+        .agg(
+            (F.min("placed_epoch") < F.max("placed_epoch")).alias("is_reused"),
+            F.max("modified_epoch").alias("newest_epoch"),
+        )
+        .where("is_reused")
+    )
+    uses = checkpoint(
+        join_by_key(versions, reused, ["hold_id"], "inner")
         .groupBy(*REQUEST)
         .agg(
             F.count("*").alias("versions"),
             F.min("modified_epoch").alias("first_modified_epoch"),
             F.max("modified_epoch").alias("last_modified_epoch"),
+            (F.max("modified_epoch") < F.max("newest_epoch")).alias("is_hidden"),
         )
     )
-    reused = (
-        uses.groupBy("hold_id")
-        .agg(F.count("*").alias("uses"), F.max("last_modified_epoch").alias("newest_epoch"))
-        .where(F.col("uses") > 1)
-    )
-    unnumbered = uses.join(reused, "hold_id").withColumn("use_no", F.lit(1))
-    return accumulate(unnumbered, ["hold_id"], "placed_epoch", F.sum, ["use_no"]).select(
-        *REQUEST,
-        F.col("use_no").cast("int"),
-        "versions",
-        "first_modified_epoch",
-        "last_modified_epoch",
-        (F.col("last_modified_epoch") < F.col("newest_epoch")).alias("is_hidden"),
+    return (
+        Timeline(uses, ["hold_id"], ["placed_epoch"])
+        .with_total_before(uses, "earlier_uses", F.lit(1))
+        .withColumn("use_no", (F.col("earlier_uses") + 1).cast("int"))
+        .select(*REQUEST, "use_no", "versions", "first_modified_epoch", "last_modified_epoch", "is_hidden")
     )
 
 
 def group_names(history: DataFrame, groups: DataFrame, locations: DataFrame) -> DataFrame:
     """Every version with the names of its check-in terminal and of that terminal's location."""
-    listings = keep_first(groups.distinct(), ["code"], F.asc_nulls_last("location_code"), F.asc_nulls_last("name"))
+    listings = keep_first(groups, ["code"], F.asc_nulls_last("location_code"), F.asc_nulls_last("name"))
     terminals = listings.withColumnsRenamed({"code": GROUP_CODE, "location_code": "group_location_code"})
     named = with_name(terminals, locations, "group_location_code", "group_location_name")
     return history.join(named, GROUP_CODE, "left").select(

@@ -6,74 +6,66 @@ from pyspark.sql import functions as F
 from holdlog.functions.clock import DAY
 from holdlog.functions.holds import is_item
 from holdlog.operators.routes import PICKUP, ROUTE, SOURCE
-from holdlog.operators.timeline import accumulate, time_slice, with_previous
+from holdlog.operators.timeline import VERSION_ORDER, Timeline
 from holdlog.operators.versions import latest_versions, stamped_versions, with_values
 
 
 def delivery_paths(history: DataFrame) -> DataFrame:
     """One row per item with `stops`, the list of the locations that it passed through.
 
-    Versions are sorted and reduced to stops within slices of time. Only the pieces of the finished
-    list meet in the item's row; for paths too long for one row, use `delivery_stops`.
+    The versions of a very busy item are sorted and reduced to stops stretch by stretch, so only the
+    pieces of the finished list meet in its row. For paths too long for one row, use `delivery_stops`.
     """
-    version = F.struct("modified_epoch", "hash_row", F.array_compact(F.array(*ROUTE)).alias("stops"))
-    pieces = (
-        _filled_holds(history)
-        .groupBy("record_id", time_slice("modified_epoch").alias("slice"))
-        .agg(
-            _joined_in_order(version).alias("stops"),
-            F.count("*").alias("versions"),
-            F.min("modified_epoch").alias("first_epoch"),
-            F.max("modified_epoch").alias("last_epoch"),
-        )
-        .withColumn("stops", _without_repeats("stops"))
+    timeline = _item_timeline(history)
+    stamp = F.col("modified_epoch")
+    versions = _filled_holds(history).withColumns(
+        {"stops": F.array(*ROUTE), "versions": F.lit(1), "first_epoch": stamp, "last_epoch": stamp}
     )
+    # Lists do not shrink by partial aggregation, so the rows are shuffled first.
+    stretches = timeline.with_stretch(versions).repartition("record_id", "stretch")
+    paths = _join_pieces(stretches, ["record_id", "stretch"], VERSION_ORDER)
+    if timeline.cut_count:
+        paths = _join_pieces(paths, ["record_id"], ("stretch",))
     moves = F.greatest(F.size("stops") - 1, F.lit(0)).alias("moves")
+    return paths.select("record_id", "stops", moves, "versions", "first_epoch", "last_epoch")
+
+
+def _join_pieces(pieces: DataFrame, keys: list[str], order: tuple[str, ...]) -> DataFrame:
+    """Per key, the pieces' `stops` end to end, without nulls and without repeats in a row."""
+    end_to_end = F.flatten(F.sort_array(F.collect_list(F.struct(*order, "stops")))["stops"])
     return (
-        pieces.groupBy("record_id")
+        pieces.groupBy(*keys)
         .agg(
-            _joined_in_order(F.struct("slice", "stops")).alias("stops"),
+            F.array_compact(end_to_end).alias("stops"),
             F.sum("versions").alias("versions"),
             F.min("first_epoch").alias("first_epoch"),
             F.max("last_epoch").alias("last_epoch"),
         )
-        .withColumn("stops", _without_repeats("stops"))
-        .select("record_id", "stops", moves, "versions", "first_epoch", "last_epoch")
+        .withColumn("stops", F.filter("stops", lambda stop, index: ~stop.eqNullSafe(F.get("stops", index - 1))))
     )
 
 
-def _joined_in_order(piece: Column) -> Column:
-    return F.flatten(F.sort_array(F.collect_list(piece))["stops"])
-
-
-def _without_repeats(stops: str) -> Column:
-    return F.filter(stops, lambda stop, index: ~stop.eqNullSafe(F.get(stops, index - 1)))
-
-
 def delivery_stops(history: DataFrame) -> DataFrame:
     """The delivery paths with one row per stop, numbered from 1, and the hold that led there."""
-    located = _filled_holds(history).withColumn("end_code", F.coalesce(PICKUP, SOURCE))
-    came_from = F.col("previous.end_code")
+    timeline = _item_timeline(history)
+    came_from = F.col("came_from")
     reached = [F.nullif(F.col(SOURCE), came_from), F.nullif(F.col(PICKUP), F.coalesce(SOURCE, came_from))]
-    stops = (
-        with_previous(with_values(located, "end_code"), ["record_id"], ["end_code"])
-        .select(
-            "record_id",
-            "hold_id",
-            "modified_epoch",
-            "hash_row",
-            F.posexplode(F.array_compact(F.array(*reached))).alias("position", "code"),
-        )
-        .withColumn("stop_no", F.lit(1))
+    stop_no = (F.col("stops_before") + F.col("position") + 1).alias("stop_no")
+    return (
+        _filled_holds(history)
+        .transform(timeline.with_previous, "came_from", F.coalesce(PICKUP, SOURCE))
+        .withColumn("reached", F.array_compact(F.array(*reached)))
+        .transform(timeline.with_total_before, "stops_before", F.size("reached"))
+        .select("*", F.posexplode("reached").alias("position", "code"))
+        .select("record_id", stop_no, "code", "hold_id", "modified_epoch")
     )
-    numbered = accumulate(stops, ["record_id"], "modified_epoch", F.sum, ["stop_no"], ["hash_row", "position"])
-    return numbered.select("record_id", "stop_no", "code", "hold_id", "modified_epoch")
 
 
 def return_legs(history: DataFrame) -> DataFrame:
     """The unlogged legs from where an item was picked up to where its next hold found it."""
     legs = (
-        with_previous(_filled_holds(history), ["record_id"], ["hold_id", PICKUP, "modified_epoch"])
+        _item_timeline(history)
+        .with_previous(_filled_holds(history), "previous", F.struct("hold_id", PICKUP, "modified_epoch"))
         .where(F.col("previous.hold_id") != F.col("hold_id"))
         .select(
             F.col("previous")[PICKUP].alias("from_code"),
@@ -100,34 +92,45 @@ def location_at_request(history: DataFrame) -> DataFrame:
     sightings are carried along it: the latest, and the latest that belongs to another hold than
     that one. One of the two is the answer for any request.
     """
-    sighting = ["modified_epoch", "hash_row", "hold_id", PICKUP]
     versions = with_values(stamped_versions(history), "record_id")
-    sightings = with_previous(versions, ["record_id"], sighting).select(
-        "record_id",
-        F.col("modified_epoch").alias("epoch"),
-        F.struct(*sighting).alias("latest"),
-        F.when(F.col("previous.hold_id") != F.col("hold_id"), F.col("previous")).alias("other"),
+    timeline = Timeline(_events(versions, versions), ["record_id"], ["epoch", "is_request", "hash_row"])
+    is_sighting = ~F.col("is_request")
+    follows_other_hold = F.col("latest.hold_id") != F.col("hold_id")
+    answer = F.when(F.col("is_dated"), F.when(follows_other_hold, F.col("latest")).otherwise(F.col("other")))
+    return (
+        _events(versions, _filled_holds(history))
+        .transform(timeline.with_previous, "latest", F.when(is_sighting, F.struct("hold_id", PICKUP, "epoch")))
+        .transform(timeline.with_previous, "other", F.when(is_sighting & follows_other_hold, F.col("latest")))
+        .where("is_request")
+        .select(
+            "hash_row",
+            "hold_id",
+            "record_id",
+            answer["hold_id"].alias("previous_hold_id"),
+            answer[PICKUP].alias("previous_location_code"),
+            answer["epoch"].alias("previous_epoch"),
+        )
     )
+
+
+def _events(sightings: DataFrame, requests: DataFrame) -> DataFrame:
+    """Sightings at the `epoch` at which they were logged, and requests at the one they were placed."""
+
+    def at(versions: DataFrame, epoch: Column, is_request: bool, detail: Column) -> DataFrame:
+        kind = F.lit(is_request).alias("is_request")
+        return versions.select("record_id", epoch.alias("epoch"), kind, "hash_row", "hold_id", detail)
+
     # A request without a placing time gets no answer, so any place in the timeline will do for it.
-    epoch = F.coalesce("placed_epoch", "modified_epoch").alias("epoch")
-    requests = _filled_holds(history).select("record_id", epoch, "hash_row", "hold_id", "placed_epoch")
-    timeline = sightings.unionByName(requests, allowMissingColumns=True)
-    answer = (
-        F.when(F.col("placed_epoch").isNull(), None)
-        .when(F.col("latest.hold_id") != F.col("hold_id"), F.col("latest"))
-        .otherwise(F.col("other"))
-    )
-    carried = accumulate(timeline, ["record_id"], "epoch", F.max, ["latest", "other"])
-    return with_values(carried, "hash_row").select(
-        "hash_row",
-        "hold_id",
-        "record_id",
-        answer["hold_id"].alias("previous_hold_id"),
-        answer[PICKUP].alias("previous_location_code"),
-        answer["modified_epoch"].alias("previous_epoch"),
+    placed, is_dated = F.coalesce("placed_epoch", "modified_epoch"), F.col("placed_epoch").isNotNull()
+    return at(sightings, F.col("modified_epoch"), False, F.col(PICKUP)).unionByName(
+        at(requests, placed, True, is_dated.alias("is_dated")), allowMissingColumns=True
     )
 
 
+def _item_timeline(history: DataFrame) -> Timeline:
+    return Timeline(history, ["record_id"])
+
+
 def _filled_holds(history: DataFrame) -> DataFrame:
     """The current versions of holds on a known copy."""
     return with_values(latest_versions(history).where(is_item()), "record_id")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from holdlog.functions.numbers import sum_if
 from holdlog.operators import graph
+from holdlog.operators.joins import join_by_key
 from holdlog.operators.locations import with_name
 from holdlog.operators.routes import PICKUP, SOURCE, route_ends, transfer_counts
 from holdlog.operators.versions import with_values
@@ -68,7 +69,7 @@ def delivery_zones(history: DataFrame) -> DataFrame:
     """The zones that form when each location joins the one that it exchanges most items with."""
     members = graph.partner_groups(graph.undirected(_transfer_graph(history)))
     zones = members.groupBy("root").agg(F.min("node").alias("zone_code"), F.count("*").alias("zone_size"))
-    return members.join(zones, "root").select(
+    return join_by_key(members, zones, ["root"], "inner").select(
         F.col("node").alias("code"), F.col("partner").alias("partner_code"), "zone_code", "zone_size"
     )
 

@@ -8,10 +8,12 @@ from holdlog.functions.holds import days_waited
 from holdlog.functions.numbers import sum_if
 from holdlog.functions.weeks import Week, iso_week_columns, week_label
 from holdlog.operators.distributions import summarize
+from holdlog.operators.joins import having_key
 from holdlog.operators.routes import PICKUP, ROUTE, count_routes, name_routes, weekly_volumes
-from holdlog.operators.timeline import with_previous
+from holdlog.operators.timeline import Timeline
 from holdlog.operators.versions import latest_versions, stamped_versions, with_values
 from holdlog.reports.holds import REQUEST
+from holdlog.storage.workspace import materialize
 
 ISO_WEEK = ("iso_year", "iso_week")
 
@@ -61,7 +63,7 @@ def count_changes(history: DataFrame, since: int, until: int) -> DataFrame:
     """
     stamp = F.col("modified_epoch")
     new = stamped_versions(history).where((stamp >= since) & (stamp < until))
-    old = history.where(stamp < since).join(new.select("hold_id").distinct(), "hold_id", "left_semi")
+    old = materialize(having_key(history.where(stamp < since), new.select("hold_id")).select("hold_id", stamp, *ROUTE))
     added = latest_versions(new).select(*ROUTE, F.lit(True).alias("is_new"))
     retracted = latest_versions(old).select(*ROUTE, F.lit(False).alias("is_new"))
     return (
@@ -132,7 +134,8 @@ def pickup_redirects(history: DataFrame) -> DataFrame:
     """The extra deliveries of requests whose pickup location changed while they were on a shelf."""
     seconds_before = F.col("modified_epoch") - F.col("previous.modified_epoch")
     return (
-        with_previous(with_values(stamped_versions(history), PICKUP), REQUEST, [PICKUP, "modified_epoch"])
+        Timeline(history, REQUEST)
+        .with_previous(with_values(stamped_versions(history), PICKUP), "previous", F.struct(PICKUP, "modified_epoch"))
         .where(F.col("previous")[PICKUP] != F.col(PICKUP))
         .groupBy(F.col("previous")[PICKUP].alias("from_code"), F.col(PICKUP).alias("to_code"))
         .agg(F.count("*").alias("redirects"), (F.avg(seconds_before) / HOUR).alias("mean_hours_before"))

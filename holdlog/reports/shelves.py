@@ -7,10 +7,12 @@ from holdlog.functions.clock import DAY, MICROS, epoch_seconds, micros_after
 from holdlog.functions.holds import fingerprint, is_ready, record_number
 from holdlog.functions.numbers import quotient
 from holdlog.operators.distributions import summarize
+from holdlog.operators.joins import having_key, join_by_key
 from holdlog.operators.locations import with_name
-from holdlog.operators.polls import by_poll, finished_polls, poll_calendar, ready_sightings, stays
+from holdlog.operators.polls import by_poll, finished_polls, finished_shelves, poll_calendar, ready_sightings, stays
 from holdlog.operators.routes import PICKUP
 from holdlog.operators.versions import with_values
+from holdlog.reports.holds import REQUEST
 
 
 def poll_differences(polls: DataFrame, runs: DataFrame) -> DataFrame:
@@ -88,7 +90,7 @@ def occupancy(polls: DataFrame, runs: DataFrame) -> DataFrame:
             F.count_distinct("patron_record_id").alias("patrons"),
         )
     )
-    shelves = polls.where(is_ready()).join(finished_polls(runs), "run_epoch", "left_semi").select(PICKUP).distinct()
+    shelves = finished_shelves(polls, runs).select(PICKUP).distinct()
     poll_numbers = F.sequence(F.lit(1), finished_polls(runs).agg(F.count("*").cast("int")).scalar())
     every_poll = shelves.withColumn("poll_no", poll_numbers).withColumn("poll_no", F.explode("poll_no"))
     empty = every_poll.join(poll_calendar(runs), "poll_no").select("run_epoch", PICKUP)
@@ -111,19 +113,12 @@ def expired_holds(
         epoch_seconds(F.col("placed_gmt")).alias("placed_epoch"),
         quotient(micros_overdue, DAY * MICROS).alias("days_overdue"),
     )
-    first_seen = (
-        history.join(expired.select("hold_id"), "hold_id", "left_semi")
-        .groupBy(F.col("hold_id").alias("logged_id"), F.col("placed_epoch").alias("logged_placed_epoch"))
-        .agg(F.min("modified_epoch").alias("first_seen_epoch"))
-    )
-    same_request = [
-        F.col("logged_id") == F.col("hold_id"),
-        F.col("logged_placed_epoch").eqNullSafe(F.col("placed_epoch")),
-    ]
+    logged = having_key(history, expired.select(*REQUEST))
+    first_seen = logged.groupBy(*REQUEST).agg(F.min("modified_epoch").alias("first_seen_epoch"))
     number = record_number().alias("record_num")
     return (
         with_name(expired, locations, PICKUP, "pickup_name")
         .join(records.withColumnRenamed("id", "record_id"), "record_id", "left")
-        .join(first_seen, same_request, "left")
+        .transform(join_by_key, first_seen, REQUEST, "left")
         .select("hold_id", number, PICKUP, "pickup_name", "days_overdue", "first_seen_epoch")
     )

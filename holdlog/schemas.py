@@ -1,4 +1,4 @@
-"""Declared schemas of the input tables. No reader infers a schema."""
+"""Declared schemas of the input tables. No job infers a schema."""
 
 from pyspark.sql import types as T
 

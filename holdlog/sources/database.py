@@ -1,5 +1,6 @@
 """The live circulation database, read over JDBC. Its JDBC jar must be on Spark's class path."""
 
+import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
@@ -16,19 +17,26 @@ from holdlog.functions.holds import READY_STATUSES
 
 class _SourceTable(NamedTuple):
     schema: StructType
-    split_column: str
-    condition: str = "1 = 1"
+    key: str
+    referred_to_by: tuple[str, ...] = ()
 
 
-_READY = "status IN ({})".format(", ".join(f"'{status}'" for status in READY_STATUSES))
+class _Pinned(NamedTuple):
+    queries: dict[str, str]
+    reader_options: dict[str, str]
+
 
 _TABLES = {
-    "holds": _SourceTable(schemas.HOLDS, "id", _READY),
-    "record_metadata": _SourceTable(schemas.RECORDS, "id"),
-    "item_record": _SourceTable(schemas.ITEMS, "record_id"),
+    "holds": _SourceTable(schemas.HOLDS, "id"),
+    "record_metadata": _SourceTable(schemas.RECORDS, "id", ("record_id", "patron_record_id")),
+    "item_record": _SourceTable(schemas.ITEMS, "record_id", ("record_id",)),
     "statistic_groups": _SourceTable(schemas.GROUPS, "code"),
 }
 
+_KINDS = ("postgresql", "derby")
+
+_IS_READY = "status IN ({})".format(", ".join(f"'{status}'" for status in READY_STATUSES))
+
 
 @dataclass(frozen=True)
 class Database:
@@ -46,11 +54,17 @@ class Database:
     tables: dict[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
+        if self.kind not in _KINDS:
+            raise ValueError(f"the url must be a JDBC url for one of: {', '.join(_KINDS)}")
         if self.page_size < 1 or self.connections < 1:
             raise ValueError("page_size and connections must be at least 1")
         if unknown := self.tables.keys() - _TABLES.keys():
             raise ValueError(f"unknown source tables: {', '.join(sorted(unknown))}")
 
+    @property
+    def kind(self) -> str:
+        return self.url.removeprefix("jdbc:").partition(":")[0]
+
     @property
     def credentials(self) -> dict[str, str]:
         given = {"user": self.user, "password": self.password}
@@ -61,20 +75,19 @@ class Database:
 
 
 @contextmanager
-def consistent_snapshot(spark: SparkSession, database: Database) -> Iterator[dict[str, DataFrame]]:
-    """The ready holds and the three catalog tables, by name, all as of one instant.
+def consistent_snapshot(spark: SparkSession, database: Database, whole: bool = False) -> Iterator[dict[str, DataFrame]]:
+    """The source tables by name, all as of one instant: the ready holds and the records that they
+    refer to, which is what a refresh needs, or else the `whole` tables.
 
-    A transaction that stays open for the length of the block pins that instant, so a task that is
-    retried reads the same rows again. The DataFrames must be consumed inside the block.
+    A task that is retried reads the same rows again. The DataFrames must be consumed inside the block.
     """
+    queries = {table: _query(database, table, whole) for table in _TABLES}
     with closing(connect(spark, database)) as connection:
         connection.setAutoCommit(False)
-        try:
-            with closing(connection.createStatement()) as statement:
-                options = pin_instant(statement, database)
-            yield {table: _read(spark, database, table, options) for table in _TABLES}
-        finally:
-            connection.rollback()
+        can_share = database.kind == "postgresql"
+        snapshot = share_snapshot(connection, queries) if can_share else _copy_snapshot(connection, queries, database)
+        with snapshot as (pinned, options):
+            yield {table: _read(spark, database, table, query, options) for table, query in pinned.items()}
 
 
 def connect(spark: SparkSession, database: Database) -> JavaObject:
@@ -85,30 +98,62 @@ def connect(spark: SparkSession, database: Database) -> JavaObject:
     return sql.jdbc.JdbcDialects.get(database.url).createConnectionFactory(options).apply(-1)
 
 
-def pin_instant(statement: JavaObject, database: Database) -> dict[str, str]:
-    """Fix the present state in the statement's transaction; return the options its readers need.
-
-    PostgreSQL shares the transaction's snapshot with other connections and writers go on. Other
-    databases cannot, so there the tables are locked for reading and writers wait.
-    """
-    if not database.url.startswith("jdbc:postgresql:"):
-        for table in _TABLES:
-            statement.execute(f"LOCK TABLE {database.remote_name(table)} IN SHARE MODE")
-        return {}
+@contextmanager
+def share_snapshot(connection: JavaObject, queries: dict[str, str]) -> Iterator[_Pinned]:
+    """PostgreSQL: readers join the snapshot of a read-only transaction that stays open meanwhile."""
     isolation = "SET TRANSACTION ISOLATION LEVEL REPEATABLE READ, READ ONLY"
+    statement = connection.createStatement()
     statement.execute(isolation)
     exported = statement.executeQuery("SELECT pg_export_snapshot()")
     exported.next()
-    return {"sessionInitStatement": f"{isolation}; SET TRANSACTION SNAPSHOT '{exported.getString(1)}'"}
+    yield _Pinned(queries, {"sessionInitStatement": f"{isolation}; SET TRANSACTION SNAPSHOT '{exported.getString(1)}'"})
 
 
-def _read(spark: SparkSession, database: Database, table: str, options: dict[str, str]) -> DataFrame:
-    schema, split_column, condition = _TABLES[table]
-    query = f"(SELECT {', '.join(schema.names)} FROM {database.remote_name(table)} WHERE {condition}) source_rows"
+@contextmanager
+def _copy_snapshot(connection: JavaObject, queries: dict[str, str], database: Database) -> Iterator[_Pinned]:
+    """Derby cannot share a snapshot. There the rows are copied to tables of this run's own, which are
+    dropped afterwards. Writers wait only while the copies are made.
+    """
+    copies = {table: f"extract_{uuid.uuid4().hex}" for table in queries}
+    locks = [f"LOCK TABLE {database.remote_name(table)} IN SHARE MODE" for table in queries]
+    creations = [f"CREATE TABLE {copies[table]} AS {query} WITH NO DATA" for table, query in queries.items()]
+    insertions = [f"INSERT INTO {copies[table]} {query}" for table, query in queries.items()]
+    _run_transaction(connection, creations + locks + insertions)
+    try:
+        yield _Pinned({table: f"SELECT * FROM {copy}" for table, copy in copies.items()}, {})
+    finally:
+        _run_transaction(connection, [f"DROP TABLE {copy}" for copy in copies.values()])
+
+
+def _run_transaction(connection: JavaObject, statements: list[str]) -> None:
+    try:
+        for statement in statements:
+            connection.createStatement().execute(statement)
+        connection.commit()
+    except BaseException:
+        connection.rollback()
+        raise
+
+
+def _query(database: Database, table: str, whole: bool) -> str:
+    """The rows to extract. The database itself leaves out those that a refresh does not use."""
+    schema, key, referred_to_by = _TABLES[table]
+    select = f"SELECT {', '.join(schema.names)} FROM"
+    ready_holds = f"{database.remote_name('holds')} WHERE {_IS_READY}"
+    if not whole and table == "holds":
+        return f"{select} {ready_holds}"
+    if not whole and referred_to_by:
+        ids = " UNION ".join(f"SELECT DISTINCT {column} AS needed_id FROM {ready_holds}" for column in referred_to_by)
+        return f"{select} ({ids}) needed JOIN {database.remote_name(table)} ON {key} = needed_id"
+    return f"{select} {database.remote_name(table)}"
+
+
+def _read(spark: SparkSession, database: Database, table: str, query: str, options: dict[str, str]) -> DataFrame:
+    schema, key, _ = _TABLES[table]
     # Ids come in a few dense clusters, one per record type, so equal ranges would leave most
     # readers idle. Remainders share the rows out evenly, each to exactly one reader.
-    reader_no = f"ABS(MOD(COALESCE({split_column}, 0), {database.connections}))"
+    reader_no = f"ABS(MOD(COALESCE({key}, 0), {database.connections}))"
     shares = [f"{reader_no} = {number}" for number in range(database.connections)]
     properties = {"fetchsize": str(database.page_size), **database.credentials, **options}
-    rows = spark.read.jdbc(database.url, query, predicates=shares, properties=properties).toDF(*schema.names)
-    return rows.select(*(F.col(column.name).cast(column.dataType) for column in schema))
+    rows = spark.read.jdbc(database.url, f"({query}) source_rows", predicates=shares, properties=properties)
+    return rows.select(*(F.col(column.name).cast(column.dataType).alias(column.name) for column in schema))

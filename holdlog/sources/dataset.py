@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from holdlog import schemas
+from holdlog.storage.files import Folder
 from holdlog.storage.table import read_table
 
 
@@ -77,6 +78,11 @@ class Dataset:
     def catalog(self) -> Catalog:
         return Catalog(self.records, self.items, self.groups)
 
+    def tables(self) -> dict[str, DataFrame]:
+        """Every table in the folder by name, those that jobs keep there included, for ad hoc SQL."""
+        entries = [entry for entry in Folder(self.spark, self.folder).names() if entry.endswith(".parquet")]
+        return {entry.removesuffix(".parquet"): read_table(self.spark, f"{self.folder}/{entry}") for entry in entries}
+
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 

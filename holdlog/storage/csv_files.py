@@ -4,7 +4,8 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from holdlog.storage.files import Folder
 
@@ -33,8 +34,9 @@ def write_csv_file(report: DataFrame, folder: str, name: str) -> str:
 
 
 def write_csv_folder(rows: DataFrame, folder: str) -> None:
-    """Write rows of any number in parallel to a new folder."""
-    rows.write.csv(folder, **_DIALECT)
+    """Write rows of any number in parallel to a new folder. Lists are written as JSON."""
+    lists = [field.name for field in rows.schema if isinstance(field.dataType, ArrayType)]
+    rows.withColumns({name: F.to_json(f"`{name}`") for name in lists}).write.csv(folder, **_DIALECT)
 
 
 def write_csv_partitions(report: DataFrame, folder: str, partition_by: Sequence[str]) -> None:

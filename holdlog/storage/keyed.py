@@ -6,19 +6,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from holdlog.operators.versions import keep_first
+from holdlog.operators.joins import having_key, not_below
+from holdlog.operators.versions import keep_greatest
 from holdlog.schemas import BIGINT, BOOLEAN, struct_of
 from holdlog.storage.table import Table
 
+# One day of five-minute batches.
+FOLD_AFTER = 288
+
 
 class KeyedTable:
     """Rows grouped by key. An upsert appends, and reading keeps each key's newest rows.
 
-    After `fold_after` appends, the next upsert rewrites the table without the outdated rows.
+    After `fold_after` appends, the next upsert rewrites the table in key order without the outdated
+    rows. The first key should rise with time, so that lookups can skip the older part of the table.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], fold_after: int = 288
+        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], fold_after: int = FOLD_AFTER
     ) -> None:
         self.columns = schema.names
         self._keys = keys
@@ -29,17 +34,18 @@ class KeyedTable:
         """Whether the upsert with this number is stored already."""
         return self._changes.version is not None and version <= self._changes.version
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The rows as they were `before` an upsert, by default as they are now.
+    def read(self) -> DataFrame:
+        """The rows as they are now."""
+        return self._newest(self._changes.read()).select(*self.columns)
+
+    def look_up(self, keys: DataFrame, before: int, key_range: Column | None = None) -> DataFrame:
+        """The rows that had one of the `keys` before the upsert numbered `before`.
 
-        `matching` holds some of the key columns and narrows the result to keys with those values.
+        `keys` holds some of the key columns. `key_range` is a condition on key columns that narrows
+        the scan; by default the scan starts at the least value of the first column of `keys`.
         """
-        changes = self._changes.read(before)
-        if matching is not None:
-            wanted = matching.distinct().toDF(*(f"_wanted_{key}" for key in matching.columns))
-            same_key = [F.equal_null(key, f"_wanted_{key}") for key in matching.columns]
-            changes = changes.join(wanted, same_key, "left_semi")
-        return self._newest(changes).select(*self.columns)
+        key_range = not_below(keys.columns[0], keys) if key_range is None else key_range
+        return self._newest(having_key(self._changes.read(before).where(key_range), keys)).select(*self.columns)
 
     def upserted(self, version: int) -> DataFrame:
         """The rows that the latest upsert, numbered `version`, put in."""
@@ -56,7 +62,8 @@ class KeyedTable:
         if len(self._changes.commits()) < self._fold_after:
             self._changes.append(changes, version)
         else:
-            self._changes.replace(self._newest(self._changes.read().unionByName(changes)), version)
+            folded = self._newest(self._changes.read().unionByName(changes))
+            self._changes.replace(folded.orderBy(*self._keys, *self.columns), version)
 
     def _newest(self, changes: DataFrame) -> DataFrame:
-        return keep_first(changes, self._keys, F.desc("_version")).where(~F.col("_removed"))
+        return keep_greatest(changes, self._keys, "_version").where(~F.col("_removed"))

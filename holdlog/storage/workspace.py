@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SETTING = "spark.checkpoint.dir"
 
@@ -32,8 +32,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, int | float | None]:
-    """Checkpoint `rows` and get one aggregate over them from the same pass."""
-    observation = Observation()
-    saved = checkpoint(rows.observe(observation, aggregate.alias("value")))
-    return saved, observation.get["value"]
+def materialize(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as Parquet: readers can prune it, and joins are planned by its true size."""
+    path = new_folder(rows.sparkSession, "intermediate")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

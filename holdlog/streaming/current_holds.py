@@ -3,25 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from holdlog import schemas
 from holdlog.operators.routes import ROUTE
 from holdlog.operators.versions import latest_versions, stamped_versions
+from holdlog.schemas import HISTORY, subset
 from holdlog.storage.keyed import KeyedTable
-from holdlog.streaming.runner import FIVE_MINUTES, read_inbox, start_batches
+from holdlog.streaming.runner import FIVE_MINUTES, cached, read_inbox, start_batches
 
-_COLUMNS = ("hash_row", "hold_id", "record_id", "status", "item_location_code", *ROUTE, "placed_epoch", "modified_epoch")
+INPUT = subset(
+    HISTORY,
+    "hash_row",
+    "hold_id",
+    "record_id",
+    "status",
+    "item_location_code",
+    *ROUTE,
+    "placed_epoch",
+    "modified_epoch",
+)
 
 
 def start(spark: SparkSession, inbox: str, folder: str, interval_seconds: int | None = FIVE_MINUTES) -> StreamingQuery:
     """Let the versions that land in `inbox` compete with the stored ones of the same holds."""
     table = _table(spark, folder)
 
-    def upsert(versions: DataFrame, batch_id: int) -> None:
-        arrived = stamped_versions(versions).select(*table.columns)
-        stored = table.read(before=batch_id, matching=arrived.select("hold_id"))
-        table.upsert(latest_versions(stored.unionByName(arrived)).distinct(), batch_id)
+    def upsert(arrived: DataFrame, batch_id: int) -> None:
+        with cached(table.look_up(arrived.select("hold_id"), before=batch_id)) as stored:
+            table.upsert(latest_versions(stored.unionByName(arrived)), batch_id)
 
-    return start_batches(read_inbox(spark, inbox, schemas.HISTORY), upsert, folder, interval_seconds)
+    return start_batches(stamped_versions(read_inbox(spark, inbox, INPUT)), upsert, folder, interval_seconds)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,4 +39,4 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/current_holds", schemas.subset(schemas.HISTORY, *_COLUMNS), ["hold_id"])
+    return KeyedTable(spark, f"{folder}/current_holds", INPUT, ["hold_id"])

@@ -11,10 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from holdlog.operators.polls import finished_polls, poll_calendar, ready_sightings, stays
 from holdlog.operators.routes import PICKUP
 from holdlog.operators.versions import with_values
-from holdlog.schemas import BIGINT, POLL_RUNS, POLLS, STRING, struct_of
+from holdlog.schemas import BIGINT, POLL_RUNS, POLLS, STRING, struct_of, subset
 from holdlog.storage.keyed import KeyedTable
 from holdlog.storage.table import Table, read_table
-from holdlog.streaming.runner import FIVE_MINUTES, read_inbox, start_batches
+from holdlog.streaming.runner import FIVE_MINUTES, cached, read_inbox, start_batches
+
+INPUT = subset(POLLS, "run_epoch", "id", "status", PICKUP)
 
 _SIGHTINGS = struct_of(hold_id=BIGINT, run_epoch=BIGINT, pickup_location_code=STRING)
 _DELETIONS = struct_of(
@@ -36,11 +38,13 @@ def start(
         known_runs.append(finished.join(known_runs.read(), "run_epoch", "left_anti"), batch_id)
         news = [table.read_last_write().select("run_epoch") for table in (sightings, known_runs)]
         since = _start_of_review(news[0].union(news[1]), known_runs.read())
-        if since is not None:
-            revised = _revise(deletions.read(before=batch_id), sightings.read(), known_runs.read(), since)
-            deletions.upsert(revised, batch_id, is_removal=F.col("is_withdrawn"))
+        if since is None:
+            return
+        recent = sightings.read().where(F.col("run_epoch") >= since)
+        with cached(deletions.look_up(recent.select("hold_id"), before=batch_id)) as stored:
+            deletions.upsert(_revise(stored, recent, known_runs.read(), since), batch_id, F.col("is_withdrawn"))
 
-    return start_batches(read_inbox(spark, inbox, POLLS), update, folder, interval_seconds)
+    return start_batches(read_inbox(spark, inbox, INPUT), update, folder, interval_seconds)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,15 +61,12 @@ def _start_of_review(news: DataFrame, runs: DataFrame) -> int | None:
     return oldest_news if settled is None else settled
 
 
-def _revise(stored: DataFrame, sightings: DataFrame, runs: DataFrame, since: int) -> DataFrame:
-    """The deletions as the sightings from `since` on show them, and the stored ones to withdraw."""
-    recent = sightings.where(F.col("run_epoch") >= since)
+def _revise(stored: DataFrame, recent: DataFrame, runs: DataFrame, since: int) -> DataFrame:
+    """The deletions as the `recent` sightings, from `since` on, show them, and the stored ones to withdraw."""
     # A hold that was off the shelf at `since` may be back now. Its deletion stands in for the
     # sighting before it, so that older sightings need not be read.
     absent = stored.where((F.col("last_seen_epoch") < since) & ~(F.col("reopened_epoch") < since).eqNullSafe(True))
-    last_sightings = absent.join(recent, "hold_id", "left_semi").select(
-        "hold_id", F.col("last_seen_epoch").alias("run_epoch"), PICKUP
-    )
+    last_sightings = absent.select("hold_id", F.col("last_seen_epoch").alias("run_epoch"), PICKUP)
     ended = with_values(stays(recent.unionByName(last_sightings).distinct(), poll_calendar(runs)), "deleted_epoch")
     found = ended.withColumnRenamed("last_pickup", PICKUP).select(*_DELETIONS.names)
     withdrawn = stored.where(F.col("last_seen_epoch") >= since).withColumn("is_withdrawn", F.lit(True))

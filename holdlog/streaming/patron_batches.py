@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from holdlog.functions.clock import HOUR
+from holdlog.functions.clock import HOUR, time_slot
 from holdlog.operators.routes import PICKUP
-from holdlog.operators.timeline import time_slice
 from holdlog.operators.versions import with_values
 from holdlog.schemas import BIGINT, HISTORY, struct_of, subset
 from holdlog.storage.keyed import KeyedTable
@@ -20,8 +19,9 @@ from holdlog.streaming.runner import FIVE_MINUTES, cached, read_inbox, start_bat
 
 GAP_SECONDS = 4 * HOUR
 
+INPUT = subset(HISTORY, "patron_record_id", PICKUP, "modified_epoch", "hold_id")
+
 _SHELF = ("patron_record_id", PICKUP)
-_ARRIVALS = subset(HISTORY, *_SHELF, "modified_epoch", "hold_id")
 _BATCHES = struct_of(
     subset(HISTORY, *_SHELF), first_epoch=BIGINT, last_epoch=BIGINT, versions=BIGINT, distinct_holds=BIGINT
 )
@@ -29,19 +29,21 @@ _BATCHES = struct_of(
 
 def start(spark: SparkSession, inbox: str, folder: str, interval_seconds: int | None = FIVE_MINUTES) -> StreamingQuery:
     """Let the versions that land in `inbox` start, extend or join patron batches."""
-    arrivals = Table(spark, f"{folder}/arrivals", _ARRIVALS)
+    arrivals = Table(spark, f"{folder}/arrivals", INPUT)
     batches = _table(spark, folder)
 
     def update(versions: DataFrame, batch_id: int) -> None:
-        arrivals.append(with_values(versions, *_SHELF, "modified_epoch"), batch_id)
+        arrivals.append(versions, batch_id)
         arrived = arrivals.read_last_write()
-        stored = batches.read(before=batch_id, matching=arrived.select(*_SHELF))
+        within_reach = F.col("last_epoch") >= arrived.agg(F.min("modified_epoch") - GAP_SECONDS).scalar()
+        stored = batches.look_up(arrived.select(*_SHELF), before=batch_id, key_range=within_reach)
         with cached(_changed_spans(stored, arrived)) as spans:
-            absorbed = spans.select(*_SHELF, F.explode("absorbed").alias("first_epoch"))
+            absorbed = spans.select(*_SHELF, F.explode("absorbed").alias("last_epoch"))
             changes = _recount(spans, arrivals.read()).unionByName(absorbed, allowMissingColumns=True)
             batches.upsert(changes, batch_id, is_removal=F.col("versions").isNull())
 
-    return start_batches(read_inbox(spark, inbox, HISTORY), update, folder, interval_seconds)
+    usable = with_values(read_inbox(spark, inbox, INPUT), *_SHELF, "modified_epoch")
+    return start_batches(usable, update, folder, interval_seconds)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,9 +52,9 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _changed_spans(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The time span of each batch with a new arrival, and the starts of the batches it `absorbed`."""
+    """The time span of each batch with a new arrival, and the ends of the batches it `absorbed`."""
     new_spans = (
-        arrived.groupBy(*_SHELF, time_slice("modified_epoch", GAP_SECONDS).alias("slot"))
+        arrived.groupBy(*_SHELF, time_slot("modified_epoch", GAP_SECONDS).alias("slot"))
         .agg(F.min("modified_epoch").alias("first_epoch"), F.max("modified_epoch").alias("last_epoch"))
         .select(*_SHELF, "first_epoch", "last_epoch", F.lit(True).alias("is_new"))
     )
@@ -68,7 +70,7 @@ def _changed_spans(stored: DataFrame, arrived: DataFrame) -> DataFrame:
             F.min("first_epoch").alias("first_epoch"),
             F.max("last_epoch").alias("last_epoch"),
             F.bool_or("is_new").alias("is_changed"),
-            F.collect_list(F.when(~F.col("is_new"), F.col("first_epoch"))).alias("absorbed"),
+            F.collect_list(F.when(~F.col("is_new"), F.col("last_epoch"))).alias("absorbed"),
         )
         .where("is_changed")
     )
@@ -77,11 +79,11 @@ def _changed_spans(stored: DataFrame, arrived: DataFrame) -> DataFrame:
 def _recount(spans: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Count the spans' arrivals afresh, since distinct holds cannot be added up."""
     (oldest,) = spans.agg(F.min("first_epoch")).first()
-    slots = F.sequence(time_slice("first_epoch", GAP_SECONDS), time_slice("last_epoch", GAP_SECONDS))
+    slots = F.sequence(time_slot("first_epoch", GAP_SECONDS), time_slot("last_epoch", GAP_SECONDS))
     covered = spans.select(*_SHELF, "first_epoch", "last_epoch", F.explode(slots).alias("slot"))
     return (
         arrivals.where(F.col("modified_epoch") >= F.lit(oldest))
-        .withColumn("slot", time_slice("modified_epoch", GAP_SECONDS))
+        .withColumn("slot", time_slot("modified_epoch", GAP_SECONDS))
         .join(covered, [*_SHELF, "slot"])
         .groupBy(*_SHELF, "first_epoch", "last_epoch")
         .agg(F.count("*").alias("versions"), F.count_distinct("hold_id").alias("distinct_holds"))
@@ -89,4 +91,4 @@ def _recount(spans: DataFrame, arrivals: DataFrame) -> DataFrame:
 
 
 def _table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/patron_batches", _BATCHES, [*_SHELF, "first_epoch"])
+    return KeyedTable(spark, f"{folder}/patron_batches", _BATCHES, ["last_epoch", *_SHELF])

@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from holdlog import schemas
+from holdlog.functions.holds import is_ready
 from holdlog.jobs.runlog import logged_run
 from holdlog.operators.snapshot import history_rows, polled_versions, unseen_versions
+from holdlog.schemas import HOLDS, POLLS, subset
 from holdlog.sources.dataset import Catalog, Dataset
 from holdlog.storage.history import HistoryTable
 from holdlog.storage.table import written_since
 from holdlog.streaming.runner import FIVE_MINUTES, cached, read_inbox, start_batches
 
+INPUT = subset(POLLS, "run_epoch", *HOLDS.names)
+
 
 def start(
     source: Dataset, inbox: str, history_path: str, folder: str, interval_seconds: int | None = FIVE_MINUTES
@@ -22,7 +25,7 @@ def start(
         with logged_run(f"refresh batch {batch_id}"):
             log_polls(polls, source.catalog, HistoryTable(source.spark, history_path))
 
-    return start_batches(read_inbox(source.spark, inbox, schemas.POLLS), log_batch, folder, interval_seconds)
+    return start_batches(read_inbox(source.spark, inbox, INPUT).where(is_ready()), log_batch, folder, interval_seconds)
 
 
 def log_polls(polls: DataFrame, catalog: Catalog, history: HistoryTable) -> None:

@@ -5,17 +5,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from holdlog.functions.holds import is_transfer
-from holdlog.operators.routes import PICKUP
-from holdlog.schemas import BIGINT, HISTORY, STRING, struct_of
+from holdlog.operators.routes import PICKUP, ROUTE
+from holdlog.schemas import BIGINT, HISTORY, STRING, struct_of, subset
 from holdlog.storage.keyed import KeyedTable
 from holdlog.streaming.runner import FIVE_MINUTES, read_inbox, start_upserts
 
+INPUT = subset(HISTORY, "modified_epoch", *ROUTE)
+
 _SCHEMA = struct_of(window_start_epoch=BIGINT, pickup_location_code=STRING, versions=BIGINT, transfers=BIGINT)
 
 
 def start(spark: SparkSession, inbox: str, folder: str, interval_seconds: int | None = FIVE_MINUTES) -> StreamingQuery:
     """Count the versions that land in `inbox`. The state grows by four rows a day per location."""
-    counts = rolling_counts(read_inbox(spark, inbox, HISTORY))
+    counts = rolling_counts(read_inbox(spark, inbox, INPUT))
     return start_upserts(counts, _table(spark, folder), folder, interval_seconds)
 
 

@@ -6,10 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from holdlog.functions.holds import IN_TRANSIT_STATUS, is_ready
 from holdlog.operators.routes import PICKUP
-from holdlog.schemas import BIGINT, POLLS, STRING, struct_of
+from holdlog.schemas import BIGINT, POLLS, STRING, struct_of, subset
 from holdlog.storage.keyed import KeyedTable
 from holdlog.streaming.runner import FIVE_MINUTES, read_inbox, start_upserts
 
+INPUT = subset(POLLS, "run_epoch", "id", "status", PICKUP)
+
 _SCHEMA = struct_of(
     hold_id=BIGINT, departed_epoch=BIGINT, pickup_location_code=STRING, arrived_epoch=BIGINT, transit_seconds=BIGINT
 )
@@ -17,7 +19,7 @@ _SCHEMA = struct_of(
 
 def start(spark: SparkSession, inbox: str, folder: str, interval_seconds: int | None = FIVE_MINUTES) -> StreamingQuery:
     """Pair departures with arrivals in the polls that land in `inbox`."""
-    trips = first_trips(read_inbox(spark, inbox, POLLS))
+    trips = first_trips(read_inbox(spark, inbox, INPUT))
     return start_upserts(trips, _table(spark, folder), folder, interval_seconds)
 
 

@@ -6,14 +6,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from holdlog.functions.weeks import week_start
 from holdlog.operators.routes import PICKUP, ROUTE
-from holdlog.operators.versions import latest_versions, stamped_versions
+from holdlog.operators.versions import latest_versions, with_values
 from holdlog.schemas import BIGINT, DATE, HISTORY, struct_of, subset
 from holdlog.storage.keyed import KeyedTable
-from holdlog.streaming.runner import FIVE_MINUTES, read_inbox, start_batches
+from holdlog.streaming.runner import FIVE_MINUTES, cached, read_inbox, start_batches
+
+INPUT = subset(HISTORY, "hold_id", "modified_epoch", *ROUTE)
 
 _WEEKLY_HOLD = ("week_start", "hold_id")
 _WEEKLY_ROUTE = ("week_start", *ROUTE)
-_COUNTED_VERSIONS = struct_of(subset(HISTORY, "hash_row", "hold_id", "modified_epoch", *ROUTE), week_start=DATE)
+_COUNTED_VERSIONS = struct_of(INPUT, week_start=DATE)
 _REPORT = struct_of(subset(HISTORY, *ROUTE), week_start=DATE, versions=BIGINT)
 
 
@@ -24,16 +26,15 @@ def start(
     counted = KeyedTable(spark, f"{folder}/counted_versions", _COUNTED_VERSIONS, _WEEKLY_HOLD)
     report = _report(spark, folder)
 
-    def update(versions: DataFrame, batch_id: int) -> None:
-        dated = stamped_versions(versions).withColumn("week_start", week_start(F.col("modified_epoch"), zone))
-        arrived = dated.select(*counted.columns)
-        old = counted.read(before=batch_id, matching=arrived.select(*_WEEKLY_HOLD))
-        counted.upsert(latest_versions(old.unionByName(arrived), "week_start").distinct(), batch_id)
-        stored = report.read(before=batch_id, matching=arrived.select("week_start"))
-        totals = _changed_totals(stored, added=counted.upserted(batch_id), retracted=old)
-        report.upsert(totals, batch_id, is_removal=F.col("versions") == 0)
+    def update(arrived: DataFrame, batch_id: int) -> None:
+        with cached(counted.look_up(arrived.select(*_WEEKLY_HOLD), before=batch_id)) as old:
+            counted.upsert(latest_versions(old.unionByName(arrived), "week_start"), batch_id)
+            new = counted.upserted(batch_id)
+            totals = _changed_totals(report.look_up(new.select("week_start"), before=batch_id), new, old)
+            report.upsert(totals, batch_id, is_removal=F.col("versions") == 0)
 
-    return start_batches(read_inbox(spark, inbox, HISTORY), update, folder, interval_seconds)
+    dated = read_inbox(spark, inbox, INPUT).withColumn("week_start", week_start(F.col("modified_epoch"), zone))
+    return start_batches(with_values(dated, *_WEEKLY_HOLD), update, folder, interval_seconds)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:

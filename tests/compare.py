@@ -1,5 +1,6 @@
 """Comparing DataFrames with DuckDB and with expected rows, whatever their order."""
 
+import csv
 import math
 from collections.abc import Iterable
 from pathlib import Path
@@ -19,6 +20,17 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    with duck(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
+def csv_rows(path: str | Path) -> list[list[str]]:
+    """A file's rows, the header included, as Python's own CSV reader sees them."""
+    with open(path, newline="", encoding="utf-8") as file:
+        return list(csv.reader(file))
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """Same column names, column types and rows."""
     with duck(data_dir) as connection:
