@@ -4,11 +4,14 @@ import argparse
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from holdlog import __version__
 from holdlog.cli import jobs, queries, streams
 from holdlog.cli.command import Context
 from holdlog.jobs.runlog import log
 from holdlog.settings import Settings, SettingsError
+from holdlog.storage.table import ConcurrentWriteError
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -22,6 +25,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         arguments.pop("run")(context, **arguments)
     except SettingsError as error:
         parser.error(str(error))
+    except (AnalysisException, ConcurrentWriteError, FileExistsError, FileNotFoundError, ValueError) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
 
 
 def build_parser() -> argparse.ArgumentParser:

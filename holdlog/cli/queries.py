@@ -37,8 +37,8 @@ def query(context: Context, name: str, assignments: list[str], output: str | Non
 def sql(context: Context, statement: str, output: str | None, rows: int) -> None:
     """Run SQL over the data folder's tables and the view current_versions."""
     tables = context.data.tables()
-    if "hold_history" in tables:
-        tables["current_versions"] = latest_versions(tables["hold_history"])
+    if "current_versions" in statement.lower():
+        tables["current_versions"] = latest_versions(context.data.history)
     for name, table in tables.items():
         table.createOrReplaceTempView(f"`{name}`")
     deliver(context.spark.sql(statement), output, rows)

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from holdlog.functions.clock import DAY, local_date
 
-# The years for which a week filter without a year spells out epoch ranges that Parquet can skip
-# by. Stamps from other years are always read, and then tested like the rest.
-_SKIPPABLE_YEARS = range(2010, 2040)
+# For this many recent years, a week filter without a year spells out epoch ranges that Parquet can
+# skip by. Stamps from other years are always read, and then tested like the rest.
+_SKIPPABLE_YEARS = 10
 
 
 def monday_week(date: Column) -> Column:
@@ -73,13 +73,15 @@ class Week:
 
     def _is_near(self, epoch_column: str) -> Column:
         """Plain ranges around the week. Unlike date arithmetic, they let Parquet skip files."""
-        years = _SKIPPABLE_YEARS if self.year is None else [self.year]
+        this_year = dt.date.today().year
+        years = range(this_year - _SKIPPABLE_YEARS + 1, this_year + 1) if self.year is None else [self.year]
         mondays = [_utc_midnight(self._monday(year)) for year in years]
+        epoch = f"`{epoch_column}`"
         # A day to spare at both ends covers every time zone.
-        tests = [f"BETWEEN {monday - DAY} AND {monday + 8 * DAY}" for monday in mondays]
+        tests = [f"{epoch} >= {monday - DAY}L AND {epoch} <= {monday + 8 * DAY}L" for monday in mondays]
         if self.year is None:
-            tests += [f"< {mondays[0]}", f"> {mondays[-1]}"]
-        return F.expr(" OR ".join(f"`{epoch_column}` {test}" for test in tests))
+            tests += [f"{epoch} < {mondays[0]}L", f"{epoch} > {mondays[-1]}L"]
+        return F.expr(" OR ".join(tests))
 
     def _monday(self, year: int) -> dt.date:
         always_in_week_one = dt.date(year, 1, 4 if self.iso else 7)

@@ -6,6 +6,7 @@ from holdlog.jobs.runlog import log, logged_run
 from holdlog.operators.locations import accepted_locations, parse_location_lines
 from holdlog.operators.versions import with_values
 from holdlog.storage.table import save_table
+from holdlog.storage.workspace import checkpoint
 
 
 @logged_run("location reload")
@@ -14,7 +15,7 @@ def reload_locations(lines: DataFrame, locations_path: str) -> DataFrame:
 
     The lines that were turned down are stored, with the reason, at `rejects_path(locations_path)`.
     """
-    parsed = parse_location_lines(lines)
+    parsed = checkpoint(parse_location_lines(lines))
     rejects = with_values(parsed, "rejection").select("line_no", "line", "rejection")
     if rejected := save_table(rejects, rejects_path(locations_path)).count():
         log.warning("%d location lines were rejected; see %s", rejected, rejects_path(locations_path))

@@ -4,7 +4,7 @@ import time
 
 from pyspark.sql import DataFrame
 
-from holdlog.jobs.runlog import logged_run
+from holdlog.jobs.runlog import log, logged_run
 from holdlog.operators.snapshot import new_history_rows
 from holdlog.sources.dataset import Dataset
 from holdlog.storage.history import HistoryTable
@@ -26,6 +26,7 @@ def append_unseen(source: Dataset, history: HistoryTable, run_epoch: int) -> Non
     """The refresh for a history that is already open."""
     history.create_if_missing()
     history.append(new_history_rows(source.holds, source.catalog, history.read(), run_epoch))
+    log.info("%d new versions were stamped %d", history.read_last_write().count(), run_epoch)
 
 
 @logged_run("history import")

@@ -19,6 +19,7 @@ SCHEMA = struct_of(
 def update_route_report(history: DataFrame, report_path: str, cut_off: int | None = None) -> DataFrame:
     """Let the stored report cover the versions stamped before `cut_off` (default: all); return it.
 
+    `counted_after` is the report itself; the other counts show what the last update did to it.
     The cut-off is stored as the table's version, together with the counts. Each update starts from
     there, so repeating one changes nothing. A cut-off must lie where the history is final: behind
     the running refresh and any polls that may still land late.
@@ -28,11 +29,11 @@ def update_route_report(history: DataFrame, report_path: str, cut_off: int | Non
     if cut_off is None:
         cut_off = _end_of_history(history, since or 0)
     if since is None:
-        counts = counts_by_code(history.where(F.col("modified_epoch") < cut_off))
-        changes = with_values(counts, PICKUP).select(*ROUTE, F.col("counted").alias("added"), F.lit(0).alias("retracted"))
-    else:
-        changes = count_changes(history, since, cut_off)
-    report.replace(_apply(changes, report.read()), version=cut_off)
+        counts = with_values(counts_by_code(history.where(F.col("modified_epoch") < cut_off)), PICKUP)
+        unchanged = counts.select(*ROUTE, "counted", F.lit(0), F.lit(0), "counted").toDF(*SCHEMA.names)
+        report.replace(unchanged.to(SCHEMA), version=cut_off)
+    elif cut_off > since:
+        report.replace(_apply(count_changes(history, since, cut_off), report.read()), version=cut_off)
     return report.read()
 
 

@@ -26,7 +26,8 @@ def infer_sources(history: DataFrame, train_before: int) -> DataFrame:
     evidence = materialize(current.where(is_training).groupBy(SOURCE, *_CLUES).agg(F.count("*").alias("versions")))
     guessed = current.where(~is_training)
     for clue in _CLUES:
-        guessed = join_by_key(guessed, _suggestions(evidence, clue).toDF(clue, f"by_{clue}"), [clue], "left")
+        suggestions = _suggestions(evidence, clue).toDF(clue, f"by_{clue}")
+        guessed = join_by_key(guessed, suggestions, [clue], "left", typical_rows=history)
     best = F.coalesce(F.greatest(*(f"by_{clue}" for clue in _CLUES)), _suggestions(evidence).scalar())
     return guessed.withColumn("best", best).select("hash_row", SOURCE, "best.predicted_source", "best.confidence")
 

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from holdlog.operators import graph
 from holdlog.operators.locations import folded_code, with_name
 from holdlog.operators.routes import PICKUP, SOURCE, weekly_volumes
-from holdlog.storage.workspace import checkpoint
+from holdlog.storage.workspace import materialize
 
 _TOUR = ("week_start", "tour_code")
+_AMOUNTS = ("loaded", "unloaded", "handed_over")
 
 
 def plan_tours(
@@ -28,8 +29,8 @@ def plan_tours(
     """
     if max_stops < 1 or van_capacity < 1:
         raise ValueError("max_stops and van_capacity must be at least 1")
-    volumes = checkpoint(site_volumes(history, locations, zone))
-    traffic = volumes.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+    volumes = materialize(site_volumes(history, locations, zone))
+    traffic = materialize(volumes.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
     busiest = graph.degrees(traffic).orderBy((F.col("weight_in") + F.col("weight_out")).desc(), "node").first()
     depot = F.lit(busiest and busiest["node"]).cast("string")
     calls = _calls(volumes, _timetable(traffic, depot, max_stops), depot, last_place=max_stops + 1)
@@ -39,7 +40,7 @@ def plan_tours(
         with_name(calls, locations, "code", "name")
         .withColumn("stop_no", F.row_number().over(along_tour))
         .withColumn("on_board", F.sum(F.col("loaded") - F.col("unloaded")).over(along_tour))
-        .select(*_TOUR, "stop_no", "code", "name", "loaded", "unloaded", "handed_over", "on_board", trips.alias("trips"))
+        .select(*_TOUR, "stop_no", "code", "name", *_AMOUNTS, "on_board", trips.alias("trips"))
     )
 
 
@@ -70,7 +71,7 @@ def _timetable(traffic: DataFrame, depot: Column, max_stops: int) -> DataFrame:
     surplus = F.zeroifnull(F.col("weight_out") - F.col("weight_in"))
     place = F.row_number().over(Window.partitionBy("tour_code").orderBy(surplus.desc(), "node"))
     sites = graph.degrees(traffic).select("node").where(F.col("node") != depot)
-    return checkpoint(
+    return materialize(
         sites.join(clusters, "node", "left")
         .join(graph.degrees(within_tours), "node", "left")
         .withColumn("tour_code", F.coalesce("cluster", "node"))
@@ -86,7 +87,7 @@ def _calls(volumes: DataFrame, timetable: DataFrame, depot: Column, last_place:
     changing_vans = F.when(F.col("dst") != depot, via_depot).otherwise(nothing)
 
     def call(tour: str, place: Column, code: Column, **counts: Column) -> Column:
-        amounts = (counts.get(name, nothing).alias(name) for name in ("loaded", "unloaded", "handed_over"))
+        amounts = (counts.get(name, nothing).alias(name) for name in _AMOUNTS)
         return F.struct(F.col(tour).alias("tour_code"), place.alias("place"), code.alias("code"), *amounts)
 
     calls = [
@@ -103,5 +104,5 @@ def _calls(volumes: DataFrame, timetable: DataFrame, depot: Column, last_place:
         .select("week_start", F.inline(F.array(*calls)))
         .where(F.col("tour_code").isNotNull())
         .groupBy(*_TOUR, "place", "code")
-        .agg(*(F.sum(name).alias(name) for name in ("loaded", "unloaded", "handed_over")))
+        .agg(*(F.sum(name).alias(name) for name in _AMOUNTS))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdlog.functions.clock import DAY, HOUR, MICROS, micros_after, time_slot
+from holdlog.operators.joins import join_by_key
 from holdlog.operators.polls import finished_shelves, poll_calendar, ready_sightings
 from holdlog.operators.routes import PICKUP
 from holdlog.operators.versions import keep_first
@@ -62,9 +63,9 @@ def _with_due_poll(holds: DataFrame, runs: DataFrame) -> DataFrame:
     hours = F.sequence(time_slot("previous_run_epoch", HOUR), time_slot("run_epoch", HOUR))
     due_epoch = F.col("run_epoch").alias("due_epoch")
     gaps = poll_calendar(runs).select("previous_run_epoch", due_epoch, F.explode(hours).alias("hour"))
-    is_same_hour = time_slot("deadline", HOUR) == F.col("hour")
+    timed = holds.withColumn("hour", time_slot("deadline", HOUR))
     lies_in_gap = (F.col("previous_run_epoch") <= F.col("deadline")) & (F.col("deadline") < F.col("due_epoch"))
-    return holds.join(gaps, is_same_hour & lies_in_gap).select(*holds.columns, "due_epoch")
+    return join_by_key(timed, gaps, ["hour"], "inner", lies_in_gap).select(*holds.columns, "due_epoch")
 
 
 def _features() -> dict[str, Column]:

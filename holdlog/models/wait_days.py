@@ -16,7 +16,7 @@ from holdlog.storage.workspace import materialize
 
 # The factors in the order of fitting, each with the number of holds at which a level gets half of
 # its observed effect. The largest comes last, so that the training rows are never joined to it.
-_HALF_WEIGHT_AT = {"kind": 2, "journey": 20, "record": 3}
+_HALF_WEIGHT_AT = {"kind": 2, "journey": 20, "record_id": 3}
 
 
 def predict_wait_days(history: DataFrame, train_before: int) -> DataFrame:
@@ -24,13 +24,13 @@ def predict_wait_days(history: DataFrame, train_before: int) -> DataFrame:
     is_training = F.col("modified_epoch") < train_before
     target = F.log1p("wait_days").alias("target")
     training = materialize(_waits(history).where(is_training).select(target, *_HALF_WEIGHT_AT))
-    (mean,) = training.agg(F.avg("target")).first()
-    training = training.withColumn("estimate", F.lit(mean or 0.0))
-    later = _waits(history.where(~is_training)).withColumn("estimate", F.lit(mean or 0.0))
+    (mean,) = training.agg(F.zeroifnull(F.avg("target"))).first()
+    effects: dict[str, DataFrame] = {}
     for factor, half_weight_at in _HALF_WEIGHT_AT.items():
         effect = F.sum(F.col("target") - F.col("estimate")) / (F.count("*") + half_weight_at)
-        effects = materialize(training.groupBy(factor).agg(effect.alias("effect")))
-        training, later = _add_effects(training, effects, factor), _add_effects(later, effects, factor)
+        estimated = _with_estimate(training, mean, effects)
+        effects[factor] = materialize(estimated.groupBy(factor).agg(effect.alias("effect")))
+    later = _with_estimate(_waits(history.where(~is_training)), mean, effects)
     return later.select("hash_row", "wait_days", F.greatest(F.expm1("estimate"), F.lit(0.0)).alias("predicted_days"))
 
 
@@ -44,7 +44,7 @@ def _waits(history: DataFrame) -> DataFrame:
             days_waited().alias("wait_days"),
             _level("status", "record_type_code", "delay_days", "is_ir", "is_ill", is_transfer()).alias("kind"),
             _level("agency_code_num", PICKUP).alias("journey"),
-            F.col("record_id").alias("record"),
+            "record_id",
         )
     )
 
@@ -54,6 +54,10 @@ def _level(*columns: Column | str) -> Column:
     return F.xxhash64(*(F.xxhash64(column) for column in columns))
 
 
-def _add_effects(waits: DataFrame, effects: DataFrame, factor: str) -> DataFrame:
-    estimate = F.col("estimate") + F.zeroifnull("effect")
-    return join_by_key(waits, effects, [factor], "left").withColumn("estimate", estimate).drop("effect")
+def _with_estimate(waits: DataFrame, mean: float, effects: dict[str, DataFrame]) -> DataFrame:
+    """Add the `estimate` of ln(1 + days). A level that training did not see has no effect."""
+    estimated = waits.withColumn("estimate", F.lit(mean))
+    for factor, by_level in effects.items():
+        matched = join_by_key(estimated, by_level, [factor], "left", typical_rows=waits)
+        estimated = matched.withColumn("estimate", F.col("estimate") + F.zeroifnull("effect")).drop("effect")
+    return estimated

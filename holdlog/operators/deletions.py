@@ -46,7 +46,7 @@ def with_deletion_marks(history: DataFrame, polls: DataFrame, runs: DataFrame) -
     is_due = is_newest & left_epoch.isNotNull() & (F.col("is_deleted") == 0)
     return (
         join_by_key(history, _changed_or_polled(history, polls, runs), ["hold_id"], "left")
-        .join(next_polls, "last_seen_epoch", "left")
+        .transform(join_by_key, next_polls, ["last_seen_epoch"], "left")
         .withColumns(
             {
                 "is_deleted": F.when(is_due, 1).otherwise(F.col("is_deleted")),

@@ -9,7 +9,7 @@ from itertools import count
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdlog.storage.workspace import checkpoint
+from holdlog.storage.workspace import checkpoint, materialize
 
 _STEPS_PER_CHECKPOINT = 8
 
@@ -140,37 +140,50 @@ def bounded_clusters(edges: DataFrame, max_size: int) -> DataFrame:
     """Give every `node` of an undirected graph a `cluster` of at most `max_size` nodes, keeping much of
     the weight inside the clusters. A cluster is named after its least node.
 
-    This is heavy-edge matching (Karypis and Kumar, 1998): in each pass, any two clusters that fit
-    together and prefer each other merge. Sizes about double per pass, so twice the passes needed to
-    reach `max_size` leave little to gain. Meanwhile a cluster is the sorted list of its nodes.
+    This is coarsening along heavy edges (Karypis and Kumar, 1998). Sizes about double per pass, so
+    twice the passes needed to reach `max_size` leave little to gain. Meanwhile a cluster is a struct
+    of its `volume`, the weight of all its edges, and its `nodes`.
     """
-    links = checkpoint(edges.select(F.array("src").alias("src"), F.array("dst").alias("dst"), "weight"))
+    edges = checkpoint(edges)
+    alone = edges.groupBy("src").agg(F.struct(F.sum("weight").alias("volume"), F.array("src").alias("nodes")))
+    links = checkpoint(
+        edges.join(alone.toDF("src", "from_cluster"), "src")
+        .join(alone.toDF("dst", "to_cluster"), "dst")
+        .select(F.col("from_cluster").alias("src"), F.col("to_cluster").alias("dst"), "weight")
+    )
     for _ in range(2 * (max_size - 1).bit_length()):
-        mergers = checkpoint(_mutual_favourites(links, max_size))
+        mergers = materialize(_mergers(links, max_size))
         if mergers.isEmpty():
             break
         for end in ("src", "dst"):
             matched = links.join(mergers.toDF(end, "merged"), end, "left")
             links = matched.withColumn(end, F.coalesce("merged", end)).drop("merged")
         links = checkpoint(links.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
-    return links.select("src").distinct().select(F.explode("src").alias("node"), F.col("src")[0].alias("cluster"))
+    clusters = links.select("src.nodes").distinct()
+    return clusters.select(F.explode("nodes").alias("node"), F.array_min("nodes").alias("cluster"))
 
 
-def _mutual_favourites(links: DataFrame, max_size: int) -> DataFrame:
-    """Each `cluster` that has found a match, and the `merged` list of the two.
+def _mergers(links: DataFrame, max_size: int) -> DataFrame:
+    """Each `cluster` that merges in this pass, and the `merged` one that it becomes part of.
 
-    Weights are scaled by the other cluster's volume, or else all would prefer the same busy one.
+    A cluster asks to join its favourite neighbour if that has the greater volume. One that is asked
+    stays where it is and takes in as many as fit. Weights are scaled by the volumes, or else all
+    would favour the same busy cluster.
     """
-    volumes = links.groupBy("dst").agg(F.sum("weight").alias("volume"))
-    candidates = (
-        links.where((F.col("src") != F.col("dst")) & (F.size("src") + F.size("dst") <= max_size))
-        .join(volumes, "dst")
-        .withColumn("weight", F.col("weight") / F.sqrt("volume"))
-    )
+    size, room = F.size("src.nodes"), max_size - F.size("dst.nodes")
+    affinity = F.col("weight") / F.sqrt("src.volume") / F.sqrt("dst.volume")
+    candidates = links.where((F.col("src") != F.col("dst")) & (size <= room)).withColumn("weight", affinity)
+    requests = heaviest_edges(candidates, 1).where(F.col("src") < F.col("dst"))
+    by_affinity = Window.partitionBy("dst").orderBy(F.desc("weight"), "src")
+    merged = F.struct("volume", F.flatten("parts.nodes").alias("nodes"))
     return (
-        heaviest_edges(candidates, 1)
-        .groupBy(F.sort_array(F.concat("src", "dst")).alias("merged"))
-        .agg(F.collect_list("src").alias("willing"))
-        .where(F.size("willing") == 2)
-        .select(F.explode("willing").alias("cluster"), "merged")
+        requests.join(requests.select(F.col("dst").alias("src")), "src", "left_anti")
+        .withColumn("fits", F.sum(size).over(by_affinity) <= room)
+        .where("fits")
+        .groupBy("dst")
+        .agg(
+            F.array_append(F.sort_array(F.collect_list("src")), F.col("dst")).alias("parts"),
+            (F.sum("src.volume") + F.col("dst.volume")).alias("volume"),
+        )
+        .select(F.explode("parts").alias("cluster"), merged.alias("merged"))
     )

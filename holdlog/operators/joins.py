@@ -1,9 +1,12 @@
-"""Joins that adaptive execution can always split when one key has a large share of the rows.
+"""Joins that stay parallel when one key has a large share of the rows.
 
-Spark splits a hot key only if both sides of the join come straight from an exchange and no later
-step relies on the join's partitioning. A join next to a grouping or another join on the same key
-fails that test. A null-safe join passes it, because it is partitioned on expressions of its own.
-Whether a side is small enough to broadcast is left to Spark's own size check.
+A side that passes Spark's own size check is broadcast, and then hot keys do no harm. Beyond that
+size, a sample finds the keys with more than one task's share of the rows. Their rows are dealt out
+over lanes and their few partner rows are copied to every lane. The sample decides only how the work
+is shared out, never the result.
+
+Adaptive execution alone is not enough: it measures compressed bytes, and the rows of a hot key are
+often so alike that they compress to almost nothing.
 """
 
 from collections.abc import Sequence
@@ -11,12 +14,33 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_SAMPLE_FRACTION = 0.01
+_MIN_HOT_SAMPLES = 10
+
+
+def join_by_key(
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    *conditions: Column,
+    typical_rows: DataFrame | None = None,
+) -> DataFrame:
+    """Join on `keys`, with null equal to null, and on any further `conditions`. Keys appear once.
 
-def join_by_key(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, *conditions: Column) -> DataFrame:
-    """Join on `keys`, with null equal to null, and on any further `conditions`. Keys appear once."""
+    `other` has few rows per key, and `how` is 'inner' or one of the left joins. If `rows` are costly
+    to compute, pass `typical_rows`, whose keys are spread alike, to be sampled in their place.
+    """
+    typical_rows = rows if typical_rows is None else typical_rows
+    if not (_is_small(other) or _is_small(typical_rows)) and (hot := _hot_key_hashes(typical_rows, keys)):
+        lanes = F.when(F.xxhash64(*keys).isin(hot), shuffle_tasks(rows)).otherwise(1)
+        # The lane follows from the task that reads the row, so a retried task picks the same again.
+        rows = rows.withColumn("_lane", F.spark_partition_id() % lanes)
+        other = other.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+        keys = [*keys, "_lane"]
     aliases = {key: f"_other_{key}" for key in keys}
     same_key = [F.equal_null(key, alias) for key, alias in aliases.items()]
-    return rows.join(other.withColumnsRenamed(aliases), [*same_key, *conditions], how).drop(*aliases.values())
+    return rows.join(other.withColumnsRenamed(aliases), [*same_key, *conditions], how).drop("_lane", *aliases.values())
 
 
 def having_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -27,3 +51,20 @@ def having_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def not_below(column: str, rows: DataFrame) -> Column:
     """Whether `column` is at least its least value in `rows`. Parquet skips row groups by this."""
     return F.col(column) >= rows.agg(F.min(column)).scalar()
+
+
+def shuffle_tasks(rows: DataFrame) -> int:
+    """Among how many tasks a shuffle of the rows is shared out."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _is_small(rows: DataFrame) -> bool:
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().analyzed().stats().sizeInBytes() <= limit
+
+
+def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The keys with more than an even share of the rows, so there are fewer of them than tasks."""
+    counts = rows.select(F.xxhash64(*keys).alias("key")).sample(_SAMPLE_FRACTION, seed=0).groupBy("key").count()
+    even_share = counts.agg(F.sum("count")).scalar() / shuffle_tasks(rows)
+    return [row.key for row in counts.where(F.col("count") > F.greatest(even_share, F.lit(_MIN_HOT_SAMPLES))).collect()]

@@ -5,9 +5,11 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdlog.operators.joins import join_by_key
+
 
 def parse_location_lines(lines: DataFrame) -> DataFrame:
-    """Split numbered, tab-separated lines into `code` and `name`, and judge each.
+    """Split numbered, tab-separated lines into `code` and `name`, and check each.
 
     `rejection` is 'empty_code', 'repeated_code' if an earlier line has the code, or null for a good
     line. Fields after the second are dropped, and nothing is trimmed.
@@ -20,7 +22,7 @@ def parse_location_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("line_no") > F.col("first_line_no"), "repeated_code")
         .alias("rejection")
     )
-    return parsed.join(first_lines, "code").select("line_no", "line", "code", "name", rejection)
+    return join_by_key(parsed, first_lines, ["code"], "inner").select("line_no", "line", "code", "name", rejection)
 
 
 def accepted_locations(parsed_lines: DataFrame) -> DataFrame:
@@ -31,7 +33,7 @@ def accepted_locations(parsed_lines: DataFrame) -> DataFrame:
 def with_name(rows: DataFrame, locations: DataFrame, code: str, name: str) -> DataFrame:
     """Add the column `name` for the location in column `code`; null if there is no exact match."""
     names = locations.select(F.col("code").alias(code), F.col("name").alias(name))
-    return rows.join(names, code, "left").select(*rows.columns, name)
+    return join_by_key(rows, names, [code], "left")
 
 
 def folded_code(code: str) -> Column:

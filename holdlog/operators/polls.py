@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from holdlog.functions.holds import is_ready
+from holdlog.operators.joins import join_by_key
 from holdlog.operators.routes import PICKUP
 from holdlog.operators.versions import with_values
 
@@ -20,7 +21,7 @@ def finished_polls(runs: DataFrame) -> DataFrame:
 
 def finished_shelves(polls: DataFrame, runs: DataFrame) -> DataFrame:
     """The rows of finished polls that show a hold ready, repeats included."""
-    return polls.where(is_ready()).join(finished_polls(runs), "run_epoch", "left_semi")
+    return join_by_key(polls.where(is_ready()), finished_polls(runs), ["run_epoch"], "left_semi")
 
 
 def poll_calendar(runs: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def stays(sightings: DataFrame, calendar: DataFrame) -> DataFrame:
     polls_missed = F.col("poll_no") - F.row_number().over(by_poll())
     by_stay = Window.partitionBy("hold_id").orderBy("first_seen_epoch")
     return (
-        sightings.join(calendar, "run_epoch")
+        join_by_key(sightings, calendar, ["run_epoch"], "inner")
         .withColumn("polls_missed", polls_missed)
         .groupBy("hold_id", "polls_missed")
         .agg(

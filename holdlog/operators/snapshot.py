@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from holdlog import schemas
 from holdlog.functions.clock import epoch_seconds
 from holdlog.functions.holds import fingerprint, is_item, is_ready, request_key
+from holdlog.operators.joins import join_by_key
+from holdlog.operators.versions import with_values
 from holdlog.sources.dataset import Catalog
 
 GROUP_CODE = "checkin_statistics_group_code_num"
@@ -52,53 +54,52 @@ def unseen_versions(versions: DataFrame, history: DataFrame) -> DataFrame:
     return versions.join(seen, "hash_row", "left_anti")
 
 
-def with_records(versions: DataFrame, catalog: Catalog) -> DataFrame:
+def with_records(versions: DataFrame, catalog: Catalog, typical_rows: DataFrame) -> DataFrame:
     """Add record, patron and item columns. Versions with an unknown record or patron are dropped.
 
-    The patron join stands between the two joins on `record_id` so that each has a shuffle of its
-    own, which is what lets adaptive execution split a hot record or patron.
+    `typical_rows` are sampled to see which records and patrons are hot.
     """
     records = catalog.records.withColumnRenamed("id", "record_id")
-    patrons = catalog.records.select(
-        F.col("id").alias("patron_record_id"), F.col("record_num").alias("patron_record_num")
-    )
+    patrons = catalog.records.select("id", "record_num").toDF("patron_record_id", "patron_record_num")
     items = catalog.items.select(
-        F.col("record_id").alias("item_id"),
+        "record_id",
         F.col("location_code").alias("item_location_code"),
         F.col("agency_code_num").cast("bigint"),
         GROUP_CODE,
     )
     return (
-        versions.join(records, "record_id")
-        .join(patrons, "patron_record_id")
-        .join(items, (F.col("item_id") == F.col("record_id")) & is_item(), "left")
-        .drop("item_id")
+        join_by_key(versions, records, ["record_id"], "inner", typical_rows=typical_rows)
+        .transform(join_by_key, patrons, ["patron_record_id"], "inner", typical_rows=typical_rows)
+        .transform(join_by_key, items, ["record_id"], "left", is_item(), typical_rows=typical_rows)
     )
 
 
 def ready_snapshot(holds: DataFrame, catalog: Catalog, run_epoch: int) -> DataFrame:
     """The enriched extract of one run, with a row for each listing of the item's terminal."""
-    versions = with_records(ready_versions(holds, F.lit(run_epoch)), catalog)
+    ready = ready_versions(holds, F.lit(run_epoch))
+    versions = with_records(ready, catalog, typical_rows=ready)
     columns = [name for name in schemas.HISTORY.names if name not in _INITIAL_VALUES]
-    return versions.join(_terminal_locations(catalog), GROUP_CODE, "left").select(*columns)
+    return join_by_key(versions, _terminal_locations(catalog), [GROUP_CODE], "left").select(*columns)
 
 
-def history_rows(versions: DataFrame, catalog: Catalog) -> DataFrame:
-    """Complete versions to rows of the history. A terminal listed twice gives its least location."""
-    sources = _terminal_locations(catalog).groupBy(GROUP_CODE)
+def history_rows(versions: DataFrame, catalog: Catalog, history: DataFrame) -> DataFrame:
+    """The versions that the history lacks, completed to rows of it. Only those are looked up in the
+    catalog, and a terminal that is listed twice gives its least location.
+    """
+    sources = _terminal_locations(catalog).groupBy(GROUP_CODE).agg(F.min("s_location_code").alias("s_location_code"))
     initial = {name: F.lit(value).cast(schemas.HISTORY[name].dataType) for name, value in _INITIAL_VALUES.items()}
     return (
-        with_records(versions, catalog)
-        .join(sources.agg(F.min("s_location_code").alias("s_location_code")), GROUP_CODE, "left")
+        with_records(unseen_versions(versions, history), catalog, typical_rows=versions)
+        .transform(join_by_key, sources, [GROUP_CODE], "left")
         .withColumns(initial)
         .select(*schemas.HISTORY.names)
     )
 
 
 def new_history_rows(holds: DataFrame, catalog: Catalog, history: DataFrame, run_epoch: int) -> DataFrame:
-    """The rows that a refresh adds. Only unseen versions are looked up in the catalog."""
-    return history_rows(unseen_versions(ready_versions(holds, F.lit(run_epoch)), history), catalog)
+    """The rows that a refresh stamped `run_epoch` adds."""
+    return history_rows(ready_versions(holds, F.lit(run_epoch)), catalog, history)
 
 
 def _terminal_locations(catalog: Catalog) -> DataFrame:
-    return catalog.groups.select(F.col("code").alias(GROUP_CODE), F.col("location_code").alias("s_location_code"))
+    return with_values(catalog.groups, "code").select("code", "location_code").toDF(GROUP_CODE, "s_location_code")

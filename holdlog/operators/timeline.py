@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from holdlog.operators.joins import join_by_key
+from holdlog.operators.joins import shuffle_tasks
 
 VERSION_ORDER = ("modified_epoch", "hash_row")
 
@@ -36,6 +36,7 @@ class Timeline:
         cuts = self._sample_cuts(typical_rows).toArrow()
         self.cut_count = cuts.num_rows
         self._cuts = typical_rows.sparkSession.createDataFrame(cuts) if self.cut_count else None
+        self._is_cut_key = self._key_hash().isin(cuts["key_hash"].unique().to_pylist())
 
     def with_previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the column `name`: the last non-null `value` in the key's earlier rows, if there is one."""
@@ -48,25 +49,24 @@ class Timeline:
         return totals.withColumn(name, F.zeroifnull(name))
 
     def with_stretch(self, rows: DataFrame) -> DataFrame:
-        """Add `stretch`, which rises along an oversized key's rows and is the same throughout any other."""
+        """Add `stretch`, which rises along an oversized key's rows and is 0 for any other."""
+        rows = rows.withColumn("stretch", F.lit(0))
         if not self.cut_count:
-            return rows.withColumn("stretch", F.lit(0))
-
-        def narrow_down(cuts_passed: Column, step: Column) -> Column:
-            is_passed = F.get("_cuts", cuts_passed + step - 1) <= F.struct(*self.keys, *self.order)
-            return F.when(is_passed, cuts_passed + step).otherwise(cuts_passed)
-
-        halving_steps = F.lit([2**power for power in reversed(range(self.cut_count.bit_length()))])
-        binary_search = F.aggregate(halving_steps, F.lit(0), narrow_down)
-        cuts = self._cuts.agg(F.sort_array(F.collect_list(F.struct(*self.keys, *self.order))))
-        return rows.withColumn("_cuts", cuts.scalar()).withColumn("stretch", binary_search).drop("_cuts")
+            return rows
+        searched = rows.withColumn("_cuts", self._cuts.agg(F.sort_array(F.collect_list("cut"))).scalar())
+        # A binary search for the number of cuts up to the row.
+        for power in reversed(range(self.cut_count.bit_length())):
+            further = F.col("stretch") + 2**power
+            is_passed = self._is_cut_key & (F.get("_cuts", further - 1) <= F.struct(*self.keys, *self.order))
+            searched = searched.withColumn("stretch", F.when(is_passed, further).otherwise(F.col("stretch")))
+        return searched.drop("_cuts")
 
     def _look_back(self, rows: DataFrame, name: str, combine: Callable[[str], Column], of_stretch: Column) -> DataFrame:
         if not self.cut_count:
             return rows.withColumn(name, combine(name).over(_earlier_rows(self.keys, self.order)))
         stretched = self.with_stretch(rows).withColumn("_is_own", F.lit(True))
         brought_forward = (
-            self._of_cut_keys(stretched)
+            stretched.where(self._is_cut_key)
             .groupBy(*self.keys, "stretch")
             .agg(of_stretch.alias(name))
             .withColumn(name, combine(name).over(_earlier_rows(self.keys, ["stretch"])))
@@ -80,19 +80,19 @@ class Timeline:
             .select(*rows.columns)
         )
 
-    def _of_cut_keys(self, rows: DataFrame) -> DataFrame:
-        return join_by_key(rows, self._cuts.select(*self.keys), self.keys, "left_semi") if self.keys else rows
+    def _key_hash(self) -> Column:
+        return F.xxhash64(F.struct(*self.keys))
 
     def _sample_cuts(self, rows: DataFrame) -> DataFrame:
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        stretch_rows = max(_MIN_STRETCH_ROWS, rows.count() / min(tasks * _STRETCHES_PER_TASK, _MAX_STRETCHES))
+        stretches = min(shuffle_tasks(rows) * _STRETCHES_PER_TASK, _MAX_STRETCHES)
+        stretch_rows = max(_MIN_STRETCH_ROWS, rows.count() / stretches)
         place = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*self.order))
         return (
             rows.select(*self.keys, *self.order)
             .sample(_SAMPLES_PER_STRETCH / stretch_rows, seed=0)
             .withColumn("_ends_stretch", place % _SAMPLES_PER_STRETCH == 0)
             .where("_ends_stretch")
-            .drop("_ends_stretch")
+            .select(F.struct(*self.keys, *self.order).alias("cut"), self._key_hash().alias("key_hash"))
         )
 
 

@@ -28,7 +28,7 @@ def keep_greatest(rows: DataFrame, keys: Sequence[str], column: str) -> DataFram
 
     Few keys have more than one value, so only those are joined back, to strike out their lesser
     rows. A window would send all tied rows of a key to one task. Here the aggregate shrinks a hot
-    key before the shuffle, and adaptive execution spreads it over many tasks in the join.
+    key before the shuffle, and the join spreads it over many tasks.
     """
     extremes = rows.groupBy(*keys).agg(F.min(column).alias("_least"), F.max(column).alias("_greatest"))
     contested = extremes.where(F.col("_least") < F.col("_greatest"))

@@ -38,7 +38,8 @@ WITH RECURSIVE traffic AS (
     SELECT code, partner_code, sum(transfers) AS items
     FROM (FROM {TRANSFERS} UNION ALL SELECT pickup, source, transfers FROM {TRANSFERS}) t(code, partner_code, transfers)
     GROUP BY ALL),
-partners AS (SELECT code, first(partner_code ORDER BY items DESC, partner_code) AS partner_code FROM traffic GROUP BY code),
+partners AS (
+    SELECT code, first(partner_code ORDER BY items DESC, partner_code) AS partner_code FROM traffic GROUP BY code),
 neighbours AS (SELECT code AS here, partner_code AS there FROM partners UNION SELECT partner_code, code FROM partners),
 reach AS (
     SELECT code, code AS member FROM partners

@@ -35,15 +35,19 @@ LEFT JOIN item_record item ON item.record_id = if(record.record_type_code = 'i',
 LEFT JOIN {groups} terminal ON terminal.code = item.checkin_statistics_group_code_num"""
 
 
-def unseen_rows(holds: str, stamp: str) -> str:
-    """A statement of the history rows that a refresh from `holds` adds."""
+def history_rows(holds: str, stamp: str) -> str:
+    """A statement of the history rows that a first refresh from `holds` logs."""
     one_listing_each = "(SELECT code, min(location_code) AS location_code FROM statistic_groups GROUP BY code)"
     return f"""
 SELECT {", ".join(HISTORY.names)}
 FROM (
     SELECT *, NULL::TEXT AS checkin_statistics_group_name, 0 AS is_deleted, NULL::BIGINT AS deleted_epoch
-    FROM ({enriched(holds, stamp, one_listing_each)}))
-WHERE hash_row NOT IN (SELECT hash_row FROM hold_history)"""
+    FROM ({enriched(holds, stamp, one_listing_each)}))"""
+
+
+def unseen_rows(holds: str, stamp: str) -> str:
+    """A statement of the rows that a refresh from `holds` adds to the history."""
+    return f"{history_rows(holds, stamp)} WHERE hash_row NOT IN (SELECT hash_row FROM hold_history)"
 
 
 ROW_FINGERPRINTS = f"""

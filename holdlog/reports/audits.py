@@ -7,6 +7,7 @@ from holdlog.functions.clock import HOUR, MICROS, epoch_seconds, local_date, mic
 from holdlog.functions.holds import fingerprint, is_item, is_ready, request_key_text
 from holdlog.functions.numbers import sum_if
 from holdlog.functions.weeks import iso_year, last_monday, monday_week, week_label
+from holdlog.operators.joins import join_by_key
 from holdlog.operators.routes import PICKUP
 from holdlog.operators.snapshot import GROUP_CODE
 from holdlog.operators.timeline import Timeline
@@ -118,16 +119,19 @@ def logging_gaps(history: DataFrame, min_seconds: int) -> DataFrame:
 
 def faulty_ready_holds(holds: DataFrame, catalog: Catalog, locations: DataFrame) -> DataFrame:
     """The ready holds that a refresh would drop (`is_dropped`) or log with gaps, and the `reasons`."""
-    records = catalog.records.select(F.col("id").alias("record_id"), "record_type_code")
-    patrons = catalog.records.select(F.col("id").alias("patron_record_id"))
-    checked = (
-        holds.where(is_ready())
-        .transform(_look_up, records, "record_id", "has_record")
-        .transform(_look_up, patrons, "patron_record_id", "has_patron")
-        .transform(_look_up, catalog.items.select("record_id", GROUP_CODE), "record_id", "has_item")
-        .transform(_look_up, _codes(catalog.groups, GROUP_CODE), GROUP_CODE, "has_group")
-        .transform(_look_up, _codes(locations, PICKUP), PICKUP, "has_pickup")
-    )
+    lookups = {
+        "has_record": catalog.records.select(F.col("id").alias("record_id"), "record_type_code"),
+        "has_patron": catalog.records.select(F.col("id").alias("patron_record_id")),
+        "has_item": catalog.items.select("record_id", GROUP_CODE),
+        "has_group": _codes(catalog.groups, GROUP_CODE),
+        "has_pickup": _codes(locations, PICKUP),
+    }
+    checked = ready = holds.where(is_ready())
+    for flag, lookup in lookups.items():
+        key = lookup.columns[0]
+        typical_rows = ready if key in ready.columns else checked
+        checked = join_by_key(checked, lookup.withColumn(flag, F.lit(True)), [key], "left", typical_rows=typical_rows)
+    checked = checked.fillna(False, list(lookups))
     faults = {
         "record_missing": ~F.col("has_record"),
         "patron_missing": ~F.col("has_patron"),
@@ -140,16 +144,12 @@ def faulty_ready_holds(holds: DataFrame, catalog: Catalog, locations: DataFrame)
     }
     reasons = F.array_compact(F.array(*(F.when(applies, reason) for reason, applies in faults.items())))
     is_dropped = faults["record_missing"] | faults["patron_missing"]
-    judged = checked.select(*holds.columns, reasons.alias("reasons"), is_dropped.alias("is_dropped"))
-    return judged.where(F.size("reasons") > 0)
-
-
-def _look_up(rows: DataFrame, lookup: DataFrame, key: str, flag: str) -> DataFrame:
-    return rows.join(lookup.withColumn(flag, F.lit(True)), key, "left").fillna({flag: False})
+    explained = checked.select(*holds.columns, reasons.alias("reasons"), is_dropped.alias("is_dropped"))
+    return explained.where(F.size("reasons") > 0)
 
 
 def _codes(table: DataFrame, name: str) -> DataFrame:
-    return table.select(F.col("code").alias(name)).distinct()
+    return with_values(table, "code").select(F.col("code").alias(name)).distinct()
 
 
 def _overflows(timestamp: str) -> Column:
@@ -161,7 +161,7 @@ def unlogged_item_changes(holds: DataFrame, records: DataFrame, items: DataFrame
 
     The fingerprint covers the hold alone, so no refresh will ever record these moves.
     """
-    live_items = items.select(
+    live_items = items.join(records.where(is_item()), F.col("id") == F.col("record_id"), "left_semi").select(
         "record_id", F.col("location_code").alias("live_location_code"), F.col(GROUP_CODE).alias("live_group_code")
     )
     logged = history.select(
@@ -175,9 +175,8 @@ def unlogged_item_changes(holds: DataFrame, records: DataFrame, items: DataFrame
     return (
         holds.where(is_ready())
         .select(fingerprint().alias("hash_row"), F.col("id").alias("hold_id"), "record_id")
-        .join(records.where(is_item()), F.col("id") == F.col("record_id"), "left_semi")
         .join(logged, "hash_row")
-        .join(live_items, "record_id")
+        .transform(join_by_key, live_items, ["record_id"], "inner", typical_rows=holds)
         .where(~(F.equal_null(*shelves) & F.equal_null(*terminals)))
         .select("hold_id", "record_id", "modified_epoch", *shelves, *terminals)
     )

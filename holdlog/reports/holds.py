@@ -12,7 +12,7 @@ from holdlog.operators.routes import PICKUP, ROUTE
 from holdlog.operators.snapshot import GROUP_CODE
 from holdlog.operators.timeline import Timeline
 from holdlog.operators.versions import keep_first, latest_versions, stamped_versions, with_values
-from holdlog.storage.workspace import checkpoint
+from holdlog.storage.workspace import checkpoint, materialize
 
 # Ids are reused, so a request is an id together with the time at which it was placed.
 REQUEST = ("hold_id", "placed_epoch")
@@ -92,7 +92,7 @@ def version_intervals(history: DataFrame) -> DataFrame:
         .where((F.col("version_no") > 1) | ~is_current)
     )
     return (
-        versions.join(intervals, ["hold_id", "valid_from_epoch"], "left")
+        join_by_key(versions, intervals, ["hold_id", "valid_from_epoch"], "left")
         .withColumns({"version_no": F.coalesce("version_no", F.lit(1)), "is_current": is_current})
         .select("hash_row", "hold_id", "version_no", "valid_from_epoch", "valid_to_epoch", "is_current", *ROUTE)
     )
@@ -149,10 +149,12 @@ def reused_ids(history: DataFrame) -> DataFrame:
 
 def group_names(history: DataFrame, groups: DataFrame, locations: DataFrame) -> DataFrame:
     """Every version with the names of its check-in terminal and of that terminal's location."""
-    listings = keep_first(groups, ["code"], F.asc_nulls_last("location_code"), F.asc_nulls_last("name"))
+    preference = [F.asc_nulls_last("location_code"), F.asc_nulls_last("name")]
+    listings = keep_first(with_values(groups, "code"), ["code"], *preference)
     terminals = listings.withColumnsRenamed({"code": GROUP_CODE, "location_code": "group_location_code"})
-    named = with_name(terminals, locations, "group_location_code", "group_location_name")
-    return history.join(named, GROUP_CODE, "left").select(
+    # Spark cannot tell that a join's result is small, and would shuffle the history to meet it.
+    named = materialize(with_name(terminals, locations, "group_location_code", "group_location_name"))
+    return join_by_key(history, named, [GROUP_CODE], "left").select(
         "hash_row",
         "hold_id",
         GROUP_CODE,

@@ -19,7 +19,7 @@ def poll_differences(polls: DataFrame, runs: DataFrame) -> DataFrame:
     """The holds that 'arrived', 'changed' or 'left' between each finished poll and the one before."""
     neighbours = (
         ready_sightings(polls, fingerprint().alias("hash_row"), PICKUP)
-        .join(poll_calendar(runs), "run_epoch")
+        .transform(join_by_key, poll_calendar(runs), ["run_epoch"], "inner")
         .withColumns(
             {
                 "was_there": F.lag("poll_no").over(by_poll()).eqNullSafe(F.col("poll_no") - 1),
@@ -80,9 +80,9 @@ def shelf_time(polls: DataFrame, runs: DataFrame) -> DataFrame:
 def occupancy(polls: DataFrame, runs: DataFrame) -> DataFrame:
     """Holds, expired holds and patrons on every shelf at every finished poll, empty shelves too."""
     is_expired = micros_after(F.col("expires_gmt"), F.col("run_epoch")) < 0
+    on_shelves = finished_shelves(polls, runs)
     filled = (
-        ready_sightings(polls, PICKUP, "patron_record_id", is_expired.alias("is_expired"))
-        .join(finished_polls(runs), "run_epoch", "left_semi")
+        ready_sightings(on_shelves, PICKUP, "patron_record_id", is_expired.alias("is_expired"))
         .groupBy("run_epoch", PICKUP)
         .agg(
             F.count("*").alias("on_shelf"),
@@ -90,7 +90,7 @@ def occupancy(polls: DataFrame, runs: DataFrame) -> DataFrame:
             F.count_distinct("patron_record_id").alias("patrons"),
         )
     )
-    shelves = finished_shelves(polls, runs).select(PICKUP).distinct()
+    shelves = on_shelves.select(PICKUP).distinct()
     poll_numbers = F.sequence(F.lit(1), finished_polls(runs).agg(F.count("*").cast("int")).scalar())
     every_poll = shelves.withColumn("poll_no", poll_numbers).withColumn("poll_no", F.explode("poll_no"))
     empty = every_poll.join(poll_calendar(runs), "poll_no").select("run_epoch", PICKUP)
@@ -115,10 +115,10 @@ def expired_holds(
     )
     logged = having_key(history, expired.select(*REQUEST))
     first_seen = logged.groupBy(*REQUEST).agg(F.min("modified_epoch").alias("first_seen_epoch"))
-    number = record_number().alias("record_num")
+    numbered = records.select(F.col("id").alias("record_id"), record_number().alias("record_num"))
     return (
         with_name(expired, locations, PICKUP, "pickup_name")
-        .join(records.withColumnRenamed("id", "record_id"), "record_id", "left")
-        .transform(join_by_key, first_seen, REQUEST, "left")
-        .select("hold_id", number, PICKUP, "pickup_name", "days_overdue", "first_seen_epoch")
+        .transform(join_by_key, numbered, ["record_id"], "left", typical_rows=expired)
+        .transform(join_by_key, first_seen, REQUEST, "left", typical_rows=expired)
+        .select("hold_id", "record_num", PICKUP, "pickup_name", "days_overdue", "first_seen_epoch")
     )

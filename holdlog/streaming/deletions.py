@@ -1,7 +1,7 @@
 """A table of the times at which holds left the shelf and came back, fed by a stream of polls.
 
 A deletion is an absence, so it stands only until a late row fills the gap. Each batch therefore
-judges anew the stretch of polls that it has news about, and leaves older deletions alone.
+reviews the stretch of polls that it has news about, and leaves older deletions alone.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from holdlog.functions.clock import HOUR, time_slot
+from holdlog.operators.joins import join_by_key
 from holdlog.operators.routes import PICKUP
 from holdlog.operators.versions import with_values
 from holdlog.schemas import BIGINT, HISTORY, struct_of, subset
@@ -84,7 +85,7 @@ def _recount(spans: DataFrame, arrivals: DataFrame) -> DataFrame:
     return (
         arrivals.where(F.col("modified_epoch") >= F.lit(oldest))
         .withColumn("slot", time_slot("modified_epoch", GAP_SECONDS))
-        .join(covered, [*_SHELF, "slot"])
+        .transform(join_by_key, covered, [*_SHELF, "slot"], "inner")
         .groupBy(*_SHELF, "first_epoch", "last_epoch")
         .agg(F.count("*").alias("versions"), F.count_distinct("hold_id").alias("distinct_holds"))
     )

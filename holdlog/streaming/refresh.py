@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from holdlog.functions.holds import is_ready
 from holdlog.jobs.runlog import logged_run
-from holdlog.operators.snapshot import history_rows, polled_versions, unseen_versions
+from holdlog.operators.snapshot import history_rows, polled_versions
 from holdlog.schemas import HOLDS, POLLS, subset
 from holdlog.sources.dataset import Catalog, Dataset
 from holdlog.storage.history import HistoryTable
@@ -37,7 +37,7 @@ def log_polls(polls: DataFrame, catalog: Catalog, history: HistoryTable) -> None
     """
     history.create_if_missing()
     with cached(polled_versions(polls)) as versions:
-        new_rows = history_rows(unseen_versions(versions, history.read()), catalog)
+        new_rows = history_rows(versions, catalog, history.read())
         sightings = versions.select("hash_row", F.col("modified_epoch").alias("seen_epoch"))
         since = _first_misdated_write(history, sightings)
         if since is None:
@@ -54,6 +54,8 @@ def _first_misdated_write(history: HistoryTable, sightings: DataFrame) -> int |
     appends = history.commits()[1:]
     if not appends:
         return None
-    logged = history.read_commits(appends).withColumn("since", written_since())
+    # Unless some row is late, this bound lets Parquet skip every file.
+    may_be_misdated = F.col("modified_epoch") > sightings.agg(F.min("seen_epoch")).scalar()
+    logged = history.read_commits(appends).withColumn("since", written_since()).where(may_be_misdated)
     misdated = logged.join(sightings, "hash_row").where(F.col("seen_epoch") < F.col("modified_epoch"))
     return misdated.agg(F.min("since")).first()[0]

@@ -52,7 +52,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    """Enough rows to judge estimates and predictions by."""
+    """Enough rows to measure estimates and predictions by."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
 
 

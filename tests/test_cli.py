@@ -120,6 +120,13 @@ def test_mistakes_are_explained(holdlog, capsys, line, complaint):
     assert complaint in capsys.readouterr().err
 
 
+@pytest.mark.parametrize(("line", "complaint"), [("export", "does not exist"), ("compact", "no stored history")])
+def test_a_job_without_its_input_fails_with_the_reason(holdlog, capsys, line, complaint):
+    with pytest.raises(SystemExit, match="1"):
+        holdlog(line)
+    assert complaint in capsys.readouterr().err
+
+
 @pytest.mark.parametrize(("old", "new"), [(ZONE, "Eastern"), ("export_dir", "exports")])
 def test_bad_settings_are_refused(holdlog, capsys, old, new):
     Path("holdlog.toml").write_text(Path("holdlog.toml").read_text().replace(old, new))

@@ -66,7 +66,7 @@ def test_week_numbers_for_every_kind_of_year(spark):
 def test_the_ranges_for_skipping_lose_no_stamp(spark, week, pattern, label, zone):
     epochs = range(local_epoch("2006-01-01"), local_epoch("2043-01-01"), 7 * clock.HOUR)
     stamps = spark.range(epochs.start, epochs.stop, epochs.step)
-    expected = [epoch for epoch in epochs if dt.datetime.fromtimestamp(epoch, ZoneInfo(zone)).strftime(pattern) == label]
+    expected = [epoch for epoch in epochs if instant(epoch).astimezone(ZoneInfo(zone)).strftime(pattern) == label]
     assert expected
     assert_rows(stamps.where(week.contains("id", zone)), zip(expected))
 

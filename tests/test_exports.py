@@ -71,7 +71,8 @@ def test_the_stored_report_takes_back_superseded_versions_once(spark, tmp_path):
     old = [version(1, 10), version(2, 10), version(3, 10, pickup="gone")]
     history = frame(spark, HISTORY, [*old, version(1, 20, pickup="c"), version(3, 30, pickup=None), version(4, 30)])
     before = update_route_report(history, str(tmp_path), cut_off=20)
-    assert_rows(before, [("a", "b", 0, 2, 0, 2), ("a", "gone", 0, 1, 0, 1)])
+    assert_rows(before, [("a", "b", 2, 0, 0, 2), ("a", "gone", 1, 0, 0, 1)])
+    assert_rows(update_route_report(frame(spark, HISTORY, old), str(tmp_path)), before.collect())
     with stopped_at_write():
         update_route_report(history, str(tmp_path))
     for _ in range(2):

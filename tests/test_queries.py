@@ -2,6 +2,7 @@
 
 import pytest
 
+from holdlog.operators import joins
 from holdlog.plans import audits_sql, holds_sql, network_sql, refresh_sql, routes_sql, shelves_sql
 from holdlog.plans.catalog import queries_by_name
 from tests.compare import assert_matches_sql, physical_plan
@@ -44,6 +45,33 @@ def test_query_matches_its_statement(spark, request, name, folder):
     assert not [step for step in ("CartesianProduct", "NestedLoop", "Python") if step in plan]
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "expired_on_shelf",
+        "group_name_enrichment",
+        "hold_version_intervals",
+        "incremental_route_counts",
+        "merge_deletions_into_history",
+        "poll_differences",
+        "quarantine_ready_holds",
+        "ready_snapshot",
+        "refresh_preview",
+        "reused_hold_ids",
+        "shelf_occupancy",
+        "state_as_of",
+        "weekly_delivery_backfill",
+    ],
+)
+def test_results_stay_the_same_when_nothing_is_broadcast_and_many_keys_are_hot(
+    spark, configure, monkeypatch, odd_dir, name
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "32"})
+    monkeypatch.setattr(joins, "_SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(joins, "_MIN_HOT_SAMPLES", 1)
+    assert_matches_sql(QUERIES[name](spark, odd_dir), STATEMENTS[name], odd_dir)
+
+
 @pytest.mark.parametrize("name", WITHOUT_STATEMENT)
 def test_query_without_statement_copes_with_empty_tables(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []

@@ -82,6 +82,7 @@ def test_a_run_is_stamped_now_and_logged(refresh, caplog):
         history = refresh([hold(1)], None)
     assert started <= history.first().modified_epoch <= time.time()
     assert "refresh started at" in caplog.text
+    assert "1 new versions" in caplog.text
     assert "refresh finished at" in caplog.text
 
 

@@ -1,10 +1,12 @@
 """The van tours carry every transfer, within their limits."""
 
 import datetime as dt
+import math
 
 import pytest
 
 from holdlog.models.tours import plan_tours, site_volumes
+from holdlog.plans.models import courier_tours
 from holdlog.schemas import HISTORY, LOCATIONS
 from holdlog.sources.dataset import Dataset
 from tests.builders import ZONE, frame, local_epoch, version
@@ -59,3 +61,9 @@ def test_every_item_is_loaded_at_its_source_and_unloaded_at_its_pickup(spark, re
         assert done.to_dict() == due.to_dict()
     between_outlying_sites = volumes[(volumes.src != depot) & (volumes.dst != depot)].weight.sum()
     assert plan.handed_over.sum() < 0.9 * between_outlying_sites
+
+
+def test_small_sites_share_the_tours_of_their_neighbours(spark, large_sample_dir):
+    plan = courier_tours(spark, large_sample_dir).toPandas()
+    fewest_possible = math.ceil((plan.code.nunique() - 1) / 12)
+    assert plan.tour_code.nunique() <= fewest_possible + 1
