@@ -1,12 +1,7 @@
 """Joins that stay parallel when one key has a large share of the rows.
 
 A side that passes Spark's own size check is broadcast, and then hot keys do no harm. Beyond that
-size, a sample finds the keys with more than one task's share of the rows. Their rows are dealt out
-over lanes and their few partner rows are copied to every lane. The sample decides only how the work
-is shared out, never the result.
-
-Adaptive execution alone is not enough: it measures compressed bytes, and the rows of a hot key are
-often so alike that they compress to almost nothing.
+size, the rows of hot keys are dealt out over lanes, and their few partners are copied to every lane.
 """
 
 from collections.abc import Sequence
@@ -14,8 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SAMPLE_FRACTION = 0.01
-_MIN_HOT_SAMPLES = 10
+from holdlog.operators.hot_keys import find_hot_keys, shuffle_tasks
 
 
 def join_by_key(
@@ -32,8 +26,9 @@ def join_by_key(
     to compute, pass `typical_rows`, whose keys are spread alike, to be sampled in their place.
     """
     typical_rows = rows if typical_rows is None else typical_rows
-    if not (_is_small(other) or _is_small(typical_rows)) and (hot := _hot_key_hashes(typical_rows, keys)):
-        lanes = F.when(F.xxhash64(*keys).isin(hot), shuffle_tasks(rows)).otherwise(1)
+    is_hot = None if _is_small(other) or _is_small(typical_rows) else find_hot_keys(typical_rows, keys)
+    if is_hot is not None:
+        lanes = F.when(is_hot, shuffle_tasks(rows)).otherwise(1)
         # The lane follows from the task that reads the row, so a retried task picks the same again.
         rows = rows.withColumn("_lane", F.spark_partition_id() % lanes)
         other = other.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
@@ -53,18 +48,6 @@ def not_below(column: str, rows: DataFrame) -> Column:
     return F.col(column) >= rows.agg(F.min(column)).scalar()
 
 
-def shuffle_tasks(rows: DataFrame) -> int:
-    """Among how many tasks a shuffle of the rows is shared out."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _is_small(rows: DataFrame) -> bool:
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     return rows._jdf.queryExecution().analyzed().stats().sizeInBytes() <= limit
-
-
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The keys with more than an even share of the rows, so there are fewer of them than tasks."""
-    counts = rows.select(F.xxhash64(*keys).alias("key")).sample(_SAMPLE_FRACTION, seed=0).groupBy("key").count()
-    even_share = counts.agg(F.sum("count")).scalar() / shuffle_tasks(rows)
-    return [row.key for row in counts.where(F.col("count") > F.greatest(even_share, F.lit(_MIN_HOT_SAMPLES))).collect()]

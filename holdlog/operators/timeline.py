@@ -1,9 +1,9 @@
 """Looking back along each key's ordered rows, in parallel even when one key has most of them.
 
 A window over a key sorts all of that key's rows in one task. So a sample first picks cut points
-that divide each oversized key into stretches of about equal length. The window runs per stretch,
-and one extra row per stretch brings forward what the earlier ones amount to. The sample decides
-only how the work is shared out, never the result. If no key is oversized, a plain window remains.
+that divide each hot key into stretches of about equal length. The window runs per stretch, and one
+extra row per stretch brings forward what the earlier ones amount to. The sample decides only how
+the work is shared out, never the result. If no key is hot, a plain window remains.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,13 +11,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from holdlog.operators.joins import shuffle_tasks
+from holdlog.operators.hot_keys import find_hot_keys, shuffle_tasks
+from holdlog.storage.workspace import checkpoint
 
 VERSION_ORDER = ("modified_epoch", "hash_row")
+MIN_STRETCH_ROWS = 1_000
 
 _SAMPLES_PER_STRETCH = 20
 _STRETCHES_PER_TASK = 4
-_MIN_STRETCH_ROWS = 1_000
 
 # This bounds the sample, the cut points that every task receives and the rows brought forward.
 _MAX_STRETCHES = 10_000
@@ -33,10 +34,11 @@ class Timeline:
     def __init__(self, typical_rows: DataFrame, keys: Sequence[str], order: Sequence[str] = VERSION_ORDER) -> None:
         self.keys = keys
         self.order = order
-        cuts = self._sample_cuts(typical_rows).toArrow()
-        self.cut_count = cuts.num_rows
-        self._cuts = typical_rows.sparkSession.createDataFrame(cuts) if self.cut_count else None
-        self._is_cut_key = self._key_hash().isin(cuts["key_hash"].unique().to_pylist())
+        self.cut_count = 0
+        self._is_hot = find_hot_keys(typical_rows, keys)
+        if self._is_hot is not None:
+            self._cuts = checkpoint(self._sample_cuts(typical_rows.where(self._is_hot)))
+            self.cut_count = self._cuts.count()
 
     def with_previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the column `name`: the last non-null `value` in the key's earlier rows, if there is one."""
@@ -49,7 +51,7 @@ class Timeline:
         return totals.withColumn(name, F.zeroifnull(name))
 
     def with_stretch(self, rows: DataFrame) -> DataFrame:
-        """Add `stretch`, which rises along an oversized key's rows and is 0 for any other."""
+        """Add `stretch`, which rises along a hot key's rows and is 0 for any other."""
         rows = rows.withColumn("stretch", F.lit(0))
         if not self.cut_count:
             return rows
@@ -57,7 +59,7 @@ class Timeline:
         # A binary search for the number of cuts up to the row.
         for power in reversed(range(self.cut_count.bit_length())):
             further = F.col("stretch") + 2**power
-            is_passed = self._is_cut_key & (F.get("_cuts", further - 1) <= F.struct(*self.keys, *self.order))
+            is_passed = self._is_hot & (F.get("_cuts", further - 1) <= F.struct(*self.keys, *self.order))
             searched = searched.withColumn("stretch", F.when(is_passed, further).otherwise(F.col("stretch")))
         return searched.drop("_cuts")
 
@@ -66,7 +68,7 @@ class Timeline:
             return rows.withColumn(name, combine(name).over(_earlier_rows(self.keys, self.order)))
         stretched = self.with_stretch(rows).withColumn("_is_own", F.lit(True))
         brought_forward = (
-            stretched.where(self._is_cut_key)
+            stretched.where(self._is_hot)
             .groupBy(*self.keys, "stretch")
             .agg(of_stretch.alias(name))
             .withColumn(name, combine(name).over(_earlier_rows(self.keys, ["stretch"])))
@@ -80,19 +82,16 @@ class Timeline:
             .select(*rows.columns)
         )
 
-    def _key_hash(self) -> Column:
-        return F.xxhash64(F.struct(*self.keys))
-
     def _sample_cuts(self, rows: DataFrame) -> DataFrame:
         stretches = min(shuffle_tasks(rows) * _STRETCHES_PER_TASK, _MAX_STRETCHES)
-        stretch_rows = max(_MIN_STRETCH_ROWS, rows.count() / stretches)
+        stretch_rows = max(MIN_STRETCH_ROWS, rows.count() / stretches)
         place = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*self.order))
         return (
             rows.select(*self.keys, *self.order)
             .sample(_SAMPLES_PER_STRETCH / stretch_rows, seed=0)
             .withColumn("_ends_stretch", place % _SAMPLES_PER_STRETCH == 0)
             .where("_ends_stretch")
-            .select(F.struct(*self.keys, *self.order).alias("cut"), self._key_hash().alias("key_hash"))
+            .select(F.struct(*self.keys, *self.order).alias("cut"))
         )
 
 

@@ -18,12 +18,10 @@ def delivery_paths(history: DataFrame) -> DataFrame:
     """
     timeline = _item_timeline(history)
     stamp = F.col("modified_epoch")
-    versions = _filled_holds(history).withColumns(
-        {"stops": F.array(*ROUTE), "versions": F.lit(1), "first_epoch": stamp, "last_epoch": stamp}
-    )
-    # Lists do not shrink by partial aggregation, so the rows are shuffled first.
-    stretches = timeline.with_stretch(versions).repartition("record_id", "stretch")
-    paths = _join_pieces(stretches, ["record_id", "stretch"], VERSION_ORDER)
+    as_piece = {"stops": F.array(*ROUTE), "versions": F.lit(1), "first_epoch": stamp, "last_epoch": stamp}
+    # Lists do not shrink by partial aggregation, so the rows are shuffled first, while they are narrow.
+    stretches = timeline.with_stretch(_filled_holds(history)).repartition("record_id", "stretch")
+    paths = _join_pieces(stretches.withColumns(as_piece), ["record_id", "stretch"], VERSION_ORDER)
     if timeline.cut_count:
         paths = _join_pieces(paths, ["record_id"], ("stretch",))
     moves = F.greatest(F.size("stops") - 1, F.lit(0)).alias("moves")

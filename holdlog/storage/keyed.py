@@ -10,9 +10,7 @@ from holdlog.operators.joins import having_key, not_below
 from holdlog.operators.versions import keep_greatest
 from holdlog.schemas import BIGINT, BOOLEAN, struct_of
 from holdlog.storage.table import Table
-
-# One day of five-minute batches.
-FOLD_AFTER = 288
+from holdlog.storage.workspace import materialize
 
 
 class KeyedTable:
@@ -22,12 +20,11 @@ class KeyedTable:
     rows. The first key should rise with time, so that lookups can skip the older part of the table.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], fold_after: int = FOLD_AFTER
-    ) -> None:
+    fold_after = 288  # one day of five-minute batches
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> None:
         self.columns = schema.names
         self._keys = keys
-        self._fold_after = fold_after
         self._changes = Table(spark, path, struct_of(schema, _version=BIGINT, _removed=BOOLEAN))
 
     def has(self, version: int) -> bool:
@@ -42,7 +39,8 @@ class KeyedTable:
         """The rows that had one of the `keys` before the upsert numbered `before`.
 
         `keys` holds some of the key columns. `key_range` is a condition on key columns that narrows
-        the scan; by default the scan starts at the least value of the first column of `keys`.
+        the scan; by default the scan starts at the least value of the first column of `keys`,
+        which must not be null.
         """
         key_range = not_below(keys.columns[0], keys) if key_range is None else key_range
         return self._newest(having_key(self._changes.read(before).where(key_range), keys)).select(*self.columns)
@@ -59,10 +57,10 @@ class KeyedTable:
         """
         flag = F.lit(False) if is_removal is None else is_removal
         changes = rows.select(*self.columns, F.lit(version).cast("bigint").alias("_version"), flag.alias("_removed"))
-        if len(self._changes.commits()) < self._fold_after:
+        if len(self._changes.commits()) < self.fold_after:
             self._changes.append(changes, version)
         else:
-            folded = self._newest(self._changes.read().unionByName(changes))
+            folded = self._newest(self._changes.read().unionByName(materialize(changes)))
             self._changes.replace(folded.orderBy(*self._keys, *self.columns), version)
 
     def _newest(self, changes: DataFrame) -> DataFrame:

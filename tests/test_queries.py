@@ -2,7 +2,7 @@
 
 import pytest
 
-from holdlog.operators import joins
+from holdlog.operators import hot_keys, timeline
 from holdlog.plans import audits_sql, holds_sql, network_sql, refresh_sql, routes_sql, shelves_sql
 from holdlog.plans.catalog import queries_by_name
 from tests.compare import assert_matches_sql, physical_plan
@@ -50,9 +50,16 @@ def test_query_matches_its_statement(spark, request, name, folder):
     [
         "expired_on_shelf",
         "group_name_enrichment",
+        "hold_field_changes",
         "hold_version_intervals",
         "incremental_route_counts",
+        "item_delivery_paths",
+        "item_delivery_stops",
+        "item_location_at_request",
+        "item_return_legs",
+        "logging_gaps",
         "merge_deletions_into_history",
+        "pickup_redirects",
         "poll_differences",
         "quarantine_ready_holds",
         "ready_snapshot",
@@ -67,8 +74,9 @@ def test_results_stay_the_same_when_nothing_is_broadcast_and_many_keys_are_hot(
     spark, configure, monkeypatch, odd_dir, name
 ):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "32"})
-    monkeypatch.setattr(joins, "_SAMPLE_FRACTION", 1.0)
-    monkeypatch.setattr(joins, "_MIN_HOT_SAMPLES", 1)
+    monkeypatch.setattr(hot_keys, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(hot_keys, "MIN_SAMPLES", 1)
+    monkeypatch.setattr(timeline, "MIN_STRETCH_ROWS", 20)
     assert_matches_sql(QUERIES[name](spark, odd_dir), STATEMENTS[name], odd_dir)
 
 

@@ -92,7 +92,8 @@ def test_a_missing_input_is_an_error_and_not_an_empty_table(spark, tmp_path):
 
 @pytest.mark.parametrize("fold_after", [2, 100])
 def test_upserts_replace_and_remove_whole_keys(spark, rows_of, tmp_path, fold_after):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], fold_after)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.fold_after = fold_after
     table.upsert(rows_of((1, "a"), (1, "b"), (2, "a"), (3, "a"), (None, "a")), 0)
     table.upsert(rows_of((1, "c"), (None, "b"), (None, "c")), 1)
     table.upsert(rows_of((2, None), (3, None), (3, "b")), 2, is_removal=F.col("value").isNull())

@@ -10,6 +10,7 @@ from holdlog.jobs.refresh import import_history
 from holdlog.schemas import HISTORY, POLL_RUNS, POLLS
 from holdlog.sources.dataset import Dataset
 from holdlog.storage.history import HistoryTable
+from holdlog.storage.keyed import KeyedTable
 from holdlog.streaming import (
     current_holds,
     deletions,
@@ -27,6 +28,12 @@ from tests.odd_tables import expected_fingerprint
 HOUR = 3_600
 
 
+@pytest.fixture(autouse=True)
+def fold_early(monkeypatch):
+    """A job's third batch rewrites its table, as one batch a day does in service."""
+    monkeypatch.setattr(KeyedTable, "fold_after", 2)
+
+
 @pytest.fixture
 def folder(tmp_path):
     return str(tmp_path / "job")
@@ -120,7 +127,8 @@ def test_weekly_counts_are_corrected_within_their_week(spark, folder, deliver, l
 
 def test_rolling_counts_take_rows_of_any_age(spark, folder, deliver, lose_last_commit):
     start = partial(shelf_arrivals.start, spark)
-    deliver(start, version(1, 24 * HOUR), version(2, 9_600 * HOUR, pickup=None), version(3, None))
+    deliver(start, version(2, 9_600 * HOUR, pickup=None), version(3, None))
+    deliver(start, version(1, 24 * HOUR))
     lose_last_commit()
     deliver(start, version(4, 24 * HOUR - 1, source="b"), dying_at_write=1)
     early = [(0, 1, 0), (6, 2, 1), (12, 2, 1), (18, 2, 1), (24, 1, 1)]
