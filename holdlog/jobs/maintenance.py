@@ -10,9 +10,14 @@ from holdlog.storage.table import Table
 
 @logged_run("compaction")
 def compact_history(spark: SparkSession, history_path: str, zone: str) -> DataFrame:
-    """Rewrite the history into few files, one folder per ISO week, and return it with its weeks."""
+    """Rewrite the history into few files, in folders by ISO week, and return it with its weeks.
+
+    What an earlier compaction arranged is left alone, so the cost is that of the appends since.
+    """
     history = _existing_history(spark, history_path)
-    history.replace_by_week(history.read(), zone)
+    _, loose = history.arranged_and_loose()
+    if loose:
+        history.replace_by_week(history.read_commits(loose), zone, since=loose[0].since)
     return history.read_by_week(zone)
 
 
@@ -20,11 +25,12 @@ def compact_history(spark: SparkSession, history_path: str, zone: str) -> DataFr
 def merge_deletions(polls: DataFrame, runs: DataFrame, history_path: str, zone: str) -> DataFrame:
     """Mark the holds that the polls show to have left the shelf, and return the stored history.
 
-    A history that is arranged by week stays so.
+    This rewrites the whole history. One that is arranged by week stays so.
     """
     history = _existing_history(polls.sparkSession, history_path)
     marked = with_deletion_marks(history.read(), polls, runs)
-    if history.is_arranged_by_week():
+    arranged, _ = history.arranged_and_loose()
+    if arranged:
         history.replace_by_week(marked, zone)
     else:
         history.replace(marked)

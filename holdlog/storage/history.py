@@ -1,11 +1,13 @@
-"""The stored history: one large base, followed by the small appends of the runs since."""
+"""The stored history: large writes that are arranged by week, followed by the small appends since."""
+
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdlog import schemas
 from holdlog.functions.weeks import iso_week_columns
-from holdlog.storage.table import Table
+from holdlog.storage.table import Commit, Table
 
 _WEEK = schemas.struct_of(iso_year=schemas.INT, iso_week=schemas.INT)
 
@@ -20,15 +22,14 @@ class HistoryTable(Table):
         if self.version is None:
             self.replace(self.read())
 
-    def is_arranged_by_week(self) -> bool:
-        """Whether the base has a folder per ISO week."""
-        if self.version is None:
-            return False
-        base = self.folder.child(self.commits()[0].name)
-        return any(name.startswith("iso_year=") for name in base.names())
+    def arranged_and_loose(self) -> tuple[list[Commit], list[Commit]]:
+        """The leading writes that have a folder per ISO week, and the writes after them."""
+        commits = self.commits()
+        arranged = list(takewhile(self._has_week_folders, commits))
+        return arranged, commits[len(arranged) :]
 
-    def replace_by_week(self, rows: DataFrame, zone: str) -> None:
-        """Store `rows` as the new base, in one folder per ISO week of their stamps.
+    def replace_by_week(self, rows: DataFrame, zone: str, since: int = 0) -> None:
+        """Like `replace`, with one folder per ISO week of the rows' stamps.
 
         Rebalancing gives a quiet week one file and spreads a busy one over many tasks.
         """
@@ -37,17 +38,21 @@ class HistoryTable(Table):
             .hint("rebalance", *_WEEK.names)
             .sortWithinPartitions(*_WEEK.names, "modified_epoch")
         )
-        self.replace(arranged, partition_by=_WEEK.names)
+        self.replace(arranged, since=since, partition_by=_WEEK.names)
 
     def read_by_week(self, zone: str) -> DataFrame:
         """The rows with `iso_year` and `iso_week`; a filter on these opens only those weeks' folders.
 
         `zone` must be the one that the history was arranged with.
         """
-        weeks = iso_week_columns(F.col("modified_epoch"), zone)
-        if not self.is_arranged_by_week():
-            return self.read().withColumns(weeks)
-        base, *appends = self.commits()
-        reader = self.spark.read.schema(schemas.struct_of(self.schema, _WEEK))
-        arranged = reader.parquet(f"{self.folder.path}/{base.name}")
-        return arranged.unionByName(self.read_commits(appends).withColumns(weeks))
+        arranged, loose = self.arranged_and_loose()
+        recent = self.read_commits(loose).withColumns(iso_week_columns(F.col("modified_epoch"), zone))
+        if not arranged:
+            return recent
+        # Without this option Spark refuses to find partitions under more than one root.
+        reader = self.spark.read.option("ignoreInvalidPartitionPaths", True)
+        by_week = reader.schema(schemas.struct_of(self.schema, _WEEK)).parquet(*map(self.path_of, arranged))
+        return by_week.unionByName(recent)
+
+    def _has_week_folders(self, commit: Commit) -> bool:
+        return any(name.startswith("iso_year=") for name in self.folder.child(commit.name).names())

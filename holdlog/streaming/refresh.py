@@ -32,8 +32,8 @@ def log_polls(polls: DataFrame, catalog: Catalog, history: HistoryTable) -> None
     """Add the polls' unseen versions, in one write that can be repeated without effect.
 
     A late row may show that a logged version is older than its stamp. The appends from that version
-    on are then rewritten with the earlier stamp. The history's base, which is what was imported or
-    last rewritten as a whole, is final.
+    on are then rewritten with the earlier stamp. The history's first write, which is what was
+    imported or last rewritten as a whole, is final.
     """
     history.create_if_missing()
     with cached(polled_versions(polls)) as versions:

@@ -35,12 +35,17 @@ def test_compaction_leaves_one_file_per_week_and_every_row(spark, store, tmp_pat
     assert [len(stamps_in_file) for stamps_in_file in files] == [1, 1, 1]
 
 
-def test_one_week_is_read_from_its_folder_and_the_later_appends(spark, store, tmp_path):
+def test_a_later_compaction_rewrites_only_the_appends_and_a_week_can_be_read_alone(spark, store, tmp_path):
     store(version(1, local_epoch("2025-01-06")), version(2, local_epoch("2025-01-13")))
-    compact_history(spark, str(tmp_path), ZONE)
+    first_files = compact_history(spark, str(tmp_path), ZONE).inputFiles()
     store(version(3, local_epoch("2025-01-14")))
+    store(version(4, local_epoch("2025-01-15")))
+    second_files = compact_history(spark, str(tmp_path), ZONE).inputFiles()
+    assert set(first_files) < set(second_files)
+    assert len(second_files) == 3
+    store(version(5, local_epoch("2025-01-16")))
     week = HistoryTable(spark, str(tmp_path)).read_by_week(ZONE).where("iso_week = 3")
-    assert_rows(week.select("hold_id"), [(2,), (3,)])
+    assert_rows(week.select("hold_id"), zip([2, 3, 4, 5]))
     assert "PartitionFilters: [isnotnull(iso_week" in physical_plan(week)
 
 
@@ -59,7 +64,8 @@ def test_merging_marks_the_newest_versions_of_holds_that_left(spark, store, tmp_
     for _ in range(2):
         history = merge_deletions(polls, runs, str(tmp_path), ZONE)
         assert_rows(history.select("hold_id", "modified_epoch", "is_deleted", "deleted_epoch"), marked + unmarked)
-    assert HistoryTable(spark, str(tmp_path)).is_arranged_by_week() == is_compacted
+    arranged, _ = HistoryTable(spark, str(tmp_path)).arranged_and_loose()
+    assert bool(arranged) == is_compacted
 
 
 def test_without_a_finished_poll_nothing_is_marked(spark, store, tmp_path):
