@@ -7,10 +7,12 @@ from holdlog.jobs import derived, exports, locations, maintenance
 from holdlog.jobs.cycle import refresh_and_report
 from holdlog.jobs.extract import extract_snapshot, stage_in_pages
 from holdlog.jobs.feed import feed_versions
+from holdlog.jobs.polling import archive_poll
 from holdlog.jobs.refresh import import_history, refresh_history
 from holdlog.jobs.route_report import update_route_report
 from holdlog.plans.defaults import PAGE_SIZE
 from holdlog.schemas import HISTORY
+from holdlog.sources.database import SOURCE_TABLES
 from holdlog.sources.dataset import Dataset
 from holdlog.sources.lines import read_lines
 from holdlog.sources.sqlite import read_sqlite_table
@@ -36,11 +38,18 @@ def cycle(context: Context, file: str, run_epoch: int | None) -> None:
     refresh_and_report(_source(context), read_lines(context.spark, file), *paths, run_epoch)
 
 
+@commands.add(_RUN_EPOCH)
+def poll(context: Context, run_epoch: int | None) -> None:
+    """Add a copy of the whole hold table to hold_polls, and the run to poll_runs."""
+    stamp, paths = context.stamp(run_epoch), (context.data.path("hold_polls"), context.data.path("poll_runs"))
+    archive_poll(_source(context, "holds").holds, *paths, stamp)
+
+
 @commands.add()
 def extract(context: Context) -> None:
     """Replace the four source tables in the data folder by a snapshot of the live database."""
     database = context.settings.required_database()
-    extract_snapshot(context.spark, database, context.settings.data_dir, whole=True)
+    extract_snapshot(context.spark, database, context.settings.data_dir, whole=SOURCE_TABLES)
 
 
 @commands.add(option("--page-size", "the most rows in a page (default: %(default)s)", type=int, default=PAGE_SIZE))
@@ -102,7 +111,7 @@ def record_deletions(context: Context, run_epoch: int | None) -> None:
     """Add the logged holds that are no longer ready to the table deletions."""
     # The history is opened first, so that it has no hold which is newer than the source's snapshot.
     history = context.data.history
-    holds = _source(context, whole=True).holds
+    holds = _source(context, "holds").holds
     maintenance.record_deletions(history, holds, context.data.path("deletions"), context.stamp(run_epoch))
 
 
@@ -159,7 +168,7 @@ def feed(context: Context, inbox: str, since: int | None) -> None:
     feed_versions(context.data.history, inbox, since)
 
 
-def _source(context: Context, whole: bool = False) -> Dataset:
+def _source(context: Context, *whole: str) -> Dataset:
     """A fresh snapshot of the live database if there is one, or else the data folder's tables."""
     if context.settings.database is None:
         return context.data

@@ -45,7 +45,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
         raise ValueError(f"damping must lie between 0 and 1, not {damping}")
     edges = checkpoint(edges)
     nodes = checkpoint(degrees(edges))
-    moves = checkpoint(_moves(edges, nodes, damping))
+    moves = materialize(_moves(edges, nodes, damping))
     shares = _walk(nodes.select(F.array("node").alias("at"), F.lit(1.0).alias("share")), moves)
     while not shares.where(F.abs("change") > tolerance * F.col("share")).isEmpty():
         shares = _walk(shares, moves)
@@ -78,14 +78,13 @@ def _walk(shares: DataFrame, moves: DataFrame) -> DataFrame:
     """The shares a few steps later, with the `change` of each in the last step."""
     for _ in range(_STEPS_PER_CHECKPOINT):
         earlier = shares.select("at", F.col("share").alias("earlier_share"))
-        # The shares are partitioned by node already, so a merge join costs them no further exchange.
         shares = (
-            moves.join(earlier.hint("merge"), "at")
+            moves.join(earlier, "at")
             .groupBy(F.col("to").alias("at"))
             .agg(F.sum(F.col("earlier_share") * F.col("chance")).alias("share"))
         )
     change = F.col("share") - F.col("earlier_share")
-    return checkpoint(shares.join(earlier.hint("merge"), "at").select("at", "share", change.alias("change")))
+    return materialize(shares.join(earlier, "at").select("at", "share", change.alias("change")))
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -132,7 +131,7 @@ def partner_groups(edges: DataFrame) -> DataFrame:
     while not pointers.where(~F.col("settled")).isEmpty():
         onward = pointers.select(F.col("node").alias("via"), "root", "settled")
         doubled = pointers.select("node", "partner", F.col("root").alias("via")).join(onward, "via")
-        pointers = checkpoint(doubled.drop("via"))
+        pointers = materialize(doubled.drop("via"))
     return pointers.drop("settled")
 
 

@@ -4,8 +4,7 @@ from pyspark.sql import SparkSession
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# The library gives no broadcast hints. Spark broadcasts a join side only if its size is under
-# spark.sql.autoBroadcastJoinThreshold, and otherwise shuffles and splits the hot keys.
+# No result depends on these. RocksDB keeps the streams' state, which never expires, off the heap.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -1,7 +1,7 @@
 """The live circulation database, read over JDBC. Its JDBC jar must be on Spark's class path."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -33,6 +33,8 @@ _TABLES = {
     "statistic_groups": _SourceTable(schemas.GROUPS, "code"),
 }
 
+SOURCE_TABLES = tuple(_TABLES)
+
 _KINDS = ("postgresql", "derby")
 
 _IS_READY = "status IN ({})".format(", ".join(f"'{status}'" for status in READY_STATUSES))
@@ -75,13 +77,15 @@ class Database:
 
 
 @contextmanager
-def consistent_snapshot(spark: SparkSession, database: Database, whole: bool = False) -> Iterator[dict[str, DataFrame]]:
+def consistent_snapshot(
+    spark: SparkSession, database: Database, whole: Sequence[str] = ()
+) -> Iterator[dict[str, DataFrame]]:
     """The source tables by name, all as of one instant: the ready holds and the records that they
-    refer to, which is what a refresh needs, or else the `whole` tables.
+    refer to, which is what a refresh needs, or else every row of the tables named in `whole`.
 
     A task that is retried reads the same rows again. The DataFrames must be consumed inside the block.
     """
-    queries = {table: _query(database, table, whole) for table in _TABLES}
+    queries = {table: _query(database, table, table in whole) for table in whole or SOURCE_TABLES}
     with closing(connect(spark, database)) as connection:
         connection.setAutoCommit(False)
         can_share = database.kind == "postgresql"

@@ -61,7 +61,8 @@ class KeyedTable:
             self._changes.append(changes, version)
         else:
             folded = self._newest(self._changes.read().unionByName(materialize(changes)))
-            self._changes.replace(folded.orderBy(*self._keys, *self.columns), version)
+            # The task number lets the sort split a key with very many rows.
+            self._changes.replace(folded.orderBy(*self._keys, F.spark_partition_id()), version)
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         return keep_greatest(changes, self._keys, "_version").where(~F.col("_removed"))

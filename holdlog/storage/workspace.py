@@ -33,7 +33,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but as Parquet: readers can prune it, and joins are planned by its true size."""
+    """Like `checkpoint`, but as Parquet: readers can prune it, and joins are planned by its true size.
+
+    A checkpoint keeps the size that Spark estimated. In a loop that joins its state to itself, that
+    estimate would double its number of digits with every pass.
+    """
     path = new_folder(rows.sparkSession, "intermediate")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -9,10 +9,11 @@ from unittest.mock import Mock
 
 import pytest
 
+from holdlog.cli import main
 from holdlog.jobs.extract import extract_snapshot, stage_in_pages
 from holdlog.operators.snapshot import ready_snapshot
 from holdlog.schemas import BIGINT, HISTORY, HOLDS, STRING, struct_of
-from holdlog.sources.database import Database, connect, consistent_snapshot, share_snapshot
+from holdlog.sources.database import SOURCE_TABLES, Database, connect, consistent_snapshot, share_snapshot
 from holdlog.sources.dataset import Dataset
 from holdlog.sources.sqlite import read_sqlite_table
 from tests.builders import frame, hold
@@ -59,13 +60,13 @@ def test_the_extract_is_smaller_than_the_source_but_gives_the_same_snapshot(spar
 
 def test_a_whole_extract_has_every_row_once_and_replaces_the_one_before(spark, source, database, tmp_path):
     extract_snapshot(spark, database, str(tmp_path))
-    staged = extract_snapshot(spark, database, str(tmp_path), whole=True)
+    staged = extract_snapshot(spark, database, str(tmp_path), whole=SOURCE_TABLES)
     for table in ("holds", "records", "items", "groups"):
         assert_rows(getattr(staged, table), getattr(source, table).collect())
 
 
 def test_staff_can_write_during_the_extract_and_it_does_not_show(spark, source, database):
-    with consistent_snapshot(spark, database, whole=True) as tables:
+    with consistent_snapshot(spark, database, whole=SOURCE_TABLES) as tables:
         execute(spark, database, "DELETE FROM items", "UPDATE requests SET status = '0'")
         assert_rows(tables["item_record"], source.items.collect())
         assert_rows(tables["holds"], source.holds.collect())
@@ -79,6 +80,22 @@ def test_a_failed_extract_leaves_nothing_in_the_database(spark, database):
     assert spark.read.jdbc(database.url, "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') t").count() == 5
 
 
+def test_the_command_line_reads_the_configured_database(spark, source, database, tmp_path):
+    names = ", ".join(f'{ours} = "{theirs}"' for ours, theirs in database.tables.items())
+    settings = tmp_path / "holdlog.toml"
+    settings.write_text(
+        f'data_dir = "{tmp_path}"\nexport_dir = "{tmp_path}"\nzone = "UTC"\n'
+        f'[database]\nurl = "{database.url}"\npage_size = 50\ntables = {{ {names} }}\n'
+    )
+    for command in ("refresh", "poll", "extract"):
+        main(["--settings", str(settings), command])
+    stored = Dataset(spark, str(tmp_path))
+    expected = ready_snapshot(source.holds, source.catalog, 0).select("hash_row").distinct()
+    assert_rows(stored.history.select("hash_row"), expected.collect())
+    assert_rows(stored.polls.select(*HOLDS.names), source.holds.collect())
+    assert_rows(stored.items, source.items.collect())
+
+
 def test_postgresql_readers_join_the_exported_snapshot():
     connection = Mock()
     connection.createStatement().executeQuery().getString.return_value = "00000003-0000001B-1"

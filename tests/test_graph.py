@@ -35,8 +35,8 @@ def test_location_rank_of_odd_tables(spark, odd_dir):
         assert row.transfers_in == sum(weight for _, dst, weight in edges if dst == row.code)
 
 
-def test_page_rank_with_a_dead_end_an_unreached_node_and_a_cycle(spark):
-    edges = [("start", "a", 1), ("a", "b", 5), ("b", "a", 1), ("b", "end", 2), ("", "end", 1)]
+def test_page_rank_with_a_dead_end_an_unreached_node_and_a_trap_that_slows_it_down(spark):
+    edges = [("start", "a", 1), ("a", "b", 5), ("b", "a", 1), ("start", "end", 2), ("", "end", 1)]
     scores = dict(graph.page_rank(frame(spark, EDGES, edges)).select("node", "score").collect())
     assert scores == pytest.approx(stationary_shares(edges), rel=1e-8)
 
