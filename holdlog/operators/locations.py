@@ -31,9 +31,12 @@ def accepted_locations(parsed_lines: DataFrame) -> DataFrame:
 
 
 def with_name(rows: DataFrame, locations: DataFrame, code: str, name: str) -> DataFrame:
-    """Add the column `name` for the location in column `code`; null if there is no exact match."""
+    """Add the column `name` for the location in column `code`; null if there is no exact match.
+
+    This is for aggregated rows, among which no location is hot.
+    """
     names = locations.select(F.col("code").alias(code), F.col("name").alias(name))
-    return join_by_key(rows, names, [code], "left")
+    return rows.join(names, code, "left").select(*rows.columns, name)
 
 
 def folded_code(code: str) -> Column:

@@ -55,13 +55,15 @@ class Timeline:
         rows = rows.withColumn("stretch", F.lit(0))
         if not self.cut_count:
             return rows
-        searched = rows.withColumn("_cuts", self._cuts.agg(F.sort_array(F.collect_list("cut"))).scalar())
+        cuts = self._cuts.agg(F.sort_array(F.collect_list("cut"))).scalar()
+        position = F.when(self._is_hot, F.struct(*self.keys, *self.order))
+        searched = rows.withColumns({"_cuts": cuts, "_position": position})
         # A binary search for the number of cuts up to the row.
         for power in reversed(range(self.cut_count.bit_length())):
             further = F.col("stretch") + 2**power
-            is_passed = self._is_hot & (F.get("_cuts", further - 1) <= F.struct(*self.keys, *self.order))
+            is_passed = F.col("_position") >= F.get("_cuts", further - 1)
             searched = searched.withColumn("stretch", F.when(is_passed, further).otherwise(F.col("stretch")))
-        return searched.drop("_cuts")
+        return searched.drop("_cuts", "_position")
 
     def _look_back(self, rows: DataFrame, name: str, combine: Callable[[str], Column], of_stretch: Column) -> DataFrame:
         if not self.cut_count:

@@ -8,7 +8,6 @@ from holdlog.functions.holds import fingerprint, is_ready, record_number
 from holdlog.functions.numbers import quotient
 from holdlog.operators.distributions import summarize
 from holdlog.operators.joins import having_key, join_by_key
-from holdlog.operators.locations import with_name
 from holdlog.operators.polls import by_poll, finished_polls, finished_shelves, poll_calendar, ready_sightings, stays
 from holdlog.operators.routes import PICKUP
 from holdlog.operators.versions import with_values
@@ -117,7 +116,7 @@ def expired_holds(
     first_seen = logged.groupBy(*REQUEST).agg(F.min("modified_epoch").alias("first_seen_epoch"))
     numbered = records.select(F.col("id").alias("record_id"), record_number().alias("record_num"))
     return (
-        with_name(expired, locations, PICKUP, "pickup_name")
+        join_by_key(expired, locations.select("code", "name").toDF(PICKUP, "pickup_name"), [PICKUP], "left")
         .transform(join_by_key, numbered, ["record_id"], "left", typical_rows=expired)
         .transform(join_by_key, first_seen, REQUEST, "left", typical_rows=expired)
         .select("hold_id", "record_num", PICKUP, "pickup_name", "days_overdue", "first_seen_epoch")

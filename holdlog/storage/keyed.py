@@ -40,10 +40,13 @@ class KeyedTable:
 
         `keys` holds some of the key columns. `key_range` is a condition on key columns that narrows
         the scan; by default the scan starts at the least value of the first column of `keys`,
-        which must not be null.
+        which must not be null. The table is scanned at once, so the result is cheap to use again.
         """
-        key_range = not_below(keys.columns[0], keys) if key_range is None else key_range
-        return self._newest(having_key(self._changes.read(before).where(key_range), keys)).select(*self.columns)
+        changes = self._changes.read(before)
+        if self._changes.commits(before):
+            in_range = changes.where(not_below(keys.columns[0], keys) if key_range is None else key_range)
+            changes = self._newest(materialize(having_key(in_range, keys)))
+        return changes.select(*self.columns)
 
     def upserted(self, version: int) -> DataFrame:
         """The rows that the latest upsert, numbered `version`, put in."""

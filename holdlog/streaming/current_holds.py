@@ -7,7 +7,7 @@ from holdlog.operators.routes import ROUTE
 from holdlog.operators.versions import latest_versions, stamped_versions
 from holdlog.schemas import HISTORY, subset
 from holdlog.storage.keyed import KeyedTable
-from holdlog.streaming.runner import FIVE_MINUTES, cached, read_inbox, start_batches
+from holdlog.streaming.runner import FIVE_MINUTES, read_inbox, start_batches
 
 INPUT = subset(
     HISTORY,
@@ -27,8 +27,8 @@ def start(spark: SparkSession, inbox: str, folder: str, interval_seconds: int |
     table = _table(spark, folder)
 
     def upsert(arrived: DataFrame, batch_id: int) -> None:
-        with cached(table.look_up(arrived.select("hold_id"), before=batch_id)) as stored:
-            table.upsert(latest_versions(stored.unionByName(arrived)), batch_id)
+        stored = table.look_up(arrived.select("hold_id"), before=batch_id)
+        table.upsert(latest_versions(stored.unionByName(arrived)), batch_id)
 
     return start_batches(stamped_versions(read_inbox(spark, inbox, INPUT)), upsert, folder, interval_seconds)
 

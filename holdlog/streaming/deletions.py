@@ -14,7 +14,7 @@ from holdlog.operators.versions import with_values
 from holdlog.schemas import BIGINT, POLL_RUNS, POLLS, STRING, struct_of, subset
 from holdlog.storage.keyed import KeyedTable
 from holdlog.storage.table import Table, read_table
-from holdlog.streaming.runner import FIVE_MINUTES, cached, read_inbox, start_batches
+from holdlog.streaming.runner import FIVE_MINUTES, read_inbox, start_batches
 
 INPUT = subset(POLLS, "run_epoch", "id", "status", PICKUP)
 
@@ -41,8 +41,8 @@ def start(
         if since is None:
             return
         recent = sightings.read().where(F.col("run_epoch") >= since)
-        with cached(deletions.look_up(recent.select("hold_id"), before=batch_id)) as stored:
-            deletions.upsert(_revise(stored, recent, known_runs.read(), since), batch_id, F.col("is_withdrawn"))
+        stored = deletions.look_up(recent.select("hold_id"), before=batch_id)
+        deletions.upsert(_revise(stored, recent, known_runs.read(), since), batch_id, is_removal=F.col("is_withdrawn"))
 
     return start_batches(read_inbox(spark, inbox, INPUT), update, folder, interval_seconds)
 

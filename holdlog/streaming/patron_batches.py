@@ -16,6 +16,7 @@ from holdlog.operators.versions import with_values
 from holdlog.schemas import BIGINT, HISTORY, struct_of, subset
 from holdlog.storage.keyed import KeyedTable
 from holdlog.storage.table import Table
+from holdlog.storage.workspace import materialize
 from holdlog.streaming.runner import FIVE_MINUTES, cached, read_inbox, start_batches
 
 GAP_SECONDS = 4 * HOUR
@@ -38,9 +39,9 @@ def start(spark: SparkSession, inbox: str, folder: str, interval_seconds: int |
         arrived = arrivals.read_last_write()
         within_reach = F.col("last_epoch") >= arrived.agg(F.min("modified_epoch") - GAP_SECONDS).scalar()
         stored = batches.look_up(arrived.select(*_SHELF), before=batch_id, key_range=within_reach)
-        with cached(_changed_spans(stored, arrived)) as spans:
-            absorbed = spans.select(*_SHELF, F.explode("absorbed").alias("last_epoch"))
-            changes = _recount(spans, arrivals.read()).unionByName(absorbed, allowMissingColumns=True)
+        with cached(_changed_parts(stored, arrived)) as parts:
+            absorbed = parts.where(~F.col("is_new")).select(*_SHELF, "last_epoch")
+            changes = _join_parts(parts, arrivals.read()).unionByName(absorbed, allowMissingColumns=True)
             batches.upsert(changes, batch_id, is_removal=F.col("versions").isNull())
 
     usable = with_values(read_inbox(spark, inbox, INPUT), *_SHELF, "modified_epoch")
@@ -52,38 +53,46 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
     return _table(spark, folder).read()
 
 
-def _changed_spans(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The time span of each batch with a new arrival, and the ends of the batches it `absorbed`."""
-    new_spans = (
-        arrived.groupBy(*_SHELF, time_slot("modified_epoch", GAP_SECONDS).alias("slot"))
-        .agg(F.min("modified_epoch").alias("first_epoch"), F.max("modified_epoch").alias("last_epoch"))
-        .select(*_SHELF, "first_epoch", "last_epoch", F.lit(True).alias("is_new"))
+def _changed_parts(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The slots with new arrivals and the stored batches that they touch, each with its `batch_no`."""
+    slots = arrived.groupBy(*_SHELF, time_slot("modified_epoch", GAP_SECONDS).alias("slot")).agg(
+        F.min("modified_epoch").alias("first_epoch"),
+        F.max("modified_epoch").alias("last_epoch"),
+        F.count("*").alias("versions"),
+        F.count("hold_id").alias("distinct_holds"),
+        F.lit(True).alias("is_new"),
     )
-    old_spans = stored.select(*_SHELF, "first_epoch", "last_epoch", F.lit(False).alias("is_new"))
-    in_order = Window.partitionBy(*_SHELF).orderBy("first_epoch")
+    in_order = Window.partitionBy(*_SHELF).orderBy("first_epoch", "is_new")
     reach = F.max("last_epoch").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + GAP_SECONDS
+    continues = F.col("continues")
     return (
-        old_spans.unionByName(new_spans)
-        .withColumn("follows_gap", F.col("first_epoch") > reach)
-        .withColumn("batch_no", F.count_if("follows_gap").over(in_order))
-        .groupBy(*_SHELF, "batch_no")
-        .agg(
-            F.min("first_epoch").alias("first_epoch"),
-            F.max("last_epoch").alias("last_epoch"),
-            F.bool_or("is_new").alias("is_changed"),
-            F.collect_list(F.when(~F.col("is_new"), F.col("last_epoch"))).alias("absorbed"),
-        )
-        .where("is_changed")
+        stored.withColumn("is_new", F.lit(False))
+        .unionByName(slots.drop("slot"))
+        .withColumn("continues", (F.col("first_epoch") <= reach).eqNullSafe(True))
+        .withColumn("batch_no", F.count_if(~continues).over(in_order))
+        .withColumn("is_continued", F.lead(continues).over(in_order))
+        .where(F.col("is_new") | continues | F.col("is_continued"))
     )
 
 
+def _join_parts(parts: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The batches that the parts add up to. Only those with several holds can have counted one twice."""
+    totals = parts.groupBy(*_SHELF, "batch_no").agg(
+        F.min("first_epoch").alias("first_epoch"),
+        F.max("last_epoch").alias("last_epoch"),
+        F.sum("versions").alias("versions"),
+        F.sum("distinct_holds").alias("distinct_holds"),
+    )
+    is_certain = F.col("distinct_holds") <= 1
+    return totals.where(is_certain).drop("batch_no").unionByName(_recount(totals.where(~is_certain), arrivals))
+
+
 def _recount(spans: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Count the spans' arrivals afresh, since distinct holds cannot be added up."""
-    (oldest,) = spans.agg(F.min("first_epoch")).first()
     slots = F.sequence(time_slot("first_epoch", GAP_SECONDS), time_slot("last_epoch", GAP_SECONDS))
-    covered = spans.select(*_SHELF, "first_epoch", "last_epoch", F.explode(slots).alias("slot"))
+    covered = materialize(spans.select(*_SHELF, "first_epoch", "last_epoch", F.explode(slots).alias("slot")))
     return (
-        arrivals.where(F.col("modified_epoch") >= F.lit(oldest))
+        arrivals.where(F.col("modified_epoch") >= covered.agg(F.min("first_epoch")).scalar())
         .withColumn("slot", time_slot("modified_epoch", GAP_SECONDS))
         .transform(join_by_key, covered, [*_SHELF, "slot"], "inner")
         .groupBy(*_SHELF, "first_epoch", "last_epoch")

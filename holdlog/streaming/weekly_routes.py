@@ -9,7 +9,7 @@ from holdlog.operators.routes import PICKUP, ROUTE
 from holdlog.operators.versions import latest_versions, with_values
 from holdlog.schemas import BIGINT, DATE, HISTORY, struct_of, subset
 from holdlog.storage.keyed import KeyedTable
-from holdlog.streaming.runner import FIVE_MINUTES, cached, read_inbox, start_batches
+from holdlog.streaming.runner import FIVE_MINUTES, read_inbox, start_batches
 
 INPUT = subset(HISTORY, "hold_id", "modified_epoch", *ROUTE)
 
@@ -27,11 +27,11 @@ def start(
     report = _report(spark, folder)
 
     def update(arrived: DataFrame, batch_id: int) -> None:
-        with cached(counted.look_up(arrived.select(*_WEEKLY_HOLD), before=batch_id)) as old:
-            counted.upsert(latest_versions(old.unionByName(arrived), "week_start"), batch_id)
-            new = counted.upserted(batch_id)
-            totals = _changed_totals(report.look_up(new.select("week_start"), before=batch_id), new, old)
-            report.upsert(totals, batch_id, is_removal=F.col("versions") == 0)
+        old = counted.look_up(arrived.select(*_WEEKLY_HOLD), before=batch_id)
+        counted.upsert(latest_versions(old.unionByName(arrived), "week_start"), batch_id)
+        new = counted.upserted(batch_id)
+        totals = _changed_totals(report.look_up(new.select("week_start"), before=batch_id), new, old)
+        report.upsert(totals, batch_id, is_removal=F.col("versions") == 0)
 
     dated = read_inbox(spark, inbox, INPUT).withColumn("week_start", week_start(F.col("modified_epoch"), zone))
     return start_batches(with_values(dated, *_WEEKLY_HOLD), update, folder, interval_seconds)
