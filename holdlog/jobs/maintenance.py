@@ -13,11 +13,10 @@ def compact_history(spark: SparkSession, history_path: str, zone: str) -> DataFr
     """Rewrite the history into few files, in folders by ISO week, and return it with its weeks.
 
     What an earlier compaction arranged is left alone, so the cost is that of the appends since.
+    Refreshes may go on meanwhile.
     """
     history = _existing_history(spark, history_path)
-    _, loose = history.arranged_and_loose()
-    if loose:
-        history.replace_by_week(history.read_commits(loose), zone, since=loose[0].since)
+    history.arrange_loose_writes(zone)
     return history.read_by_week(zone)
 
 
@@ -28,12 +27,7 @@ def merge_deletions(polls: DataFrame, runs: DataFrame, history_path: str, zone:
     This rewrites the whole history. One that is arranged by week stays so.
     """
     history = _existing_history(polls.sparkSession, history_path)
-    marked = with_deletion_marks(history.read(), polls, runs)
-    arranged, _ = history.arranged_and_loose()
-    if arranged:
-        history.replace_by_week(marked, zone)
-    else:
-        history.replace(marked)
+    history.replace_keeping_layout(with_deletion_marks(history.read(), polls, runs), zone)
     return history.read()
 
 

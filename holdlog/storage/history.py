@@ -28,17 +28,19 @@ class HistoryTable(Table):
         arranged = list(takewhile(self._has_week_folders, commits))
         return arranged, commits[len(arranged) :]
 
-    def replace_by_week(self, rows: DataFrame, zone: str, since: int = 0) -> None:
-        """Like `replace`, with one folder per ISO week of the rows' stamps.
+    def arrange_loose_writes(self, zone: str) -> None:
+        """Merge the writes that are not arranged yet into one that is."""
+        _, loose = self.arranged_and_loose()
+        if loose:
+            self.merge(loose, _by_week(self.read_commits(loose), zone), _WEEK.names)
 
-        Rebalancing gives a quiet week one file and spreads a busy one over many tasks.
-        """
-        arranged = (
-            rows.withColumns(iso_week_columns(F.col("modified_epoch"), zone))
-            .hint("rebalance", *_WEEK.names)
-            .sortWithinPartitions(*_WEEK.names, "modified_epoch")
-        )
-        self.replace(arranged, since=since, partition_by=_WEEK.names)
+    def replace_keeping_layout(self, rows: DataFrame, zone: str) -> None:
+        """Make `rows` the whole history, arranged by week if it was so before."""
+        arranged, _ = self.arranged_and_loose()
+        if arranged:
+            self.replace(_by_week(rows, zone), partition_by=_WEEK.names)
+        else:
+            self.replace(rows)
 
     def read_by_week(self, zone: str) -> DataFrame:
         """The rows with `iso_year` and `iso_week`; a filter on these opens only those weeks' folders.
@@ -56,3 +58,9 @@ class HistoryTable(Table):
 
     def _has_week_folders(self, commit: Commit) -> bool:
         return any(name.startswith("iso_year=") for name in self.folder.child(commit.name).names())
+
+
+def _by_week(rows: DataFrame, zone: str) -> DataFrame:
+    """Rebalancing gives a quiet week one file and spreads a busy one over many tasks."""
+    dated = rows.withColumns(iso_week_columns(F.col("modified_epoch"), zone))
+    return dated.hint("rebalance", *_WEEK.names).sortWithinPartitions(*_WEEK.names, "modified_epoch")

@@ -16,12 +16,10 @@ from holdlog.storage.workspace import materialize
 class KeyedTable:
     """Rows grouped by key. An upsert appends, and reading keeps each key's newest rows.
 
-    After `fold_after` appends, the next upsert rewrites the table in key order without the outdated
-    rows. The first key should rise with time, so that lookups can skip the older part of the table.
+    Every `Table.merge_after` upserts, the table is rewritten in key order without the outdated rows.
+    The first key should rise with time, so that lookups can skip the older part of the table.
     """
 
-    fold_after = 288  # one day of five-minute batches
-
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> None:
         self.columns = schema.names
         self._keys = keys
@@ -58,14 +56,15 @@ class KeyedTable:
 
         A row for which `is_removal` holds clears its key without being stored itself.
         """
-        flag = F.lit(False) if is_removal is None else is_removal
-        changes = rows.select(*self.columns, F.lit(version).cast("bigint").alias("_version"), flag.alias("_removed"))
-        if len(self._changes.commits()) < self.fold_after:
-            self._changes.append(changes, version)
-        else:
-            folded = self._newest(self._changes.read().unionByName(materialize(changes)))
+        if self.has(version):
+            return
+        commits = self._changes.commits()
+        if len(commits) >= self._changes.merge_after:
             # The task number lets the sort split a key with very many rows.
-            self._changes.replace(folded.orderBy(*self._keys, F.spark_partition_id()), version)
+            in_order = self._newest(self._changes.read()).orderBy(*self._keys, F.spark_partition_id())
+            self._changes.merge(commits, in_order)
+        flag = F.lit(False) if is_removal is None else is_removal
+        self._changes.append(rows.withColumns({"_version": F.lit(version).cast("bigint"), "_removed": flag}), version)
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         return keep_greatest(changes, self._keys, "_version").where(~F.col("_removed"))

@@ -33,9 +33,9 @@ def start(
     deletions = _deletions(spark, folder)
 
     def update(polls: DataFrame, batch_id: int) -> None:
-        sightings.append(ready_sightings(polls, PICKUP), batch_id)
+        sightings.append_batch(ready_sightings(polls, PICKUP), batch_id)
         finished = with_values(read_table(spark, runs_path, POLL_RUNS), "finished_epoch")
-        known_runs.append(finished.join(known_runs.read(), "run_epoch", "left_anti"), batch_id)
+        known_runs.append_batch(finished.join(known_runs.read(), "run_epoch", "left_anti"), batch_id)
         news = [table.read_last_write().select("run_epoch") for table in (sightings, known_runs)]
         since = _start_of_review(news[0].union(news[1]), known_runs.read())
         if since is None:

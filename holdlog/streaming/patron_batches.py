@@ -35,7 +35,7 @@ def start(spark: SparkSession, inbox: str, folder: str, interval_seconds: int |
     batches = _table(spark, folder)
 
     def update(versions: DataFrame, batch_id: int) -> None:
-        arrivals.append(versions, batch_id)
+        arrivals.append_batch(versions, batch_id)
         arrived = arrivals.read_last_write()
         within_reach = F.col("last_epoch") >= arrived.agg(F.min("modified_epoch") - GAP_SECONDS).scalar()
         stored = batches.look_up(arrived.select(*_SHELF), before=batch_id, key_range=within_reach)

@@ -1,5 +1,6 @@
 """Stored tables, CSV files and the shared work folder."""
 
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -68,6 +69,29 @@ def test_the_slower_of_two_writers_fails(open_table, rows_of):
     assert_rows(open_table().read(), [(1, "faster")])
 
 
+@pytest.mark.parametrize("merger_is_faster", [True, False])
+@pytest.mark.parametrize(("since", "keys_left"), [(2, [0, 1, 9]), (1, [0, 9]), (0, [9])])
+def test_merging_does_not_disturb_a_job_that_changes_rows(open_table, rows_of, merger_is_faster, since, keys_left):
+    for key in range(2):
+        open_table().append(rows_of((key, "old")))
+    merger, writer = open_table(), open_table()
+    writes = [
+        partial(merger.merge, merger.commits(), merger.read()),
+        partial(writer.replace, rows_of((9, "new")), since=since),
+    ]
+    for write in writes if merger_is_faster else reversed(writes):
+        write()
+    assert_rows(open_table().read().select("key"), zip(keys_left))
+
+
+def test_a_stream_merges_its_small_appends_once_each(open_table, rows_of, monkeypatch):
+    monkeypatch.setattr(Table, "merge_after", 3)
+    for batch_id in [0, 1, 2, 3, 3, 4, 5, 6]:
+        open_table().append_batch(rows_of((batch_id, "a")), batch_id)
+    assert [(commit.since, commit.version) for commit in open_table().commits()] == [(0, 2), (3, 5), (6, 6)]
+    assert_rows(open_table().read().select("key"), zip(range(7)))
+
+
 def test_unused_paths_name_only_what_was_superseded(open_table, rows_of, tmp_path):
     open_table().append(rows_of((1, "old")))
     (old,) = open_table().commits()
@@ -90,10 +114,10 @@ def test_a_missing_input_is_an_error_and_not_an_empty_table(spark, tmp_path):
         read_table(spark, str(tmp_path / "misspelt"), SCHEMA)
 
 
-@pytest.mark.parametrize("fold_after", [2, 100])
-def test_upserts_replace_and_remove_whole_keys(spark, rows_of, tmp_path, fold_after):
+@pytest.mark.parametrize("merge_after", [2, 100])
+def test_upserts_replace_and_remove_whole_keys(spark, rows_of, tmp_path, monkeypatch, merge_after):
+    monkeypatch.setattr(Table, "merge_after", merge_after)
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
-    table.fold_after = fold_after
     table.upsert(rows_of((1, "a"), (1, "b"), (2, "a"), (3, "a"), (None, "a")), 0)
     table.upsert(rows_of((1, "c"), (None, "b"), (None, "c")), 1)
     table.upsert(rows_of((2, None), (3, None), (3, "b")), 2, is_removal=F.col("value").isNull())

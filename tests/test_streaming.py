@@ -10,7 +10,7 @@ from holdlog.jobs.refresh import import_history
 from holdlog.schemas import HISTORY, POLL_RUNS, POLLS
 from holdlog.sources.dataset import Dataset
 from holdlog.storage.history import HistoryTable
-from holdlog.storage.keyed import KeyedTable
+from holdlog.storage.table import Table
 from holdlog.streaming import (
     current_holds,
     deletions,
@@ -29,9 +29,9 @@ HOUR = 3_600
 
 
 @pytest.fixture(autouse=True)
-def fold_early(monkeypatch):
-    """A job's third batch rewrites its table, as one batch a day does in service."""
-    monkeypatch.setattr(KeyedTable, "fold_after", 2)
+def merge_early(monkeypatch):
+    """A job's third batch merges its tables' files, as one batch a day does in service."""
+    monkeypatch.setattr(Table, "merge_after", 2)
 
 
 @pytest.fixture
