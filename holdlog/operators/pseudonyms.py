@@ -1,5 +1,6 @@
 """Replacing ids by salted hashes."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ def pseudonymize(history: DataFrame, salt: str) -> DataFrame:
     if not salt:
         raise ValueError("the salt must not be empty")
     # As a literal the salt would be printed in query plans, and with them in Spark's logs.
-    secret = history.sparkSession.createDataFrame([(salt,)], "salt string").scalar()
+    secret = history.sparkSession.createDataFrame(pa.table({"salt": [salt]})).scalar()
     keys = [
         F.sha2(F.concat(secret, F.col(column).cast("string")), 256).alias(key)
         for key, column in _PSEUDONYMS.items()

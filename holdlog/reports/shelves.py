@@ -89,6 +89,7 @@ def occupancy(polls: DataFrame, runs: DataFrame) -> DataFrame:
             F.count_distinct("patron_record_id").alias("patrons"),
         )
     )
+    # Each shelf gets a row of zeros per poll, which makes exactly as many rows as the result has.
     shelves = on_shelves.select(PICKUP).distinct()
     poll_numbers = F.sequence(F.lit(1), finished_polls(runs).agg(F.count("*").cast("int")).scalar())
     every_poll = shelves.withColumn("poll_no", poll_numbers).withColumn("poll_no", F.explode("poll_no"))
