@@ -12,6 +12,7 @@ from holdlog.cli.command import Context
 from holdlog.jobs.runlog import log
 from holdlog.settings import Settings, SettingsError
 from holdlog.storage.table import ConcurrentWriteError
+from holdlog.storage.workspace import temporary_work
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -22,7 +23,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     log.setLevel(logging.INFO)
     try:
         context = Context(Settings.load(arguments.pop("settings")))
-        arguments.pop("run")(context, **arguments)
+        with temporary_work():
+            arguments.pop("run")(context, **arguments)
     except SettingsError as error:
         parser.error(str(error))
     except (AnalysisException, ConcurrentWriteError, FileExistsError, FileNotFoundError, ValueError) as error:

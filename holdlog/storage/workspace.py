@@ -2,11 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdlog.storage.files import Folder
+
 _SETTING = "spark.checkpoint.dir"
 
+_removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names. Only a local session may leave it unset."""
@@ -23,7 +30,18 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path under the shared folder that nothing has used yet."""
-    return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
+    root, removals = shared_root(spark), _removals.get()
+    if removals is None:
+        return f"{root}/{label}-{uuid.uuid4().hex}"
+    return f"{root}/{removals.enter_context(Folder(spark, root).scratch())}/{label}"
+
+
+@contextmanager
+def temporary_work() -> Iterator[None]:
+    """The folders that `new_folder` makes inside this block are removed at its end."""
+    with ExitStack() as removals:
+        removals.callback(_removals.reset, _removals.set(removals))
+        yield
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from holdlog.schemas import BIGINT, HISTORY, struct_of, subset
 from holdlog.storage.keyed import KeyedTable
 from holdlog.storage.table import Table
 from holdlog.storage.workspace import materialize
-from holdlog.streaming.runner import FIVE_MINUTES, cached, read_inbox, start_batches
+from holdlog.streaming.runner import FIVE_MINUTES, read_inbox, start_batches
 
 GAP_SECONDS = 4 * HOUR
 
@@ -39,10 +39,10 @@ def start(spark: SparkSession, inbox: str, folder: str, interval_seconds: int |
         arrived = arrivals.read_last_write()
         within_reach = F.col("last_epoch") >= arrived.agg(F.min("modified_epoch") - GAP_SECONDS).scalar()
         stored = batches.look_up(arrived.select(*_SHELF), before=batch_id, key_range=within_reach)
-        with cached(_changed_parts(stored, arrived)) as parts:
-            absorbed = parts.where(~F.col("is_new")).select(*_SHELF, "last_epoch")
-            changes = _join_parts(parts, arrivals.read()).unionByName(absorbed, allowMissingColumns=True)
-            batches.upsert(changes, batch_id, is_removal=F.col("versions").isNull())
+        parts = materialize(_changed_parts(stored, arrived))
+        absorbed = parts.where(~F.col("is_new")).select(*_SHELF, "last_epoch")
+        changes = _join_parts(parts, arrivals.read()).unionByName(absorbed, allowMissingColumns=True)
+        batches.upsert(changes, batch_id, is_removal=F.col("versions").isNull())
 
     usable = with_values(read_inbox(spark, inbox, INPUT), *_SHELF, "modified_epoch")
     return start_batches(usable, update, folder, interval_seconds)

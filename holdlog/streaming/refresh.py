@@ -11,7 +11,8 @@ from holdlog.schemas import HOLDS, POLLS, subset
 from holdlog.sources.dataset import Catalog, Dataset
 from holdlog.storage.history import HistoryTable
 from holdlog.storage.table import written_since
-from holdlog.streaming.runner import FIVE_MINUTES, cached, read_inbox, start_batches
+from holdlog.storage.workspace import materialize
+from holdlog.streaming.runner import FIVE_MINUTES, read_inbox, start_batches
 
 INPUT = subset(POLLS, "run_epoch", *HOLDS.names)
 
@@ -36,18 +37,17 @@ def log_polls(polls: DataFrame, catalog: Catalog, history: HistoryTable) -> None
     imported or last rewritten as a whole, is final.
     """
     history.create_if_missing()
-    with cached(polled_versions(polls)) as versions:
-        new_rows = history_rows(versions, catalog, history.read())
-        sightings = versions.select("hash_row", F.col("modified_epoch").alias("seen_epoch"))
-        since = _first_misdated_write(history, sightings)
-        if since is None:
-            history.append(new_rows)
-            return
-        recent = history.read_commits([commit for commit in history.commits() if commit.since >= since])
-        redated = recent.join(sightings, "hash_row", "left").withColumn(
-            "modified_epoch", F.least("modified_epoch", "seen_epoch")
-        )
-        history.replace(redated.drop("seen_epoch").unionByName(new_rows), since=since)
+    versions = materialize(polled_versions(polls))
+    new_rows = history_rows(versions, catalog, history.read())
+    sightings = versions.select("hash_row", F.col("modified_epoch").alias("seen_epoch"))
+    since = _first_misdated_write(history, sightings)
+    if since is None:
+        history.append(new_rows)
+        return
+    recent = history.read_commits([commit for commit in history.commits() if commit.since >= since])
+    earliest = F.least("modified_epoch", "seen_epoch")
+    redated = recent.join(sightings, "hash_row", "left").withColumn("modified_epoch", earliest).drop("seen_epoch")
+    history.replace(redated.unionByName(new_rows), since=since)
 
 
 def _first_misdated_write(history: HistoryTable, sightings: DataFrame) -> int | None:

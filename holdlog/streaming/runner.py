@@ -1,13 +1,13 @@
 """What all streams have in common: the inbox, the trigger and the saved progress."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from holdlog.storage.keyed import KeyedTable
+from holdlog.storage.workspace import temporary_work
 
 FIVE_MINUTES = 300
 
@@ -26,9 +26,14 @@ def start_batches(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Run a batch every `interval_seconds`; with None, work off what has landed and then stop."""
+
+    def run_batch(rows: DataFrame, batch_id: int) -> None:
+        with temporary_work():
+            on_batch(rows, batch_id)
+
     trigger = {"availableNow": True} if interval_seconds is None else {"processingTime": f"{interval_seconds} seconds"}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/progress")
-    return writer.foreachBatch(on_batch).trigger(**trigger).start()
+    return writer.foreachBatch(run_batch).trigger(**trigger).start()
 
 
 def start_upserts(aggregate: DataFrame, table: KeyedTable, folder: str, interval_seconds: int | None) -> StreamingQuery:
@@ -42,12 +47,3 @@ def start_upserts(aggregate: DataFrame, table: KeyedTable, folder: str, interval
             table.upsert(changed, batch_id)
 
     return start_batches(aggregate, store, folder, interval_seconds, "update")
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` for the length of the block. Lost partitions are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

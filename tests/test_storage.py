@@ -12,7 +12,7 @@ from holdlog.schemas import BIGINT, STRING, struct_of
 from holdlog.storage.csv_files import read_csv, write_csv_file
 from holdlog.storage.keyed import KeyedTable
 from holdlog.storage.table import ConcurrentWriteError, Table, read_table
-from holdlog.storage.workspace import checkpoint, materialize, shared_root
+from holdlog.storage.workspace import checkpoint, materialize, shared_root, temporary_work
 from tests.builders import frame
 from tests.compare import assert_rows, csv_rows
 from tests.odd_tables import TEXTS
@@ -151,6 +151,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark, rows_of, save):
     assert set(root.rglob("part-*")) - before
 
 
+def test_temporary_work_removes_its_own_folders_and_no_others(spark, rows_of):
+    earlier = materialize(rows_of((1, "earlier")))
+    entries = set(Path(shared_root(spark)).iterdir())
+    with temporary_work():
+        assert_rows(materialize(earlier), [(1, "earlier")])
+    assert set(Path(shared_root(spark)).iterdir()) == entries
+    assert_rows(materialize(earlier), [(1, "earlier")])
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://example.org:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
