@@ -5,9 +5,12 @@ import inspect
 
 from holdlog.cli.command import Commands, Context, option
 from holdlog.cli.output import OUTPUT_OPTIONS, deliver
+from holdlog.jobs.derived import screen_polls
 from holdlog.operators.versions import latest_versions
 from holdlog.plans.catalog import Query, parameters_of, queries_by_name
+from holdlog.reports.lookups import reload_impact
 from holdlog.settings import SettingsError
+from holdlog.sources.lines import read_lines
 
 commands = Commands()
 
@@ -44,6 +47,18 @@ def sql(context: Context, statement: str, output: str | None, rows: int) -> None
     deliver(context.spark.sql(statement), output, rows)
 
 
+@commands.add(option("file", "tab-separated codes and names, without a header"), *OUTPUT_OPTIONS)
+def preview_locations(context: Context, file: str, output: str | None, rows: int) -> None:
+    """Show what reload-locations would change, and how many holds each change touches."""
+    deliver(reload_impact(read_lines(context.spark, file), context.data.locations, context.data.history), output, rows)
+
+
+@commands.add(*OUTPUT_OPTIONS)
+def screen(context: Context, output: str | None, rows: int) -> None:
+    """Show which polled versions were certainly not in the history when it was last summarized."""
+    deliver(screen_polls(context.data.polls, context.data.path("history_summary")), output, rows)
+
+
 def _parameter_values(context: Context, function: Query, assignments: list[str]) -> dict[str, object]:
     """Zone, salt and the present time are known. All else must be given: a query's defaults are samples."""
     known = {

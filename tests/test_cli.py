@@ -97,6 +97,22 @@ def test_polls_stream_into_the_history_and_on_to_a_report(holdlog, tmp_path):
         assert [row["pickup_location_code"] for row in written_rows(name)] == ["south"]
 
 
+def test_a_location_preview_changes_nothing(holdlog, table):
+    holdlog("cycle ./names.tsv")
+    Path("newer.tsv").write_text("north\tNorth End\nsouth\tSouth\n")
+    holdlog("preview-locations ./newer.tsv --output ./impact")
+    assert [list(row.values()) for row in written_rows("impact")] == [
+        ["north", "renamed", "North", "North End", "1", "0"]
+    ]
+    assert_rows(table("locations"), [("north", "North"), ("south", "South")])
+
+
+def test_polls_are_screened_against_the_stored_summary(holdlog):
+    for line in ("refresh", "summarize", "screen --output ./screened"):
+        holdlog(line)
+    assert [(row["hold_id"], row["maybe_seen"]) for row in written_rows("screened")] == [("1", "false")]
+
+
 def test_the_queries_are_listed_with_their_parameters(holdlog, capsys):
     holdlog("list-queries")
     assert "route_counts_week(week, zone)" in capsys.readouterr().out
