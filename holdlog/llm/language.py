@@ -83,8 +83,8 @@ def fit_language_identifier(
     labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
     folded = labelled.withColumn("held_back", F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0)
     counts = materialize(count_ngrams(folded, order))
-    trial = LanguageIdentifier(order, fit_character_models(counts.where(~F.col("held_back")), order, max_ngrams), {}, {})
-    calibrated = _calibrated(trial, folded.where("held_back"), false_rejections)
+    trial = fit_character_models(counts.where(~F.col("held_back")), order, max_ngrams)
+    calibrated = _calibrated(LanguageIdentifier(order, trial, {}, {}), folded.where("held_back"), false_rejections)
     return replace(calibrated, models=fit_character_models(counts, order, max_ngrams))
 
 

@@ -34,10 +34,10 @@ def sentence_piece_ids(spark: SparkSession, data_dir: str, model_path: str | Non
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The passages of 13 words or more that each document repeats from earlier ones, and a digest of the rest."""
+    """How many words each document repeats from earlier ones in runs of 13 or more, and a digest of the rest."""
     cut = remove_repeated_passages(read_table(spark, data_dir), min_words=13)
     digest = F.sha2(F.trim(single_spaced(F.col("text"))), 256).alias("kept_sha256")
-    return cut.select("doc_id", "n_words", "n_removed", digest, "repeats")
+    return cut.select("doc_id", "n_words", "n_removed", digest)
 
 
 def word_piece_counts(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
