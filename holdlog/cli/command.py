@@ -9,7 +9,9 @@ from functools import cached_property
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
+from holdlog.functions.holds import RowFormat
 from holdlog.session import build_session
 from holdlog.settings import Settings
 from holdlog.sources.dataset import Dataset
@@ -45,7 +47,9 @@ class Context:
 
     @property
     def data(self) -> Dataset:
-        return Dataset(self.spark, self.settings.data_dir)
+        spark, further = self.spark, self.settings.further_hold_columns
+        row_format = RowFormat(StructType.fromDDL(further) if further else StructType(), self.settings.source_zone)
+        return Dataset(spark, self.settings.data_dir, row_format)
 
     @property
     def history_path(self) -> str:
@@ -55,6 +59,10 @@ class Context:
     def locations_path(self) -> str:
         return self.data.path("locations")
 
+    @property
+    def tracking_folder(self) -> str:
+        return f"{self.settings.data_dir}/tracking"
+
     def stamp(self, given: int | None = None) -> int:
         return int(time.time()) if given is None else given
 

@@ -3,14 +3,15 @@
 import datetime as dt
 
 from holdlog.cli.command import Commands, Context, option
-from holdlog.jobs import derived, exports, locations, maintenance
+from holdlog.functions.clock import HOUR
+from holdlog.jobs import derived, exports, locations, maintenance, tracking
 from holdlog.jobs.cycle import refresh_and_report
 from holdlog.jobs.extract import extract_snapshot, stage_in_pages
-from holdlog.jobs.feed import feed_versions
+from holdlog.jobs.feed import feed_new_writes
 from holdlog.jobs.polling import archive_poll
 from holdlog.jobs.refresh import import_history, refresh_history
 from holdlog.jobs.route_report import update_route_report
-from holdlog.plans.defaults import PAGE_SIZE
+from holdlog.plans.defaults import PAGE_SIZE, RETENTION_DAYS
 from holdlog.schemas import HISTORY
 from holdlog.sources.database import SOURCE_TABLES
 from holdlog.sources.dataset import Dataset
@@ -22,20 +23,26 @@ from holdlog.storage.workspace import new_folder
 commands = Commands()
 
 _RUN_EPOCH = option("--run-epoch", "the run's stamp in epoch seconds (default: now)", type=int)
+_TRACK_DELETIONS = option("--track-deletions", "also note which holds left the shelf or came back", action="store_true")
 _LOCATION_FILE = option("file", "tab-separated codes and names, without a header")
 
 
-@commands.add(_RUN_EPOCH)
-def refresh(context: Context, run_epoch: int | None) -> None:
+@commands.add(_RUN_EPOCH, _TRACK_DELETIONS)
+def refresh(context: Context, run_epoch: int | None, track_deletions: bool) -> None:
     """Log the versions of ready holds that the history has not seen yet."""
-    refresh_history(_source(context), context.history_path, run_epoch)
+    source, stamp = _source(context), context.stamp(run_epoch)
+    if track_deletions:
+        tracking.refresh_and_track(source, context.history_path, context.tracking_folder, stamp)
+    else:
+        refresh_history(source, context.history_path, stamp)
 
 
-@commands.add(_LOCATION_FILE, _RUN_EPOCH)
-def cycle(context: Context, file: str, run_epoch: int | None) -> None:
+@commands.add(_LOCATION_FILE, _RUN_EPOCH, _TRACK_DELETIONS)
+def cycle(context: Context, file: str, run_epoch: int | None, track_deletions: bool) -> None:
     """Reload the location names, refresh the history and export the named route counts."""
     paths = context.history_path, context.locations_path, context.settings.export_dir
-    refresh_and_report(_source(context), read_lines(context.spark, file), *paths, run_epoch)
+    tracking_folder = context.tracking_folder if track_deletions else None
+    refresh_and_report(_source(context), read_lines(context.spark, file), *paths, run_epoch, tracking_folder)
 
 
 @commands.add(_RUN_EPOCH)
@@ -49,7 +56,7 @@ def poll(context: Context, run_epoch: int | None) -> None:
 def extract(context: Context) -> None:
     """Replace the four source tables in the data folder by a snapshot of the live database."""
     database = context.settings.required_database()
-    extract_snapshot(context.spark, database, context.settings.data_dir, whole=SOURCE_TABLES)
+    extract_snapshot(context.spark, database, context.settings.data_dir, SOURCE_TABLES, context.data.row_format)
 
 
 @commands.add(option("--page-size", "the most rows in a page (default: %(default)s)", type=int, default=PAGE_SIZE))
@@ -100,10 +107,10 @@ def backfill(context: Context, only: tuple[int, int] | None) -> None:
     exports.backfill_weeks(context.spark, *paths, context.settings.zone, only)
 
 
-@commands.add(option("--cut-off", "count the versions stamped before this epoch (default: all)", type=int))
-def update_report(context: Context, cut_off: int | None) -> None:
-    """Bring the table route_report up to date from the versions logged since its last update."""
-    update_route_report(context.data.history, context.data.path("route_report"), cut_off)
+@commands.add()
+def update_report(context: Context) -> None:
+    """Bring the table route_report up to date from the versions logged or corrected since its last update."""
+    update_route_report(context.spark, context.history_path, context.data.path("route_report"))
 
 
 @commands.add(_RUN_EPOCH)
@@ -127,10 +134,24 @@ def compact(context: Context) -> None:
     maintenance.compact_history(context.spark, context.history_path, context.settings.zone)
 
 
-@commands.add(option("path", "a stored table (default: the history)", nargs="?"))
-def list_unused(context: Context, path: str | None) -> None:
+@commands.add(
+    option("--retention-days", "how long versions keep them (default: %(default)s)", type=int, default=RETENTION_DAYS),
+    _RUN_EPOCH,
+)
+def erase(context: Context, retention_days: int, run_epoch: int | None) -> None:
+    """Erase patrons and notes from old versions of closed holds, and print the paths left for you to delete."""
+    holds, stamp, zone = _source(context, "holds").holds, context.stamp(run_epoch), context.settings.zone
+    for left in maintenance.erase_patron_data(holds, context.history_path, stamp, retention_days, zone):
+        print(left)
+
+
+@commands.add(
+    option("path", "a stored table (default: the history)", nargs="?"),
+    option("--retention-hours", "leave out what running jobs this old may still read", type=float, default=0),
+)
+def list_unused(context: Context, path: str | None, retention_hours: float) -> None:
     """Print the paths that a stored table no longer needs. Nothing is deleted."""
-    for unused in Table(context.spark, path or context.history_path).unused_paths():
+    for unused in Table(context.spark, path or context.history_path).unused_paths(retention_hours * HOUR):
         print(unused)
 
 
@@ -159,17 +180,15 @@ def summarize(context: Context) -> None:
     derived.summarize_history(context.data.history, context.data.path("history_summary"))
 
 
-@commands.add(
-    option("inbox", "the folder that the streams of versions read"),
-    option("--since", "look only at versions stamped from this epoch on", type=int),
-)
-def feed(context: Context, inbox: str, since: int | None) -> None:
-    """Deliver the logged versions that an inbox has not received yet."""
-    feed_versions(context.data.history, inbox, since)
+@commands.add(option("inbox", "the folder that the streams of versions read"))
+def feed(context: Context, inbox: str) -> None:
+    """Deliver the logged versions and corrected stamps that an inbox has not received yet."""
+    feed_new_writes(context.spark, context.history_path, inbox)
 
 
 def _source(context: Context, *whole: str) -> Dataset:
     """A fresh snapshot of the live database if there is one, or else the data folder's tables."""
     if context.settings.database is None:
         return context.data
-    return extract_snapshot(context.spark, context.settings.database, new_folder(context.spark, "extract"), whole)
+    staging_dir = new_folder(context.spark, "extract")
+    return extract_snapshot(context.spark, context.settings.database, staging_dir, whole, context.data.row_format)

@@ -8,6 +8,7 @@ from holdlog.cli.output import OUTPUT_OPTIONS, deliver
 from holdlog.jobs.derived import screen_polls
 from holdlog.operators.versions import latest_versions
 from holdlog.plans.catalog import Query, parameters_of, queries_by_name
+from holdlog.plans.refresh import tracked_holds
 from holdlog.reports.lookups import reload_impact
 from holdlog.settings import SettingsError
 from holdlog.sources.lines import read_lines
@@ -56,7 +57,14 @@ def preview_locations(context: Context, file: str, output: str | None, rows: int
 @commands.add(*OUTPUT_OPTIONS)
 def screen(context: Context, output: str | None, rows: int) -> None:
     """Show which polled versions were certainly not in the history when it was last summarized."""
-    deliver(screen_polls(context.data.polls, context.data.path("history_summary")), output, rows)
+    data = context.data
+    deliver(screen_polls(data.polls, data.path("history_summary"), data.row_format), output, rows)
+
+
+@commands.add(*OUTPUT_OPTIONS)
+def deletion_times(context: Context, output: str | None, rows: int) -> None:
+    """Show the current holds with the deletion times that refresh --track-deletions has noted."""
+    deliver(tracked_holds(context.spark, context.history_path, context.tracking_folder), output, rows)
 
 
 def _parameter_values(context: Context, function: Query, assignments: list[str]) -> dict[str, object]:

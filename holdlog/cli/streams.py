@@ -2,11 +2,13 @@
 
 from holdlog.cli.command import Commands, Context, option
 from holdlog.cli.output import OUTPUT_OPTIONS, deliver
+from holdlog.functions.clock import HOUR
 from holdlog.streaming import (
     current_holds,
     deletions,
     patron_batches,
     refresh,
+    service,
     shelf_arrivals,
     transit_times,
     weekly_routes,
@@ -16,6 +18,7 @@ from holdlog.streaming.runner import FIVE_MINUTES
 commands = Commands()
 
 _WITH_OWN_TABLE = {
+    "service": service,
     "current-holds": current_holds,
     "weekly-routes": weekly_routes,
     "shelf-arrivals": shelf_arrivals,
@@ -30,13 +33,17 @@ _WITH_OWN_TABLE = {
     option("inbox", "the folder in which Parquet files of polls or versions land"),
     option("--interval", "seconds between batches (default: %(default)s)", type=int, default=FIVE_MINUTES),
     option("--once", "work off what has landed and stop", action="store_true"),
+    option("--retention-hours", "how long the service keeps superseded files (default: 24)", type=float, default=24),
 )
-def stream(context: Context, name: str, inbox: str, interval: int, once: bool) -> None:
+def stream(context: Context, name: str, inbox: str, interval: int, once: bool, retention_hours: float) -> None:
     """Run a streaming job, from where it last stopped."""
     job = {"inbox": inbox, "folder": _folder(context, name), "interval_seconds": None if once else interval}
     match name:
         case "refresh":
             query = refresh.start(context.data, history_path=context.history_path, **job)
+        case "service":
+            job |= {"zone": context.settings.zone, "retention_seconds": retention_hours * HOUR}
+            query = service.start(context.data, history_path=context.history_path, **job)
         case "weekly-routes":
             query = weekly_routes.start(context.spark, zone=context.settings.zone, **job)
         case "deletions":

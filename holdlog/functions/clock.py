@@ -9,9 +9,6 @@ MICROS = 1_000_000
 HOUR = 3_600
 DAY = 86_400
 
-# The first and last second of the years 1 to 9999. Other epochs have no local time.
-_CALENDAR_EPOCHS = (-62_135_596_800, 253_402_300_799)
-
 
 def epoch_seconds(timestamp: Column) -> Column:
     """Seconds since 1970, rounded to the nearest, halves away from zero."""
@@ -35,9 +32,18 @@ def time_slot(epoch: str, seconds: int) -> Column:
     return F.floor(F.col(epoch) / seconds)
 
 
-def utc_text(timestamp: Column) -> Column:
-    """'YYYY-MM-DD HH:MM:SS' in UTC, followed by any fraction without its trailing zeros."""
-    return _wall_clock_text(F.unix_micros(timestamp))
+def zoned_text(timestamp: Column, zone: str) -> Column:
+    """The local time and its offset, like '2025-01-01 22:04:05.25-05'.
+
+    The fraction has no trailing zeros, and the offset has minutes and seconds only where it needs them.
+    """
+    micros = F.unix_micros(timestamp)
+    if zone == "UTC":
+        return F.concat(_wall_clock_text(micros), F.lit("+00"))
+    local_micros = F.unix_micros(F.from_utc_timestamp(timestamp, zone))
+    offset = F.right(_wall_clock_text(F.abs(local_micros - micros)), F.lit(len("HH:MM:SS")))
+    sign = F.when(local_micros < micros, "-").otherwise("+")
+    return F.concat(_wall_clock_text(local_micros), sign, F.regexp_replace(offset, "(:00)+$", ""))
 
 
 def local_text(epoch: Column, zone: str) -> Column:
@@ -55,9 +61,14 @@ def local_hour(epoch: Column, zone: str) -> Column:
     return quotient(F.pmod(_wall_clock_seconds(epoch, zone), F.lit(DAY)), HOUR).cast("int")
 
 
+def local_hour_number(epoch: Column, zone: str) -> Column:
+    """The whole hours since the clocks in `zone` showed the start of 1970."""
+    return F.floor(_wall_clock_seconds(epoch, zone) / HOUR)
+
+
 def _wall_clock_seconds(epoch: Column, zone: str) -> Column:
-    instant = F.timestamp_seconds(F.when(epoch.between(*_CALENDAR_EPOCHS), epoch))
-    return F.unix_seconds(F.from_utc_timestamp(instant, zone))
+    """Spark's timestamps reach some 290,000 years either way. An epoch beyond them fails the job."""
+    return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(epoch), zone))
 
 
 def _wall_clock_text(micros: Column) -> Column:

@@ -1,11 +1,13 @@
 """What identifies a hold, one of its states, and the records it points to."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from holdlog import schemas
-from holdlog.functions.clock import utc_text, whole_days
+from holdlog.functions.clock import whole_days, zoned_text
 
 # Statuses of a hold that waits on the pickup shelf: item, volume and title holds.
 READY_STATUSES = ("i", "j", "b")
@@ -13,6 +15,21 @@ IN_TRANSIT_STATUS = "t"
 ITEM_TYPE = "i"
 
 
+@dataclass(frozen=True)
+class RowFormat:
+    """What a source's hold table has after the usual 18 columns, and the zone in which it shows timestamps.
+
+    Both are part of the fingerprint: changing them logs every ready hold once more.
+    """
+
+    further_columns: T.StructType = T.StructType()
+    zone: str = "UTC"
+
+    @property
+    def columns(self) -> T.StructType:
+        return schemas.struct_of(schemas.HOLDS, self.further_columns)
+
+
 def is_ready() -> Column:
     """Whether the row's status is exactly a ready one; null if the status is null."""
     return F.col("status").isin(*READY_STATUSES)
@@ -48,30 +65,31 @@ def request_key(placed_epoch: Column, hold_id: Column) -> Column:
     return request_key_text(placed_epoch, hold_id).try_cast("bigint")
 
 
-def fingerprint() -> Column:
+def fingerprint(row_format: RowFormat = RowFormat()) -> Column:
     """The MD5 of a source hold's row text. It changes whenever any of the hold's columns does."""
-    return F.md5(row_text(schemas.HOLDS))
+    return F.md5(row_text(row_format.columns, row_format.zone))
 
 
-def row_text(schema: T.StructType) -> Column:
+def row_text(schema: T.StructType, zone: str = "UTC") -> Column:
     """The schema's columns as PostgreSQL prints a row, like '(7,t,,"two words")'.
 
     Histories that were fingerprinted inside the source database use this text, so they can be
     continued without logging every hold a second time.
     """
-    fields = [F.coalesce(_field_text(field), F.lit("")) for field in schema]
+    fields = [F.coalesce(_field_text(field, zone), F.lit("")) for field in schema]
     return F.concat(F.lit("("), F.concat_ws(",", *fields), F.lit(")"))
 
 
-def _field_text(field: T.StructField) -> Column:
+def _field_text(field: T.StructField, zone: str) -> Column:
     value = F.col(field.name)
     match field.dataType:
         case T.BooleanType():
             return F.when(value, "t").when(~value, "f")
         case T.TimestampType():
-            return F.concat(F.lit('"'), utc_text(value), F.lit('+00"'))
-        case T.StringType():
+            return F.concat(F.lit('"'), zoned_text(value, zone), F.lit('"'))
+        case T.NumericType():
+            return value.cast("string")
+        case _:
+            value = value.cast("string")
             quoted = F.concat(F.lit('"'), F.regexp_replace(value, r'["\\]', "$0$0"), F.lit('"'))
             return F.when((value == "") | value.rlike(r'["\\(),\s]'), quoted).otherwise(value)
-        case _:
-            return value.cast("string")

@@ -1,11 +1,14 @@
 """The whole cycle from raw inputs to the delivered report."""
 
+import time
+
 from pyspark.sql import DataFrame
 
 from holdlog.jobs.exports import export_route_counts
 from holdlog.jobs.locations import reload_locations
 from holdlog.jobs.refresh import refresh_history
 from holdlog.jobs.runlog import logged_run
+from holdlog.jobs.tracking import refresh_and_track
 from holdlog.sources.dataset import Dataset
 
 
@@ -17,12 +20,18 @@ def refresh_and_report(
     locations_path: str,
     output_dir: str,
     run_epoch: int | None = None,
+    tracking_folder: str | None = None,
 ) -> DataFrame:
     """Reload the names, refresh the history and export the named route counts.
 
     The stages hand over through stored tables and each can be repeated without effect, so a cycle
-    that was stopped anywhere is completed by starting it again.
+    that was stopped anywhere is completed by starting it again. With a `tracking_folder`, the refresh
+    also tracks deletions there.
     """
     reload_locations(location_lines, locations_path)
-    refresh_history(source, history_path, run_epoch)
+    stamp = int(time.time()) if run_epoch is None else run_epoch
+    if tracking_folder is None:
+        refresh_history(source, history_path, stamp)
+    else:
+        refresh_and_track(source, history_path, tracking_folder, stamp)
     return export_route_counts(source.spark, history_path, output_dir, locations_path)

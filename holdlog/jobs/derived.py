@@ -2,20 +2,26 @@
 
 from pyspark.sql import DataFrame
 
-from holdlog.jobs.runlog import logged_run
+from holdlog.functions.holds import RowFormat
+from holdlog.jobs.runlog import log, logged_run
 from holdlog.operators import bloom
 from holdlog.operators.pseudonyms import pseudonymize
 from holdlog.operators.snapshot import polled_versions
 from holdlog.reports.audits import faulty_ready_holds
 from holdlog.reports.holds import log_with_reversions
 from holdlog.sources.dataset import Dataset
+from holdlog.storage.plain import publish_parquet
 from holdlog.storage.table import read_table, save_table
+from holdlog.storage.workspace import materialize
 
 
 @logged_run("pseudonymous copy")
 def publish_pseudonymous_copy(history: DataFrame, path: str, salt: str) -> DataFrame:
-    """Store the history without ids or notes. Keep the salt: another one gives other pseudonyms."""
-    return save_table(pseudonymize(history, salt), path)
+    """Publish the history without ids or notes as plain Parquet. Keep the salt: another gives other pseudonyms."""
+    copy = pseudonymize(history, salt)
+    if retired := publish_parquet(copy, path):
+        log.info("the earlier copy is now at %s, for you to delete", retired)
+    return history.sparkSession.read.schema(copy.schema).parquet(path)
 
 
 @logged_run("quarantine")
@@ -36,7 +42,7 @@ def summarize_history(history: DataFrame, path: str) -> None:
     save_table(bloom.build_filter(history), path)
 
 
-def screen_polls(polls: DataFrame, summary_path: str) -> DataFrame:
+def screen_polls(polls: DataFrame, summary_path: str, row_format: RowFormat = RowFormat()) -> DataFrame:
     """Each polled version with `maybe_seen`; where false, it is certainly new to the summary."""
     summary = read_table(polls.sparkSession, summary_path, bloom.SCHEMA)
-    return bloom.with_maybe_seen(polled_versions(polls).select("hash_row", "hold_id"), summary)
+    return bloom.with_maybe_seen(materialize(polled_versions(polls, row_format).select("hash_row", "hold_id")), summary)

@@ -1,20 +1,43 @@
-"""Passing logged versions on to the streams that follow them."""
+"""Passing logged versions on to the streams that follow them.
 
-from pyspark.sql import DataFrame
+An inbox has the history's columns and `change`: 1 delivers a version, and -1 takes back an earlier
+delivery. A version whose stamp was corrected is taken back under the old stamp and delivered under the new.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdlog.jobs.runlog import logged_run
+from holdlog.operators.joins import not_below
+from holdlog.schemas import CHANGES
+from holdlog.storage.commits import CommitLog
 from holdlog.storage.files import Folder
+from holdlog.storage.history import HistoryTable
+from holdlog.storage.workspace import materialize
+
+
+def feed_new_writes(spark: SparkSession, history_path: str, inbox: str) -> None:
+    """Deliver what was written to the stored history since the last complete feed."""
+    history, progress = HistoryTable.existing(spark, history_path), CommitLog(Folder(spark, f"{inbox}/_fed"))
+    feed_versions(history.read_after(progress.bookmark()), inbox)
+    progress.set_bookmark(history.version)
 
 
 @logged_run("version feed")
 def feed_versions(history: DataFrame, inbox: str, since: int | None = None) -> None:
-    """Add to the folder `inbox` the versions that it lacks; with `since`, those stamped from then on.
+    """Let the folder `inbox` agree with these versions; with `since`, with those stamped from then on.
 
-    The inbox is its own record of what was delivered, so each version lands once even if an earlier
-    run was stopped halfway.
+    The inbox is its own record of what was delivered, so each change lands once even if an earlier run
+    was stopped halfway.
     """
-    Folder(history.sparkSession, inbox).create()
-    is_wanted = F.lit(True) if since is None else F.col("modified_epoch") >= since
-    delivered = history.sparkSession.read.schema(history.schema).parquet(inbox).where(is_wanted)
-    history.where(is_wanted).join(delivered, "hash_row", "left_anti").write.parquet(inbox, mode="append")
+    spark, stamp = history.sparkSession, F.col("modified_epoch")
+    Folder(spark, inbox).create()
+    wanted = history if since is None else history.where(stamp >= since)
+    # Stamps only ever fall, so Parquet can skip the older deliveries.
+    landed = spark.read.schema(CHANGES).parquet(inbox).where(not_below("modified_epoch", wanted) | stamp.isNull())
+    had = landed.select("hash_row", stamp, -F.coalesce("change", F.lit(1)))
+    balance = wanted.select("hash_row", stamp, F.lit(1).alias("change")).union(had)
+    owed = balance.groupBy("hash_row", stamp).agg(F.sum("change").cast("int").alias("change")).where("change != 0")
+    changes = materialize(wanted.drop("modified_epoch").join(owed, "hash_row").select(*CHANGES.names))
+    if not changes.isEmpty():
+        changes.write.parquet(inbox, mode="append")

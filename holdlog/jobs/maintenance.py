@@ -1,33 +1,45 @@
 """Upkeep of the stored history."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from holdlog.jobs.runlog import logged_run
-from holdlog.operators.deletions import departed_holds, with_deletion_marks
+from holdlog.functions.clock import DAY
+from holdlog.jobs.runlog import log, logged_run
+from holdlog.operators.deletions import deletion_marks, departed_holds
+from holdlog.operators.joins import join_by_key
+from holdlog.schemas import HISTORY
+from holdlog.storage.fingerprints import FingerprintIndex
 from holdlog.storage.history import HistoryTable
 from holdlog.storage.table import Table
+from holdlog.storage.workspace import temporary_work
+
+PERSONAL_COLUMNS = ("patron_record_id", "patron_record_num", "note")
 
 
 @logged_run("compaction")
 def compact_history(spark: SparkSession, history_path: str, zone: str) -> DataFrame:
     """Rewrite the history into few files, in folders by ISO week, and return it with its weeks.
 
-    What an earlier compaction arranged is left alone, so the cost is that of the appends since.
-    Refreshes may go on meanwhile.
+    What an earlier compaction arranged is left alone; only its fingerprints are read, for the Bloom filter
+    that spares later refreshes that work. Refreshes may go on meanwhile.
     """
-    history = _existing_history(spark, history_path)
+    history = HistoryTable.existing(spark, history_path)
     history.arrange_loose_writes(zone)
+    FingerprintIndex(history).summarize()
     return history.read_by_week(zone)
 
 
 @logged_run("deletion merge")
+@temporary_work()
 def merge_deletions(polls: DataFrame, runs: DataFrame, history_path: str, zone: str) -> DataFrame:
     """Mark the holds that the polls show to have left the shelf, and return the stored history.
 
-    This rewrites the whole history. One that is arranged by week stays so.
+    The rows to mark are found from four columns, and only the files that hold them are rewritten. A history
+    that is arranged by week stays so.
     """
-    history = _existing_history(polls.sparkSession, history_path)
-    history.replace_keeping_layout(with_deletion_marks(history.read(), polls, runs), zone)
+    history = HistoryTable.existing(polls.sparkSession, history_path)
+    marks = deletion_marks(history.read_with_files(history.commits()), polls, runs)
+    history.amend(marks.select("hash_row", "_file", "is_deleted", "deleted_epoch"), zone)
     return history.read()
 
 
@@ -40,8 +52,23 @@ def record_deletions(history: DataFrame, holds: DataFrame, deletions_path: str,
     return deletions.read()
 
 
-def _existing_history(spark: SparkSession, path: str) -> HistoryTable:
-    history = HistoryTable(spark, path)
-    if history.version is None:
-        raise FileNotFoundError(f"there is no stored history at {path}")
-    return history
+@logged_run("erasure")
+@temporary_work()
+def erase_patron_data(holds: DataFrame, history_path: str, run_epoch: int, retention_days: int, zone: str) -> list[str]:
+    """Null the `PERSONAL_COLUMNS` of versions that are unstamped or past the retention, unless `holds` has their id.
+
+    Fingerprints stay, so no refresh logs an erased version again. Superseded files are removed at once if
+    this process wrote them, so no other job may use the history meanwhile. Returns the superseded paths
+    that earlier runs wrote: the erasure is complete only when their owner has deleted those.
+    """
+    history = HistoryTable.existing(holds.sparkSession, history_path)
+    stamp = F.col("modified_epoch")
+    is_old = stamp.isNull() | (stamp < run_epoch - retention_days * DAY)
+    is_personal = " OR ".join(f"{name} IS NOT NULL" for name in PERSONAL_COLUMNS)
+    old = history.read_with_files(history.commits()).where(is_old).where(is_personal)
+    due = join_by_key(old, holds.select(F.col("id").alias("hold_id")).dropna(), ["hold_id"], "left_anti")
+    nulls = [F.lit(None).cast(HISTORY[name].dataType).alias(name) for name in PERSONAL_COLUMNS]
+    history.amend(due.select("hash_row", "_file", *nulls), zone)
+    if left := history.free_unused(retention_seconds=0):
+        log.warning("%d superseded paths of earlier runs may still hold erased values until you delete them", len(left))
+    return left

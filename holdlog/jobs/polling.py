@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdlog.jobs.runlog import logged_run
-from holdlog.schemas import POLL_RUNS, POLLS
+from holdlog.schemas import POLL_RUNS
 from holdlog.storage.table import Table
 
 
@@ -23,8 +23,8 @@ def archive_poll(holds: DataFrame, polls_dir: str, runs_path: str, run_epoch: in
         raise ValueError(f"there is a poll stamped {run_epoch} already; a retry needs a new stamp")
     run = holds.sparkSession.range(run_epoch, run_epoch + 1, numPartitions=1).toDF("run_epoch")
     runs.append(run.to(POLL_RUNS))
-    stamped = holds.withColumns({"run_epoch": F.lit(run_epoch), "received_at": F.current_timestamp()})
-    stamped.to(POLLS).write.parquet(polls_dir, mode="append")
+    stamps = [F.lit(run_epoch).cast("bigint").alias("run_epoch"), F.current_timestamp().alias("received_at")]
+    holds.select(*stamps, "*").write.parquet(polls_dir, mode="append")
     finished = run.withColumn("finished_epoch", F.lit(int(time.time())))
     # Rewriting the whole short list keeps it from growing into a file per run.
     runs.replace(earlier.unionByName(finished).hint("rebalance"))

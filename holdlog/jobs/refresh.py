@@ -3,18 +3,21 @@
 import time
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from holdlog.jobs.runlog import log, logged_run
-from holdlog.operators.snapshot import new_history_rows
-from holdlog.sources.dataset import Dataset
+from holdlog.operators.snapshot import history_rows, polled_versions, ready_versions
+from holdlog.sources.dataset import Catalog, Dataset
+from holdlog.storage.fingerprints import FingerprintIndex
 from holdlog.storage.history import HistoryTable
+from holdlog.storage.workspace import materialize, temporary_work
 
 
 def refresh_history(source: Dataset, history_path: str, run_epoch: int | None = None) -> DataFrame:
     """Run one refresh, stamped `run_epoch` or else now, and return the stored history.
 
     The history is created on the first run. A run adds all of its rows or none, and never touches
-    stored ones, so after a failure it is enough to run again.
+    stored ones, so after a failure it is enough to run again. One that finds nothing new adds no write.
     """
     history = HistoryTable(source.spark, history_path)
     append_unseen(source, history, int(time.time()) if run_epoch is None else run_epoch)
@@ -22,17 +25,51 @@ def refresh_history(source: Dataset, history_path: str, run_epoch: int | None =
 
 
 @logged_run("refresh")
+@temporary_work()
 def append_unseen(source: Dataset, history: HistoryTable, run_epoch: int) -> None:
     """The refresh for a history that is already open."""
     history.create_if_missing()
-    history.append(new_history_rows(source.holds, source.catalog, history.read(), run_epoch))
-    log.info("%d new versions were stamped %d", history.read_last_write().count(), run_epoch)
+    added = _append_unseen(ready_versions(source.holds, F.lit(run_epoch), source.row_format), source.catalog, history)
+    log.info("%d new versions were stamped %d", added, run_epoch)
+
+
+@temporary_work()
+def log_polls(polls: DataFrame, source: Dataset, history: HistoryTable) -> None:
+    """Run a refresh for each poll, all in one pass that can be repeated without effect.
+
+    A late row may show that a logged version is older than its stamp. The files that hold such versions
+    are then rewritten with the earlier stamp. Only the stamps of an imported log are final.
+    """
+    history.create_if_missing()
+    versions = materialize(polled_versions(polls, source.row_format))
+    sightings = versions.select("hash_row", F.col("modified_epoch").alias("seen_epoch"))
+    # Unless some row is late, this bound lets Parquet skip every file.
+    may_be_misdated = ~F.col("_imported") & (F.col("modified_epoch") > sightings.agg(F.min("seen_epoch")).scalar())
+    logged = history.read_with_files(history.commits()).where(may_be_misdated)
+    misdated = logged.join(sightings, "hash_row").where(F.col("seen_epoch") < F.col("modified_epoch"))
+    history.amend(misdated.select("hash_row", "_file", F.col("seen_epoch").alias("modified_epoch")))
+    log.info("%d new versions were polled", _append_unseen(versions, source.catalog, history))
 
 
 @logged_run("history import")
 def import_history(versions: DataFrame, history_path: str) -> None:
     """Start a stored history from an existing log, which has one row per `hash_row`."""
-    history = HistoryTable(versions.sparkSession, history_path)
-    if history.version is not None:
-        raise FileExistsError(f"there is a history at {history_path} already")
-    history.replace(versions)
+    HistoryTable(versions.sparkSession, history_path).start_from(versions)
+
+
+def _append_unseen(versions: DataFrame, catalog: Catalog, history: HistoryTable) -> int:
+    """Returns the number of rows added. Each step is stored, so that the next is planned by its true size.
+
+    The catalog comes before the settled history, or a hold without a record would be sought there in every run.
+    """
+    index = FingerprintIndex(history)
+    unconfirmed = materialize(index.unconfirmed(versions))
+    if unconfirmed.isEmpty():
+        return 0
+    candidates = materialize(history_rows(unconfirmed, catalog))
+    if candidates.isEmpty():
+        return 0
+    rows = index.unseen(candidates)
+    if added := rows.count():
+        history.append(rows)
+    return added

@@ -1,52 +1,121 @@
-"""A stored route report that is brought up to date instead of being counted afresh."""
+"""Stored route reports that are brought up to date instead of being counted afresh.
 
-from pyspark.sql import DataFrame
+Each keeps a ledger of the versions that it has counted, and takes back only what is in there. A report
+follows the history's writes, not its stamps, so a version may be stored late, or have its stamp corrected.
+"""
+
+from abc import ABC, abstractmethod
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdlog.jobs.runlog import logged_run
 from holdlog.operators.routes import PICKUP, ROUTE
-from holdlog.operators.versions import with_values
-from holdlog.reports.routes import count_changes, counts_by_code
-from holdlog.schemas import BIGINT, HISTORY, struct_of, subset
+from holdlog.operators.versions import latest_versions, with_values
+from holdlog.schemas import BIGINT, DATE, HISTORY, struct_of, subset
+from holdlog.storage.history import HistoryTable
+from holdlog.storage.keyed import KeyedTable
+from holdlog.storage.ledger import VersionLedger
 from holdlog.storage.table import Table
+from holdlog.storage.workspace import materialize
 
-SCHEMA = struct_of(
-    subset(HISTORY, *ROUTE), counted_before=BIGINT, added=BIGINT, retracted=BIGINT, counted_after=BIGINT
-)
+COUNTED_VERSIONS = subset(HISTORY, "hash_row", "hold_id", "modified_epoch", *ROUTE)
+SCHEMA = struct_of(subset(HISTORY, *ROUTE), counted_before=BIGINT, added=BIGINT, retracted=BIGINT, counted_after=BIGINT)
 
 
-@logged_run("route report update")
-def update_route_report(history: DataFrame, report_path: str, cut_off: int | None = None) -> DataFrame:
-    """Let the stored report cover the versions stamped before `cut_off` (default: all); return it.
+class _LedgerReport(ABC):
+    """An update goes first into the ledger and then into the counts, under the same rising number."""
+
+    def __init__(self, counts: Table | KeyedTable, ledger: VersionLedger) -> None:
+        self.counts = counts
+        self.ledger = ledger
+
+    def follow(self, history: HistoryTable) -> None:
+        """Take in what was written to the history since the last update."""
+        self.update(history.read_after(self.ledger.version), history.version)
+
+    def update(self, versions: DataFrame, update_no: int) -> None:
+        """Take in new or corrected versions. Repeating an update changes nothing, or completes it if it was stopped."""
+        self._catch_up()
+        self.ledger.add(versions, update_no)
+        self._catch_up()
+
+    def _catch_up(self) -> None:
+        if self.ledger.version != self.counts.version:
+            self._count(*self.ledger.last_change(), self.ledger.version)
+
+    @abstractmethod
+    def _count(self, before: DataFrame, after: DataFrame, update_no: int) -> None:
+        """Change the counts, given all versions of the touched holds as they were and as they are."""
+
+
+class RouteReport(_LedgerReport):
+    """`counted_after` is the number of delivered holds per route; the other counts show what the last update did."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        ledger = VersionLedger(spark, f"{path.rstrip('/')}.counted", COUNTED_VERSIONS)
+        super().__init__(Table(spark, path, SCHEMA), ledger)
 
-    `counted_after` is the report itself; the other counts show what the last update did to it.
-    The cut-off is stored as the table's version, together with the counts. Each update starts from
-    there, so repeating one changes nothing. A cut-off must lie where the history is final: behind
-    the running refresh and any polls that may still land late.
+    def read(self) -> DataFrame:
+        return self.counts.read()
+
+    def _count(self, before: DataFrame, after: DataFrame, update_no: int) -> None:
+        signed = with_values(_signed(latest_versions(before), latest_versions(after)), PICKUP)
+        changes = signed.groupBy("hash_row", *ROUTE).agg(F.sum("change").alias("change")).where(F.col("change") != 0)
+        stored = self.read().where(F.col("counted_after") > 0).select(*ROUTE, "counted_after")
+        report = (
+            stored.unionByName(changes, allowMissingColumns=True)
+            .groupBy(*ROUTE)
+            .agg(
+                F.zeroifnull(F.sum("counted_after")).alias("counted_before"),
+                F.count_if(F.col("change") > 0).alias("added"),
+                F.count_if(F.col("change") < 0).alias("retracted"),
+            )
+            .withColumn("counted_after", F.col("counted_before") + F.col("added") - F.col("retracted"))
+        )
+        self.counts.replace(report, update_no)
+
+
+class PeriodReport(_LedgerReport):
+    """Route counts per day or week. From all versions of some holds, `counted` picks those that count and
+    gives each its date in the column `period`.
     """
-    report = Table(history.sparkSession, report_path, SCHEMA)
-    since = report.version
-    if cut_off is None:
-        cut_off = _end_of_history(history, since or 0)
-    if since is None:
-        counts = with_values(counts_by_code(history.where(F.col("modified_epoch") < cut_off)), PICKUP)
-        unchanged = counts.select(*ROUTE, "counted", F.lit(0), F.lit(0), "counted").toDF(*SCHEMA.names)
-        report.replace(unchanged.to(SCHEMA), version=cut_off)
-    elif cut_off > since:
-        report.replace(_apply(count_changes(history, since, cut_off), report.read()), version=cut_off)
+
+    def __init__(
+        self, spark: SparkSession, folder: str, period: str, counted: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        self._keys = [period, *ROUTE]
+        self._counted = counted
+        ledger = VersionLedger(spark, f"{folder}/counted_versions", COUNTED_VERSIONS)
+        super().__init__(_period_counts(spark, folder, period), ledger)
+
+    def _count(self, before: DataFrame, after: DataFrame, update_no: int) -> None:
+        signed = _signed(self._counted(before), self._counted(after))
+        changes = materialize(signed.groupBy(*self._keys).agg(F.sum("change").alias("versions")).where("versions != 0"))
+        stored = self.counts.look_up(changes.select(*self._keys), before=update_no)
+        totals = stored.unionByName(changes).groupBy(*self._keys).agg(F.sum("versions").alias("versions"))
+        self.counts.upsert(totals, update_no, is_removal=F.col("versions") == 0)
+
+
+def read_period_report(spark: SparkSession, folder: str, period: str) -> DataFrame:
+    """`counted` per period and route of the `PeriodReport` in `folder`; a route without a pickup location counts 0."""
+    counted = F.when(F.col(PICKUP).isNotNull(), F.col("versions")).otherwise(0)
+    return _period_counts(spark, folder, period).read().select(period, *ROUTE, counted.alias("counted"))
+
+
+@logged_run("route report update")
+def update_route_report(spark: SparkSession, history_path: str, report_path: str) -> DataFrame:
+    """Bring the `RouteReport` at `report_path` up to the stored history, and return it."""
+    report = RouteReport(spark, report_path)
+    report.follow(HistoryTable.existing(spark, history_path))
     return report.read()
 
 
-def _end_of_history(history: DataFrame, since: int) -> int:
-    (newest,) = history.where(F.col("modified_epoch") >= since).agg(F.max("modified_epoch")).first()
-    return since if newest is None else newest + 1
+def _period_counts(spark: SparkSession, folder: str, period: str) -> KeyedTable:
+    schema = struct_of(subset(HISTORY, *ROUTE), **{period: DATE}, versions=BIGINT)
+    return KeyedTable(spark, f"{folder}/route_counts", schema, [period, *ROUTE])
 
 
-def _apply(changes: DataFrame, stored: DataFrame) -> DataFrame:
-    before = stored.where(F.col("counted_after") > 0).select(*ROUTE, F.col("counted_after").alias("counted_before"))
-    return (
-        before.unionByName(changes, allowMissingColumns=True)
-        .groupBy(*ROUTE)
-        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("counted_before", "added", "retracted")))
-        .withColumn("counted_after", F.col("counted_before") + F.col("added") - F.col("retracted"))
-    )
+def _signed(retracted: DataFrame, added: DataFrame) -> DataFrame:
+    return retracted.withColumn("change", F.lit(-1)).unionByName(added.withColumn("change", F.lit(1)))

@@ -19,7 +19,8 @@ def infer_sources(history: DataFrame, train_before: int) -> DataFrame:
 
     Training uses the versions stamped before `train_before` that have a source. Each clue suggests
     the source that most often went with its value, and the most confident suggestion wins. Where no
-    clue has been seen before, the commonest source of all is taken.
+    clue has been seen before, the commonest source of all is taken. Without any training version there
+    is no prediction, and the confidence is 0.
     """
     current = latest_versions(history)
     is_training = (F.col("modified_epoch") < train_before) & F.col(SOURCE).isNotNull()
@@ -29,7 +30,8 @@ def infer_sources(history: DataFrame, train_before: int) -> DataFrame:
         suggestions = _suggestions(evidence, clue).toDF(clue, f"by_{clue}")
         guessed = join_by_key(guessed, suggestions, [clue], "left", typical_rows=history)
     best = F.coalesce(F.greatest(*(f"by_{clue}" for clue in _CLUES)), _suggestions(evidence).scalar())
-    return guessed.withColumn("best", best).select("hash_row", SOURCE, "best.predicted_source", "best.confidence")
+    confidence = F.coalesce("best.confidence", F.lit(0.0)).alias("confidence")
+    return guessed.withColumn("best", best).select("hash_row", SOURCE, "best.predicted_source", confidence)
 
 
 def _suggestions(evidence: DataFrame, *clue: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Every tour is a loop from the depot, the busiest site, and back. Sites that exchange many items share
 a tour, senders before receivers, so that those items ride directly. All others are handed over once,
-at the depot. A site keeps its tour and place from week to week and is skipped when it has nothing
-to send or receive. The log has no distances, so the plan saves stops and hand-overs, not miles.
+at the depot. Small groups and sites that trade only with the depot are packed into shared tours. A site
+keeps its tour and place from week to week and is skipped when it has nothing to send or receive.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,15 +11,18 @@ from pyspark.sql import functions as F
 
 from holdlog.operators import graph
 from holdlog.operators.locations import folded_code, with_name
+from holdlog.operators.packing import pack
 from holdlog.operators.routes import PICKUP, SOURCE, weekly_volumes
 from holdlog.storage.workspace import materialize
 
+VAN_CAPACITY = 400
+
 _TOUR = ("week_start", "tour_code")
 _AMOUNTS = ("loaded", "unloaded", "handed_over")
 
 
 def plan_tours(
-    history: DataFrame, locations: DataFrame, zone: str, max_stops: int = 12, van_capacity: int = 400
+    history: DataFrame, locations: DataFrame, zone: str, max_stops: int = 12, van_capacity: int = VAN_CAPACITY
 ) -> DataFrame:
     """One row per week, tour and stop; a tour's first and last stop are the depot.
 
@@ -44,6 +47,26 @@ def plan_tours(
     )
 
 
+def with_drive_minutes(plan: DataFrame, travel_times: DataFrame) -> DataFrame:
+    """Add the `minutes` from the stop before: the quickest listed drive, or else the quickest in the other direction.
+
+    They are 0 at a tour's start, and null where neither direction is listed.
+    """
+    listed = travel_times.where(F.col("minutes") > 0)
+    ends = [folded_code("from_code"), folded_code("to_code")]
+    ways = listed.select(*ends, "minutes", F.lit(None)).union(listed.select(*reversed(ends), F.lit(None), "minutes"))
+    quickest = F.coalesce(F.min("there"), F.min("back")).alias("minutes")
+    legs = ways.toDF("previous", "code", "there", "back").groupBy("previous", "code").agg(quickest)
+    previous = F.lag("code").over(Window.partitionBy(*_TOUR).orderBy("stop_no"))
+    minutes = F.when(F.col("stop_no") == 1, 0).otherwise(F.col("minutes")).alias("minutes")
+    return plan.withColumn("previous", previous).join(legs, ["previous", "code"], "left").select(*plan.columns, minutes)
+
+
+def usual_capacity(vans: DataFrame) -> int | None:
+    """The capacity that at least half of the vans in service have; None if none is in service."""
+    return vans.where(F.col("capacity") > 0).agg(F.percentile_approx("capacity", 0.5)).first()[0]
+
+
 def site_volumes(history: DataFrame, locations: DataFrame, zone: str) -> DataFrame:
     """The items (`weight`) that went from one site (`src`) to another (`dst`) in each week.
 
@@ -65,18 +88,15 @@ def _timetable(traffic: DataFrame, depot: Column, max_stops: int) -> DataFrame:
     """Every site (`node`) but the depot, with its `tour_code` and its `place` on that tour, from 1."""
     outlying = traffic.where((F.col("src") != depot) & (F.col("dst") != depot))
     clusters = graph.bounded_clusters(graph.undirected(outlying), max_stops)
-    within_tours = outlying.join(clusters.toDF("src", "cluster"), "src").join(
-        clusters.toDF("dst", "cluster"), ["dst", "cluster"]
-    )
-    surplus = F.zeroifnull(F.col("weight_out") - F.col("weight_in"))
-    place = F.row_number().over(Window.partitionBy("tour_code").orderBy(surplus.desc(), "node"))
     sites = graph.degrees(traffic).select("node").where(F.col("node") != depot)
-    return materialize(
-        sites.join(clusters, "node", "left")
-        .join(graph.degrees(within_tours), "node", "left")
-        .withColumn("tour_code", F.coalesce("cluster", "node"))
-        .select("node", "tour_code", place.alias("place"))
-    )
+    grouped = materialize(sites.join(clusters, "node", "left").withColumn("item", F.coalesce("cluster", "node")))
+    bins = pack(grouped.groupBy("item").agg(F.count("*").alias("size")), max_stops)
+    tour_code = F.min("node").over(Window.partitionBy("bin")).alias("tour_code")
+    tours = materialize(grouped.join(bins, "item").select("node", tour_code))
+    within_tours = outlying.join(tours.toDF("src", "tour"), "src").join(tours.toDF("dst", "tour"), ["dst", "tour"])
+    surplus = F.zeroifnull(F.col("weight_out") - F.col("weight_in"))
+    place = F.row_number().over(Window.partitionBy("tour_code").orderBy(surplus.desc(), "node")).alias("place")
+    return materialize(tours.join(graph.degrees(within_tours), "node", "left").select("node", "tour_code", place))
 
 
 def _calls(volumes: DataFrame, timetable: DataFrame, depot: Column, last_place: int) -> DataFrame:

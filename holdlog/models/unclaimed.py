@@ -13,6 +13,8 @@ from holdlog.operators.routes import PICKUP
 from holdlog.operators.versions import keep_first
 from holdlog.storage.workspace import checkpoint
 
+MAX_ITERATIONS = 1_000
+
 _HASHED_FEATURES = 1_024
 
 # The ridge penalty per training hold, so that it fades as evidence grows.
@@ -33,8 +35,11 @@ def predict_unclaimed(polls: DataFrame, runs: DataFrame, train_before: int) -> D
         return holds.select("hold_id", "unclaimed", F.lit(0.5).alias("risk"))
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES)
     hashed = hasher.transform(holds)
-    learner = LogisticRegression(regParam=_PRIOR_STRENGTH / training_size, standardization=False, maxIter=30, tol=1e-4)
+    penalty = _PRIOR_STRENGTH / training_size
+    learner = LogisticRegression(regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4)
     model = learner.fit(hashed.where(is_training).withColumn("label", F.col("unclaimed").cast("double")))
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"the regression did not converge in {MAX_ITERATIONS} iterations")
     risk = vector_to_array(F.col("probability"))[1]
     return model.transform(hashed.where(~is_training)).select("hold_id", "unclaimed", risk.alias("risk"))
 

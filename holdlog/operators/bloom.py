@@ -36,11 +36,11 @@ def with_maybe_seen(versions: DataFrame, bloom_filter: DataFrame) -> DataFrame:
     if any_block is None:
         return versions.withColumn("maybe_seen", F.lit(False))
     all_set = reduce(and_, (F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits().items()))
-    return (
-        versions.withColumns(_address(any_block["blocks"]))
-        .join(bloom_filter, "block", "left")
-        .select(*versions.columns, all_set.eqNullSafe(True).alias("maybe_seen"))
-    )
+    addressed = versions.withColumns(_address(any_block["blocks"]))
+    # If the versions are few, picking out their blocks first spares the filter a shuffle.
+    blocks = bloom_filter.join(addressed, "block", "left_semi")
+    maybe_seen = all_set.eqNullSafe(True).alias("maybe_seen")
+    return addressed.join(blocks, "block", "left").select(*versions.columns, maybe_seen)
 
 
 def _address(blocks: int) -> dict[str, Column]:

@@ -1,6 +1,6 @@
 """Working out when logged holds left the pickup shelf."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdlog.functions.holds import is_ready
@@ -33,30 +33,60 @@ def departed_holds(history: DataFrame, holds: DataFrame, run_epoch: int) -> Data
     )
 
 
-def with_deletion_marks(history: DataFrame, polls: DataFrame, runs: DataFrame) -> DataFrame:
-    """The history, with the newest versions of every hold that left the shelf marked as deleted.
+def deletion_marks(history: DataFrame, polls: DataFrame, runs: DataFrame) -> DataFrame:
+    """The newest versions, not marked so far, of every hold that left the shelf, now marked as deleted.
 
     A hold left at the first finished poll after the last one that shows it ready; if none shows it,
-    at the very first. Marks that are there already stay as they are.
+    at the very first.
     """
     next_polls = poll_calendar(runs).select(F.col("run_epoch").alias("last_seen_epoch"), "next_run_epoch")
     first_poll = finished_polls(runs).agg(F.min("run_epoch")).scalar()
     left_epoch = F.when(F.col("last_seen_epoch").isNull(), first_poll).otherwise(F.col("next_run_epoch"))
-    is_newest = F.col("hold_id").isNotNull() & (F.col("modified_epoch") == F.coalesce("newest_epoch", "modified_epoch"))
-    is_due = is_newest & left_epoch.isNotNull() & (F.col("is_deleted") == 0)
+    departures = join_by_key(_changed_or_polled(history, polls, runs), next_polls, ["last_seen_epoch"], "left")
     return (
-        join_by_key(history, _changed_or_polled(history, polls, runs), ["hold_id"], "left")
-        .transform(join_by_key, next_polls, ["last_seen_epoch"], "left")
-        .withColumns(
-            {
-                "is_deleted": F.when(is_due, 1).otherwise(F.col("is_deleted")),
-                "deleted_epoch": F.when(is_due, left_epoch).otherwise(F.col("deleted_epoch")),
-            }
-        )
+        join_by_key(stamped_versions(history).where(F.col("is_deleted") == 0), departures, ["hold_id"], "left")
+        .where((F.col("modified_epoch") == F.coalesce("newest_epoch", "modified_epoch")) & left_epoch.isNotNull())
+        .withColumns({"is_deleted": F.lit(1), "deleted_epoch": left_epoch})
         .select(*history.columns)
     )
 
 
+def shelf_events(on_shelf: DataFrame, logged: DataFrame, ready: DataFrame, runs: DataFrame) -> DataFrame:
+    """What some `runs` change, given their `ready` rows and the ids that were `on_shelf` or have been `logged` since.
+
+    One row per hold that joins or leaves the shelf, with the last run that showed it (`shown_epoch`) and the
+    first finished one after that (`deleted_epoch`). Either may be null.
+    """
+    finished = F.when(F.col("finished_epoch").isNotNull(), F.col("run_epoch"))
+    later_runs = Window.orderBy(F.desc("run_epoch")).rowsBetween(Window.unboundedPreceding, -1)
+    ends = runs.select(F.col("run_epoch").alias("shown_epoch"), F.min(finished).over(later_runs).alias("deleted_epoch"))
+    if_never_shown = runs.agg(F.lit(None).cast("bigint"), F.min(finished))
+    shown = ready.select(F.col("id").alias("hold_id"), "run_epoch")
+    holds = (
+        on_shelf.withColumn("was_on_shelf", F.lit(True))
+        .unionByName(logged, allowMissingColumns=True)
+        .unionByName(shown, allowMissingColumns=True)
+        .groupBy("hold_id")
+        .agg(F.max("run_epoch").alias("shown_epoch"), F.max("was_on_shelf").alias("was_on_shelf"))
+    )
+    ended = join_by_key(holds, ends.union(if_never_shown), ["shown_epoch"], "inner")
+    return ended.where(F.col("was_on_shelf").isNull() | F.col("deleted_epoch").isNotNull()).drop("was_on_shelf")
+
+
+def with_standing_deletions(versions: DataFrame, events: DataFrame) -> DataFrame:
+    """Mark the versions with their hold's first deletion since it was last shown. Marks that they have stay."""
+    last_shown = events.groupBy("hold_id").agg(F.max("shown_epoch").alias("last_shown_epoch"))
+    is_lifted = F.col("deleted_epoch") < F.col("last_shown_epoch")
+    in_force = join_by_key(with_values(events, "deleted_epoch"), last_shown, ["hold_id"], "left_anti", is_lifted)
+    standing = in_force.groupBy("hold_id").agg(F.min("deleted_epoch").alias("left_epoch"))
+    is_marked = F.col("is_deleted") != 0
+    marks = {
+        "is_deleted": F.when(is_marked, F.col("is_deleted")).otherwise(F.isnotnull("left_epoch").cast("int")),
+        "deleted_epoch": F.when(is_marked, F.col("deleted_epoch")).otherwise(F.col("left_epoch")),
+    }
+    return join_by_key(versions, standing, ["hold_id"], "left").withColumns(marks).select(*versions.columns)
+
+
 def _changed_or_polled(history: DataFrame, polls: DataFrame, runs: DataFrame) -> DataFrame:
     """`newest_epoch` and `last_seen_epoch` of the few holds that have several stamps or were polled."""
     stamps = stamped_versions(history).select("hold_id", "modified_epoch")

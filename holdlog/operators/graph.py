@@ -139,9 +139,9 @@ def bounded_clusters(edges: DataFrame, max_size: int) -> DataFrame:
     """Give every `node` of an undirected graph a `cluster` of at most `max_size` nodes, keeping much of
     the weight inside the clusters. A cluster is named after its least node.
 
-    This is coarsening along heavy edges (Karypis and Kumar, 1998). Sizes about double per pass, so
-    twice the passes needed to reach `max_size` leave little to gain. Meanwhile a cluster is a struct
-    of its `volume`, the weight of all its edges, and its `nodes`.
+    This is coarsening along heavy edges (Karypis and Kumar, 1998). Sizes about double per pass, until
+    no two neighbours fit together. Meanwhile a cluster is a struct of its `volume`, the weight of all its
+    edges, and its `nodes`.
     """
     edges = checkpoint(edges)
     alone = edges.groupBy("src").agg(F.struct(F.sum("weight").alias("volume"), F.array("src").alias("nodes")))
@@ -150,10 +150,7 @@ def bounded_clusters(edges: DataFrame, max_size: int) -> DataFrame:
         .join(alone.toDF("dst", "to_cluster"), "dst")
         .select(F.col("from_cluster").alias("src"), F.col("to_cluster").alias("dst"), "weight")
     )
-    for _ in range(2 * (max_size - 1).bit_length()):
-        mergers = materialize(_mergers(links, max_size))
-        if mergers.isEmpty():
-            break
+    while not (mergers := materialize(_mergers(links, max_size))).isEmpty():
         for end in ("src", "dst"):
             matched = links.join(mergers.toDF(end, "merged"), end, "left")
             links = matched.withColumn(end, F.coalesce("merged", end)).drop("merged")

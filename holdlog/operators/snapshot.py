@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from holdlog import schemas
 from holdlog.functions.clock import epoch_seconds
-from holdlog.functions.holds import fingerprint, is_item, is_ready, request_key
+from holdlog.functions.holds import RowFormat, fingerprint, is_item, is_ready, request_key
 from holdlog.operators.joins import join_by_key
 from holdlog.operators.versions import with_values
 from holdlog.sources.dataset import Catalog
+from holdlog.storage.workspace import materialize
 
 GROUP_CODE = "checkin_statistics_group_code_num"
 
@@ -18,30 +19,30 @@ _FLAGS = ("is_frozen", "is_ir", "is_ill", "is_ir_converted_request")
 _INITIAL_VALUES = {"checkin_statistics_group_name": None, "is_deleted": 0, "deleted_epoch": None}
 
 
-def ready_versions(holds: DataFrame, stamp: Column) -> DataFrame:
+def ready_versions(holds: DataFrame, stamp: Column, row_format: RowFormat = RowFormat()) -> DataFrame:
     """The ready holds with the history columns that need no lookup, `hash_row` among them."""
     placed_epoch = epoch_seconds(F.col("placed_gmt"))
-    versions = holds.where(is_ready()).withColumns(
+    identity = [fingerprint(row_format).alias("hash_row"), stamp.cast("bigint").alias("modified_epoch")]
+    hashed = holds.where(is_ready()).select(*schemas.HOLDS.names, *identity)
+    versions = hashed.withColumns(
         {
-            "hash_row": fingerprint(),
             "hold_id": F.col("id"),
             "local_hold_id": request_key(placed_epoch, F.col("id")),
             "placed_epoch": placed_epoch,
             "expires_epoch": epoch_seconds(F.col("expires_gmt")),
-            "modified_epoch": stamp.cast("bigint"),
             **{flag: F.col(flag).cast("int") for flag in _FLAGS},
         }
     )
     return versions.select(*(name for name in schemas.HISTORY.names if name in versions.columns))
 
 
-def polled_versions(polls: DataFrame) -> DataFrame:
+def polled_versions(polls: DataFrame, row_format: RowFormat = RowFormat()) -> DataFrame:
     """One version per ready state in the polls, stamped with the first run that shows it.
 
     Most polls repeat the one before, so the repeats are folded before anything is hashed.
     """
-    states = polls.groupBy(*schemas.HOLDS.names).agg(F.min("run_epoch").alias("run_epoch"))
-    return ready_versions(states, F.col("run_epoch"))
+    states = polls.groupBy(*row_format.columns.names).agg(F.min("run_epoch").alias("run_epoch"))
+    return ready_versions(states, F.col("run_epoch"), row_format)
 
 
 def unseen_versions(versions: DataFrame, history: DataFrame) -> DataFrame:
@@ -74,31 +75,46 @@ def with_records(versions: DataFrame, catalog: Catalog, typical_rows: DataFrame)
     )
 
 
-def ready_snapshot(holds: DataFrame, catalog: Catalog, run_epoch: int) -> DataFrame:
+def ready_snapshot(
+    holds: DataFrame, catalog: Catalog, run_epoch: int, row_format: RowFormat = RowFormat()
+) -> DataFrame:
     """The enriched extract of one run, with a row for each listing of the item's terminal."""
-    ready = ready_versions(holds, F.lit(run_epoch))
+    ready = ready_versions(holds, F.lit(run_epoch), row_format)
     versions = with_records(ready, catalog, typical_rows=ready)
     columns = [name for name in schemas.HISTORY.names if name not in _INITIAL_VALUES]
     return join_by_key(versions, _terminal_locations(catalog), [GROUP_CODE], "left").select(*columns)
 
 
-def history_rows(versions: DataFrame, catalog: Catalog, history: DataFrame) -> DataFrame:
-    """The versions that the history lacks, completed to rows of it. Only those are looked up in the
-    catalog, and a terminal that is listed twice gives its least location.
+def history_rows(versions: DataFrame, catalog: Catalog) -> DataFrame:
+    """Stored `versions`, completed to rows of the history. A terminal that is listed twice gives its least location.
+
+    The catalog is first cut down to the records that they name. If they are few, that takes a scan and no shuffle.
     """
+    needed = needed_part(catalog, versions)
+    catalog = Catalog(materialize(needed.records), needed.items, needed.groups)
     sources = _terminal_locations(catalog).groupBy(GROUP_CODE).agg(F.min("s_location_code").alias("s_location_code"))
     initial = {name: F.lit(value).cast(schemas.HISTORY[name].dataType) for name, value in _INITIAL_VALUES.items()}
     return (
-        with_records(unseen_versions(versions, history), catalog, typical_rows=versions)
+        with_records(versions, catalog, typical_rows=versions)
         .transform(join_by_key, sources, [GROUP_CODE], "left")
         .withColumns(initial)
         .select(*schemas.HISTORY.names)
     )
 
 
-def new_history_rows(holds: DataFrame, catalog: Catalog, history: DataFrame, run_epoch: int) -> DataFrame:
+def needed_part(catalog: Catalog, versions: DataFrame) -> Catalog:
+    """The catalog with only the records, patrons and items of the versions."""
+    ids = versions.select(F.explode(F.array("record_id", "patron_record_id")).alias("id")).distinct()
+    items = catalog.items.join(versions.select("record_id").distinct(), "record_id", "left_semi")
+    return Catalog(catalog.records.join(ids, "id", "left_semi"), items, catalog.groups)
+
+
+def new_history_rows(
+    holds: DataFrame, catalog: Catalog, history: DataFrame, run_epoch: int, row_format: RowFormat = RowFormat()
+) -> DataFrame:
     """The rows that a refresh stamped `run_epoch` adds."""
-    return history_rows(ready_versions(holds, F.lit(run_epoch)), catalog, history)
+    unseen = unseen_versions(ready_versions(holds, F.lit(run_epoch), row_format), history)
+    return history_rows(materialize(unseen), catalog)
 
 
 def _terminal_locations(catalog: Catalog) -> DataFrame:

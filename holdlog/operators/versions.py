@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdlog.operators.joins import join_by_key
+from holdlog.operators.joins import hot_keys_if_large, join_by_key
 
 
 def with_values(rows: DataFrame, *columns: str) -> DataFrame:
@@ -26,13 +26,19 @@ def latest_versions(history: DataFrame, *within: str) -> DataFrame:
 def keep_greatest(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """The rows with their key's greatest value of a non-null `column`. Ties all stay; null is a key.
 
-    Few keys have more than one value, so only those are joined back, to strike out their lesser
-    rows. A window would send all tied rows of a key to one task. Here the aggregate shrinks a hot
-    key before the shuffle, and the join spreads it over many tasks.
+    A window does this in one shuffle, but it sends all tied rows of a key to one task. So the rows of
+    hot keys go another way: an aggregate shrinks them before the shuffle, and a join spreads them out.
     """
-    extremes = rows.groupBy(*keys).agg(F.min(column).alias("_least"), F.max(column).alias("_greatest"))
-    contested = extremes.where(F.col("_least") < F.col("_greatest"))
-    return join_by_key(rows, contested, keys, "left_anti", F.col(column) < F.col("_greatest"))
+    is_hot = hot_keys_if_large(rows, keys)
+    place = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc(column)))
+    ordinary = rows if is_hot is None else rows.where(~is_hot)
+    ranked = ordinary.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+    if is_hot is None:
+        return ranked
+    hot = rows.where(is_hot)
+    greatest = hot.groupBy(*keys).agg(F.max(column).alias("_greatest"))
+    is_greatest = F.col(column) >= F.col("_greatest")
+    return ranked.unionByName(join_by_key(hot, greatest, keys, "left_semi", is_greatest, typical_rows=rows))
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdlog.jobs.derived import quarantine_faulty_holds
-from holdlog.plans.defaults import SUSPICIOUS_SILENCE, ZONE
-from holdlog.reports import audits, lookups
+from holdlog.plans.defaults import ZONE
+from holdlog.reports import audits, lookups, outages
 from holdlog.sources.dataset import Dataset
 from holdlog.storage.workspace import new_folder
 
@@ -22,9 +22,9 @@ def poll_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.poll_checks(data.polls, data.runs)
 
 
-def logging_gaps(spark: SparkSession, data_dir: str, min_seconds: int = SUSPICIOUS_SILENCE) -> DataFrame:
-    """The long silences of the log, in which the refresh was probably not running."""
-    return audits.logging_gaps(Dataset(spark, data_dir).history, min_seconds)
+def logging_gaps(spark: SparkSession, data_dir: str, zone: str = ZONE) -> DataFrame:
+    """The silences of the log in which the refresh was probably down, judged by what their hours usually bring."""
+    return outages.likely_outages(Dataset(spark, data_dir).history, zone)
 
 
 def quarantine_ready_holds(spark: SparkSession, data_dir: str) -> DataFrame:

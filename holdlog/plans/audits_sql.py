@@ -3,7 +3,6 @@
 from string import ascii_lowercase, ascii_uppercase
 
 from holdlog.plans.common_sql import CURRENT, FINGERPRINT, LOADED_LOCATIONS, READY, local_time, rounded_epoch
-from holdlog.plans.defaults import SUSPICIOUS_SILENCE
 
 HISTORY_AUDIT = " UNION ALL ".join(
     f"""
@@ -35,10 +34,22 @@ FROM (FROM (SELECT *, true AS is_listed FROM poll_runs) FULL JOIN hold_polls USI
 GROUP BY run_epoch, finished_epoch, is_listed"""
 
 LOGGING_GAPS = f"""
-SELECT lag(modified_epoch) OVER (ORDER BY modified_epoch) AS silent_since_epoch, modified_epoch AS resumed_epoch,
-    resumed_epoch - silent_since_epoch AS gap_seconds, count(*) AS backlog
-FROM hold_history WHERE modified_epoch IS NOT NULL
-GROUP BY modified_epoch QUALIFY gap_seconds >= {SUSPICIOUS_SILENCE}"""
+WITH runs AS (
+    SELECT modified_epoch, floor(epoch({local_time()}) / 3600)::BIGINT AS hour, count(*) AS backlog
+    FROM hold_history WHERE modified_epoch IS NOT NULL GROUP BY modified_epoch),
+span AS (SELECT greatest((max(modified_epoch) - min(modified_epoch)) / 604800, 1) AS weeks FROM runs),
+rates AS (
+    SELECT (hour % 168 + 168) % 168 AS of_week, sum(backlog) / (SELECT weeks FROM span) AS rate FROM runs GROUP BY 1),
+gaps AS (
+    SELECT lag(modified_epoch) OVER in_order AS silent_since_epoch, modified_epoch AS resumed_epoch, backlog,
+        lag(hour) OVER in_order AS last_hour, hour
+    FROM runs WINDOW in_order AS (ORDER BY modified_epoch) QUALIFY resumed_epoch - silent_since_epoch >= 3600)
+SELECT silent_since_epoch, resumed_epoch, resumed_epoch - silent_since_epoch AS gap_seconds, backlog,
+    sum(rate) AS expected_versions
+FROM (SELECT *, unnest(range(last_hour + 1, hour)) AS silent_hour FROM gaps)
+JOIN rates ON of_week = (silent_hour % 168 + 168) % 168
+GROUP BY silent_since_epoch, resumed_epoch, backlog
+HAVING sum(rate) >= 20 AND backlog >= least(sum(rate), (SELECT sum(rate) / 7 FROM rates)) / 4"""
 
 QUARANTINE_READY_HOLDS = f"""
 SELECT * FROM (

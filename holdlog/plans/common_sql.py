@@ -48,17 +48,23 @@ FINISHED = """(
 
 SHELF = f"(SELECT DISTINCT * FROM hold_polls JOIN {FINISHED} USING (run_epoch) WHERE {READY})"
 
-FINGERPRINT = r"""md5('(' || array_to_string(list_transform(
-    [id::TEXT, patron_record_id::TEXT, record_id::TEXT, make_timestamp(epoch_us(placed_gmt))::TEXT || '+00',
-     left(is_frozen::TEXT, 1), delay_days::TEXT, location_code, make_timestamp(epoch_us(expires_gmt))::TEXT || '+00',
+
+def fingerprint(timestamp_text: str = "make_timestamp(epoch_us({0}))::TEXT || '+00'", further_texts: str = "") -> str:
+    """The MD5 of a hold's row text, given how a timestamp is written and the texts of any further columns."""
+    return rf"""md5('(' || array_to_string(list_transform(
+    [id::TEXT, patron_record_id::TEXT, record_id::TEXT, {timestamp_text.format("placed_gmt")},
+     left(is_frozen::TEXT, 1), delay_days::TEXT, location_code, {timestamp_text.format("expires_gmt")},
      status, left(is_ir::TEXT, 1), pickup_location_code, left(is_ill::TEXT, 1), note, ir_pickup_location_code,
      ir_print_name, left(is_ir_converted_request::TEXT, 1), patron_records_display_order::TEXT,
-     records_display_order::TEXT],
+     records_display_order::TEXT, {further_texts}],
     lambda v: CASE
         WHEN v IS NULL THEN ''
         WHEN regexp_full_match(v, '[^"\\(),[:space:]]+') THEN v
         ELSE '"' || replace(replace(v, '\', '\\'), '"', '""') || '"' END), ',') || ')')"""
 
+
+FINGERPRINT = fingerprint()
+
 LOADED_LOCATIONS = r"""(
     SELECT fields[1] AS code, fields[2] AS name
     FROM (

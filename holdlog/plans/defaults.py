@@ -12,7 +12,7 @@ AS_OF_EPOCH = 1748750400  # 2025-06-01, midnight
 REPORT_CUT_OFF = 1761537600  # Monday 2025-10-27, midnight
 
 PAGE_SIZE = 5_000
-SUSPICIOUS_SILENCE = 28_800  # eight hours
+RETENTION_DAYS = 365
 
 HISTORY_TRAINING_END = 1756699200  # Monday 2025-09-01, midnight
 FIRST_FORECAST_WEEK = dt.date(2025, 9, 1)

@@ -38,6 +38,8 @@ def cluster_pickup_locations(spark: SparkSession, data_dir: str, zone: str = ZON
 
 
 def courier_tours(spark: SparkSession, data_dir: str, zone: str = ZONE) -> DataFrame:
-    """Weekly van tours, stop by stop, that carry all logged transfers."""
+    """Weekly van tours, stop by stop, that carry all logged transfers, with the trips and minutes they take."""
     data = Dataset(spark, data_dir)
-    return tours.plan_tours(data.history, data.locations, zone)
+    capacity = tours.usual_capacity(data.vans) or tours.VAN_CAPACITY
+    plan = tours.plan_tours(data.history, data.locations, zone, van_capacity=capacity)
+    return tours.with_drive_minutes(plan, data.travel_times)

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from holdlog.functions.clock import epoch_seconds
 from holdlog.functions.holds import fingerprint, request_key
-from holdlog.jobs import cycle, derived, extract, maintenance, refresh
+from holdlog.jobs import cycle, derived, extract, maintenance, refresh, tracking
 from holdlog.operators import snapshot
-from holdlog.plans.defaults import DEMO_SALT, PAGE_SIZE, RUN_EPOCH, ZONE
+from holdlog.operators.routes import ROUTE
+from holdlog.plans.defaults import DEMO_SALT, PAGE_SIZE, RETENTION_DAYS, RUN_EPOCH, ZONE
 from holdlog.sources.dataset import Dataset
+from holdlog.storage.history import HistoryTable
 from holdlog.storage.workspace import new_folder
 
 
@@ -62,6 +64,24 @@ def merge_deletions_into_history(spark: SparkSession, data_dir: str) -> DataFram
     return maintenance.merge_deletions(data.polls, data.runs, copy_of_history(data), ZONE)
 
 
+def refresh_and_track_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current holds and their deletion times, after every archived poll has refreshed a copy of the history."""
+    data, folder = Dataset(spark, data_dir), new_folder(spark, "tracking")
+    history_path = copy_of_history(data)
+    tracking.track_polls(data.polls, data.runs, data, history_path, folder)
+    return tracked_holds(spark, history_path, folder)
+
+
+def erase_old_patron_data(
+    spark: SparkSession, data_dir: str, run_epoch: int = RUN_EPOCH, retention_days: int = RETENTION_DAYS
+) -> DataFrame:
+    """A copy of the history without the patrons and notes of closed holds that are past the retention."""
+    data = Dataset(spark, data_dir)
+    history_path = copy_of_history(data)
+    maintenance.erase_patron_data(data.holds, history_path, run_epoch, retention_days, ZONE)
+    return HistoryTable(spark, history_path).read()
+
+
 def paged_source_extract(spark: SparkSession, data_dir: str, page_size: int = PAGE_SIZE) -> DataFrame:
     """The source holds, staged in bounded pages."""
     return extract.stage_in_pages(Dataset(spark, data_dir).holds, new_folder(spark, "staging"), page_size)
@@ -84,6 +104,13 @@ def seen_version_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     return derived.screen_polls(data.polls, summary_path)
 
 
+def tracked_holds(spark: SparkSession, history_path: str, folder: str) -> DataFrame:
+    """The stored history's current versions with their route and their deletion as tracked in `folder`."""
+    current = tracking.current_holds_with_deletions(HistoryTable(spark, history_path).read(), folder)
+    identity = ["hash_row", "hold_id", "record_id", "status"]
+    return current.select(*identity, *ROUTE, "modified_epoch", "is_deleted", "deleted_epoch")
+
+
 def copy_of_history(data: Dataset) -> str:
     """The path of a new stored copy of the dataset's history, for a job that changes it."""
     path = new_folder(data.spark, "history")

@@ -5,16 +5,17 @@ from holdlog.plans.common_sql import (
     FINISHED,
     LOADED_LOCATIONS,
     READY,
+    ROUTE,
     SHELF,
     named_counts,
     newest,
     rounded_epoch,
 )
-from holdlog.plans.defaults import DEMO_SALT, RUN_EPOCH
+from holdlog.plans.defaults import DEMO_SALT, RETENTION_DAYS, RUN_EPOCH
 from holdlog.schemas import HISTORY
 
 
-def enriched(holds: str, stamp: str, groups: str) -> str:
+def enriched(holds: str, stamp: str, groups: str, fingerprint: str = FINGERPRINT) -> str:
     """A statement that joins the ready ones among `holds` to the catalog."""
     return f"""
 SELECT h.hash_row, h.id AS hold_id, TRY_CAST(h.placed_epoch::TEXT || h.id AS BIGINT) AS local_hold_id,
@@ -27,7 +28,7 @@ SELECT h.hash_row, h.id AS hold_id, TRY_CAST(h.placed_epoch::TEXT || h.id AS BIG
     h.ir_pickup_location_code, h.ir_print_name, h.is_ir_converted_request::INT AS is_ir_converted_request,
     h.patron_records_display_order, h.records_display_order, {stamp}::BIGINT AS modified_epoch
 FROM (
-    SELECT *, {FINGERPRINT} AS hash_row, {rounded_epoch("placed_gmt")} AS placed_epoch
+    SELECT *, {fingerprint} AS hash_row, {rounded_epoch("placed_gmt")} AS placed_epoch
     FROM {holds} WHERE {READY}) h
 JOIN record_metadata record ON record.id = h.record_id
 JOIN record_metadata patron ON patron.id = h.patron_record_id
@@ -35,14 +36,14 @@ LEFT JOIN item_record item ON item.record_id = if(record.record_type_code = 'i',
 LEFT JOIN {groups} terminal ON terminal.code = item.checkin_statistics_group_code_num"""
 
 
-def history_rows(holds: str, stamp: str) -> str:
+def history_rows(holds: str, stamp: str, fingerprint: str = FINGERPRINT) -> str:
     """A statement of the history rows that a first refresh from `holds` logs."""
     one_listing_each = "(SELECT code, min(location_code) AS location_code FROM statistic_groups GROUP BY code)"
     return f"""
 SELECT {", ".join(HISTORY.names)}
 FROM (
     SELECT *, NULL::TEXT AS checkin_statistics_group_name, 0 AS is_deleted, NULL::BIGINT AS deleted_epoch
-    FROM ({enriched(holds, stamp, one_listing_each)}))"""
+    FROM ({enriched(holds, stamp, one_listing_each, fingerprint)}))"""
 
 
 def unseen_rows(holds: str, stamp: str) -> str:
@@ -82,6 +83,29 @@ SELECT * EXCLUDE (gone)
     REPLACE (if(gone IS NULL, is_deleted, 1) AS is_deleted, coalesce(gone, deleted_epoch) AS deleted_epoch)
 FROM timed"""
 
+HISTORY_AFTER_POLLS = f"""
+SELECT * FROM hold_history
+UNION ALL
+(SELECT DISTINCT ON (hash_row) * FROM ({unseen_rows("hold_polls", "h.run_epoch")}) ORDER BY hash_row, modified_epoch)"""
+
+REFRESH_AND_TRACK_DELETIONS = f"""
+WITH last_shown AS (SELECT id, max(run_epoch) AS epoch FROM hold_polls WHERE {READY} GROUP BY id),
+timed AS (
+    SELECT v.*, (SELECT min(run_epoch) FROM {FINISHED} WHERE s.epoch IS NULL OR run_epoch > s.epoch) AS gone
+    FROM {newest(f"({HISTORY_AFTER_POLLS})")} v LEFT JOIN last_shown s ON s.id = v.hold_id)
+SELECT hash_row, hold_id, record_id, status, {ROUTE}, modified_epoch,
+    if(timed.is_deleted <> 0, timed.is_deleted, (gone IS NOT NULL)::INT) AS is_deleted,
+    if(timed.is_deleted <> 0, timed.deleted_epoch, gone) AS deleted_epoch
+FROM timed"""
+
+ERASE_OLD_PATRON_DATA = f"""
+SELECT * EXCLUDE (stays) REPLACE (
+    if(stays, patron_record_id, NULL) AS patron_record_id, if(stays, patron_record_num, NULL) AS patron_record_num,
+    if(stays, note, NULL) AS note)
+FROM (
+    SELECT *, modified_epoch >= {RUN_EPOCH - RETENTION_DAYS * 86_400} OR hold_id IN (SELECT id FROM holds) AS stays
+    FROM hold_history)"""
+
 REBUILD_LOG_WITH_REVERSIONS = f"""
 WITH changes AS (
     SELECT * FROM (SELECT DISTINCT *, {FINGERPRINT} AS hash_row FROM hold_polls WHERE {READY})

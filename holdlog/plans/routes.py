@@ -3,10 +3,11 @@
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdlog.functions.weeks import Week
 from holdlog.jobs import exports
-from holdlog.jobs.route_report import update_route_report
+from holdlog.jobs.route_report import RouteReport
 from holdlog.plans.defaults import REPORT_CUT_OFF, RUN_DATE, WEEK_NUMBER, WEEK_YEAR, ZONE
 from holdlog.reports import routes
 from holdlog.sources.dataset import Dataset
@@ -64,9 +65,10 @@ def weekly_delivery_backfill(spark: SparkSession, data_dir: str, zone: str = ZON
 
 def incremental_route_counts(spark: SparkSession, data_dir: str, cut_off: int = REPORT_CUT_OFF) -> DataFrame:
     """A report stored as of the cut-off and then brought up to date from the versions since."""
-    history, report_path = Dataset(spark, data_dir).history, new_folder(spark, "route-report")
-    update_route_report(history, report_path, cut_off)
-    return update_route_report(history, report_path)
+    history, report = Dataset(spark, data_dir).history, RouteReport(spark, new_folder(spark, "route-report"))
+    report.update(history.where(F.col("modified_epoch") < cut_off), update_no=0)
+    report.update(history.where(F.col("modified_epoch") >= cut_off), update_no=1)
+    return report.read()
 
 
 def route_counts_rollover_safe(spark: SparkSession, data_dir: str) -> DataFrame:

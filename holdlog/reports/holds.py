@@ -78,18 +78,18 @@ def state_as_of(history: DataFrame, instant: int) -> DataFrame:
 def version_intervals(history: DataFrame) -> DataFrame:
     """Each version with the half-open interval in which it was the newest; ties share theirs.
 
-    The window runs over a hold's distinct stamps, of which there is at most one per run. Most holds
-    have a single stamp, so only the intervals of the others are joined back.
+    The intervals come from a hold's distinct stamps, along which even a hot hold is read by many tasks. Most
+    holds have a single stamp, so only the intervals of the others are joined back.
     """
-    by_stamp = Window.partitionBy("hold_id").orderBy("valid_from_epoch")
     versions = stamped_versions(history).withColumnRenamed("modified_epoch", "valid_from_epoch")
+    stamps = versions.select("hold_id", "valid_from_epoch", F.bitwise_not("valid_from_epoch").alias("newest_first"))
+    forward, backward = (Timeline(stamps, ["hold_id"], [order]) for order in ("valid_from_epoch", "newest_first"))
     is_current = F.col("valid_to_epoch").isNull()
     intervals = (
-        versions.select("hold_id", "valid_from_epoch")
-        .distinct()
-        .withColumn("version_no", F.row_number().over(by_stamp))
-        .withColumn("valid_to_epoch", F.lead("valid_from_epoch").over(by_stamp))
-        .where((F.col("version_no") > 1) | ~is_current)
+        forward.with_total_before(stamps.distinct(), "earlier", F.lit(1))
+        .transform(backward.with_previous, "valid_to_epoch", F.col("valid_from_epoch"))
+        .where((F.col("earlier") > 0) | ~is_current)
+        .withColumn("version_no", F.col("earlier").cast("int") + 1)
     )
     return (
         join_by_key(versions, intervals, ["hold_id", "valid_from_epoch"], "left")

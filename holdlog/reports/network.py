@@ -8,6 +8,7 @@ from holdlog.operators import graph
 from holdlog.operators.locations import with_name
 from holdlog.operators.routes import PICKUP, SOURCE, route_ends, transfer_counts
 from holdlog.operators.versions import with_values
+from holdlog.storage.workspace import materialize
 
 
 def flow_balance(history: DataFrame, locations: DataFrame) -> DataFrame:
@@ -32,7 +33,8 @@ def flow_balance(history: DataFrame, locations: DataFrame) -> DataFrame:
 
 def top_sources(history: DataFrame, limit: int = 3) -> DataFrame:
     """The locations that supply each pickup location most, with their share of its transfers."""
-    suppliers = transfer_counts(history).withColumnsRenamed({PICKUP: "src", SOURCE: "dst", "counted": "weight"})
+    transfers = materialize(transfer_counts(history))
+    suppliers = transfers.withColumnsRenamed({PICKUP: "src", SOURCE: "dst", "counted": "weight"})
     totals = suppliers.groupBy("src").agg(F.sum("weight").alias("total"))
     return (
         graph.heaviest_edges(suppliers, limit)

@@ -8,7 +8,6 @@ from holdlog.functions.holds import days_waited
 from holdlog.functions.numbers import sum_if
 from holdlog.functions.weeks import Week, iso_week_columns, week_label
 from holdlog.operators.distributions import summarize
-from holdlog.operators.joins import having_key
 from holdlog.operators.routes import PICKUP, ROUTE, count_routes, name_routes, weekly_volumes
 from holdlog.operators.timeline import Timeline
 from holdlog.operators.versions import latest_versions, stamped_versions, with_values
@@ -43,8 +42,10 @@ def counts_by_iso_week(history: DataFrame, locations: DataFrame, zone: str) -> D
 
 def rollover_safe_counts(history: DataFrame) -> DataFrame:
     """Route counts per request, next to the usual counts in which a reused id hides earlier uses."""
-    by_request = count_routes(latest_versions(history, "local_hold_id")).withColumn("by_id", F.lit(False))
-    by_id = counts_by_code(history).withColumn("by_id", F.lit(True))
+    # A hold's newest versions are among those of its requests, so the history is read once.
+    requests = materialize(latest_versions(history, "local_hold_id").select("hold_id", "modified_epoch", *ROUTE))
+    by_request = count_routes(requests).withColumn("by_id", F.lit(False))
+    by_id = counts_by_code(requests).withColumn("by_id", F.lit(True))
     return (
         by_request.unionByName(by_id)
         .groupBy(*ROUTE)
@@ -55,24 +56,6 @@ def rollover_safe_counts(history: DataFrame) -> DataFrame:
     )
 
 
-def count_changes(history: DataFrame, since: int, until: int) -> DataFrame:
-    """Per route, what the versions stamped from `since` to before `until` do to its count.
-
-    `added` counts the versions that become current and `retracted` those that they supersede. Of
-    the older versions only those of the changed holds are ranked.
-    """
-    stamp = F.col("modified_epoch")
-    new = stamped_versions(history).where((stamp >= since) & (stamp < until))
-    old = materialize(having_key(history.where(stamp < since), new.select("hold_id")).select("hold_id", stamp, *ROUTE))
-    added = latest_versions(new).select(*ROUTE, F.lit(True).alias("is_new"))
-    retracted = latest_versions(old).select(*ROUTE, F.lit(False).alias("is_new"))
-    return (
-        with_values(added.unionByName(retracted), PICKUP)
-        .groupBy(*ROUTE)
-        .agg(F.count_if("is_new").alias("added"), F.count_if(~F.col("is_new")).alias("retracted"))
-    )
-
-
 def weekly_trend(history: DataFrame, zone: str) -> DataFrame:
     """Each route from its first week to its last, quiet weeks included, with change and mean."""
     by_week = Window.partitionBy(*ROUTE).orderBy("week_start")

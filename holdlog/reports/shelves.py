@@ -7,11 +7,13 @@ from holdlog.functions.clock import DAY, MICROS, epoch_seconds, micros_after
 from holdlog.functions.holds import fingerprint, is_ready, record_number
 from holdlog.functions.numbers import quotient
 from holdlog.operators.distributions import summarize
+from holdlog.operators.hot_keys import shuffle_tasks
 from holdlog.operators.joins import having_key, join_by_key
 from holdlog.operators.polls import by_poll, finished_polls, finished_shelves, poll_calendar, ready_sightings, stays
 from holdlog.operators.routes import PICKUP
 from holdlog.operators.versions import with_values
 from holdlog.reports.holds import REQUEST
+from holdlog.storage.workspace import materialize
 
 
 def poll_differences(polls: DataFrame, runs: DataFrame) -> DataFrame:
@@ -79,9 +81,8 @@ def shelf_time(polls: DataFrame, runs: DataFrame) -> DataFrame:
 def occupancy(polls: DataFrame, runs: DataFrame) -> DataFrame:
     """Holds, expired holds and patrons on every shelf at every finished poll, empty shelves too."""
     is_expired = micros_after(F.col("expires_gmt"), F.col("run_epoch")) < 0
-    on_shelves = finished_shelves(polls, runs)
-    filled = (
-        ready_sightings(on_shelves, PICKUP, "patron_record_id", is_expired.alias("is_expired"))
+    filled = materialize(
+        ready_sightings(finished_shelves(polls, runs), PICKUP, "patron_record_id", is_expired.alias("is_expired"))
         .groupBy("run_epoch", PICKUP)
         .agg(
             F.count("*").alias("on_shelf"),
@@ -89,11 +90,11 @@ def occupancy(polls: DataFrame, runs: DataFrame) -> DataFrame:
             F.count_distinct("patron_record_id").alias("patrons"),
         )
     )
-    # Each shelf gets a row of zeros per poll, which makes exactly as many rows as the result has.
-    shelves = on_shelves.select(PICKUP).distinct()
-    poll_numbers = F.sequence(F.lit(1), finished_polls(runs).agg(F.count("*").cast("int")).scalar())
-    every_poll = shelves.withColumn("poll_no", poll_numbers).withColumn("poll_no", F.explode("poll_no"))
-    empty = every_poll.join(poll_calendar(runs), "poll_no").select("run_epoch", PICKUP)
+    # The result is a grid of polls by shelves. The polls are dealt out over lanes, and every shelf visits each lane.
+    lanes = shuffle_tasks(polls)
+    dealt = finished_polls(runs).withColumn("lane", F.pmod(F.hash("run_epoch"), F.lit(lanes)))
+    shelves = filled.select(PICKUP).distinct().withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    empty = dealt.repartition(lanes, "lane").join(shelves.hint("shuffle_hash"), "lane").drop("lane")
     return (
         filled.unionByName(empty, allowMissingColumns=True)
         .groupBy("run_epoch", PICKUP)

@@ -80,6 +80,9 @@ HISTORY = struct_of(
     modified_epoch=BIGINT,
 )
 
+# What the streams of versions read. A `change` of -1 takes an earlier row back; 1 or null delivers one.
+CHANGES = struct_of(HISTORY, change=INT)
+
 RECORDS = struct_of(id=BIGINT, record_type_code=STRING, record_num=BIGINT)
 
 ITEMS = struct_of(
@@ -94,3 +97,7 @@ GROUPS = struct_of(code=BIGINT, location_code=STRING, name=STRING)
 LOCATIONS = struct_of(code=STRING, name=STRING)
 
 LINES = struct_of(line_no=BIGINT, line=STRING)
+
+TRAVEL_TIMES = struct_of(from_code=STRING, to_code=STRING, minutes=INT)
+
+VANS = struct_of(van_id=BIGINT, capacity=INT)

@@ -19,6 +19,8 @@ class Settings:
     data_dir: str
     export_dir: str
     zone: str
+    source_zone: str = "UTC"
+    further_hold_columns: str = ""
     salt: str | None = field(default=None, repr=False)
     database: Database | None = None
     spark: dict[str, str] = field(default_factory=dict, repr=False)
@@ -33,8 +35,8 @@ class Settings:
             settings = cls(**entries)
         except (OSError, TypeError, ValueError) as error:
             raise SettingsError(f"cannot use {path}: {error}") from error
-        if settings.zone not in available_timezones():
-            raise SettingsError(f"cannot use {path}: unknown time zone {settings.zone!r}")
+        if unknown := {settings.zone, settings.source_zone} - available_timezones():
+            raise SettingsError(f"cannot use {path}: unknown time zone {min(unknown)!r}")
         return settings
 
     def required_salt(self) -> str:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdlog import schemas
-from holdlog.functions.holds import READY_STATUSES
+from holdlog.functions.holds import READY_STATUSES, RowFormat
 
 
 class _SourceTable(NamedTuple):
@@ -78,20 +78,21 @@ class Database:
 
 @contextmanager
 def consistent_snapshot(
-    spark: SparkSession, database: Database, whole: Sequence[str] = ()
+    spark: SparkSession, database: Database, whole: Sequence[str] = (), row_format: RowFormat = RowFormat()
 ) -> Iterator[dict[str, DataFrame]]:
     """The source tables by name, all as of one instant: the ready holds and the records that they
     refer to, which is what a refresh needs, or else every row of the tables named in `whole`.
 
     A task that is retried reads the same rows again. The DataFrames must be consumed inside the block.
     """
-    queries = {table: _query(database, table, table in whole) for table in whole or SOURCE_TABLES}
+    layouts = _TABLES | {"holds": _TABLES["holds"]._replace(schema=row_format.columns)}
+    queries = {table: _query(database, table, layouts[table], table in whole) for table in whole or SOURCE_TABLES}
     with closing(connect(spark, database)) as connection:
         connection.setAutoCommit(False)
         can_share = database.kind == "postgresql"
         snapshot = share_snapshot(connection, queries) if can_share else _copy_snapshot(connection, queries, database)
         with snapshot as (pinned, options):
-            yield {table: _read(spark, database, table, query, options) for table, query in pinned.items()}
+            yield {table: _read(spark, database, layouts[table], query, options) for table, query in pinned.items()}
 
 
 def connect(spark: SparkSession, database: Database) -> JavaObject:
@@ -139,9 +140,9 @@ def _run_transaction(connection: JavaObject, statements: list[str]) -> None:
         raise
 
 
-def _query(database: Database, table: str, whole: bool) -> str:
+def _query(database: Database, table: str, layout: _SourceTable, whole: bool) -> str:
     """The rows to extract. The database itself leaves out those that a refresh does not use."""
-    schema, key, referred_to_by = _TABLES[table]
+    schema, key, referred_to_by = layout
     select = f"SELECT {', '.join(schema.names)} FROM"
     ready_holds = f"{database.remote_name('holds')} WHERE {_IS_READY}"
     if not whole and table == "holds":
@@ -152,8 +153,10 @@ def _query(database: Database, table: str, whole: bool) -> str:
     return f"{select} {database.remote_name(table)}"
 
 
-def _read(spark: SparkSession, database: Database, table: str, query: str, options: dict[str, str]) -> DataFrame:
-    schema, key, _ = _TABLES[table]
+def _read(
+    spark: SparkSession, database: Database, layout: _SourceTable, query: str, options: dict[str, str]
+) -> DataFrame:
+    schema, key, _ = layout
     # Ids come in a few dense clusters, one per record type, so equal ranges would leave most
     # readers idle. Remainders share the rows out evenly, each to exactly one reader.
     reader_no = f"ABS(MOD(COALESCE({key}, 0), {database.connections}))"

@@ -1,13 +1,16 @@
 """A folder of input tables."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from holdlog import schemas
+from holdlog.functions.holds import RowFormat
+from holdlog.storage.commits import CommitLog
 from holdlog.storage.files import Folder
-from holdlog.storage.table import read_table
+from holdlog.storage.table import Table, read_table
 
 
 @dataclass(frozen=True)
@@ -28,16 +31,17 @@ class Dataset:
 
     spark: SparkSession
     folder: str
+    row_format: RowFormat = RowFormat()
 
     @property
     def holds(self) -> DataFrame:
         """The open holds, one row each."""
-        return self._read("holds", schemas.HOLDS)
+        return self._read_source("holds", self.row_format.columns)
 
     @property
     def polls(self) -> DataFrame:
         """Copies of the hold table, stamped by run. Rows may come twice or late."""
-        return self._read("hold_polls", schemas.POLLS)
+        return self._read("hold_polls", schemas.struct_of(schemas.POLLS, self.row_format.further_columns))
 
     @property
     def runs(self) -> DataFrame:
@@ -52,17 +56,17 @@ class Dataset:
     @property
     def records(self) -> DataFrame:
         """Type and number of every patron, item, volume and title."""
-        return self._read("record_metadata", schemas.RECORDS)
+        return self._read_source("record_metadata", schemas.RECORDS)
 
     @property
     def items(self) -> DataFrame:
         """The present shelf and last check-in terminal of every copy."""
-        return self._read("item_record", schemas.ITEMS)
+        return self._read_source("item_record", schemas.ITEMS)
 
     @property
     def groups(self) -> DataFrame:
         """Check-in terminals. A code may be listed more than once."""
-        return self._read("statistic_groups", schemas.GROUPS)
+        return self._read_source("statistic_groups", schemas.GROUPS)
 
     @property
     def locations(self) -> DataFrame:
@@ -74,6 +78,21 @@ class Dataset:
         """The numbered lines of a location file that is yet to be loaded."""
         return self._read("location_lines", schemas.LINES)
 
+    @property
+    def travel_times(self) -> DataFrame:
+        """Driving minutes from one location to another. Pairs may be missing or listed more than once."""
+        return self._read("travel_times", schemas.TRAVEL_TIMES)
+
+    @property
+    def vans(self) -> DataFrame:
+        """The courier fleet. A van without a positive capacity is out of service."""
+        return self._read("vans", schemas.VANS)
+
+    @property
+    def extracts(self) -> CommitLog:
+        """Its bookmark is the last extract that is complete. The source tables are read as of that one."""
+        return CommitLog(Folder(self.spark, f"{self.folder}/_extracts"))
+
     @property
     def catalog(self) -> Catalog:
         return Catalog(self.records, self.items, self.groups)
@@ -86,5 +105,14 @@ class Dataset:
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
+    @cached_property
+    def _extract_no(self) -> int | None:
+        return self.extracts.bookmark()
+
+    def _read_source(self, table: str, schema: StructType) -> DataFrame:
+        if self._extract_no is None:
+            return self._read(table, schema)
+        return Table(self.spark, self.path(table), schema).read(before=self._extract_no + 1)
+
     def _read(self, table: str, schema: StructType) -> DataFrame:
         return read_table(self.spark, self.path(table), schema)

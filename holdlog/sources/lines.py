@@ -1,26 +1,40 @@
 """Text files whose line order matters."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from holdlog.storage.files import Folder
 from holdlog.storage.workspace import checkpoint
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """`line_no` (from 1) and `line` of a text file, or of a folder's files in name order.
 
     Only a line feed ends a line. Each file split is numbered by its own task and then shifted by
-    the sizes of the splits before it.
+    the sizes of the splits before it. Spark's reader drops a U+FEFF at the start of a file, so it is put back.
     """
     text = spark.read.schema("line string").text(path, lineSep="\n")
     lines = checkpoint(
         text.select(
             "line",
+            F.col("_metadata.file_name").isin(_names_of_marked_files(text)).alias("is_marked"),
             F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("position"),
         )
     )
     splits = lines.groupBy("split").agg(F.count("*").alias("size"), F.max("position").alias("end"))
     last_line_no = F.sum("size").over(Window.orderBy("split"))
-    shifts = splits.select("split", (last_line_no - F.col("end")).alias("shift"))
-    return lines.join(shifts, "split").select((F.col("position") + F.col("shift")).alias("line_no"), "line")
+    shifts = splits.withColumn("shift", last_line_no - F.col("end"))
+    opens_file = (F.col("split.file_block_start") == 0) & (F.col("position") == F.col("end") - F.col("size") + 1)
+    line = F.concat(F.when(F.col("is_marked") & opens_file, _BYTE_ORDER_MARK).otherwise(""), "line").alias("line")
+    return lines.join(shifts, "split").select((F.col("position") + F.col("shift")).alias("line_no"), line)
+
+
+def _names_of_marked_files(text: DataFrame) -> list[str]:
+    mark, files = _BYTE_ORDER_MARK.encode(), [uri.rpartition("/") for uri in text.inputFiles()]
+    spark = text.sparkSession
+    return [name for folder, _, name in files if Folder(spark, unquote(folder)).read(unquote(name), len(mark)) == mark]

@@ -2,11 +2,14 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# The paths that this process has made. Nothing outside them is ever removed.
+_own_paths: set[str] = set()
+
 
 class Folder:
     """A folder, which need not exist yet, named by a path or URI."""
@@ -32,28 +35,72 @@ class Folder:
         """The sorted names of the folder's entries; none if it is missing."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._root))
+        # The paths come over as one text, since a call to the JVM per entry would take far longer.
+        paths = self._hadoop.FileUtil.stat2Paths(self._fs.listStatus(self._root))
+        joined = getattr(self._spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
+
+    def modified_at(self, name: str) -> float | None:
+        """When an entry was last changed, in epoch seconds; None if there is none of that name."""
+        entry = self._entry(name)
+        return self._fs.getFileStatus(entry).getModificationTime() / 1000 if self._fs.exists(entry) else None
 
     def touch(self, name: str) -> None:
         """Create an empty file; fail if it is there already."""
-        self._fs.create(self._entry(name), False).close()
+        self.write(name, b"")
+
+    def write(self, name: str, content: bytes) -> None:
+        """Create a small file; fail if it is there already."""
+        with closing(self._fs.create(self._entry(name), False)) as file:
+            file.write(content)
+
+    def read(self, name: str, at_most: int = 2**30) -> bytes:
+        with closing(self._fs.open(self._entry(name))) as file:
+            return bytes(file.readNBytes(at_most))
 
     def publish(self, draft: str, name: str) -> None:
         """Rename the file `draft` to `name`, so that readers never see half of it."""
-        rename = getattr(self._hadoop, "Options$Rename")
-        options = self._spark.sparkContext._gateway.new_array(rename, 1)
-        options[0] = rename.OVERWRITE
-        context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._conf)
-        context.rename(self._entry(draft), self._entry(name), options)
+        self._rename(draft, name, "OVERWRITE")
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Rename an entry; fail if the new name is taken."""
+        self._rename(name, new_name, "NONE")
+
+    def new_name(self, prefix: str) -> str:
+        """A name for an entry that this process is about to make, and so may remove again."""
+        return self.as_own(f"{prefix}{uuid.uuid4().hex[:12]}")
+
+    def as_own(self, name: str) -> str:
+        """Note that this process makes the entry `name`; fail if it is there already."""
+        if self.modified_at(name) is not None:
+            raise FileExistsError(f"{self.path}/{name} is there already")
+        _own_paths.add(f"{self.path}/{name}")
+        return name
+
+    def remove_own(self, name: str) -> bool:
+        """Remove an entry if this process made it, or the subfolder that it lies in. Returns whether it did."""
+        path = f"{self.path}/{name}"
+        if _own_paths.isdisjoint([path, f"{self.path}/{name.partition('/')[0]}"]) or ".." in name.split("/"):
+            return False
+        self._fs.delete(self._entry(name), True)
+        _own_paths.discard(path)
+        return True
 
     @contextmanager
     def scratch(self) -> Iterator[str]:
         """The name of a new hidden subfolder, which is removed again on exit."""
-        name = f"_scratch-{uuid.uuid4().hex}"
+        name = self.new_name("_scratch-")
         try:
             yield name
         finally:
-            self._fs.delete(self._entry(name), True)
+            self.remove_own(name)
+
+    def _rename(self, name: str, new_name: str, mode: str) -> None:
+        rename = getattr(self._hadoop, "Options$Rename")
+        options = self._spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = getattr(rename, mode)
+        context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._conf)
+        context.rename(self._entry(name), self._entry(new_name), options)
 
     def _entry(self, name: str) -> JavaObject:
         return self._fs.makeQualified(self._hadoop.Path(self._root, name))

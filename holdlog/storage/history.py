@@ -1,5 +1,6 @@
 """The stored history: large writes that are arranged by week, followed by the small appends since."""
 
+from collections.abc import Sequence
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,20 +8,68 @@ from pyspark.sql import functions as F
 
 from holdlog import schemas
 from holdlog.functions.weeks import iso_week_columns
-from holdlog.storage.table import Commit, Table
+from holdlog.storage.commits import Commit
+from holdlog.storage.table import Table
+from holdlog.storage.workspace import materialize
 
 _WEEK = schemas.struct_of(iso_year=schemas.INT, iso_week=schemas.INT)
 
 
 class HistoryTable(Table):
-    """The table of logged versions, one row per fingerprint."""
+    """The table of logged versions, one row per fingerprint.
+
+    Its files also say which rows were `_imported` from an earlier log, whose stamps are final. That
+    flag follows a row through every rewrite, and only `read_with_files` shows it.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, schemas.HISTORY)
+        super().__init__(spark, path, schemas.struct_of(schemas.HISTORY, _imported=schemas.BOOLEAN))
+
+    @classmethod
+    def existing(cls, spark: SparkSession, path: str) -> "HistoryTable":
+        history = cls(spark, path)
+        if history.version is None:
+            raise FileNotFoundError(f"there is no stored history at {path}")
+        return history
 
     def create_if_missing(self) -> None:
         if self.version is None:
-            self.replace(self.read())
+            self.start_from(self.read())
+
+    def start_from(self, versions: DataFrame) -> None:
+        if self.version is not None:
+            raise FileExistsError(f"there is a history at {self.folder.path} already")
+        self.replace(versions.withColumn("_imported", F.lit(True)))
+
+    def append(self, rows: DataFrame, version: int | None = None) -> None:
+        super().append(rows.withColumn("_imported", F.lit(False)), version)
+
+    def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
+        return super().read_commits(commits).drop("_imported")
+
+    def read_after(self, version: int | None) -> DataFrame:
+        """Every row that was added or changed after `version`, and those that were rewritten along with them."""
+        return self.read_commits(self.commits_after(version))
+
+    def amend(self, amendments: DataFrame, zone: str | None = None) -> None:
+        """Give some rows new values, rewriting only the files that hold them. Without any, nothing is written.
+
+        `amendments` has one row per `hash_row`, with its `_file` and the columns to set. With a `zone`, the
+        new files of an arranged history are arranged too.
+        """
+        amendments = materialize(amendments)
+        files = [row._file for row in amendments.select("_file").distinct().collect()]
+        if not files:
+            return
+        columns = amendments.drop("hash_row", "_file").columns
+        new_values = amendments.select("hash_row", F.struct(*columns).alias("new"))
+        choices = {name: F.when(F.isnull("new"), F.col(name)).otherwise(F.col("new")[name]) for name in columns}
+        stored = self.read_with_files(self.commits()).where(F.col("_file").isin(files))
+        rows = stored.join(new_values, "hash_row", "left").withColumns(choices)
+        if zone is not None and self.arranged_and_loose()[0]:
+            self.revise(files, _by_week(rows, zone), _WEEK.names)
+        else:
+            self.revise(files, rows)
 
     def arranged_and_loose(self) -> tuple[list[Commit], list[Commit]]:
         """The leading writes that have a folder per ISO week, and the writes after them."""
@@ -29,18 +78,11 @@ class HistoryTable(Table):
         return arranged, commits[len(arranged) :]
 
     def arrange_loose_writes(self, zone: str) -> None:
-        """Merge the writes that are not arranged yet into one that is."""
-        _, loose = self.arranged_and_loose()
+        """Merge the writes since the last merge into one that is arranged."""
+        commits = self.commits()
+        loose = commits[len(list(takewhile(lambda commit: commit.is_merged, commits))) :]
         if loose:
-            self.merge(loose, _by_week(self.read_commits(loose), zone), _WEEK.names)
-
-    def replace_keeping_layout(self, rows: DataFrame, zone: str) -> None:
-        """Make `rows` the whole history, arranged by week if it was so before."""
-        arranged, _ = self.arranged_and_loose()
-        if arranged:
-            self.replace(_by_week(rows, zone), partition_by=_WEEK.names)
-        else:
-            self.replace(rows)
+            self.merge(loose, _by_week(self.read_with_files(loose), zone), _WEEK.names)
 
     def read_by_week(self, zone: str) -> DataFrame:
         """The rows with `iso_year` and `iso_week`; a filter on these opens only those weeks' folders.
@@ -53,11 +95,11 @@ class HistoryTable(Table):
             return recent
         # Without this option Spark refuses to find partitions under more than one root.
         reader = self.spark.read.option("ignoreInvalidPartitionPaths", True)
-        by_week = reader.schema(schemas.struct_of(self.schema, _WEEK)).parquet(*map(self.path_of, arranged))
-        return by_week.unionByName(recent)
+        by_week = reader.schema(schemas.struct_of(schemas.HISTORY, _WEEK)).parquet(*map(self.path_of, arranged))
+        return self._in_use(by_week).drop("_file").unionByName(recent)
 
     def _has_week_folders(self, commit: Commit) -> bool:
-        return any(name.startswith("iso_year=") for name in self.folder.child(commit.name).names())
+        return commit.is_merged or any(name.startswith("iso_year=") for name in self.folder.child(commit.name).names())
 
 
 def _by_week(rows: DataFrame, zone: str) -> DataFrame:

@@ -25,9 +25,14 @@ class KeyedTable:
         self._keys = keys
         self._changes = Table(spark, path, struct_of(schema, _version=BIGINT, _removed=BOOLEAN))
 
+    @property
+    def version(self) -> int | None:
+        """The number of the latest upsert; None before the first."""
+        return self._changes.version
+
     def has(self, version: int) -> bool:
         """Whether the upsert with this number is stored already."""
-        return self._changes.version is not None and version <= self._changes.version
+        return self._changes.has(version)
 
     def read(self) -> DataFrame:
         """The rows as they are now."""
@@ -66,5 +71,9 @@ class KeyedTable:
         flag = F.lit(False) if is_removal is None else is_removal
         self._changes.append(rows.withColumns({"_version": F.lit(version).cast("bigint"), "_removed": flag}), version)
 
+    def free_unused(self, retention_seconds: float) -> list[str]:
+        """See `Table.free_unused`."""
+        return self._changes.free_unused(retention_seconds)
+
     def _newest(self, changes: DataFrame) -> DataFrame:
         return keep_greatest(changes, self._keys, "_version").where(~F.col("_removed"))

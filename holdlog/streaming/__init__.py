@@ -2,6 +2,7 @@
 
 A job reads the columns `INPUT` of the Parquet files that appear in an inbox, and keeps its progress
 and its tables in one folder of its own. Rows of polls may land twice; a version must land once, as
-it does when `jobs.feed` delivers it. No row is too late, so there are no watermarks. Table writes
-are numbered by batch and work from the state before that batch, so a replay changes nothing.
+it does when `jobs.feed` delivers it, and may later be taken back and delivered with an earlier stamp.
+No row is too late, so there are no watermarks. Table writes are numbered by batch and work from the
+state before that batch, so a replay changes nothing.
 """

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from holdlog.operators.routes import ROUTE
-from holdlog.operators.versions import latest_versions, stamped_versions
+from holdlog.operators.versions import latest_versions
 from holdlog.schemas import HISTORY, subset
 from holdlog.storage.keyed import KeyedTable
+from holdlog.storage.ledger import VersionLedger
 from holdlog.streaming.runner import FIVE_MINUTES, read_inbox, start_batches
 
 INPUT = subset(
@@ -24,13 +25,14 @@ INPUT = subset(
 
 def start(spark: SparkSession, inbox: str, folder: str, interval_seconds: int | None = FIVE_MINUTES) -> StreamingQuery:
     """Let the versions that land in `inbox` compete with the stored ones of the same holds."""
-    table = _table(spark, folder)
+    ledger, table = VersionLedger(spark, f"{folder}/versions", INPUT), _table(spark, folder)
 
     def upsert(arrived: DataFrame, batch_id: int) -> None:
-        stored = table.look_up(arrived.select("hold_id"), before=batch_id)
-        table.upsert(latest_versions(stored.unionByName(arrived)), batch_id)
+        ledger.add(arrived, batch_id)
+        _, competing = ledger.last_change()
+        table.upsert(latest_versions(competing), batch_id)
 
-    return start_batches(stamped_versions(read_inbox(spark, inbox, INPUT)), upsert, folder, interval_seconds)
+    return start_batches(read_inbox(spark, inbox, INPUT), upsert, folder, interval_seconds)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,10 @@
 Time is cut into slots as long as the allowed gap, so all arrivals in a slot belong to one patron
 batch. Batches are then formed from slots, not from arrivals, and a patron with a huge number of
 holds puts only six rows a day through the window.
+
+A stored batch grows by adding to its counts, however long it has been open: only the arriving holds are
+sought among its earlier arrivals. It is counted afresh only when a late row joins it to another, or one of
+its versions is taken back.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,41 +14,46 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from holdlog.functions.clock import HOUR, time_slot
-from holdlog.operators.joins import join_by_key
+from holdlog.operators.joins import join_by_key, not_below
 from holdlog.operators.routes import PICKUP
 from holdlog.operators.versions import with_values
 from holdlog.schemas import BIGINT, HISTORY, struct_of, subset
 from holdlog.storage.keyed import KeyedTable
 from holdlog.storage.table import Table
 from holdlog.storage.workspace import materialize
-from holdlog.streaming.runner import FIVE_MINUTES, read_inbox, start_batches
+from holdlog.streaming.runner import FIVE_MINUTES, read_changes, start_batches
 
 GAP_SECONDS = 4 * HOUR
 
 INPUT = subset(HISTORY, "patron_record_id", PICKUP, "modified_epoch", "hold_id")
 
 _SHELF = ("patron_record_id", PICKUP)
+_BATCH = (*_SHELF, "batch_no")
 _BATCHES = struct_of(
     subset(HISTORY, *_SHELF), first_epoch=BIGINT, last_epoch=BIGINT, versions=BIGINT, distinct_holds=BIGINT
 )
 
 
 def start(spark: SparkSession, inbox: str, folder: str, interval_seconds: int | None = FIVE_MINUTES) -> StreamingQuery:
-    """Let the versions that land in `inbox` start, extend or join patron batches."""
-    arrivals = Table(spark, f"{folder}/arrivals", INPUT)
+    """Let the versions that land in `inbox` start, extend, join or split patron batches."""
+    arrivals = Table(spark, f"{folder}/arrivals", struct_of(INPUT, slot=BIGINT, change=BIGINT))
     batches = _table(spark, folder)
 
-    def update(versions: DataFrame, batch_id: int) -> None:
-        arrivals.append_batch(versions, batch_id)
-        arrived = arrivals.read_last_write()
+    def update(changes: DataFrame, batch_id: int) -> None:
+        arrivals.append_batch(_netted(changes.withColumn("slot", time_slot("modified_epoch", GAP_SECONDS))), batch_id)
+        arrived, earlier = arrivals.read_last_write(), arrivals.read(before=batch_id)
         within_reach = F.col("last_epoch") >= arrived.agg(F.min("modified_epoch") - GAP_SECONDS).scalar()
         stored = batches.look_up(arrived.select(*_SHELF), before=batch_id, key_range=within_reach)
         parts = materialize(_changed_parts(stored, arrived))
-        absorbed = parts.where(~F.col("is_new")).select(*_SHELF, "last_epoch")
-        changes = _join_parts(parts, arrivals.read()).unionByName(absorbed, allowMissingColumns=True)
-        batches.upsert(changes, batch_id, is_removal=F.col("versions").isNull())
-
-    usable = with_values(read_inbox(spark, inbox, INPUT), *_SHELF, "modified_epoch")
+        touched = parts.where(~F.col("is_new"))
+        if not touched.where("needs_recount").isEmpty():
+            arrived = materialize(_netted(arrived.unionByName(_within(earlier, touched.where("needs_recount")))))
+            parts = materialize(_changed_parts(touched.where(~F.col("needs_recount")), arrived))
+        absorbed = touched.select(*_SHELF, "last_epoch")
+        upserts = _join_parts(parts, arrived, earlier).unionByName(absorbed, allowMissingColumns=True)
+        batches.upsert(upserts, batch_id, is_removal=F.col("versions").isNull())
+
+    usable = with_values(read_changes(spark, inbox, INPUT), *_SHELF, "modified_epoch")
     return start_batches(usable, update, folder, interval_seconds)
 
 
@@ -53,52 +62,70 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
     return _table(spark, folder).read()
 
 
+def _netted(changes: DataFrame) -> DataFrame:
+    return changes.groupBy(*INPUT.names, "slot").agg(F.sum("change").alias("change")).where(F.col("change") != 0)
+
+
 def _changed_parts(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The slots with new arrivals and the stored batches that they touch, each with its `batch_no`."""
-    slots = arrived.groupBy(*_SHELF, time_slot("modified_epoch", GAP_SECONDS).alias("slot")).agg(
+    """The slots with new arrivals and the stored batches that they touch, each with its `batch_no`.
+
+    `stored_span` is the time that the stored parts of that batch cover.
+    """
+    slots = arrived.groupBy(*_SHELF, "slot").agg(
         F.min("modified_epoch").alias("first_epoch"),
         F.max("modified_epoch").alias("last_epoch"),
-        F.count("*").alias("versions"),
-        F.count("hold_id").alias("distinct_holds"),
+        F.sum("change").alias("versions"),
+        F.bool_or(F.col("change") < 0).alias("retracts"),
         F.lit(True).alias("is_new"),
     )
-    in_order = Window.partitionBy(*_SHELF).orderBy("first_epoch", "is_new")
+    in_order, batch = Window.partitionBy(*_SHELF).orderBy("first_epoch", "is_new"), Window.partitionBy(*_BATCH)
     reach = F.max("last_epoch").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + GAP_SECONDS
-    continues = F.col("continues")
+    continues, is_stored = F.col("continues"), ~F.col("is_new")
     return (
-        stored.withColumn("is_new", F.lit(False))
-        .unionByName(slots.drop("slot"))
+        stored.select(*_BATCHES.names, F.lit(False).alias("is_new"))
+        .unionByName(slots, allowMissingColumns=True)
         .withColumn("continues", (F.col("first_epoch") <= reach).eqNullSafe(True))
         .withColumn("batch_no", F.count_if(~continues).over(in_order))
         .withColumn("is_continued", F.lead(continues).over(in_order))
         .where(F.col("is_new") | continues | F.col("is_continued"))
+        .withColumn("needs_recount", (F.count_if(is_stored).over(batch) > 1) | F.bool_or("retracts").over(batch))
+        .withColumn("stored_span", F.max(F.when(is_stored, F.struct("first_epoch", "last_epoch"))).over(batch))
     )
 
 
-def _join_parts(parts: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The batches that the parts add up to. Only those with several holds can have counted one twice."""
-    totals = parts.groupBy(*_SHELF, "batch_no").agg(
-        F.min("first_epoch").alias("first_epoch"),
-        F.max("last_epoch").alias("last_epoch"),
-        F.sum("versions").alias("versions"),
-        F.sum("distinct_holds").alias("distinct_holds"),
-    )
-    is_certain = F.col("distinct_holds") <= 1
-    return totals.where(is_certain).drop("batch_no").unionByName(_recount(totals.where(~is_certain), arrivals))
+def _within(earlier: DataFrame, stored: DataFrame) -> DataFrame:
+    """The earlier arrivals that the stored batches consist of."""
+    slots = F.sequence(time_slot("first_epoch", GAP_SECONDS), time_slot("last_epoch", GAP_SECONDS))
+    covered = materialize(stored.select(*_SHELF, F.explode(slots).alias("slot")))
+    return join_by_key(earlier.where(not_below("slot", covered)), covered, covered.columns, "left_semi")
 
 
-def _recount(spans: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Count the spans' arrivals afresh, since distinct holds cannot be added up."""
-    slots = F.sequence(time_slot("first_epoch", GAP_SECONDS), time_slot("last_epoch", GAP_SECONDS))
-    covered = materialize(spans.select(*_SHELF, "first_epoch", "last_epoch", F.explode(slots).alias("slot")))
+def _join_parts(parts: DataFrame, arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The batches that the parts add up to. Each has one stored part at most."""
+    slots = parts.where("is_new").select(*_BATCH, "slot", "stored_span.*")
+    placed = join_by_key(with_values(arrived, "hold_id"), slots, [*_SHELF, "slot"], "inner")
+    holds = materialize(placed.select(*_BATCH, "hold_id", "first_epoch", "last_epoch").distinct())
+    fresh = holds.join(_repeats(with_values(holds, "first_epoch"), earlier), [*_BATCH, "hold_id"], "left_anti")
     return (
-        arrivals.where(F.col("modified_epoch") >= covered.agg(F.min("first_epoch")).scalar())
-        .withColumn("slot", time_slot("modified_epoch", GAP_SECONDS))
-        .transform(join_by_key, covered, [*_SHELF, "slot"], "inner")
-        .groupBy(*_SHELF, "first_epoch", "last_epoch")
-        .agg(F.count("*").alias("versions"), F.count_distinct("hold_id").alias("distinct_holds"))
+        parts.unionByName(fresh.select(*_BATCH, F.lit(1).alias("distinct_holds")), allowMissingColumns=True)
+        .groupBy(*_BATCH)
+        .agg(
+            F.min("first_epoch").alias("first_epoch"),
+            F.max("last_epoch").alias("last_epoch"),
+            F.sum("versions").alias("versions"),
+            F.zeroifnull(F.sum("distinct_holds")).alias("distinct_holds"),
+        )
     )
 
 
+def _repeats(holds: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The arriving holds that their stored batch has counted already. Ids rise, so Parquet skips older arrivals."""
+    stamp = F.col("modified_epoch")
+    recent = earlier.where(not_below("hold_id", holds) & (stamp >= holds.agg(F.min("first_epoch")).scalar()))
+    is_in_batch = stamp.between(F.col("first_epoch"), F.col("last_epoch"))
+    met = join_by_key(recent, holds, [*_SHELF, "hold_id"], "inner", is_in_batch)
+    return met.groupBy(*_BATCH, "hold_id").agg(F.sum("change").alias("versions")).where(F.col("versions") > 0)
+
+
 def _table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/patron_batches", _BATCHES, ["last_epoch", *_SHELF])

@@ -1,17 +1,14 @@
 """The refresh as a continuous job: polls of the hold table flow into the stored history."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from holdlog.functions.holds import is_ready
+from holdlog.jobs.refresh import log_polls
 from holdlog.jobs.runlog import logged_run
-from holdlog.operators.snapshot import history_rows, polled_versions
-from holdlog.schemas import HOLDS, POLLS, subset
-from holdlog.sources.dataset import Catalog, Dataset
+from holdlog.schemas import HOLDS, POLLS, struct_of, subset
+from holdlog.sources.dataset import Dataset
 from holdlog.storage.history import HistoryTable
-from holdlog.storage.table import written_since
-from holdlog.storage.workspace import materialize
 from holdlog.streaming.runner import FIVE_MINUTES, read_inbox, start_batches
 
 INPUT = subset(POLLS, "run_epoch", *HOLDS.names)
@@ -24,38 +21,11 @@ def start(
 
     def log_batch(polls: DataFrame, batch_id: int) -> None:
         with logged_run(f"refresh batch {batch_id}"):
-            log_polls(polls, source.catalog, HistoryTable(source.spark, history_path))
-
-    return start_batches(read_inbox(source.spark, inbox, INPUT).where(is_ready()), log_batch, folder, interval_seconds)
-
-
-def log_polls(polls: DataFrame, catalog: Catalog, history: HistoryTable) -> None:
-    """Add the polls' unseen versions, in one write that can be repeated without effect.
-
-    A late row may show that a logged version is older than its stamp. The appends from that version
-    on are then rewritten with the earlier stamp. The history's first write, which is what was
-    imported or last rewritten as a whole, is final.
-    """
-    history.create_if_missing()
-    versions = materialize(polled_versions(polls))
-    new_rows = history_rows(versions, catalog, history.read())
-    sightings = versions.select("hash_row", F.col("modified_epoch").alias("seen_epoch"))
-    since = _first_misdated_write(history, sightings)
-    if since is None:
-        history.append(new_rows)
-        return
-    recent = history.read_commits([commit for commit in history.commits() if commit.since >= since])
-    earliest = F.least("modified_epoch", "seen_epoch")
-    redated = recent.join(sightings, "hash_row", "left").withColumn("modified_epoch", earliest).drop("seen_epoch")
-    history.replace(redated.unionByName(new_rows), since=since)
-
-
-def _first_misdated_write(history: HistoryTable, sightings: DataFrame) -> int | None:
-    appends = history.commits()[1:]
-    if not appends:
-        return None
-    # Unless some row is late, this bound lets Parquet skip every file.
-    may_be_misdated = F.col("modified_epoch") > sightings.agg(F.min("seen_epoch")).scalar()
-    logged = history.read_commits(appends).withColumn("since", written_since()).where(may_be_misdated)
-    misdated = logged.join(sightings, "hash_row").where(F.col("seen_epoch") < F.col("modified_epoch"))
-    return misdated.agg(F.min("since")).first()[0]
+            log_polls(polls, source, HistoryTable(source.spark, history_path))
+
+    return start_batches(ready_rows(source, inbox), log_batch, folder, interval_seconds)
+
+
+def ready_rows(source: Dataset, inbox: str) -> DataFrame:
+    """The ready holds of the polls in `inbox`, with all the columns that the source has, as a stream."""
+    return read_inbox(source.spark, inbox, struct_of(INPUT, source.row_format.further_columns)).where(is_ready())

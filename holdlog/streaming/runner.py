@@ -3,9 +3,11 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from holdlog.schemas import CHANGES, subset
 from holdlog.storage.keyed import KeyedTable
 from holdlog.storage.workspace import temporary_work
 
@@ -18,6 +20,12 @@ def read_inbox(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame
     return spark.readStream.schema(schema).option("maxFileAge", "36500d").parquet(inbox)
 
 
+def read_changes(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
+    """The versions that land in `inbox`, each with its `change`: 1, or -1 if it is taken back."""
+    landed = read_inbox(spark, inbox, subset(CHANGES, *schema.names, "change"))
+    return landed.withColumn("change", F.coalesce("change", F.lit(1)))
+
+
 def start_batches(
     stream: DataFrame,
     on_batch: Callable[[DataFrame, int], None],

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from holdlog.functions.holds import is_transfer
+from holdlog.functions.numbers import sum_if
 from holdlog.operators.routes import PICKUP, ROUTE
 from holdlog.schemas import BIGINT, HISTORY, STRING, struct_of, subset
 from holdlog.storage.keyed import KeyedTable
-from holdlog.streaming.runner import FIVE_MINUTES, read_inbox, start_upserts
+from holdlog.streaming.runner import FIVE_MINUTES, read_changes, start_upserts
 
 INPUT = subset(HISTORY, "modified_epoch", *ROUTE)
 
@@ -17,22 +18,22 @@ _SCHEMA = struct_of(window_start_epoch=BIGINT, pickup_location_code=STRING, vers
 
 def start(spark: SparkSession, inbox: str, folder: str, interval_seconds: int | None = FIVE_MINUTES) -> StreamingQuery:
     """Count the versions that land in `inbox`. The state grows by four rows a day per location."""
-    counts = rolling_counts(read_inbox(spark, inbox, INPUT))
+    counts = rolling_counts(read_changes(spark, inbox, INPUT))
     return start_upserts(counts, _table(spark, folder), folder, interval_seconds)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
     """The counts so far, including those of windows that are still open."""
-    return _table(spark, folder).read()
+    return _table(spark, folder).read().where(F.col("versions") > 0)
 
 
-def rolling_counts(versions: DataFrame) -> DataFrame:
+def rolling_counts(changes: DataFrame) -> DataFrame:
     """`versions` and `transfers` per location in 24-hour windows that start every six hours."""
     window = F.window(F.timestamp_seconds("modified_epoch"), "24 hours", "6 hours")
     return (
-        versions.withColumn("window", window)
+        changes.withColumn("window", window)
         .groupBy(F.unix_seconds("window.start").alias("window_start_epoch"), PICKUP)
-        .agg(F.count("*").alias("versions"), F.count_if(is_transfer()).alias("transfers"))
+        .agg(F.sum("change").alias("versions"), sum_if(is_transfer(), "change").alias("transfers"))
     )
 
 

@@ -1,54 +1,71 @@
-"""How long each hold's first trip to the pickup shelf took, fed by a stream of polls."""
+"""How long each hold's first trip to the pickup shelf took, fed by a stream of polls.
+
+The state is one row per hold that was ever in transit. Ready sightings are only logged. They are read
+again when a late row moves a departure back, and then only those of the polls after it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from holdlog.functions.holds import IN_TRANSIT_STATUS, is_ready
+from holdlog.operators.joins import join_by_key
 from holdlog.operators.routes import PICKUP
+from holdlog.operators.versions import keep_first
 from holdlog.schemas import BIGINT, POLLS, STRING, struct_of, subset
 from holdlog.storage.keyed import KeyedTable
-from holdlog.streaming.runner import FIVE_MINUTES, read_inbox, start_upserts
+from holdlog.storage.table import Table
+from holdlog.storage.workspace import materialize
+from holdlog.streaming.runner import FIVE_MINUTES, read_inbox, start_batches
 
 INPUT = subset(POLLS, "run_epoch", "id", "status", PICKUP)
 
-_SCHEMA = struct_of(
-    hold_id=BIGINT, departed_epoch=BIGINT, pickup_location_code=STRING, arrived_epoch=BIGINT, transit_seconds=BIGINT
-)
+_SIGHTINGS = struct_of(hold_id=BIGINT, run_epoch=BIGINT, status=STRING, pickup_location_code=STRING)
+_TRIPS = struct_of(hold_id=BIGINT, departed_epoch=BIGINT, pickup_location_code=STRING, arrived_epoch=BIGINT)
 
 
 def start(spark: SparkSession, inbox: str, folder: str, interval_seconds: int | None = FIVE_MINUTES) -> StreamingQuery:
     """Pair departures with arrivals in the polls that land in `inbox`."""
-    trips = first_trips(read_inbox(spark, inbox, INPUT))
-    return start_upserts(trips, _table(spark, folder), folder, interval_seconds)
+    sightings, trips = Table(spark, f"{folder}/sightings", _SIGHTINGS), _table(spark, folder)
+
+    def update(polls: DataFrame, batch_id: int) -> None:
+        sightings.append_batch(polls.withColumnRenamed("id", "hold_id"), batch_id)
+        seen = sightings.read_last_write()
+        departures = materialize(_departures(trips.look_up(seen.select("hold_id"), before=batch_id), seen))
+        (moved_to,) = departures.where("is_new").agg(F.min("departed_epoch")).first()
+        if moved_to is not None:
+            # Unless some row is late, this bound lets Parquet skip every file.
+            seen = seen.union(sightings.read(before=batch_id).where(F.col("run_epoch") > moved_to))
+        trips.upsert(_changed_trips(departures, seen.where(is_ready())), batch_id)
+
+    polls = read_inbox(spark, inbox, INPUT).where((F.col("status") == IN_TRANSIT_STATUS) | is_ready())
+    return start_batches(polls, update, folder, interval_seconds)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
     """The trips so far; `arrived_epoch` and `transit_seconds` are null while a hold is under way."""
-    return _table(spark, folder).read()
+    return _table(spark, folder).read().withColumn("transit_seconds", F.col("arrived_epoch") - F.col("departed_epoch"))
+
 
+def _departures(stored: DataFrame, seen: DataFrame) -> DataFrame:
+    """Each hold's first trip. It `is_new` if these sightings show the hold in transit earlier than was known."""
+    in_transit = seen.where(F.col("status") == IN_TRANSIT_STATUS)
+    new = in_transit.select("hold_id", F.col("run_epoch").alias("departed_epoch"), PICKUP, F.lit(True).alias("is_new"))
+    both = stored.withColumn("is_new", F.lit(False)).unionByName(new, allowMissingColumns=True)
+    return keep_first(both, ["hold_id"], "departed_epoch", "is_new")
 
-def first_trips(polls: DataFrame) -> DataFrame:
-    """Per hold, the first poll that shows it in transit and the first after that to show it ready.
 
-    A late row can move the departure back past any sighting, so the state keeps all the stamps at
-    which a hold was ready: one number per run at most.
-    """
-    is_in_transit = F.col("status") == IN_TRANSIT_STATUS
-    departed = F.col("departure.run_epoch")
-    arrived = F.array_min(F.filter("ready_epochs", lambda epoch: epoch > departed))
+def _changed_trips(departures: DataFrame, ready: DataFrame) -> DataFrame:
+    is_afterwards = F.col("run_epoch") > F.col("departed_epoch")
+    afterwards = join_by_key(ready.select("hold_id", "run_epoch"), departures, ["hold_id"], "inner", is_afterwards)
+    arrivals = afterwards.groupBy("hold_id").agg(F.min("run_epoch").alias("first_ready"))
+    arrived = F.least("arrived_epoch", "first_ready")
     return (
-        polls.where(is_in_transit | is_ready())
-        .groupBy(F.col("id").alias("hold_id"))
-        .agg(
-            F.min(F.when(is_in_transit, F.struct("run_epoch", PICKUP))).alias("departure"),
-            F.collect_set(F.when(is_ready(), F.col("run_epoch"))).alias("ready_epochs"),
-        )
-        .where(departed.isNotNull())
-        .select("hold_id", departed.alias("departed_epoch"), f"departure.{PICKUP}", arrived.alias("arrived_epoch"))
-        .withColumn("transit_seconds", F.col("arrived_epoch") - F.col("departed_epoch"))
+        departures.join(arrivals, "hold_id", "left")
+        .where(F.col("is_new") | ~F.equal_null(arrived, "arrived_epoch"))
+        .withColumn("arrived_epoch", arrived)
     )
 
 
 def _table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/transit_times", _SCHEMA, ["hold_id"])
+    return KeyedTable(spark, f"{folder}/transit_times", _TRIPS, ["hold_id"])

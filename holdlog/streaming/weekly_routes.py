@@ -5,53 +5,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from holdlog.functions.weeks import week_start
-from holdlog.operators.routes import PICKUP, ROUTE
-from holdlog.operators.versions import latest_versions, with_values
-from holdlog.schemas import BIGINT, DATE, HISTORY, struct_of, subset
-from holdlog.storage.keyed import KeyedTable
+from holdlog.jobs.route_report import COUNTED_VERSIONS, PeriodReport, read_period_report
+from holdlog.operators.versions import latest_versions
 from holdlog.streaming.runner import FIVE_MINUTES, read_inbox, start_batches
 
-INPUT = subset(HISTORY, "hold_id", "modified_epoch", *ROUTE)
-
-_WEEKLY_HOLD = ("week_start", "hold_id")
-_WEEKLY_ROUTE = ("week_start", *ROUTE)
-_COUNTED_VERSIONS = struct_of(INPUT, week_start=DATE)
-_REPORT = struct_of(subset(HISTORY, *ROUTE), week_start=DATE, versions=BIGINT)
+INPUT = COUNTED_VERSIONS
 
 
 def start(
     spark: SparkSession, inbox: str, folder: str, zone: str, interval_seconds: int | None = FIVE_MINUTES
 ) -> StreamingQuery:
-    """Count the versions that land in `inbox`, and take back the counts of those they supersede."""
-    counted = KeyedTable(spark, f"{folder}/counted_versions", _COUNTED_VERSIONS, _WEEKLY_HOLD)
-    report = _report(spark, folder)
+    """Count the versions that land in `inbox`, and take back the counts of those they supersede or correct."""
 
-    def update(arrived: DataFrame, batch_id: int) -> None:
-        old = counted.look_up(arrived.select(*_WEEKLY_HOLD), before=batch_id)
-        counted.upsert(latest_versions(old.unionByName(arrived), "week_start"), batch_id)
-        new = counted.upserted(batch_id)
-        totals = _changed_totals(report.look_up(new.select("week_start"), before=batch_id), new, old)
-        report.upsert(totals, batch_id, is_removal=F.col("versions") == 0)
+    def newest_by_week(versions: DataFrame) -> DataFrame:
+        dated = versions.withColumn("week_start", week_start(F.col("modified_epoch"), zone))
+        return latest_versions(dated, "week_start")
 
-    dated = read_inbox(spark, inbox, INPUT).withColumn("week_start", week_start(F.col("modified_epoch"), zone))
-    return start_batches(with_values(dated, *_WEEKLY_HOLD), update, folder, interval_seconds)
+    report = PeriodReport(spark, folder, "week_start", newest_by_week)
+    return start_batches(read_inbox(spark, inbox, INPUT), report.update, folder, interval_seconds)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
     """`counted` per `week_start` and route so far; a route without a pickup location counts 0."""
-    counted = F.when(F.col(PICKUP).isNotNull(), F.col("versions")).otherwise(0)
-    return _report(spark, folder).read().select(*_WEEKLY_ROUTE, counted.alias("counted"))
-
-
-def _changed_totals(stored: DataFrame, added: DataFrame, retracted: DataFrame) -> DataFrame:
-    changes = added.withColumn("change", F.lit(1)).unionByName(retracted.withColumn("change", F.lit(-1)))
-    return (
-        stored.unionByName(changes, allowMissingColumns=True)
-        .groupBy(*_WEEKLY_ROUTE)
-        .agg(F.sum(F.coalesce("versions", "change")).alias("versions"), F.sum("change").alias("change"))
-        .where(F.col("change") != 0)
-    )
-
-
-def _report(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/route_counts", _REPORT, _WEEKLY_ROUTE)
+    return read_period_report(spark, folder, "week_start")

@@ -26,6 +26,8 @@ TABLES = {
     "statistic_groups": schemas.GROUPS,
     "locations": schemas.LOCATIONS,
     "location_lines": schemas.LINES,
+    "travel_times": schemas.TRAVEL_TIMES,
+    "vans": schemas.VANS,
 }
 
 PATRON, ITEM, TITLE = 100, 200, 300

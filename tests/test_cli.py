@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from holdlog.cli import main
-from holdlog.schemas import HISTORY, POLLS
+from holdlog.schemas import HISTORY, HOLDS, POLLS, STRING, struct_of
 from holdlog.settings import Settings
 from holdlog.sources.dataset import Dataset
 from tests.builders import CATALOG, ITEM, TABLES, ZONE, hold, local_epoch, poll, run, version, write_parquet
@@ -57,7 +57,21 @@ def test_upkeep_of_an_imported_log(holdlog, table, tmp_path, capsys):
         holdlog(line)
     assert_rows(table("deletions"), [(2, "status_changed", 5, 1, 9)])
     assert_rows(table("hold_history").select("hold_id", "deleted_epoch"), [(1, STAMP + 20), (2, STAMP + 10)])
-    assert [Path(line).exists() for line in capsys.readouterr().out.splitlines()] == [True, True]
+    assert [Path(line).is_file() for line in capsys.readouterr().out.splitlines()] == [True]
+    for line in ("list-unused --retention-hours 1", "erase", "list-unused"):
+        holdlog(line)
+    assert capsys.readouterr().out == ""
+
+
+def test_a_wider_source_is_refreshed_with_its_deletions(holdlog, tmp_path):
+    with Path("holdlog.toml").open("a") as settings:
+        settings.write('further_hold_columns = "shelf string"\n')
+    for stamp, holds in enumerate([[hold(1, shelf="A"), hold(2)], [hold(1, shelf="B")]]):
+        write_parquet(tmp_path / "tables" / "holds.parquet", struct_of(HOLDS, shelf=STRING), holds)
+        holdlog(f"refresh --track-deletions --run-epoch {stamp}")
+    holdlog("deletion-times --output ./times")
+    found = {(row["hold_id"], row["modified_epoch"], row["deleted_epoch"]) for row in written_rows("times")}
+    assert found == {("1", "1", ""), ("2", "0", "1")}
 
 
 def test_derived_tables_are_kept_in_the_data_folder(holdlog, table):

@@ -36,9 +36,11 @@ def test_local_time_follows_the_clock_changes(spark, zone):
     assert_rows(result, [(f"{time:%Y-%m-%d %H:%M:%S}", time.date(), time.hour) for time in times])
 
 
-def test_epochs_beyond_the_calendar_have_no_local_time(spark):
-    rows = frame(spark, "epoch bigint", zip([2**63 - 1, -(2**63), None]))
-    assert_rows(rows.select(clock.local_text(F.col("epoch"), ZONE)), [(None,)] * 3)
+@pytest.mark.parametrize("epoch", [2**63 - 1, -(2**63)])
+def test_an_epoch_beyond_all_timestamps_fails_instead_of_losing_its_date(spark, epoch):
+    rows = frame(spark, "epoch bigint", [(epoch,)])
+    with pytest.raises(Exception, match="overflow"):
+        rows.select(clock.local_date(F.col("epoch"), ZONE)).collect()
 
 
 def test_week_numbers_for_every_kind_of_year(spark):

@@ -7,17 +7,19 @@ from collections import Counter
 from contextlib import closing
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from holdlog.cli import main
-from holdlog.jobs.extract import extract_snapshot, stage_in_pages
+from holdlog.jobs.extract import extract_snapshot, publish_together, stage_in_pages
 from holdlog.operators.snapshot import ready_snapshot
-from holdlog.schemas import BIGINT, HISTORY, HOLDS, STRING, struct_of
+from holdlog.schemas import BIGINT, HISTORY, HOLDS, ITEMS, STRING, struct_of
 from holdlog.sources.database import SOURCE_TABLES, Database, connect, consistent_snapshot, share_snapshot
 from holdlog.sources.dataset import Dataset
 from holdlog.sources.sqlite import read_sqlite_table
 from tests.builders import frame, hold
 from tests.compare import assert_rows
+from tests.failures import stopped_at_write
 from tests.odd_tables import odd_tables
 
 
@@ -147,3 +149,27 @@ def test_sqlite_row_ids_may_be_sparse_and_its_types_loose(spark, tmp_path, rows)
         connection.execute("CREATE TABLE log (id INTEGER PRIMARY KEY, status INTEGER)")
         connection.executemany("INSERT INTO log VALUES (?, ?)", rows)
     assert_rows(read_sqlite_table(spark, str(tmp_path / "log.db"), "log", struct_of(id=BIGINT, status=STRING)), rows)
+
+
+def test_each_staged_file_holds_one_page(source, tmp_path):
+    staged = stage_in_pages(source.holds, str(tmp_path), 7)
+    files = [pq.read_table(path, partitioning=None)["page_no"] for path in tmp_path.rglob("*.parquet")]
+    assert all(len(pages) <= 7 and len(pages.unique()) == 1 for pages in files)
+    assert len(files) == staged.select("page_no").distinct().count() > 1
+
+
+def test_the_tables_of_an_extract_appear_together(spark, tmp_path):
+    def publish(number):
+        holds, items = frame(spark, HOLDS, [hold(number)]), frame(spark, ITEMS, [{"record_id": number}])
+        publish_together(Dataset(spark, str(tmp_path)), {"holds": holds, "item_record": items})
+
+    def published():
+        data = Dataset(spark, str(tmp_path))
+        return data.holds.first().id, data.items.first().record_id
+
+    publish(1)
+    with stopped_at_write(2):
+        publish(2)
+    assert published() == (1, 1)
+    publish(3)
+    assert published() == (3, 3)

@@ -32,3 +32,9 @@ def test_lines_keep_their_numbers_across_splits_and_files(spark, configure, tmp_
     for name, numbers in {"a.tsv": range(1, 30), "b.tsv": range(30, 2_000), "c.tsv": range(2_000, 2_010)}.items():
         (tmp_path / name).write_text("".join(f"{number}\n" for number in numbers))
     assert_rows(read_lines(spark, str(tmp_path)), [(number, str(number)) for number in range(1, 2_010)])
+
+
+def test_a_byte_order_mark_is_part_of_the_first_code(spark, tmp_path):
+    (tmp_path / "new names.tsv").write_text("\ufeffa\tMarked\na\tPlain\n", encoding="utf-8")
+    names = reload_locations(read_lines(spark, str(tmp_path / "new names.tsv")), str(tmp_path / "table"))
+    assert_rows(names, [("\ufeffa", "Marked"), ("a", "Plain")])

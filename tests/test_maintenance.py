@@ -1,9 +1,15 @@
-"""Compaction and the two ways of recording deletions."""
+"""Compaction, erasure and two ways of recording deletions."""
 
 import pyarrow.parquet as pq
 import pytest
 
-from holdlog.jobs.maintenance import compact_history, merge_deletions, record_deletions
+from holdlog.jobs.maintenance import (
+    PERSONAL_COLUMNS,
+    compact_history,
+    erase_patron_data,
+    merge_deletions,
+    record_deletions,
+)
 from holdlog.schemas import HISTORY, HOLDS, POLL_RUNS, POLLS
 from holdlog.storage.history import HistoryTable
 from tests.builders import ZONE, frame, hold, local_epoch, poll, run, version
@@ -68,6 +74,38 @@ def test_merging_marks_the_newest_versions_of_holds_that_left(spark, store, tmp_
     assert bool(arranged) == is_compacted
 
 
+def test_a_merge_rewrites_only_the_files_with_rows_to_mark_and_a_repeat_nothing(spark, store, tmp_path):
+    store(version(1, local_epoch("2025-01-06")), version(2, local_epoch("2025-01-13")))
+    compact_history(spark, str(tmp_path), ZONE)
+    stored = [set(tmp_path.rglob("*.parquet"))]
+    for _ in range(2):
+        merge_deletions(frame(spark, POLLS, [poll(10, 1)]), frame(spark, POLL_RUNS, [run(10)]), str(tmp_path), ZONE)
+        stored.append(set(tmp_path.rglob("*.parquet")))
+    assert [path.parent.name for path in stored[1] - stored[0]] == ["iso_week=3"]
+    assert stored[2] == stored[1]
+    by_week = HistoryTable(spark, str(tmp_path)).read_by_week(ZONE)
+    assert_rows(by_week.select("hold_id", "iso_week", "deleted_epoch"), [(1, 2, None), (2, 3, 10)])
+
+
+def test_erasure_leaves_no_file_with_the_patron_of_an_old_closed_hold(spark, store, tmp_path):
+    keys = {"old": (1, 99), "on the cut-off": (2, 100), "open": (3, 0), "unstamped": (4, None), "no id": (None, 0)}
+    store(*(version(*key, note=note, patron_record_id=7, patron_record_num=8) for note, key in keys.items()))
+    compact_history(spark, str(tmp_path), ZONE)
+    rest = HistoryTable(spark, str(tmp_path)).read().drop(*PERSONAL_COLUMNS).collect()
+    arguments = frame(spark, HOLDS, [hold(3, status="0")]), str(tmp_path), 100 + 86_400, 1, ZONE
+    with stopped_at_write():
+        erase_patron_data(*arguments)
+    assert HistoryTable(spark, str(tmp_path)).read().dropna(subset="note").count() == 5
+    for _ in range(2):
+        assert erase_patron_data(*arguments) == []
+        assert HistoryTable(spark, str(tmp_path)).version == 1
+    history, kept = HistoryTable(spark, str(tmp_path)).read(), [(7, 8, "on the cut-off"), (7, 8, "open")]
+    assert_rows(history.drop(*PERSONAL_COLUMNS), rest)
+    on_disk = spark.read.parquet(*map(str, tmp_path.glob("v*/**/*.parquet")))
+    for rows in (history, on_disk):
+        assert_rows(rows.select(*PERSONAL_COLUMNS), [*kept, *[(None, None, None)] * 3])
+
+
 def test_without_a_finished_poll_nothing_is_marked(spark, store, tmp_path):
     store(version(1, 1))
     runs = frame(spark, POLL_RUNS, [run(10, finished=False)])

@@ -48,6 +48,7 @@ def test_query_matches_its_statement(spark, request, name, folder):
 @pytest.mark.parametrize(
     "name",
     [
+        "erase_old_patron_data",
         "expired_on_shelf",
         "group_name_enrichment",
         "hold_field_changes",
@@ -63,6 +64,7 @@ def test_query_matches_its_statement(spark, request, name, folder):
         "poll_differences",
         "quarantine_ready_holds",
         "ready_snapshot",
+        "refresh_and_track_deletions",
         "refresh_preview",
         "reused_hold_ids",
         "shelf_occupancy",

@@ -2,17 +2,20 @@
 
 import logging
 import time
+from hashlib import md5
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from holdlog.functions.holds import RowFormat
 from holdlog.jobs.cycle import refresh_and_report
-from holdlog.jobs.refresh import import_history, refresh_history
-from holdlog.schemas import HISTORY
+from holdlog.jobs.maintenance import compact_history
+from holdlog.jobs.refresh import append_unseen, import_history, refresh_history
+from holdlog.schemas import HISTORY, STRING, struct_of
 from holdlog.sources.dataset import Dataset
 from holdlog.storage.history import HistoryTable
-from tests.builders import CATALOG, ITEM, frame, hold, version, write_dataset
+from tests.builders import CATALOG, ITEM, ZONE, frame, hold, instant, version, write_dataset, write_parquet
 from tests.compare import assert_rows, csv_rows
 from tests.failures import stopped_at_write
 
@@ -56,6 +59,54 @@ def test_stored_files_are_never_touched(refresh, tmp_path):
     assert stored and all(path.read_bytes() == content for path, content in stored.items())
 
 
+@pytest.fixture
+def writes_read(monkeypatch):
+    """The writes of the history that have been read since the list was cleared."""
+    read, commits_read = HistoryTable.read_with_files, []
+
+    def record_and_read(history, commits):
+        commits_read.extend(commits)
+        return read(history, commits)
+
+    monkeypatch.setattr(HistoryTable, "read_with_files", record_and_read)
+    return commits_read
+
+
+def test_a_refresh_reads_the_settled_history_only_for_what_may_be_in_it(spark, tmp_path, history_path, writes_read):
+    def reads_settled_part(run_epoch, *holds):
+        writes_read.clear()
+        source = Dataset(spark, write_dataset(tmp_path / str(run_epoch), holds=holds, **CATALOG))
+        append_unseen(source, HistoryTable(spark, history_path), run_epoch)
+        return any(commit.is_merged for commit in writes_read)
+
+    waiting, without_record = hold(1), hold(2, record_id=None)
+    reads_settled_part(10, waiting, hold(3, note="A"))
+    compact_history(spark, history_path, ZONE)
+    compacted = HistoryTable(spark, history_path).commits()
+    assert reads_settled_part(20, waiting, without_record)
+    assert not reads_settled_part(30, waiting, without_record)
+    assert HistoryTable(spark, history_path).commits() == compacted
+    assert not reads_settled_part(40, waiting, hold(3, note="B"))
+    assert reads_settled_part(50, waiting, hold(3, note="A"))
+    stored = HistoryTable(spark, history_path).read().select("hold_id", "note", "modified_epoch")
+    assert_rows(stored, [(1, None, 10), (3, "A", 10), (3, "B", 40)])
+
+
+@pytest.mark.parametrize(
+    ("zone", "placed"),
+    [(ZONE, "2025-01-01 22:04:05.25-05"), ("Asia/Kolkata", "2025-01-02 08:34:05.25+05:30")],
+)
+def test_a_further_column_alone_makes_a_version_and_the_zone_is_hashed(spark, tmp_path, history_path, zone, placed):
+    source = Dataset(spark, write_dataset(tmp_path, **CATALOG), RowFormat(struct_of(record_num=STRING), zone))
+    for run_epoch, value in enumerate(["x", "y z"]):
+        holds = [hold(1, placed_gmt=instant(1_735_787_045.25), record_num=value)]
+        write_parquet(tmp_path / "holds.parquet", source.row_format.columns, holds)
+        history = refresh_history(source, history_path, run_epoch)
+    texts = [f'(1,100,200,"{placed}",,,,,i,,,,,,,,,,{value})' for value in ("x", '"y z"')]
+    assert history.schema == HISTORY
+    assert_rows(history.select("hash_row", "record_num"), [(md5(text.encode()).hexdigest(), 2) for text in texts])
+
+
 def test_the_next_run_completes_a_stopped_first_load(spark, refresh, history_path):
     holds = [hold(1), hold(2)]
     with stopped_at_write(2):

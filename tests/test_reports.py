@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from holdlog.functions.weeks import Week
 from holdlog.operators.distributions import summarize
-from holdlog.reports import audits, holds, items, routes, shelves
+from holdlog.reports import holds, items, outages, routes, shelves
 from holdlog.schemas import HISTORY, LOCATIONS, POLL_RUNS, POLLS
 from tests.builders import ZONE, frame, local_epoch, poll, run, version
 from tests.compare import assert_rows
@@ -111,7 +111,7 @@ def test_the_rebuilt_log_shows_a_change_back(spark):
 
 def test_gaps_in_the_log_come_with_their_backlog(history_of):
     history = history_of(*(version(1, stamp) for stamp in (-5, 4, 13, 23, 23, 24, 70, None)))
-    assert_rows(audits.logging_gaps(history, 10), [(13, 23, 10, 2), (24, 70, 46, 1)])
+    assert_rows(outages.silences(history, 10), [(13, 23, 10, 2), (24, 70, 46, 1)])
 
 
 def test_percentiles_are_values_that_occur(spark):

@@ -6,8 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdlog.operators.joins import join_by_key
+from holdlog.operators.snapshot import needed_part, ready_versions, unseen_versions
 from holdlog.operators.versions import latest_versions
 from holdlog.plans import holds, refresh, routes, shelves
+from holdlog.sources.dataset import Dataset
+from holdlog.storage.workspace import materialize
 from tests.compare import assert_rows, physical_plan
 
 SIZE = 60_000
@@ -69,14 +72,35 @@ def test_a_weekly_report_reads_four_columns_and_skips_other_weeks(spark, sample_
     assert columns == {"hold_id", "modified_epoch", "s_location_code", "pickup_location_code"}
 
 
-@pytest.mark.parametrize(("query", "table"), [(refresh.refresh_preview, "holds"), (shelves.shelf_stays, "hold_polls")])
+def unseen_in_sample(spark, data_dir):
+    data = Dataset(spark, data_dir)
+    return unseen_versions(ready_versions(data.holds, F.lit(0)), data.history)
+
+
+@pytest.mark.parametrize(("query", "table"), [(unseen_in_sample, "holds"), (shelves.shelf_stays, "hold_polls")])
 def test_the_ready_filter_reaches_the_scan(spark, sample_dir, query, table):
     scans = scans_of(table, query(spark, sample_dir))
     assert scans and all("In(status, [b,i,j])" in scan for scan in scans)
 
 
 def test_a_small_refresh_only_scans_the_fingerprints_of_the_history(spark, sample_dir):
-    preview = refresh.refresh_preview(spark, sample_dir)
-    (scan,) = scans_of("hold_history", preview)
+    unseen = unseen_in_sample(spark, sample_dir)
+    (scan,) = scans_of("hold_history", unseen)
     assert scan.endswith("struct<hash_row:string>")
-    assert "hashpartitioning(hash_row" not in physical_plan(preview)
+    assert "hashpartitioning(hash_row" not in physical_plan(unseen)
+
+
+def test_a_few_new_holds_shuffle_no_catalog_table_that_is_too_large_to_broadcast(spark, configure, large_sample_dir):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    data = Dataset(spark, large_sample_dir)
+    needed = needed_part(data.catalog, materialize(ready_versions(data.holds, F.lit(0)).limit(20)))
+    for table in (needed.records, needed.items):
+        assert 0 < len(table.collect()) <= 40
+        assert "BroadcastHashJoin LeftSemi" in physical_plan(table)
+        assert "SortMergeJoin" not in physical_plan(table)
+
+
+def test_without_a_hot_hold_the_latest_versions_take_one_scan_and_one_shuffle(spark, unaided, sample_dir):
+    current = latest_versions(Dataset(spark, sample_dir).history)
+    assert len(scans_of("hold_history", current)) == 1
+    assert physical_plan(current).count("hashpartitioning(") == 1

@@ -1,5 +1,6 @@
 """Stored tables, CSV files and the shared work folder."""
 
+import shutil
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,7 +10,9 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from holdlog.schemas import BIGINT, STRING, struct_of
+from holdlog.storage.commits import Commit
 from holdlog.storage.csv_files import read_csv, write_csv_file
+from holdlog.storage.files import Folder
 from holdlog.storage.keyed import KeyedTable
 from holdlog.storage.table import ConcurrentWriteError, Table, read_table
 from holdlog.storage.workspace import checkpoint, materialize, shared_root, temporary_work
@@ -100,6 +103,63 @@ def test_unused_paths_name_only_what_was_superseded(open_table, rows_of, tmp_pat
     assert open_table().unused_paths() == [f"{tmp_path}/table/{old.name}", f"{tmp_path}/table/_commits/{old.name}"]
 
 
+def files_by_key(table):
+    return dict(table.read_with_files(table.commits()).select("key", "_file").collect())
+
+
+@pytest.mark.parametrize("merger_is_faster", [True, False])
+def test_a_merge_and_a_revision_that_overlap_lose_and_double_nothing(open_table, rows_of, merger_is_faster):
+    for key in range(2):
+        open_table().append(rows_of((key, "old")))
+    merger, writer = open_table(), open_table()
+    writes = [
+        partial(merger.merge, merger.commits(), merger.read()),
+        partial(writer.revise, [files_by_key(writer)[0]], rows_of((0, "new"))),
+    ]
+    for write in writes if merger_is_faster else reversed(writes):
+        write()
+    assert open_table().free_unused(0) == []
+    assert_rows(open_table().read(), [(0, "new"), (1, "old")])
+
+
+def test_a_retired_file_stays_retired_when_its_revision_is_merged(open_table, rows_of):
+    table = open_table()
+    table.append(rows_of((0, "old")))
+    table.revise([files_by_key(table)[0]], rows_of((0, "new")))
+    table.merge(table.commits()[1:], table.read_commits(table.commits()[1:]))
+    assert_rows(open_table().read(), [(0, "new")])
+
+
+def test_only_what_this_process_wrote_is_freed_and_only_after_the_retention(spark, open_table, rows_of, tmp_path):
+    Table(spark, str(tmp_path / "elsewhere"), SCHEMA).append(rows_of((1, "of an earlier run")))
+    shutil.copytree(tmp_path / "elsewhere", tmp_path / "table")
+    (foreign,) = open_table().commits()
+    for value in ("superseded", "live"):
+        open_table().replace(rows_of((1, value)))
+    assert open_table().free_unused(retention_seconds=3_600) == []
+    assert len(open_table().unused_paths()) == 4
+    left = [f"{tmp_path}/table/{foreign.name}", f"{tmp_path}/table/_commits/{foreign.name}"]
+    assert open_table().free_unused(retention_seconds=0) == open_table().unused_paths() == left
+    assert_rows(open_table().read(), [(1, "live")])
+
+
+def test_opening_a_table_lists_no_more_markers_after_a_year_than_after_a_month(open_table, tmp_path, monkeypatch):
+    def run_for(weeks):
+        for week in weeks:
+            versions = range(week * 2_016, (week + 1) * 2_016)
+            for name in [*(f"v{n}-{n}-0" for n in versions[::20]), f"v{versions[0]}-{versions[-1]}-merged_0"]:
+                marker = tmp_path / "table" / "_commits" / Commit.parse(name).marker
+                marker.parent.mkdir(parents=True, exist_ok=True)
+                marker.touch()
+        listed.clear()
+        assert len(open_table().commits()) == weeks[-1] + 1
+        return len(listed)
+
+    names, listed = Folder.names, []
+    monkeypatch.setattr(Folder, "names", lambda folder: listed.append(folder) or names(folder))
+    assert run_for(range(4)) >= run_for(range(4, 52))
+
+
 def test_a_folder_with_other_data_is_left_alone(spark, rows_of, tmp_path):
     (tmp_path / "notes.txt").write_text("not a table")
     table = Table(spark, str(tmp_path), SCHEMA)

@@ -2,12 +2,14 @@
 
 import datetime as dt
 import math
+from collections import Counter
 
 import pytest
 
-from holdlog.models.tours import plan_tours, site_volumes
+from holdlog.models.tours import plan_tours, site_volumes, with_drive_minutes
+from holdlog.operators.packing import pack
 from holdlog.plans.models import courier_tours
-from holdlog.schemas import HISTORY, LOCATIONS
+from holdlog.schemas import HISTORY, LOCATIONS, TRAVEL_TIMES
 from holdlog.sources.dataset import Dataset
 from tests.builders import ZONE, frame, local_epoch, version
 from tests.compare import assert_rows
@@ -37,6 +39,28 @@ def test_a_small_network_is_planned_as_by_hand(spark):
     )
 
 
+def test_sites_that_trade_only_with_the_depot_share_one_tour(spark):
+    volumes = {("hub", f"spoke{number}"): 1 for number in range(12)}
+    plan = plan_tours(history_of(spark, volumes), frame(spark, LOCATIONS, []), ZONE)
+    assert_rows(plan.groupBy("tour_code").count(), [("spoke0", 14)])
+
+
+def test_packing_fills_bins_first_fit_by_decreasing_size(spark):
+    sizes = dict(enumerate([7, 7, 7, 5, 5, 3, 3, 3, 2, 2, 2, 2, 1, 1]))
+    loads = Counter()
+    for item, bin_no in pack(frame(spark, "item bigint, size bigint", sizes.items()), 10).collect():
+        loads[bin_no] += sizes[item]
+    assert list(loads.values()) == [10] * 5
+
+
+def test_a_leg_takes_its_quickest_listed_drive_or_that_of_the_way_back(spark):
+    stops = [(None, "a", number, code) for number, code in enumerate(["hub", "a", "b", "hub"], 1)]
+    listed = [("hub", "a", 9), ("hub", "a", 5), ("hub", "a", 0), ("a", "hub", 2), ("b", "a", 7), ("a", "b", None)]
+    plan = frame(spark, "week_start date, tour_code string, stop_no int, code string", stops)
+    timed = with_drive_minutes(plan, frame(spark, TRAVEL_TIMES, listed))
+    assert_rows(timed.select("stop_no", "minutes"), [(1, 0), (2, 5), (3, 7), (4, None)])
+
+
 def test_codes_of_one_site_need_no_van(spark):
     names = frame(spark, LOCATIONS, [("a", "Main"), ("aw", "Main"), ("b", ""), ("c", "")])
     history = history_of(spark, {("a", "aw"): 1, ("a", "A "): 1, ("aw", "b"): 2, ("b", "c"): 3, ("b", None): 1})
@@ -63,7 +87,16 @@ def test_every_item_is_loaded_at_its_source_and_unloaded_at_its_pickup(spark, re
     assert plan.handed_over.sum() < 0.9 * between_outlying_sites
 
 
-def test_small_sites_share_the_tours_of_their_neighbours(spark, large_sample_dir):
+def test_small_sites_share_tours_and_the_plan_beats_naive_ones(spark, large_sample_dir):
     plan = courier_tours(spark, large_sample_dir).toPandas()
     fewest_possible = math.ceil((plan.code.nunique() - 1) / 12)
     assert plan.tour_code.nunique() <= fewest_possible + 1
+
+    # One naive plan drives to each site by itself; another serves twelve at a time, in the order of their codes.
+    data, depot = Dataset(spark, large_sample_dir), plan[plan.stop_no == 1].code.iloc[0]
+    volumes = site_volumes(data.history, data.locations, ZONE).toPandas()
+    outlying = volumes[(volumes.src != depot) & (volumes.dst != depot)]
+    place = {code: number for number, code in enumerate(sorted(set(plan.code) - {depot}))}
+    src, dst = outlying.src.map(place), outlying.dst.map(place)
+    assert len(plan) < 0.5 * 3 * (plan.code != depot).sum()
+    assert plan.handed_over.sum() < 0.8 * outlying.weight[(src // 12 != dst // 12) | (src > dst)].sum()
