@@ -10,6 +10,10 @@ import numpy as np
 
 _BATCH_ROWS = 256
 _LEARNING_RATE = 0.1
+# The share of features hidden in each step, so that one which often comes with another also learns to stand alone.
+_DROPOUT = 0.25
+# A feature that says nothing by itself may still matter in a pair.
+_LEAST_PAIR_SCALE = 0.1
 # Adam's rates of decay for the gradient's mean and its square.
 _MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.99
 
@@ -50,6 +54,7 @@ class FactorizationMachine:
         for step in range(1, steps + 1):
             batch = np.concatenate([random.choice(rows, _BATCH_ROWS // 2) for rows in classes])
             rows = np.unpackbits(packed_rows[batch], axis=1, count=len(scales))
+            rows &= random.random(rows.shape, np.float32) >= _DROPOUT
             gradients = model._gradients(rows, labels[batch], penalty / len(labels))
             rate = _LEARNING_RATE * (1 - step / steps) * (1 - _SQUARE_DECAY**step) ** 0.5 / (1 - _MEAN_DECAY**step)
             for parameter, gradient, mean, square in zip(parameters, gradients, means, squares):
@@ -58,14 +63,18 @@ class FactorizationMachine:
                 parameter -= rate * mean / (np.sqrt(square) + 1e-6)
         return model
 
+    @property
+    def pair_scales(self) -> np.ndarray:
+        return np.maximum(self.scales, _LEAST_PAIR_SCALE)
+
     def probabilities(self, rows: np.ndarray) -> np.ndarray:
         """The chance of label 1 for each row of zeros and ones."""
         return self._forward(rows.astype(np.float64))[0]
 
     def _forward(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The chances, and for the gradient each row's sum of factors and its squared length."""
-        factors = self.scales[:, None] * self.factors
-        sums, squared_length = rows @ factors, np.maximum(rows @ self.scales**2, 1)
+        factors = self.pair_scales[:, None] * self.factors
+        sums, squared_length = rows @ factors, np.maximum(rows @ self.pair_scales**2, 1)
         pairs = ((sums**2).sum(axis=1) - rows @ (factors**2).sum(axis=1)) / (2 * squared_length)
         log_odds = self.bias + rows @ (self.scales * self.weights) + pairs
         return (1 + np.tanh(log_odds / 2)) / 2, sums, squared_length
@@ -74,7 +83,7 @@ class FactorizationMachine:
         rows = rows.astype(np.float32)
         chances, sums, squared_length = self._forward(rows)
         errors = (chances - labels.astype(np.float32)) / len(rows)
-        pair_errors, scales = errors / squared_length, self.scales[:, None]
+        pair_errors, scales = errors / squared_length, self.pair_scales[:, None]
         own_part = (rows.T @ pair_errors)[:, None] * scales * self.factors
         by_factor = scales * (rows.T @ (pair_errors[:, None] * sums) - own_part) + decay * self.factors
         return errors.sum(keepdims=True), self.scales * (rows.T @ errors) + decay * self.weights, by_factor

@@ -13,7 +13,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdlog.llm.arrays import Words, bounds_of, distinct, hash_strings, letters_only, lists_of, map_texts, mix, owners
@@ -21,9 +21,9 @@ from holdlog.llm.corpus import id_and_text
 from holdlog.llm.factorization import FactorizationMachine
 from holdlog.storage.workspace import materialize
 
-_STEM_LETTERS = 4
-# The value of a term that by itself says nothing about the label. It may still matter in a pair.
-_LEAST_SCALE = 0.1
+_STEM_LETTERS = (3, 4, 5)
+# The value of a term that by itself seems to say nothing about the label.
+_LEAST_SCALE = 0.03
 _SCORED_AT_ONCE = 512
 
 
@@ -51,8 +51,8 @@ def fit_toxicity_model(
     max_examples: int = 20_000,
     max_terms: int = 4096,
     rank: int = 8,
-    steps: int = 1000,
-    penalty: float = 0.1,
+    steps: int = 600,
+    penalty: float = 0.3,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from the texts of `docs` whose `doc_id` has a `toxic` of 0 or 1 in `labels`.
@@ -108,7 +108,8 @@ def _vocabulary(examples: DataFrame, n_clean: int, n_toxic: int, max_terms: int)
     """The sorted terms to learn, and for each a scale: roughly the chance that its link with the label is real.
 
     A term's `evidence` is the log-likelihood ratio of its having a rate per label against one rate. Among
-    many terms some reach the logarithm of their number by luck, so that is where the chance is a half.
+    its `rivals`, the terms at least as frequent, some reach the logarithm of their number by luck, so that
+    is where the chance is a half.
     """
     terms = examples.select("toxic", F.explode(map_texts(F.col("text"), _distinct_terms, "array<long>")).alias("term"))
     counts = terms.groupBy("term").agg(F.count("*").alias("texts"), F.sum("toxic").alias("toxic"))
@@ -121,18 +122,24 @@ def _vocabulary(examples: DataFrame, n_clean: int, n_toxic: int, max_terms: int)
     evidence = (apart - log_likelihood(texts, n_clean + n_toxic)).alias("evidence")
     rated = materialize(counts.select("term", "texts", evidence))
     frequent, telling = (rated.orderBy(F.desc(by), "term").limit(max_terms // 2) for by in ("texts", "evidence"))
-    chance = (1 + F.tanh((F.col("evidence") - float(np.log1p(rated.count()))) / 2)) / 2
-    chosen = frequent.union(telling).select("term", F.greatest(chance, F.lit(_LEAST_SCALE)).alias("scale")).toArrow()
+    # One row per number of texts, so no more rows than there are examples.
+    rivals = rated.groupBy("texts").count().withColumn("rivals", F.sum("count").over(Window.orderBy(texts.desc())))
+    chance = (1 + F.tanh((F.col("evidence") - F.log1p("rivals")) / 2)) / 2
+    scale = F.greatest(chance, F.lit(_LEAST_SCALE)).alias("scale")
+    chosen = frequent.union(telling).join(F.broadcast(rivals), "texts").select("term", scale).toArrow()
     terms, places = np.unique(chosen["term"].to_numpy(), return_index=True)
     return terms, chosen["scale"].to_numpy()[places]
 
 
 def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes of each different word and of its stem, each word's place among those, and the texts' bounds."""
+    """The hashes of each different word and of its stems, each word's place among those, and the texts' bounds."""
     words = Words.of(letters_only(texts))
     different, places = distinct(words.spellings)
-    stems = pc.utf8_slice_codeunits(different.cast(pa.large_string()), 0, _STEM_LETTERS)
-    return np.column_stack([hash_strings(different), mix(hash_strings(stems))]).view(np.int64), places, words.bounds
+    hashes = [hash_strings(different)]
+    for letters in _STEM_LETTERS:
+        stems, stem_places = distinct(pc.utf8_slice_codeunits(different.cast(pa.large_string()), 0, letters))
+        hashes.append(mix(hash_strings(stems))[stem_places])
+    return np.column_stack(hashes).view(np.int64), places, words.bounds
 
 
 def _distinct_terms(texts: pa.Array) -> pa.ListArray:
