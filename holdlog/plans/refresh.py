@@ -68,6 +68,8 @@ def refresh_and_track_deletions(spark: SparkSession, data_dir: str) -> DataFrame
     """The current holds and their deletion times, after every archived poll has refreshed a copy of the history."""
     data, folder = Dataset(spark, data_dir), new_folder(spark, "tracking")
     history_path = copy_of_history(data)
+    # The versions alone are stored first, which is where a stop before the deletions leaves the job.
+    refresh.log_polls(data.polls, data, HistoryTable(spark, history_path))
     tracking.track_polls(data.polls, data.runs, data, history_path, folder)
     return tracked_holds(spark, history_path, folder)
 

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from holdlog import schemas
 from holdlog.functions.holds import RowFormat
+from holdlog.sources.database import SOURCE_TABLES
 from holdlog.storage.commits import CommitLog
 from holdlog.storage.files import Folder
 from holdlog.storage.table import Table, read_table
@@ -36,7 +37,7 @@ class Dataset:
     @property
     def holds(self) -> DataFrame:
         """The open holds, one row each."""
-        return self._read_source("holds", self.row_format.columns)
+        return self._read("holds", self.row_format.columns)
 
     @property
     def polls(self) -> DataFrame:
@@ -56,17 +57,17 @@ class Dataset:
     @property
     def records(self) -> DataFrame:
         """Type and number of every patron, item, volume and title."""
-        return self._read_source("record_metadata", schemas.RECORDS)
+        return self._read("record_metadata", schemas.RECORDS)
 
     @property
     def items(self) -> DataFrame:
         """The present shelf and last check-in terminal of every copy."""
-        return self._read_source("item_record", schemas.ITEMS)
+        return self._read("item_record", schemas.ITEMS)
 
     @property
     def groups(self) -> DataFrame:
         """Check-in terminals. A code may be listed more than once."""
-        return self._read_source("statistic_groups", schemas.GROUPS)
+        return self._read("statistic_groups", schemas.GROUPS)
 
     @property
     def locations(self) -> DataFrame:
@@ -100,7 +101,8 @@ class Dataset:
     def tables(self) -> dict[str, DataFrame]:
         """Every table in the folder by name, those that jobs keep there included, for ad hoc SQL."""
         entries = [entry for entry in Folder(self.spark, self.folder).names() if entry.endswith(".parquet")]
-        return {entry.removesuffix(".parquet"): read_table(self.spark, f"{self.folder}/{entry}") for entry in entries}
+        names = [entry.removesuffix(".parquet") for entry in entries]
+        return {name: self._read(name).drop("_imported") for name in names}
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
@@ -109,10 +111,7 @@ class Dataset:
     def _extract_no(self) -> int | None:
         return self.extracts.bookmark()
 
-    def _read_source(self, table: str, schema: StructType) -> DataFrame:
-        if self._extract_no is None:
-            return self._read(table, schema)
-        return Table(self.spark, self.path(table), schema).read(before=self._extract_no + 1)
-
-    def _read(self, table: str, schema: StructType) -> DataFrame:
+    def _read(self, table: str, schema: StructType | None = None) -> DataFrame:
+        if table in SOURCE_TABLES and self._extract_no is not None:
+            return Table(self.spark, self.path(table), schema).read(before=self._extract_no + 1)
         return read_table(self.spark, self.path(table), schema)

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from holdlog.operators import bloom
 from holdlog.operators.snapshot import unseen_versions
-from holdlog.schemas import HISTORY, subset
-from holdlog.storage.history import HistoryTable
+from holdlog.schemas import BIGINT, STRING, struct_of
+from holdlog.storage.history import CONFIRMED, SUMMARY, HistoryTable
 from holdlog.storage.table import Table
 from holdlog.storage.workspace import materialize
 
@@ -23,14 +23,13 @@ class FingerprintIndex:
         commits, spark, path = history.commits(), history.spark, history.folder.path
         self._history = history
         self._settled_until = max(commit.version for commit in commits if commit.is_merged or commit is commits[0])
-        self._summary = Table(spark, f"{path}/_summary", bloom.SCHEMA)
-        # Each compaction starts a new list, so that it stays about as long as the holds on the shelves.
-        self._confirmed = Table(spark, f"{path}/_confirmed/{self._settled_until}", subset(HISTORY, "hash_row"))
+        self._summary = Table(spark, f"{path}/{SUMMARY}", bloom.SCHEMA)
+        self._confirmed = Table(spark, f"{path}/{CONFIRMED}", struct_of(hash_row=STRING, settled_until=BIGINT))
 
     def unconfirmed(self, versions: DataFrame) -> DataFrame:
         """The versions that are neither in the recent appends nor confirmed earlier."""
         recent = self._history.read_after(self._settled_until).select("hash_row")
-        return unseen_versions(versions, recent.union(self._confirmed.read()))
+        return unseen_versions(versions, recent.union(self._confirmations()))
 
     def unseen(self, unconfirmed: DataFrame) -> DataFrame:
         """Those of the `unconfirmed` versions that the history lacks. The others are confirmed from now on."""
@@ -43,7 +42,8 @@ class FingerprintIndex:
         found = materialize(self._history.read_commits(settled).select("hash_row").join(asked, "hash_row", "left_semi"))
         if found.isEmpty():
             return unconfirmed
-        self._confirmed.append(found)
+        store = self._confirmed.replace if self._confirmations().isEmpty() else self._confirmed.append
+        store(found.withColumn("settled_until", F.lit(self._settled_until).cast("bigint")))
         return unconfirmed.join(found, "hash_row", "left_anti")
 
     def summarize(self) -> None:
@@ -51,6 +51,10 @@ class FingerprintIndex:
         if not self._summary.has(self._history.version):
             self._summary.replace(bloom.build_filter(self._history.read()), self._history.version)
 
+    def _confirmations(self) -> DataFrame:
+        """Each compaction starts a new list, so that it stays about as long as the holds on the shelves."""
+        return self._confirmed.read().where(F.col("settled_until") == self._settled_until).select("hash_row")
+
     def _may_be_summarized(self, asked: DataFrame) -> bool:
         if self._summary.version is None:
             return False

@@ -12,6 +12,9 @@ from holdlog.storage.commits import Commit
 from holdlog.storage.table import Table
 from holdlog.storage.workspace import materialize
 
+# Tables inside the history's folder, which `storage.fingerprints` keeps.
+SUMMARY, CONFIRMED = "_summary", "_confirmed"
+
 _WEEK = schemas.struct_of(iso_year=schemas.INT, iso_week=schemas.INT)
 
 
@@ -98,6 +101,11 @@ class HistoryTable(Table):
         by_week = reader.schema(schemas.struct_of(schemas.HISTORY, _WEEK)).parquet(*map(self.path_of, arranged))
         return self._in_use(by_week).drop("_file").unionByName(recent)
 
+    def _unused(self, retention_seconds: float) -> list[str]:
+        aids = {name: Table(self.spark, f"{self.folder.path}/{name}") for name in (SUMMARY, CONFIRMED)}
+        of_aids = [f"{name}/{entry}" for name, aid in aids.items() for entry in aid._unused(retention_seconds)]
+        return super()._unused(retention_seconds) + of_aids
+
     def _has_week_folders(self, commit: Commit) -> bool:
         return commit.is_merged or any(name.startswith("iso_year=") for name in self.folder.child(commit.name).names())
 
