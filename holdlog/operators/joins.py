@@ -44,8 +44,12 @@ def having_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def not_below(column: str, rows: DataFrame) -> Column:
-    """Whether `column` is at least its least value in `rows`. Parquet skips row groups by this."""
-    return F.col(column) >= rows.agg(F.min(column)).scalar()
+    """Whether `column` is at least its least value in `rows`. Parquet skips row groups by this.
+
+    The value is fetched at once, because a subquery that Spark merges with another no longer reaches the scan.
+    """
+    (least,) = rows.agg(F.min(column).cast("string")).first()
+    return F.col(column) >= F.lit(least).cast(rows.schema[column].dataType)
 
 
 def hot_keys_if_large(rows: DataFrame, keys: Sequence[str]) -> Column | None:

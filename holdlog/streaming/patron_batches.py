@@ -120,9 +120,9 @@ def _join_parts(parts: DataFrame, arrived: DataFrame, earlier: DataFrame) -> Dat
 
 def _repeats(holds: DataFrame, earlier: DataFrame) -> DataFrame:
     """The arriving holds that their stored batch has counted already. Ids rise, so Parquet skips older arrivals."""
-    stamp = F.col("modified_epoch")
-    recent = earlier.where(not_below("hold_id", holds) & (stamp >= holds.agg(F.min("first_epoch")).scalar()))
-    is_in_batch = stamp.between(F.col("first_epoch"), F.col("last_epoch"))
+    starts = holds.withColumnRenamed("first_epoch", "modified_epoch")
+    recent = earlier.where(not_below("hold_id", holds) & not_below("modified_epoch", starts))
+    is_in_batch = F.col("modified_epoch").between(F.col("first_epoch"), F.col("last_epoch"))
     met = join_by_key(recent, holds, [*_SHELF, "hold_id"], "inner", is_in_batch)
     return met.groupBy(*_BATCH, "hold_id").agg(F.sum("change").alias("versions")).where(F.col("versions") > 0)
 

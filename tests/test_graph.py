@@ -73,3 +73,10 @@ def test_clusters_around_a_hub_stay_within_their_size(spark):
     clusters = dict(graph.bounded_clusters(star, 3).collect())
     assert len(clusters) == 10
     assert max(Counter(clusters.values()).values()) == 3
+
+
+def test_clusters_are_merged_until_no_two_neighbours_fit_together(spark):
+    chain = frame(spark, "src int, dst int, weight bigint", [(n, n + 1, (n + 1) ** 3) for n in range(7)])
+    cluster = dict(graph.bounded_clusters(graph.undirected(chain), 2).collect())
+    sizes = Counter(cluster.values())
+    assert all(sizes[cluster[node]] + sizes[cluster[node + 1]] > 2 for node in range(7))

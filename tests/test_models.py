@@ -93,6 +93,12 @@ def test_unclaimed_holds_get_higher_risks(spark, large_sample_dir):
     assert (differences > 0).mean() > 0.68
 
 
+def test_a_regression_that_has_not_converged_gives_no_risks(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(unclaimed, "MAX_ITERATIONS", 2)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        models.predict_unclaimed_holds(spark, sample_dir)
+
+
 def test_every_hold_that_falls_due_later_gets_a_risk(spark, odd_dir):
     result = models.predict_unclaimed_holds(spark, odd_dir)
     expected = sql_rows(OUTCOMES, odd_dir)

@@ -174,3 +174,41 @@ def test_a_late_departure_moves_the_first_trip_back(spark, folder, deliver, lose
     lose_last_commit()
     deliver(start, poll(15, 1, status="t", pickup_location_code="b"), dying_at_write=1)
     assert_rows(transit_times.read(spark, folder), [(1, 15, "b", 20, 5), (2, 30, None, None, None)])
+
+
+@pytest.fixture
+def rows_scanned_by(configure, monkeypatch):
+    """A function that watches a step of a job. It returns a list of the Parquet rows that each call's result reads."""
+    configure({"spark.sql.adaptive.enabled": "false"})
+
+    def watch(job, name):
+        step, counts = getattr(job, name), []
+
+        def run_and_count(*inputs):
+            result = step(*inputs)
+            result.collect()
+            scans = result._jdf.queryExecution().executedPlan().collectLeaves()
+            metrics = [scans.apply(number).metrics().get("numOutputRows") for number in range(scans.size())]
+            counts.append(sum(metric.get().value() for metric in metrics if metric.isDefined()))
+            return result
+
+        monkeypatch.setattr(job, name, run_and_count)
+        return counts
+
+    return watch
+
+
+def test_a_hold_that_stays_ready_adds_no_state_and_no_reading(spark, folder, deliver, rows_scanned_by):
+    scanned = rows_scanned_by(transit_times, "_changed_trips")
+    for stamp in (10, 20, 30):
+        deliver(partial(transit_times.start, spark), poll(stamp, 1), poll(stamp, stamp, status="t"))
+    assert scanned == scanned[:1] * 3 and scanned[0] > 0
+    assert_rows(Table(spark, f"{folder}/transit_times").read().select("hold_id"), [(10,), (20,), (30,)])
+
+
+def test_a_patron_batch_that_never_closes_is_not_read_again(spark, folder, deliver, rows_scanned_by):
+    scanned, recounts = rows_scanned_by(patron_batches, "_repeats"), rows_scanned_by(patron_batches, "_within")
+    for hour, hold_id in enumerate([1, 2, 3, 1]):
+        deliver(partial(patron_batches.start, spark), version(hold_id, hour * HOUR, patron_record_id=7))
+    assert 0 < scanned[1] == scanned[2] < scanned[3] and not recounts
+    assert_rows(patron_batches.read(spark, folder), [(7, "b", 0, 3 * HOUR, 4, 3)])
