@@ -12,16 +12,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
 
 # The multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_2 = np.uint64(0x94D049BB133111EB)
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Runs of whole texts of about `SLICE_BYTES`, so that a task's memory does not follow the batch size."""
@@ -30,9 +34,14 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
-def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches, cut into `text_slices` of their column `text`."""
-    return (batch[part] for batch in batches for part in text_slices(batch["text"]))
+def map_batches(rows: DataFrame, process: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """Like `mapInArrow`, with the batches cut into `text_slices` of their column `text`."""
+
+    def in_slices(batches: Batches) -> Batches:
+        return process(batch[part] for batch in batches for part in text_slices(batch["text"]))
+
+    _limit_batches(rows.sparkSession)
+    return rows.mapInArrow(in_slices, schema)
 
 
 def map_texts(text: Column, compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
@@ -41,9 +50,16 @@ def map_texts(text: Column, compute: Callable[[pa.Array], pa.Array], result_type
     def in_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[part]) for part in text_slices(texts)])
 
+    _limit_batches(SparkSession.active())
     return F.arrow_udf(in_slices, result_type)(F.make_valid_utf8(text))
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Unless the session has its own limit, set a small one: both the JVM and Python hold copies of a batch."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_SIZE)
+
+
 def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 

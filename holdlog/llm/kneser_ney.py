@@ -8,7 +8,6 @@ Spark counts the n-grams of all training texts and computes the shares. Only the
 a fixed greatest size, is collected.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +17,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdlog.llm.arrays import GOLDEN, bounds_of, distinct, letters_only, ranges, small_batches
+from holdlog.llm.arrays import GOLDEN, Batches, bounds_of, distinct, letters_only, map_batches, ranges
 from holdlog.llm.corpus import collect_at_most
 from holdlog.storage.workspace import materialize
 
@@ -101,18 +100,18 @@ def count_ngrams(texts: DataFrame, order: int) -> DataFrame:
     """The `occurrences` of each `gram` in `text`, by all other columns. Each task counts before the shuffle."""
     keys = texts.drop("text").columns
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Batches) -> Batches:
         for batch in batches:
             groups = pa.table(batch).append_column("row", [np.arange(len(batch))]).group_by(keys, use_threads=False)
             for rows in groups.aggregate([("row", "list")])["row_list"]:
-                for alike in small_batches([batch.take(rows.values)]):
-                    ngrams = Ngrams.of(alike["text"], order)
-                    grams = pa.array(ngrams.different.view(f"<U{order}").ravel(), pa.string())
-                    counted = alike.select(keys).take(np.zeros(len(grams), np.int64)).append_column("gram", grams)
-                    yield counted.append_column("occurrences", pa.array(np.bincount(ngrams.places), pa.int64()))
+                alike = batch.take(rows.values)
+                ngrams = Ngrams.of(alike["text"], order)
+                grams = pa.array(ngrams.different.view(f"<U{order}").ravel(), pa.string())
+                counted = alike.select(keys).take(np.zeros(len(grams), np.int64)).append_column("gram", grams)
+                yield counted.append_column("occurrences", pa.array(np.bincount(ngrams.places), pa.int64()))
 
     schema = texts.select(*keys, F.lit("").alias("gram"), F.lit(0).cast("long").alias("occurrences")).schema
-    partial = texts.withColumn("text", F.make_valid_utf8("text")).mapInArrow(count, schema)
+    partial = map_batches(texts.withColumn("text", F.make_valid_utf8("text")), count, schema)
     return partial.groupBy(*keys, "gram").agg(F.sum("occurrences").alias("occurrences"))
 
 

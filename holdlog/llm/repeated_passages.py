@@ -14,15 +14,13 @@ that are too frequent for one task, and their occurrences are dealt out over lan
 work is shared out, never a result.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdlog.llm.arrays import Words, bounds_of, from_bytes, lists_of, ranges, small_batches, struct_of, to_bytes
+from holdlog.llm.arrays import Batches, Words, bounds_of, from_bytes, lists_of, map_batches, ranges, struct_of, to_bytes
 from holdlog.llm.corpus import id_and_text
 from holdlog.llm.winnowing import Winnowing
 from holdlog.operators.hot_keys import SAMPLE_FRACTION, shuffle_tasks
@@ -55,10 +53,11 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13, anchor_words:
     matched = texts.join(matches.groupBy("doc_id").agg(listed).hint("merge"), "doc_id", "left")
     own_matches = F.filter("matches", lambda match: match.text_key == F.col("text_key")).alias("matches")
     repeats = "array<struct<start: long, length: long, source_id: long>>"
+    columns = f"doc_id long, n_words long, n_removed long, text binary, repeats {repeats}"
     return (
         _with_text_key(matched)
         .select("doc_id", "text", "text_key", own_matches)
-        .mapInArrow(_cut_matches, f"doc_id long, n_words long, n_removed long, text binary, repeats {repeats}")
+        .transform(map_batches, _cut_matches, columns)
         .withColumn("text", F.col("text").cast("string"))
     )
 
@@ -69,15 +68,15 @@ def _with_text_key(texts: DataFrame) -> DataFrame:
 
 
 def _anchor_rows(texts: DataFrame, winnowing: Winnowing, skipped: np.ndarray) -> DataFrame:
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+    def find(batches: Batches) -> Batches:
+        for batch in batches:
             words = Words.of(batch["text"])
             found = winnowing.anchors(words)
             found = found.where(~_is_among(found.hash, skipped))
             at = (found.at - words.bounds[found.text]).astype(np.int32)
             yield pa.record_batch({"anchor": found.hash, "doc_id": batch["doc_id"].take(found.text), "at": at})
 
-    return texts.dropna().mapInArrow(find, "anchor long, doc_id long, at int")
+    return map_batches(texts.dropna(), find, "anchor long, doc_id long, at int")
 
 
 def _hot_anchors(texts: DataFrame, winnowing: Winnowing) -> np.ndarray:
@@ -104,8 +103,8 @@ def _seeds(texts: DataFrame, winnowing: Winnowing, hot: np.ndarray) -> DataFrame
 def _flanked_seeds(seeded: DataFrame, winnowing: Winnowing, hot: np.ndarray) -> DataFrame:
     """A row per occurrence of a seed, with the words `before` and `after` it that its windows hold."""
 
-    def flank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+    def flank(batches: Batches) -> Batches:
+        for batch in batches:
             words, seeds = Words.of(batch["text"]), batch["seeds"]
             found = winnowing.anchors(words)
             seed_places = words.bounds[pc.list_parent_indices(seeds).to_numpy()] + seeds.flatten().to_numpy()
@@ -124,7 +123,7 @@ def _flanked_seeds(seeded: DataFrame, winnowing: Winnowing, hot: np.ndarray) ->
             )
 
     columns = "anchor long, is_hot boolean, doc_id long, text_key int, at int, before binary, after binary"
-    flanked = _with_text_key(seeded).mapInArrow(flank, columns).dropna(subset="doc_id")
+    flanked = map_batches(_with_text_key(seeded), flank, columns).dropna(subset="doc_id")
     lane = F.when(F.col("is_hot"), F.pmod(F.xxhash64("doc_id"), F.lit(shuffle_tasks(seeded))))
     return flanked.withColumn("lane", lane).drop("is_hot")
 
@@ -205,9 +204,9 @@ def _settle_windows(spans: DataFrame) -> DataFrame:
     return settled.where(~is_open).drop("question")
 
 
-def _cut_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_matches(batches: Batches) -> Batches:
     """Merge each text's matches into maximal repeats, and cut those out."""
-    for batch in small_batches(batches):
+    for batch in batches:
         words, (data, byte_bounds) = Words.of(batch["text"]), to_bytes(batch["text"])
         text, matches = pc.list_parent_indices(batch["matches"]).to_numpy(), batch["matches"].flatten()
         start, end, source = (matches.field(name).to_numpy().astype(np.int64) for name in ("start", "end", "source_id"))

@@ -9,7 +9,7 @@ Nothing is shuffled. A task runs the automaton once per different word, and adds
 """
 
 from collections import deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from holdlog.llm.arrays import Words, bounds_of, distinct, small_batches
+from holdlog.llm.arrays import Batches, Words, bounds_of, distinct, map_batches
 from holdlog.llm.corpus import id_and_text
 from holdlog.llm.sentence_pieces import MARKER
 
@@ -120,9 +120,9 @@ def count_tokens(docs: DataFrame, pieces: Iterable[str]) -> DataFrame:
     """
     automaton = WordPieceAutomaton.of(pieces)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Batches) -> Batches:
         count_text = lru_cache(_REMEMBERED_WORDS)(automaton.count_text)
-        for batch in small_batches(batches):
+        for batch in batches:
             words = Words.of(batch["text"])
             different, places = distinct(words.spellings)
             spellings = different.cast(pa.large_string()).to_numpy(zero_copy_only=False)
@@ -131,4 +131,4 @@ def count_tokens(docs: DataFrame, pieces: Iterable[str]) -> DataFrame:
             yield pa.record_batch([batch["doc_id"], *by_text], ["doc_id", *_COUNTS])
 
     texts = id_and_text(docs).withColumn("text", F.make_valid_utf8("text"))
-    return texts.mapInArrow(count, ", ".join(f"{name} long" for name in ["doc_id", *_COUNTS]))
+    return map_batches(texts, count, ", ".join(f"{name} long" for name in ["doc_id", *_COUNTS]))
