@@ -12,8 +12,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdlog.storage.workspace import materialize
-
 # 64 MB of bits: room for 33 million keys at one false alarm in a thousand.
 MAX_BLOCKS = 1 << 20
 _KEYS_PER_BLOCK = 32
@@ -27,11 +25,11 @@ class BlockedBloom:
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, max_blocks: int = MAX_BLOCKS) -> "BlockedBloom":
-        """A filter of the values in the column `key`. This reads `rows` twice."""
+        """A filter of the values in the column `key`. `rows` are counted now and read again for each use."""
         n_blocks = min(rows.count() // _KEYS_PER_BLOCK + 1, max_blocks, MAX_BLOCKS)
         one = F.lit(1).cast("long")
         words = [F.bit_or(F.call_function("shiftleft", one, bit)).alias(word) for word, bit in _bits(key).items()]
-        return cls(materialize(rows.groupBy(_block(key, n_blocks).alias("_block")).agg(*words)), n_blocks)
+        return cls(rows.groupBy(_block(key, n_blocks).alias("_block")).agg(*words), n_blocks)
 
     def split(self, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
         """The rows whose key may be in the filter, and those whose key is not. Neither is shuffled."""

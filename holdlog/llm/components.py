@@ -18,24 +18,25 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
     edges = materialize(edges.where(F.col("node") != F.col("parent")).distinct())
     while not _are_stars(edges):
-        edges = materialize(_large_star(materialize(_small_star(edges))).distinct())
+        edges = materialize(_large_star(_small_star(edges), edges).distinct())
     return edges
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """A node keeps its least parent, and its other parents are hung below that one."""
     hung = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    return _with_least_parent(edges, "node").select(hung.alias("node"), F.col("least").alias("parent"))
+    return _with_least_parent(edges, "node", edges).select(hung.alias("node"), F.col("least").alias("parent"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, stored: DataFrame) -> DataFrame:
     """Every edge moves on from a parent to that parent's least parent."""
-    return _with_least_parent(edges, "parent").select("node", F.coalesce("least", "parent").alias("parent"))
+    return _with_least_parent(edges, "parent", stored).select("node", F.coalesce("least", "parent").alias("parent"))
 
 
-def _with_least_parent(edges: DataFrame, end: str) -> DataFrame:
+def _with_least_parent(edges: DataFrame, end: str, stored: DataFrame) -> DataFrame:
+    """The `stored` edges of this pass are sampled to see which nodes are hot."""
     least = edges.groupBy(F.col("node").alias(end)).agg(F.min("parent").alias("least"))
-    return join_by_key(edges, least, [end], "left")
+    return join_by_key(edges, least, [end], "left", typical_rows=stored)
 
 
 def _are_stars(edges: DataFrame) -> bool:
