@@ -46,16 +46,15 @@ class FactorizationMachine:
         The rows are packed eight features to a byte. Each step of Adam draws as many rows of either label.
         """
         random = np.random.default_rng(seed)
-        factors = random.normal(0, 0.05, (len(scales), rank)).astype(np.float32)
-        model = cls(scales.astype(np.float32), np.zeros(1, np.float32), np.zeros(len(scales), np.float32), factors)
+        model = cls(scales, np.zeros(1), np.zeros(len(scales)), random.normal(0, 0.05, (len(scales), rank)))
         parameters = (model.bias, model.weights, model.factors)
         means, squares = ([np.zeros_like(parameter) for parameter in parameters] for _ in range(2))
         classes = [np.flatnonzero(labels == label) for label in (0, 1)]
         for step in range(1, steps + 1):
             batch = np.concatenate([random.choice(rows, _BATCH_ROWS // 2) for rows in classes])
-            rows = np.unpackbits(packed_rows[batch], axis=1, count=len(scales))
-            rows &= random.random(rows.shape, np.float32) >= _DROPOUT
-            gradients = model._gradients(rows, labels[batch], penalty / len(labels))
+            row, feature = _present(np.unpackbits(packed_rows[batch], axis=1))
+            shown = np.flatnonzero(random.random(len(row)) >= _DROPOUT)
+            gradients = model._gradients(row[shown], feature[shown], labels[batch], penalty / len(labels))
             rate = _LEARNING_RATE * (1 - step / steps) * (1 - _SQUARE_DECAY**step) ** 0.5 / (1 - _MEAN_DECAY**step)
             for parameter, gradient, mean, square in zip(parameters, gradients, means, squares):
                 mean += (1 - _MEAN_DECAY) * (gradient - mean)
@@ -69,21 +68,37 @@ class FactorizationMachine:
 
     def probabilities(self, rows: np.ndarray) -> np.ndarray:
         """The chance of label 1 for each row of zeros and ones."""
-        return self._forward(rows.astype(np.float64))[0]
-
-    def _forward(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The chances, and for the gradient each row's sum of factors and its squared length."""
-        factors = self.pair_scales[:, None] * self.factors
-        sums, squared_length = rows @ factors, np.maximum(rows @ self.pair_scales**2, 1)
-        pairs = ((sums**2).sum(axis=1) - rows @ (factors**2).sum(axis=1)) / (2 * squared_length)
-        log_odds = self.bias + rows @ (self.scales * self.weights) + pairs
+        return self._forward(*_present(rows), len(rows))[0]
+
+    def _forward(self, row: np.ndarray, feature: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The chances, and for the gradient the rows' sums of each factor and their squared lengths."""
+
+        def per_row(by_feature: np.ndarray) -> np.ndarray:
+            return np.bincount(row, by_feature.take(feature), n_rows)
+
+        factors = self.pair_scales * self.factors.T
+        sums = np.reshape([per_row(factor) for factor in factors], (len(factors), n_rows))
+        squared_length = np.maximum(per_row(self.pair_scales**2), 1)
+        pairs = ((sums**2).sum(axis=0) - per_row((factors**2).sum(axis=0))) / (2 * squared_length)
+        log_odds = self.bias + per_row(self.scales * self.weights) + pairs
         return (1 + np.tanh(log_odds / 2)) / 2, sums, squared_length
 
-    def _gradients(self, rows: np.ndarray, labels: np.ndarray, decay: float) -> tuple[np.ndarray, ...]:
-        rows = rows.astype(np.float32)
-        chances, sums, squared_length = self._forward(rows)
-        errors = (chances - labels.astype(np.float32)) / len(rows)
-        pair_errors, scales = errors / squared_length, self.pair_scales[:, None]
-        own_part = (rows.T @ pair_errors)[:, None] * scales * self.factors
-        by_factor = scales * (rows.T @ (pair_errors[:, None] * sums) - own_part) + decay * self.factors
-        return errors.sum(keepdims=True), self.scales * (rows.T @ errors) + decay * self.weights, by_factor
+    def _gradients(self, row: np.ndarray, feature: np.ndarray, labels: np.ndarray, decay: float) -> list[np.ndarray]:
+        def per_feature(by_row: np.ndarray) -> np.ndarray:
+            return np.bincount(feature, by_row.take(row), len(self.scales))
+
+        chances, sums, squared_length = self._forward(row, feature, len(labels))
+        errors = (chances - labels) / len(labels)
+        pair_errors, factors = errors / squared_length, self.pair_scales * self.factors.T
+        with_all = np.reshape([per_feature(pair_errors * factor_sums) for factor_sums in sums], factors.shape)
+        with_others = with_all - per_feature(pair_errors) * factors
+        return [
+            errors.sum(keepdims=True),
+            self.scales * per_feature(errors) + decay * self.weights,
+            (self.pair_scales * with_others).T + decay * self.factors,
+        ]
+
+
+def _present(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the feature of every one in the matrix."""
+    return np.divmod(np.flatnonzero(rows.astype(bool)), rows.shape[1])

@@ -24,7 +24,6 @@ from holdlog.storage.workspace import materialize
 _STEM_LETTERS = (3, 4, 5)
 # The value of a term that by itself seems to say nothing about the label.
 _LEAST_SCALE = 0.03
-_SCORED_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -38,9 +37,7 @@ class ToxicityModel:
         """The chance that a text is toxic, were toxic and clean texts equally common."""
 
         def score(texts: pa.Array) -> pa.Array:
-            blocks = np.array_split(_presence(texts, self.terms), len(texts) // _SCORED_AT_ONCE + 1)
-            # Rounding hides the last bits, which depend on the other rows of a matrix product.
-            return pa.array(np.concatenate([self.machine.probabilities(block) for block in blocks]).round(9))
+            return pa.array(self.machine.probabilities(_presence(texts, self.terms)))
 
         return map_texts(text, score, "double")
 
