@@ -9,9 +9,9 @@ Joining to the earliest occurrence alone keeps the work linear, but a passage ma
 So the few windows around a seed that its match leaves uncovered are compared among themselves, which
 makes the result exact.
 
-Texts are shuffled once, by id; only the words next to a seed travel further. A sample finds the anchors
-that are too frequent for one task, and their occurrences are dealt out over lanes. It decides only how
-work is shared out, never a result.
+Texts are shuffled once, by id; only the words next to a seed travel further, and of identical texts only
+the first takes part. A sample finds the anchors that are too frequent for one task, and their occurrences
+are dealt out over lanes. It decides only how work is shared out, never a result.
 """
 
 import numpy as np
@@ -21,13 +21,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdlog.llm.arrays import Batches, Words, bounds_of, from_bytes, lists_of, map_batches, ranges, struct_of, to_bytes
-from holdlog.llm.corpus import id_and_text
+from holdlog.llm.corpus import id_and_text, word_count
 from holdlog.llm.winnowing import Winnowing
 from holdlog.operators.hot_keys import SAMPLE_FRACTION, shuffle_tasks
+from holdlog.operators.joins import join_by_key
+from holdlog.storage.workspace import materialize
 
 # An anchor is hot if it has a sixteenth of a task's share, since a passage brings many hot anchors at once.
 _HOT_ANCHORS_PER_TASK = 16
 _LEAST_HOT_SAMPLES = 4
+_NO_ANCHORS = np.array([], np.int64)
+_MATCH = ("text_key", "start", "end", "source_id")
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 13, anchor_words: int = 5) -> DataFrame:
@@ -45,21 +49,18 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13, anchor_words:
     """
     winnowing = Winnowing(min_words, min(anchor_words, min_words))
     texts = id_and_text(docs)
-    hot = _hot_anchors(texts, winnowing)
-    # Both joins read the same shuffle of the texts.
-    seeded = texts.join(_seeds(texts, winnowing, hot).hint("merge"), "doc_id", "left")
-    matches = _settle_windows(_extend(_flanked_seeds(seeded, winnowing, hot), winnowing))
-    listed = F.collect_list(F.struct("text_key", "start", "end", "source_id")).alias("matches")
-    matched = texts.join(matches.groupBy("doc_id").agg(listed).hint("merge"), "doc_id", "left")
-    own_matches = F.filter("matches", lambda match: match.text_key == F.col("text_key")).alias("matches")
+    copies = materialize(_whole_copies(texts, min_words))
+    hot = _hot_anchors(_without(texts.sample(SAMPLE_FRACTION, seed=0), copies), winnowing)
+    # All joins of the texts read the same shuffle of them.
+    seeded = texts.join(_seeds(_without(texts, copies), winnowing, hot).hint("merge"), "doc_id", "left")
+    spans = _extend(_flanked_seeds(seeded, winnowing, _NO_ANCHORS), winnowing, lanes=1)
+    matches = copies.unionByName(spans.dropna(subset="source_id").select(*copies.columns))
+    if len(hot):
+        matches = matches.unionByName(_hot_matches(texts, winnowing, hot).select(*copies.columns))
     repeats = "array<struct<start: long, length: long, source_id: long>>"
     columns = f"doc_id long, n_words long, n_removed long, text binary, repeats {repeats}"
-    return (
-        _with_text_key(matched)
-        .select("doc_id", "text", "text_key", own_matches)
-        .transform(map_batches, _cut_matches, columns)
-        .withColumn("text", F.col("text").cast("string"))
-    )
+    cut = map_batches(_with_matches(texts, matches), _cut_matches, columns)
+    return cut.withColumn("text", F.col("text").cast("string"))
 
 
 def _with_text_key(texts: DataFrame) -> DataFrame:
@@ -67,6 +68,33 @@ def _with_text_key(texts: DataFrame) -> DataFrame:
     return texts.withColumn("text_key", F.hash("text"))
 
 
+def _with_matches(texts: DataFrame, matches: DataFrame) -> DataFrame:
+    listed = matches.groupBy("doc_id").agg(F.collect_list(F.struct(*_MATCH)).alias("matches"))
+    own = F.filter("matches", lambda match: match.text_key == F.col("text_key"))
+    return _with_text_key(texts.join(listed.hint("merge"), "doc_id", "left")).withColumn("matches", own)
+
+
+def _whole_copies(texts: DataFrame, min_words: int) -> DataFrame:
+    """A match from start to end for each text that is identical to an earlier one."""
+    text = F.col("text")
+    extent = [F.lit(0).alias("start"), word_count(text).cast("int").alias("end")]
+    digests = _with_text_key(texts).select("doc_id", "text_key", *extent, F.unhex(F.sha2(text, 256)).alias("digest"))
+    return _later_ones(materialize(digests).where(F.col("end") >= min_words), "digest").select("doc_id", *_MATCH)
+
+
+def _without(texts: DataFrame, copies: DataFrame) -> DataFrame:
+    keys = copies.groupBy("doc_id").agg(F.collect_set("text_key").alias("copied"))
+    is_copy = F.array_contains("copied", F.col("text_key")).eqNullSafe(True)
+    return _with_text_key(texts.join(keys.hint("merge"), "doc_id", "left")).where(~is_copy).select(*texts.columns)
+
+
+def _later_ones(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose keys an earlier document has too, with the earliest as their `source_id`."""
+    holders = rows.groupBy(*keys).agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
+    shared = holders.where(F.col("source_id") < F.col("last_id"))
+    return join_by_key(rows, shared, keys, "inner", F.col("doc_id") > F.col("source_id"))
+
+
 def _anchor_rows(texts: DataFrame, winnowing: Winnowing, skipped: np.ndarray) -> DataFrame:
     def find(batches: Batches) -> Batches:
         for batch in batches:
@@ -76,18 +104,25 @@ def _anchor_rows(texts: DataFrame, winnowing: Winnowing, skipped: np.ndarray) ->
             at = (found.at - words.bounds[found.text]).astype(np.int32)
             yield pa.record_batch({"anchor": found.hash, "doc_id": batch["doc_id"].take(found.text), "at": at})
 
-    return map_batches(texts.dropna(), find, "anchor long, doc_id long, at int")
+    return map_batches(texts, find, "anchor long, doc_id long, at int")
 
 
-def _hot_anchors(texts: DataFrame, winnowing: Winnowing) -> np.ndarray:
+def _hot_anchors(sample: DataFrame, winnowing: Winnowing) -> np.ndarray:
     """The sorted hot anchors. By their definition there are at most `_HOT_ANCHORS_PER_TASK` per shuffle task."""
-    sample = _anchor_rows(texts.sample(SAMPLE_FRACTION, seed=0), winnowing, np.array([], np.int64))
-    counts = sample.groupBy("anchor").count()
-    share = counts.agg(F.sum("count")).scalar() / (_HOT_ANCHORS_PER_TASK * shuffle_tasks(texts))
+    counts = _anchor_rows(sample, winnowing, _NO_ANCHORS).groupBy("anchor").count()
+    share = counts.agg(F.sum("count")).scalar() / (_HOT_ANCHORS_PER_TASK * shuffle_tasks(sample))
     hot = counts.where(F.col("count") > F.greatest(share, F.lit(_LEAST_HOT_SAMPLES))).select("anchor")
     return np.sort(hot.toArrow()["anchor"].to_numpy())
 
 
+def _hot_matches(texts: DataFrame, winnowing: Winnowing, hot: np.ndarray) -> DataFrame:
+    """The matches at the hot anchors. The windows that no lane can settle are compared across the lanes."""
+    flanked = _flanked_seeds(texts.withColumn("seeds", F.lit(None).cast("array<int>")), winnowing, hot)
+    spans = materialize(_extend(flanked, winnowing, lanes=shuffle_tasks(texts)))
+    across = _later_ones(spans.where(F.isnull("source_id")).drop("source_id"), "anchor", "wording")
+    return spans.dropna(subset="source_id").unionByName(across.select(*spans.columns))
+
+
 def _is_among(values: np.ndarray, sorted_set: np.ndarray) -> np.ndarray:
     return np.searchsorted(sorted_set, values, side="right") > np.searchsorted(sorted_set, values)
 
@@ -101,7 +136,7 @@ def _seeds(texts: DataFrame, winnowing: Winnowing, hot: np.ndarray) -> DataFrame
 
 
 def _flanked_seeds(seeded: DataFrame, winnowing: Winnowing, hot: np.ndarray) -> DataFrame:
-    """A row per occurrence of a seed, with the words `before` and `after` it that its windows hold."""
+    """A row per occurrence of a seed or a hot anchor, with the words `before` and `after` it that its windows hold."""
 
     def flank(batches: Batches) -> Batches:
         for batch in batches:
@@ -113,7 +148,6 @@ def _flanked_seeds(seeded: DataFrame, winnowing: Winnowing, hot: np.ndarray) ->
             yield pa.record_batch(
                 {
                     "anchor": found.hash,
-                    "is_hot": _is_among(found.hash, hot),
                     "doc_id": batch["doc_id"].take(found.text),
                     "text_key": batch["text_key"].take(found.text),
                     "at": (found.at - origin).astype(np.int32),
@@ -122,10 +156,8 @@ def _flanked_seeds(seeded: DataFrame, winnowing: Winnowing, hot: np.ndarray) ->
                 }
             )
 
-    columns = "anchor long, is_hot boolean, doc_id long, text_key int, at int, before binary, after binary"
-    flanked = map_batches(_with_text_key(seeded), flank, columns).dropna(subset="doc_id")
-    lane = F.when(F.col("is_hot"), F.pmod(F.xxhash64("doc_id"), F.lit(shuffle_tasks(seeded))))
-    return flanked.withColumn("lane", lane).drop("is_hot")
+    columns = "anchor long, doc_id long, text_key int, at int, before binary, after binary"
+    return map_batches(_with_text_key(seeded), flank, columns).dropna(subset="doc_id")
 
 
 def _phrases(words: Words, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -134,11 +166,13 @@ def _phrases(words: Words, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pc.binary_join(lists_of(spellings, bounds_of(ends - starts)), b" ")
 
 
-def _extend(flanked: DataFrame, winnowing: Winnowing) -> DataFrame:
+def _extend(flanked: DataFrame, winnowing: Winnowing, lanes: int) -> DataFrame:
     """Each occurrence's match with the earliest of its lane, and the windows that the match leaves open.
 
-    Both have a `start` and an `end`. A match has its `source_id`, and an open window its `wording`.
+    Both have a `start` and an `end`. An open window has its `wording`, and a `source_id` only if an earlier
+    document of the lane has that too.
     """
+    flanked = flanked.withColumn("lane", F.pmod(F.xxhash64("doc_id"), F.lit(lanes)))
     lane = Window.partitionBy("anchor", "lane").orderBy("doc_id", "text_key", "at")
     lane = lane.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     paired = flanked.withColumns({f"first_{name}": F.first(name).over(lane) for name in ("doc_id", "before", "after")})
@@ -159,7 +193,7 @@ def _extend(flanked: DataFrame, winnowing: Winnowing) -> DataFrame:
     slack = winnowing.window_words - winnowing.anchor_words
     is_later = F.col("doc_id") > F.col("first_doc_id")
     # What the earliest document of a lane has may still come from another lane.
-    is_decisive = is_later | F.isnull("lane")
+    is_decisive = is_later | F.lit(lanes == 1)
 
     def span(n_before: Column, n_after: Column, source_id: Column, wording: Column) -> Column:
         start, end = at - n_before, at + winnowing.anchor_words + n_after
@@ -175,7 +209,9 @@ def _extend(flanked: DataFrame, winnowing: Winnowing) -> DataFrame:
     windows = F.sequence(slack - F.size(after), F.size(before))
     undecided = F.filter(windows, lambda n_before: ~(is_decisive & n_before.between(slack - right, left)))
     spans = F.concat(matches, F.transform(undecided, open_window))
-    return extended.select("anchor", "lane", "doc_id", "text_key", F.inline(spans))
+    earliest = F.min("doc_id").over(Window.partitionBy("anchor", "lane", "wording"))
+    source = F.coalesce("source_id", F.when(earliest < F.col("doc_id"), earliest))
+    return extended.select("anchor", "lane", "doc_id", "text_key", F.inline(spans)).withColumn("source_id", source)
 
 
 def _split(phrase: Column) -> Column:
@@ -188,22 +224,6 @@ def _agreeing(ours: Column, theirs: Column) -> Column:
     return F.array_position(F.array_append(is_equal, False), False).cast("int") - 1
 
 
-def _settle_windows(spans: DataFrame) -> DataFrame:
-    """The matches, and the open windows that an earlier document has too: first in their lane, then across lanes."""
-
-    def source_among(*keys: str | Column) -> Column:
-        earliest = F.min("doc_id").over(Window.partitionBy(*keys))
-        return F.coalesce("source_id", F.when(earliest < F.col("doc_id"), earliest))
-
-    is_open = F.isnull("source_id")
-    in_lane = spans.withColumn("source_id", source_among("anchor", "lane", "wording"))
-    question = F.when(is_open, F.struct("anchor", "wording")).alias("question")
-    remaining = in_lane.where(~is_open | F.isnotnull("lane"))
-    remaining = remaining.select("doc_id", "text_key", "start", "end", "source_id", question)
-    settled = remaining.withColumn("source_id", source_among("question", F.when(~is_open, F.col("doc_id"))))
-    return settled.where(~is_open).drop("question")
-
-
 def _cut_matches(batches: Batches) -> Batches:
     """Merge each text's matches into maximal repeats, and cut those out."""
     for batch in batches:
