@@ -8,6 +8,7 @@ from holdlog.functions.weeks import Week
 from holdlog.jobs import exports
 from holdlog.jobs.route_report import update_route_report
 from holdlog.schemas import HISTORY
+from holdlog.storage.history import HistoryTable
 from tests.builders import ZONE, frame, local_epoch, version, write_dataset
 from tests.compare import assert_rows, csv_rows
 from tests.failures import stopped_at_write
@@ -68,13 +69,14 @@ def test_rewriting_one_week_leaves_the_others_untouched(spark, inputs, tmp_path)
 
 
 def test_the_stored_report_takes_back_superseded_versions_once(spark, tmp_path):
-    old = [version(1, 10), version(2, 10), version(3, 10, pickup="gone")]
-    history = frame(spark, HISTORY, [*old, version(1, 20, pickup="c"), version(3, 30, pickup=None), version(4, 30)])
-    before = update_route_report(history, str(tmp_path), cut_off=20)
-    assert_rows(before, [("a", "b", 2, 0, 0, 2), ("a", "gone", 1, 0, 0, 1)])
-    assert_rows(update_route_report(frame(spark, HISTORY, old), str(tmp_path)), before.collect())
+    paths = str(tmp_path / "history"), str(tmp_path / "report")
+    history = HistoryTable(spark, paths[0])
+    history.append(frame(spark, HISTORY, [version(1, 10), version(2, 10), version(3, 10, pickup="gone")]))
+    for _ in range(2):
+        assert_rows(update_route_report(spark, *paths), [("a", "b", 0, 2, 0, 2), ("a", "gone", 0, 1, 0, 1)])
+    history.append(frame(spark, HISTORY, [version(1, 20, pickup="c"), version(3, 30, pickup=None), version(4, 30)]))
     with stopped_at_write():
-        update_route_report(history, str(tmp_path))
+        update_route_report(spark, *paths)
     for _ in range(2):
-        after = update_route_report(history, str(tmp_path))
+        after = update_route_report(spark, *paths)
         assert_rows(after, [("a", "b", 2, 1, 1, 2), ("a", "c", 0, 1, 0, 1), ("a", "gone", 1, 0, 1, 0)])
