@@ -8,6 +8,7 @@ Spark counts the n-grams of all training texts and computes the shares. Only the
 a fixed greatest size, is collected.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -46,6 +47,7 @@ class Ngrams:
         starts = ranges(bounds_of(lengths + order)[:-1], counts)
         different, places = distinct(pa.array(_hashes(windows)[starts]))
         examples = np.empty(len(different), np.int64)
+        places = places.astype(np.intp)
         examples[places] = starts
         return cls(windows[examples], places, bounds_of(counts))
 
@@ -87,13 +89,20 @@ class CharacterModel:
         grams, contexts, shares = map(np.concatenate, (grams, contexts, shares))
         return cls(SortedHashArray.summing(grams, shares), SortedHashArray.summing(contexts, shares))
 
-    def bits(self, grams: np.ndarray) -> np.ndarray:
-        """For each row of code points, minus the binary logarithm of its last one's chance after the others."""
-        chance = np.full(len(grams), 1 / _CODE_POINTS)
-        for start in reversed(range(grams.shape[1])):
-            backoff = 1 - self.spent.get(_hashes(grams[:, start:-1]))
-            chance = self.shares.get(_hashes(grams[:, start:])) + backoff * chance
-        return -np.log2(chance)
+
+def bit_costs(models: Sequence[CharacterModel], grams: np.ndarray) -> np.ndarray:
+    """By model and row of code points, minus the binary logarithm of the last one's chance after the others."""
+
+    def look_up(arrays: list[SortedHashArray], rows: np.ndarray) -> np.ndarray:
+        # Many rows are alike, and searching is much faster for sorted hashes.
+        hashes, places = np.unique(_hashes(rows), return_inverse=True)
+        return np.array([array.get(hashes)[places] for array in arrays])
+
+    chances = 1 / _CODE_POINTS
+    for start in reversed(range(grams.shape[1])):
+        backoffs = 1 - look_up([model.spent for model in models], grams[:, start:-1])
+        chances = look_up([model.shares for model in models], grams[:, start:]) + backoffs * chances
+    return -np.log2(chances)
 
 
 def count_ngrams(texts: DataFrame, order: int) -> DataFrame:

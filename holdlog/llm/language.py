@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from holdlog.llm.arrays import map_texts, struct_of
 from holdlog.llm.corpus import id_and_text, whole_row
-from holdlog.llm.kneser_ney import CharacterModel, Ngrams, count_ngrams, fit_character_models
+from holdlog.llm.kneser_ney import CharacterModel, Ngrams, bit_costs, count_ngrams, fit_character_models
 from holdlog.storage.workspace import materialize
 
 UNDETERMINED = "und"
@@ -52,8 +52,8 @@ class LanguageIdentifier:
         score, rejected = np.zeros(len(texts)), ~has_letter
         if self.models:
             starts, length = ngrams.bounds[:-1][has_letter], lengths[has_letter]
-            costs = (model.bits(ngrams.different)[ngrams.places] for model in self.models.values())
-            entropies = np.array([np.add.reduceat(cost, starts) for cost in costs]) / length
+            costs = bit_costs(list(self.models.values()), ngrams.different)
+            entropies = np.array([np.add.reduceat(cost.take(ngrams.places), starts) for cost in costs]) / length
             best, least = entropies.argmin(axis=0), entropies.min(axis=0)
             typical = np.array([self.typical.get(name, 0.0) for name in self.models])[best]
             limit = np.array([self.limits.get(name, np.inf) for name in self.models])[best]
