@@ -26,7 +26,7 @@ def join_by_key(
     to compute, pass `typical_rows`, whose keys are spread alike, to be sampled in their place.
     """
     typical_rows = rows if typical_rows is None else typical_rows
-    is_hot = None if _is_small(other) else hot_keys_if_large(typical_rows, keys)
+    is_hot = None if is_small(other) else hot_keys_if_large(typical_rows, keys)
     if is_hot is not None:
         lanes = F.when(is_hot, shuffle_tasks(rows)).otherwise(1)
         # The lane follows from the task that reads the row, so a retried task picks the same again.
@@ -54,9 +54,10 @@ def not_below(column: str, rows: DataFrame) -> Column:
 
 def hot_keys_if_large(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """Like `find_hot_keys`, but without a sample where all rows are few enough for any one task."""
-    return None if _is_small(rows) else find_hot_keys(rows, keys)
+    return None if is_small(rows) else find_hot_keys(rows, keys)
 
 
-def _is_small(rows: DataFrame) -> bool:
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows pass Spark's size check for a broadcast."""
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     return rows._jdf.queryExecution().analyzed().stats().sizeInBytes() <= limit

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from holdlog import schemas
 from holdlog.functions.clock import epoch_seconds
 from holdlog.functions.holds import RowFormat, fingerprint, is_item, is_ready, request_key
-from holdlog.operators.joins import join_by_key
+from holdlog.operators.joins import is_small, join_by_key
 from holdlog.operators.versions import with_values
 from holdlog.sources.dataset import Catalog
 from holdlog.storage.workspace import materialize
@@ -88,10 +88,11 @@ def ready_snapshot(
 def history_rows(versions: DataFrame, catalog: Catalog) -> DataFrame:
     """Stored `versions`, completed to rows of the history. A terminal that is listed twice gives its least location.
 
-    The catalog is first cut down to the records that they name. If they are few, that takes a scan and no shuffle.
+    A large catalog is first cut down to the records that they name. If they are few, that takes no shuffle.
     """
-    needed = needed_part(catalog, versions)
-    catalog = Catalog(materialize(needed.records), needed.items, needed.groups)
+    if not (is_small(catalog.records) and is_small(catalog.items)):
+        needed = needed_part(catalog, versions)
+        catalog = Catalog(materialize(needed.records), needed.items, needed.groups)
     sources = _terminal_locations(catalog).groupBy(GROUP_CODE).agg(F.min("s_location_code").alias("s_location_code"))
     initial = {name: F.lit(value).cast(schemas.HISTORY[name].dataType) for name, value in _INITIAL_VALUES.items()}
     return (

@@ -60,12 +60,11 @@ class HistoryTable(Table):
         `amendments` has one row per `hash_row`, with its `_file` and the columns to set. With a `zone`, the
         new files of an arranged history are arranged too.
         """
-        amendments = materialize(amendments)
         files = [row._file for row in amendments.select("_file").distinct().collect()]
         if not files:
             return
         columns = amendments.drop("hash_row", "_file").columns
-        new_values = amendments.select("hash_row", F.struct(*columns).alias("new"))
+        new_values = materialize(amendments.select("hash_row", F.struct(*columns).alias("new")))
         choices = {name: F.when(F.isnull("new"), F.col(name)).otherwise(F.col("new")[name]) for name in columns}
         stored = self.read_with_files(self.commits()).where(F.col("_file").isin(files))
         rows = stored.join(new_values, "hash_row", "left").withColumns(choices)
