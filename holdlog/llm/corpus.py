@@ -10,6 +10,22 @@ from holdlog.llm.bloom import BlockedBloom
 from holdlog.operators.joins import join_by_key
 from holdlog.storage.workspace import materialize
 
+# Parquet's usual greatest row group, which one task reads whole, and the least input that is worth a task.
+_ROW_GROUP_BYTES = 128 << 20
+_LEAST_TASK_BYTES = 1 << 20
+
+
+def spread_over_cores(stored: DataFrame) -> DataFrame:
+    """A stored table, rewritten into more files if its own would leave at least half of the cores idle.
+
+    Work on texts costs far more per byte than reading them, and Spark cannot split a row group. A table
+    with enough files or bytes is returned as it is, so a large corpus is never copied. No row changes.
+    """
+    size = stored._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    readers = max(len(stored.inputFiles()), size // _ROW_GROUP_BYTES, 1)
+    tasks = min(stored.sparkSession.sparkContext.defaultParallelism, size // _LEAST_TASK_BYTES)
+    return materialize(stored.repartition(tasks)) if tasks >= 2 * readers else stored
+
 
 def id_and_text(docs: DataFrame, *more: Column) -> DataFrame:
     """Only `doc_id` and `text`, in the types that the operators work with, and any `more`."""

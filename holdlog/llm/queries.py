@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdlog.llm.corpus import single_spaced, tokenizer_file
+from holdlog.llm.corpus import single_spaced, spread_over_cores, tokenizer_file
 from holdlog.llm.exact_copies import find_exact_copies
 from holdlog.llm.language import fit_language_identifier, identify_languages
 from holdlog.llm.minhash import MinHash
@@ -22,20 +22,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, in enough parts to keep the cores busy."""
+    return spread_over_cores(read_table(spark, data_dir))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a mix of the corpus's own size takes each document, three times at most."""
-    return plan_mix(read_table(spark, data_dir), SOURCE_WEIGHTS, share=1.0, max_copies=3)
+    return plan_mix(read_documents(spark, data_dir), SOURCE_WEIGHTS, share=1.0, max_copies=3)
 
 
 def sentence_piece_ids(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Each document's piece ids, and whether they decode to its text."""
     model = UnigramModel.from_file(model_path or tokenizer_file(VOCABULARY_FILE))
-    return encode_documents(read_table(spark, data_dir), model)
+    return encode_documents(read_documents(spark, data_dir), model)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document repeats from earlier ones in runs of 13 or more, and a digest of the rest."""
-    cut = remove_repeated_passages(read_table(spark, data_dir), min_words=13)
+    cut = remove_repeated_passages(read_documents(spark, data_dir), min_words=13)
     digest = F.sha2(F.trim(single_spaced(F.col("text"))), 256).alias("kept_sha256")
     return cut.select("doc_id", "n_words", "n_removed", digest)
 
@@ -43,30 +48,30 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_piece_counts(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
     """Each document's length in WordPiece tokens."""
     pieces = read_word_pieces(vocabulary_path or tokenizer_file(VOCABULARY_FILE))
-    return count_tokens(read_table(spark, data_dir), pieces)
+    return count_tokens(read_documents(spark, data_dir), pieces)
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group under links of 85% shared five-word shingles."""
-    return find_near_copies(read_table(spark, data_dir), MinHash(threshold=0.85, shingle_words=5))
+    return find_near_copies(read_documents(spark, data_dir), MinHash(threshold=0.85, shingle_words=5))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A fifth of the documents is held out of the training."""
-    docs, held_out = read_table(spark, data_dir), _in_fold(0, of=5)
+    docs, held_out = read_documents(spark, data_dir), _in_fold(0, of=5)
     predicted = identify_languages(docs, fit_language_identifier(docs.where(~held_out)))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected", "bits_per_char")
 
 
 def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts that are equal but for white space."""
-    found = find_exact_copies(read_table(spark, data_dir))
+    found = find_exact_copies(read_documents(spark, data_dir))
     return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity. The labels of a third of the documents are held out of the training."""
-    docs, held_out = read_table(spark, data_dir), _in_fold(1, of=3)
+    docs, held_out = read_documents(spark, data_dir), _in_fold(1, of=3)
     model = fit_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
     return score_toxicity(docs, model, threshold=0.7).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 

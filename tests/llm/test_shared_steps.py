@@ -9,11 +9,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from holdlog.llm import arrays
 from holdlog.llm.bloom import BlockedBloom
 from holdlog.llm.components import connected_components
-from holdlog.llm.corpus import collect_at_most
+from holdlog.llm.corpus import collect_at_most, spread_over_cores
 from holdlog.llm.language import LanguageIdentifier
 from holdlog.llm.minhash import MinHash
 from holdlog.llm.sentence_pieces import UnigramModel
@@ -56,6 +57,15 @@ def test_a_table_that_should_be_small_is_refused_rather_than_cut(spark):
         collect_at_most(spark.range(3), 2, "things")
 
 
+def test_one_row_group_is_spread_over_the_cores_and_enough_files_are_left_alone(spark, tmp_path):
+    rows = spark.range(0, 40_000, 1, 1).select("id", F.sha2(F.col("id").cast("string"), 512).alias("text"))
+    rows.write.parquet(str(tmp_path / "docs"))
+    spread = spread_over_cores(spark.read.parquet(str(tmp_path / "docs")))
+    assert spread.select(F.spark_partition_id()).distinct().count() == spark.sparkContext.defaultParallelism
+    assert sorted(spread.collect()) == rows.collect()
+    assert spread_over_cores(spread) is spread
+
+
 def test_what_tasks_carry_loads_without_the_package(tmp_path):
     carried = cloudpickle.dumps([LanguageIdentifier, MinHash, ToxicityModel, UnigramModel], pickle.HIGHEST_PROTOCOL)
     script = "import pickle, sys; sys.modules['holdlog'] = None; pickle.load(sys.stdin.buffer)"
