@@ -17,7 +17,7 @@ from holdlog.llm.language import drop_unidentified, fit_language_identifier
 from holdlog.llm.minhash import MinHash
 from holdlog.llm.mixing import mix_sources
 from holdlog.llm.near_copies import drop_near_copies
-from holdlog.llm.queries import SOURCE_WEIGHTS, VOCABULARY_FILE, read_table
+from holdlog.llm.queries import SOURCE_WEIGHTS, VOCABULARY_FILE, read_documents
 from holdlog.llm.sentence_pieces import UnigramModel, encode_documents
 from holdlog.session import build_session
 from holdlog.storage.workspace import materialize, temporary_work
@@ -68,7 +68,7 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The `documents` of a folder after all stages. Each stage's result is written as Parquet and read again."""
-    docs = read_table(spark, data_dir)
+    docs = read_documents(spark, data_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, data_dir))
     return docs
