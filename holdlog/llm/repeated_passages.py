@@ -48,7 +48,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13, anchor_words:
     empty table gives no rows.
     """
     winnowing = Winnowing(min_words, min(anchor_words, min_words))
-    texts = id_and_text(docs)
+    # Rows without an id would all meet in one task, so they bypass the joins.
+    texts, unnumbered = (id_and_text(docs).where(test("doc_id")) for test in (F.isnotnull, F.isnull))
     copies = materialize(_whole_copies(texts, min_words))
     hot = _hot_anchors(_without(texts.sample(SAMPLE_FRACTION, seed=0), copies), winnowing)
     # All joins of the texts read the same shuffle of them.
@@ -59,7 +60,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13, anchor_words:
         matches = matches.unionByName(_hot_matches(texts, winnowing, hot).select(*copies.columns))
     repeats = "array<struct<start: long, length: long, source_id: long>>"
     columns = f"doc_id long, n_words long, n_removed long, text binary, repeats {repeats}"
-    cut = map_batches(_with_matches(texts, matches), _cut_matches, columns)
+    matched = _with_matches(texts, matches).unionByName(unnumbered, allowMissingColumns=True)
+    cut = map_batches(matched, _cut_matches, columns)
     return cut.withColumn("text", F.col("text").cast("string"))
 
 

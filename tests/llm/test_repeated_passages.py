@@ -4,6 +4,7 @@ import random
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from holdlog.llm import repeated_passages
 from holdlog.llm.arrays import Words
@@ -78,5 +79,12 @@ def test_odd_documents_equal_brute_force(spark):
     cut.unpersist()
 
 
+def test_rows_without_an_id_are_not_gathered_in_one_task(spark):
+    text = " ".join(random_words(0, 20))
+    docs = spark.range(0, 120, 1, 4).select(F.expr("if(id % 3 = 0, null, id) AS doc_id"), F.lit(text).alias("text"))
+    cut = remove_repeated_passages(docs).withColumn("task", F.spark_partition_id()).where("doc_id IS NULL")
+    assert_rows(cut.groupBy("task", "text").count().drop("task"), [(text, 10)] * 4)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
