@@ -4,6 +4,7 @@ Every tour is a loop from the depot, the busiest site, and back. Sites that exch
 a tour, senders before receivers, so that those items ride directly. All others are handed over once,
 at the depot. Small groups and sites that trade only with the depot are packed into shared tours. A site
 keeps its tour and place from week to week and is skipped when it has nothing to send or receive.
+Given driving times, each tour's stops are reordered to save minutes, but never at the price of more hand-overs.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +14,7 @@ from holdlog.operators import graph
 from holdlog.operators.locations import folded_code, with_name
 from holdlog.operators.packing import pack
 from holdlog.operators.routes import PICKUP, SOURCE, weekly_volumes
+from holdlog.operators.stop_order import quickest_orders
 from holdlog.storage.workspace import materialize
 
 VAN_CAPACITY = 400
@@ -22,7 +24,12 @@ _AMOUNTS = ("loaded", "unloaded", "handed_over")
 
 
 def plan_tours(
-    history: DataFrame, locations: DataFrame, zone: str, max_stops: int = 12, van_capacity: int = VAN_CAPACITY
+    history: DataFrame,
+    locations: DataFrame,
+    zone: str,
+    max_stops: int = 12,
+    van_capacity: int = VAN_CAPACITY,
+    travel_times: DataFrame | None = None,
 ) -> DataFrame:
     """One row per week, tour and stop; a tour's first and last stop are the depot.
 
@@ -36,7 +43,10 @@ def plan_tours(
     traffic = materialize(volumes.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
     busiest = graph.degrees(traffic).orderBy((F.col("weight_in") + F.col("weight_out")).desc(), "node").first()
     depot = F.lit(busiest and busiest["node"]).cast("string")
-    calls = _calls(volumes, _timetable(traffic, depot, max_stops), depot, last_place=max_stops + 1)
+    timetable = _timetable(traffic, depot, max_stops)
+    if travel_times is not None:
+        timetable = _reordered(timetable, traffic, _drives(travel_times), depot)
+    calls = _calls(volumes, timetable, depot, last_place=max_stops + 1)
     along_tour = Window.partitionBy(*_TOUR).orderBy("place")
     trips = F.ceil(F.max("on_board").over(Window.partitionBy(*_TOUR)) / van_capacity)
     return (
@@ -52,11 +62,7 @@ def with_drive_minutes(plan: DataFrame, travel_times: DataFrame) -> DataFrame:
 
     They are 0 at a tour's start, and null where neither direction is listed.
     """
-    listed = travel_times.where(F.col("minutes") > 0)
-    ends = [folded_code("from_code"), folded_code("to_code")]
-    ways = listed.select(*ends, "minutes", F.lit(None)).union(listed.select(*reversed(ends), F.lit(None), "minutes"))
-    quickest = F.coalesce(F.min("there"), F.min("back")).alias("minutes")
-    legs = ways.toDF("previous", "code", "there", "back").groupBy("previous", "code").agg(quickest)
+    legs = _drives(travel_times).toDF("previous", "code", "minutes")
     previous = F.lag("code").over(Window.partitionBy(*_TOUR).orderBy("stop_no"))
     minutes = F.when(F.col("stop_no") == 1, 0).otherwise(F.col("minutes")).alias("minutes")
     return plan.withColumn("previous", previous).join(legs, ["previous", "code"], "left").select(*plan.columns, minutes)
@@ -99,6 +105,28 @@ def _timetable(traffic: DataFrame, depot: Column, max_stops: int) -> DataFrame:
     return materialize(tours.join(graph.degrees(within_tours), "node", "left").select("node", "tour_code", place))
 
 
+def _drives(travel_times: DataFrame) -> DataFrame:
+    """The least `minutes` from `src` to `dst`, or else those of the way back."""
+    listed = travel_times.where(F.col("minutes") > 0)
+    ends = [folded_code("from_code"), folded_code("to_code")]
+    ways = listed.select(*ends, "minutes", F.lit(None)).union(listed.select(*reversed(ends), F.lit(None), "minutes"))
+    quickest = F.coalesce(F.min("there"), F.min("back")).alias("minutes")
+    return ways.toDF("src", "dst", "there", "back").groupBy("src", "dst").agg(quickest)
+
+
+def _reordered(timetable: DataFrame, traffic: DataFrame, drives: DataFrame, depot: Column) -> DataFrame:
+    """The timetable with each tour's sites in a quicker order. Sites beyond a tour's known legs keep their place."""
+    stops = timetable.union(timetable.select(depot, "tour_code", F.lit(0)).distinct())
+    outlying = traffic.where((F.col("src") != depot) & (F.col("dst") != depot)).withColumnRenamed("weight", "items")
+    legs = (
+        drives.join(outlying, ["src", "dst"], "full")
+        .join(stops.toDF("src", "tour_code", "start"), "src")
+        .join(stops.toDF("dst", "tour_code", "end"), ["dst", "tour_code"])
+    )
+    placed = timetable.join(materialize(quickest_orders(legs)), ["tour_code", "place"], "left")
+    return placed.select("node", "tour_code", F.coalesce("new_place", "place").alias("place"))
+
+
 def _calls(volumes: DataFrame, timetable: DataFrame, depot: Column, last_place: int) -> DataFrame:
     """What is loaded and unloaded at each place of each tour and week."""
     items, nothing = F.col("weight"), F.lit(0)

@@ -41,5 +41,5 @@ def courier_tours(spark: SparkSession, data_dir: str, zone: str = ZONE) -> DataF
     """Weekly van tours, stop by stop, that carry all logged transfers, with the trips and minutes they take."""
     data = Dataset(spark, data_dir)
     capacity = tours.usual_capacity(data.vans) or tours.VAN_CAPACITY
-    plan = tours.plan_tours(data.history, data.locations, zone, van_capacity=capacity)
+    plan = tours.plan_tours(data.history, data.locations, zone, van_capacity=capacity, travel_times=data.travel_times)
     return tours.with_drive_minutes(plan, data.travel_times)

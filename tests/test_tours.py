@@ -2,12 +2,15 @@
 
 import datetime as dt
 import math
+import random
 from collections import Counter
+from itertools import combinations, pairwise, permutations
 
 import pytest
 
 from holdlog.models.tours import plan_tours, site_volumes, with_drive_minutes
 from holdlog.operators.packing import pack
+from holdlog.operators.stop_order import quickest_orders
 from holdlog.plans.models import courier_tours
 from holdlog.schemas import HISTORY, LOCATIONS, TRAVEL_TIMES
 from holdlog.sources.dataset import Dataset
@@ -61,6 +64,42 @@ def test_a_leg_takes_its_quickest_listed_drive_or_that_of_the_way_back(spark):
     assert_rows(timed.select("stop_no", "minutes"), [(1, 0), (2, 5), (3, 7), (4, None)])
 
 
+@pytest.mark.parametrize(("transfer", "stops", "minutes"), [(("c", "b"), "cab", 4), (("b", "c"), "bac", 8)])
+def test_stops_follow_the_ring_road_in_the_direction_that_needs_no_hand_over(spark, transfer, stops, minutes):
+    ring = ["hub", "c", "a", "b"]
+    drives = [(ring[at - step], ring[at], cost) for at in range(4) for step, cost in [(1, 1), (2, 30), (3, 2)]]
+    travel_times = frame(spark, TRAVEL_TIMES, drives)
+    history = history_of(spark, {("hub", site): 3 for site in "abc"} | {transfer: 1})
+    plan = plan_tours(history, frame(spark, LOCATIONS, []), ZONE, travel_times=travel_times)
+    timed = with_drive_minutes(plan, travel_times).toPandas().sort_values("stop_no")
+    assert list(timed.code) == ["hub", *stops, "hub"]
+    assert (timed.minutes.sum(), timed.handed_over.sum()) == (minutes, 0)
+
+
+def test_reordering_saves_minutes_and_never_adds_hand_overs(spark):
+    choices = random.Random(0)
+    legs = {
+        (str(size), start, end): (choices.randrange(9) if start and end else None, choices.randint(1, 60))
+        for size in range(1, 13)
+        for start, end in permutations(range(size + 1), 2)
+    }
+
+    def costs(tour, order):
+        handed_over = sum(legs[tour, later, earlier][0] for earlier, later in combinations(order, 2))
+        return handed_over, sum(legs[tour, start, end][1] for start, end in pairwise([0, *order, 0]))
+
+    rows = [(*leg, *amounts) for leg, amounts in legs.items()] + [("untimed", 2, 1, 5, None), ("depot", 0, 0, None, 1)]
+    found = quickest_orders(frame(spark, "tour_code string, start int, end int, items bigint, minutes int", rows))
+    orders = found.toPandas().sort_values("new_place").groupby("tour_code").place.agg(list).to_dict()
+    assert orders.pop("untimed") == [2, 1]
+    assert len(orders) == 12
+    for tour, order in orders.items():
+        assert sorted(order) == list(range(1, int(tour) + 1))
+        (handed_over, minutes), (handed_over_before, minutes_before) = costs(tour, order), costs(tour, sorted(order))
+        assert handed_over <= handed_over_before
+        assert minutes <= (0.8 if len(order) > 6 else 1) * minutes_before
+
+
 def test_codes_of_one_site_need_no_van(spark):
     names = frame(spark, LOCATIONS, [("a", "Main"), ("aw", "Main"), ("b", ""), ("c", "")])
     history = history_of(spark, {("a", "aw"): 1, ("a", "A "): 1, ("aw", "b"): 2, ("b", "c"): 3, ("b", None): 1})
