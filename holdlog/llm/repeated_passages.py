@@ -60,7 +60,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13, anchor_words:
         matches = matches.unionByName(_hot_matches(texts, winnowing, hot).select(*copies.columns))
     repeats = "array<struct<start: long, length: long, source_id: long>>"
     columns = f"doc_id long, n_words long, n_removed long, text binary, repeats {repeats}"
-    matched = _with_matches(texts, matches).unionByName(unnumbered, allowMissingColumns=True)
+    # The first branch of a union keeps its aliases, and so could not share that shuffle.
+    matched = unnumbered.unionByName(_with_matches(texts, matches), allowMissingColumns=True)
     cut = map_batches(matched, _cut_matches, columns)
     return cut.withColumn("text", F.col("text").cast("string"))
 

@@ -1,6 +1,7 @@
 """Removing repeated passages, against a comparison of all windows."""
 
 import random
+import re
 
 import pyarrow as pa
 import pytest
@@ -10,7 +11,7 @@ from holdlog.llm import repeated_passages
 from holdlog.llm.arrays import Words
 from holdlog.llm.repeated_passages import remove_repeated_passages
 from holdlog.llm.winnowing import Winnowing
-from tests.compare import assert_rows
+from tests.compare import assert_rows, physical_plan
 from tests.llm.corpora import by_id, documents, random_words, with_clashing_columns
 
 
@@ -86,5 +87,13 @@ def test_rows_without_an_id_are_not_gathered_in_one_task(spark):
     assert_rows(cut.groupBy("task", "text").count().drop("task"), [(text, 10)] * 4)
 
 
+def test_the_three_joins_of_the_texts_share_one_shuffle(spark, tmp_path):
+    rows = [(n, " ".join([*random_words(0, 20), *random_words(n, 20)])) for n in range(1, 9)]
+    documents(spark, [*rows, (9, rows[0][1])]).write.parquet(str(tmp_path / "docs"))
+    cut = remove_repeated_passages(spark.read.parquet(str(tmp_path / "docs")))
+    cut.collect()
+    assert len(re.findall(r"\) ReusedExchange .*\n.*\[doc_id#\w+, text#", physical_plan(cut))) == 2
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
