@@ -90,7 +90,7 @@ class Timeline:
         place = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*self.order))
         return (
             rows.select(*self.keys, *self.order)
-            .sample(_SAMPLES_PER_STRETCH / stretch_rows, seed=0)
+            .sample(fraction=_SAMPLES_PER_STRETCH / stretch_rows, seed=0)
             .withColumn("_ends_stretch", place % _SAMPLES_PER_STRETCH == 0)
             .where("_ends_stretch")
             .select(F.struct(*self.keys, *self.order).alias("cut"))

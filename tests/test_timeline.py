@@ -70,3 +70,9 @@ def test_even_keys_cost_one_shuffle(spark):
     result = look_back(Timeline(table, ["key"], ["at", "tie"]), table)
     assert physical_plan(result).count(") Exchange") == 1
     assert_rows(result, looked_back(rows))
+
+
+def test_the_same_rows_are_cut_at_the_same_places_every_time(spark):
+    table = frame(spark, SCHEMA, events(["hot", "hot", "borderline", None], 5_000))
+    first, second = (Timeline(table, ["key"], ["at", "tie"]).with_stretch(table) for _ in range(2))
+    assert_rows(second, first.collect())
